@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.baskets.contents import OrderBaskets
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.pairs import both_ways
+from tillhouse.operators.pairs import Baskets, both_ways
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.scratch import Scratch, materialize
 
@@ -27,29 +27,24 @@ def frequent_sets(order_lines: DataFrame, min_baskets: int = MIN_BASKETS, min_sh
     wholesale order costs what the frequent sets in it cost, not what all its subsets would. Prefixes
     start from a set's rarest product, which keeps the best sellers' tails short.
 
-    Arrays hold frequent products only, of which there are at most the mean basket size over `min_share`.
+    Tails hold frequent products only, of which there are at most the mean basket size over `min_share`.
     """
     with Scratch(order_lines.sparkSession) as scratch:
-        baskets = OrderBaskets(order_lines, scratch)
-        threshold = max(min_baskets, ceil(min_share * baskets.totals.baskets))
-        pairs = both_ways(baskets.with_item_counts(baskets.frequent_pairs(threshold)), "item", "baskets")
-        level = scratch.save(
-            pairs.where("(baskets1, item1) < (baskets2, item2)").selectExpr(
-                "array(item1) AS prefix", "item2 AS item", "together AS basket_count"
-            )
+        orders = OrderBaskets(order_lines, scratch)
+        threshold = max(min_baskets, ceil(min_share * orders.totals.baskets))
+        pairs = scratch.save(
+            both_ways(orders.with_item_counts(orders.frequent_pairs(threshold)), "item", "baskets")
+            .where("(baskets1, item1) < (baskets2, item2)")
+            .selectExpr("array(item1) AS prefix", "item2 AS item", "together AS basket_count")
         )
-        levels, tails = [level], _first_tails(baskets.items, level, scratch)
+        levels, tails = [pairs], _first_tails(orders.baskets, pairs)
         while True:
-            tails = _frequent_tails(tails, level, scratch)
-            tails = tails.select("*", F.posexplode("tail").alias("index", "item")).selectExpr(
-                "array_append(prefix, item) AS prefix", "slice(tail, index + 2, size(tail)) AS tail", "copies"
-            )
-            counts = tails.select("prefix", F.explode("tail").alias("item"), "copies").groupBy("prefix", "item")
-            frequent = counts.agg(F.sum("copies").alias("basket_count")).where(F.col("basket_count") >= threshold)
-            level, found = scratch.save_measured(frequent, sets=F.count("*"))
+            tails = _longer_prefixes(scratch.save(tails))
+            level, found = scratch.save_measured(_count_extensions(tails, threshold), sets=F.count("*"))
             if not found["sets"]:
                 break
             levels.append(level)
+            tails = _frequent_tails(tails, level)
         return materialize(
             reduce(DataFrame.unionByName, levels).selectExpr(
                 "sort_array(array_append(prefix, item)) AS product_ids", "size(prefix) + 1 AS set_size", "basket_count"
@@ -57,27 +52,41 @@ def frequent_sets(order_lines: DataFrame, min_baskets: int = MIN_BASKETS, min_sh
         )
 
 
-def _first_tails(items: DataFrame, pairs: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each item of each distinct basket as a prefix, with the basket's items that are in any frequent pair."""
-    paired = scratch.save(pairs.select(F.explode(F.array_append("prefix", F.col("item"))).alias("item")).distinct())
-    return (
-        lookup(items, paired, "item", "left_semi")
-        .groupBy("basket")
+def _first_tails(baskets: Baskets, pairs: DataFrame) -> DataFrame:
+    """The tails of single items. A long basket's are found from the frequent pairs, not from all of its own."""
+    whole_baskets = baskets.short.where(F.size("items") > 2).selectExpr("explode(items) AS item", "items AS tail")
+    in_short = _frequent_tails(whole_baskets.select(F.array("item").alias("prefix"), "tail"), pairs)
+    in_long = (
+        lookup(baskets.long, pairs.selectExpr("prefix[0] AS item", "prefix", "item AS partner"), "item", "inner")
+        .selectExpr("basket", "prefix", "partner AS item")
+        .join(baskets.long, ["basket", "item"], "left_semi")
+        .groupBy("basket", "prefix")
         .agg(F.sort_array(F.collect_list("item")).alias("tail"))
-        .where(F.size("tail") > 2)
-        .groupBy("tail")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("item", F.explode("tail"))
-        .select(F.array("item").alias("prefix"), "tail", "copies")
     )
+    return in_short.unionByName(in_long.where(F.size("tail") > 1).drop("basket"))
+
+
+def _longer_prefixes(tails: DataFrame) -> DataFrame:
+    """Each item of a tail added to the prefix in turn, with the items after it as the new tail."""
+    return (
+        tails.select("*", F.posexplode("tail").alias("index", "item"))
+        .where("index < size(tail) - 1")
+        .selectExpr("array_append(prefix, item) AS prefix", "slice(tail, index + 2, size(tail)) AS tail")
+    )
+
 
+def _count_extensions(tails: DataFrame, threshold: int) -> DataFrame:
+    """The sets of a prefix and one item of its tail that enough baskets hold."""
+    sets = tails.select("prefix", F.explode("tail").alias("item")).groupBy("prefix", "item")
+    return sets.agg(F.count("*").alias("basket_count")).where(F.col("basket_count") >= threshold)
 
-def _frequent_tails(tails: DataFrame, level: DataFrame, scratch: Scratch) -> DataFrame:
+
+def _frequent_tails(tails: DataFrame, level: DataFrame) -> DataFrame:
     """Cut each sorted tail down to the items that extend its prefix frequently, if two or more do."""
     extensions = level.groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
-    return scratch.save(
-        lookup(tails, scratch.save(extensions.where(F.size("extensions") > 1)), "prefix", "inner")
-        .select("prefix", F.array_intersect("tail", "extensions").alias("tail"), "copies")
+    return (
+        lookup(tails, extensions.where(F.size("extensions") > 1), "prefix", "inner")
+        .select("prefix", F.array_intersect("tail", "extensions").alias("tail"))
         .where(F.size("tail") > 1)
     )
 

@@ -8,8 +8,8 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.baskets.contents import OrderBaskets
-from tillhouse.operators.pairs import both_ways, top_pairs
+from tillhouse.baskets.contents import OrderBaskets, basket_lines
+from tillhouse.operators.pairs import Baskets, both_ways, top_pairs
 from tillhouse.schemas import BIGINT
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.scratch import Scratch, materialize
@@ -21,8 +21,9 @@ HEAVY_PAIR_SHARE = Fraction(2, 10_000)
 
 def most_bought_together(sales: Sales, count: int = 5) -> DataFrame:
     """The product pairs with the most pairs of sales in one order; repeated lines multiply."""
-    lines = sales.facts.selectExpr("order_id AS basket", "product_id AS item")
-    best = top_pairs(lines.groupBy("basket", "item").agg(F.count("*").alias("weight")), count)
+    lines = basket_lines(sales.sold_lines)
+    with Scratch(lines.sparkSession) as scratch:
+        best = top_pairs(Baskets.gather(lines, scratch, count_repeats=True), count)
     for side in "12":
         named = sales.with_names(best.withColumnRenamed(f"item{side}", "product_id"), "product")
         best = named.withColumnsRenamed({"product_id": f"product{side}_id", "product_name": f"product{side}_name"})
@@ -34,9 +35,9 @@ def most_bought_together(sales: Sales, count: int = 5) -> DataFrame:
 def association_rules(order_lines: DataFrame, min_baskets: int = MIN_RULE_BASKETS) -> DataFrame:
     """Support, confidence and lift, in both directions, of the pairs in at least `min_baskets` baskets."""
     with Scratch(order_lines.sparkSession) as scratch:
-        baskets = OrderBaskets(order_lines, scratch)
-        pairs = materialize(baskets.with_item_counts(baskets.frequent_pairs(min_baskets)))
-        basket_count = baskets.totals.baskets
+        orders = OrderBaskets(order_lines, scratch)
+        pairs = materialize(orders.with_item_counts(orders.frequent_pairs(min_baskets)))
+        basket_count = orders.totals.baskets
     confidence = F.col("together") / F.col("baskets1")
     return both_ways(pairs, "item", "baskets").select(
         F.col("item1").alias("product_id"),
@@ -58,9 +59,9 @@ def heavy_pairs(order_lines: DataFrame, share: Fraction = HEAVY_PAIR_SHARE) -> D
     in `approx_count` therefore has no error.
     """
     with Scratch(order_lines.sparkSession) as scratch:
-        baskets = OrderBaskets(order_lines, scratch)
-        total = baskets.totals.pairs
-        heavy = materialize(baskets.frequent_pairs(max(1, ceil(share * total))))
+        orders = OrderBaskets(order_lines, scratch)
+        total = orders.totals.pairs
+        heavy = materialize(orders.frequent_pairs(max(1, ceil(share * total))))
     return heavy.toDF("product1_id", "product2_id", "approx_count").withColumn("total_pairs", F.lit(total).cast(BIGINT))
 
 

@@ -22,25 +22,27 @@ PERIOD_TYPES = ["month", "quarter", "year"]
 _COUNTED = {"customers": "customer_id", "products": "product_id", "orders": "order_id"}
 
 REACH_SKETCHES = TableSpec(
-    "store_reach_sketches", schema(store_id=BIGINT, month=DATE, line_count=BIGINT, **dict.fromkeys(_COUNTED, BinaryType()))
+    "store_reach_sketches",
+    schema(store_id=BIGINT, month=DATE, line_count=BIGINT, **dict.fromkeys(_COUNTED, BinaryType())),
 )
 
 
 def monthly_sketches(sales: Sales) -> DataFrame:
     """Per store and month, the number of sales and HyperLogLog sketches of customers, products and orders."""
-    sketches = (F.hll_sketch_agg(key, SKETCH_PRECISION).alias(name) for name, key in _COUNTED.items())
-    months = sales.facts.where("store_id IS NOT NULL").groupBy("store_id", F.trunc("order_date", "month").alias("month"))
-    return months.agg(F.count("*").alias("line_count"), *sketches)
+    sketches = [F.hll_sketch_agg(key, SKETCH_PRECISION).alias(name) for name, key in _COUNTED.items()]
+    return (
+        sales.facts.where("store_id IS NOT NULL")
+        .groupBy("store_id", F.trunc("order_date", "month").alias("month"))
+        .agg(F.count("*").alias("line_count"), *sketches)
+    )
 
 
 def reach_by_period(sketches: DataFrame) -> DataFrame:
     """Distinct counts per store and month, quarter and year, by merging `monthly_sketches`."""
-    periods = (
-        F.struct(F.lit(kind).alias("period_type"), F.trunc("month", kind).alias("period_start")) for kind in PERIOD_TYPES
-    )
+    periods = [F.struct(F.lit(kind), F.trunc("month", kind)) for kind in PERIOD_TYPES]
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in _COUNTED)
     return (
-        sketches.select("*", F.inline(F.array(*periods)))
+        sketches.select("*", F.inline(F.array(*periods)).alias("period_type", "period_start"))
         .groupBy("store_id", "period_type", "period_start")
         .agg(F.sum("line_count").alias("line_count"), *estimates)
     )
@@ -68,7 +70,8 @@ def approx_store_reach(spark: SparkSession, data_dir: str, out: str | None = Non
 
     Only monthly sketches are saved. The longer periods come from those, without reading sales again.
     """
-    return reach_by_period(Warehouse(spark, out)[REACH_SKETCHES].replace(monthly_sketches(booked_sales(spark, data_dir))))
+    saved = Warehouse(spark, out)[REACH_SKETCHES].replace(monthly_sketches(booked_sales(spark, data_dir)))
+    return reach_by_period(saved)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from tillhouse.schemas import LINE_TOTAL, MONEY
 
 # The largest amount that fits decimal(10,2), the limit for one loaded line.
 LINE_LIMIT = Decimal("99999999.99")
+_CENT = Decimal("0.01")
 
 
 def line_total(quantity: str = "quantity_ordered", price: str = "product_price") -> Column:
@@ -31,12 +32,14 @@ def money_sum(amount: Column | str) -> Column:
 def ratio(dividend: Column, divisor: Column) -> Column:
     """The quotient of two amounts or counts, rounded half away from zero to two places.
 
-    A null term or a zero divisor gives null. Spark rounds a wide decimal quotient to six places,
-    which would turn 0.0049999 into 0.005 and then into 0.01. Removing the remainder first cuts the
-    quotient off after three places, so that it is rounded only once.
+    A null term or a zero divisor gives null. Spark rounds a wide decimal quotient to six places, which
+    turns 0.0049999 into 0.005 and then into 0.01. Multiplying back finds and undoes such a double rounding.
     """
-    scaled, divisor = dividend.cast(MONEY) * 1000, divisor.cast(MONEY)
-    return F.try_divide(scaled - F.try_mod(scaled, divisor), divisor * 1000).cast(MONEY)
+    dividend, divisor = dividend.cast(MONEY), divisor.cast(MONEY)
+    rounded = F.try_divide(dividend, divisor).cast(MONEY)
+    too_far = (F.abs(rounded) - _CENT / 2) * F.abs(divisor) > F.abs(dividend)
+    step_back = F.when((dividend > 0) == (divisor > 0), -_CENT).otherwise(_CENT)
+    return F.when(too_far, rounded + step_back).otherwise(rounded)
 
 
 def percent_of(part: Column, whole: Column) -> Column:

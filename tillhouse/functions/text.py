@@ -12,5 +12,6 @@ _ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
 def fold_name(name: Column) -> Column:
     """The name decomposed (NFD), without nonspacing marks, lower-cased and with single inner spaces."""
     decomposed = F.java_method(F.lit(_ICU_NORMALIZER), F.lit("decompose"), name, F.lit(False))
-    plain = F.lower(F.regexp_replace(decomposed, r"\p{Mn}", ""))
-    return F.when(name.isNotNull(), F.regexp_replace(F.trim(plain), " +", " "))
+    beyond_ascii = F.octet_length(name) > F.length(name)
+    unmarked = F.when(beyond_ascii, F.regexp_replace(decomposed, r"\p{Mn}", "")).otherwise(name)
+    return F.regexp_replace(F.trim(F.lower(unmarked)), "  +", " ")

@@ -57,7 +57,8 @@ def claim_keys(arrivals: DataFrame, taken: DataFrame, scratch: Scratch) -> DataF
     themselves are seldom shuffled, and a key that is sent over and over is never gathered.
     """
     competes = F.col("reason").isNull()
-    claims = arrivals.where(competes).groupBy(LINE_KEY).agg(F.min("arrival_no").alias("earliest"), F.count("*").alias("claims"))
+    per_key = arrivals.where(competes).groupBy(LINE_KEY)
+    claims = per_key.agg(F.min("arrival_no").alias("earliest"), F.count("*").alias("claims"))
     holders = taken.where(covering(arrivals, "order_id")).select(*LINE_KEY, "arrival_no", F.lit(True).alias("taken"))
     contested = scratch.save(
         claims.join(holders, LINE_KEY, "left")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import any_of, first_label
 from tillhouse.functions.parsing import clean_price, csv_record, unreadable, whole_number
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.schemas import (
     BIGINT,
@@ -27,7 +28,7 @@ from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.replay import restore_deliveries
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import TableSpec
-from tillhouse.sources.warehouse import Warehouse, side_by_side
+from tillhouse.sources.warehouse import Warehouse
 
 PRODUCT_MASTER = TableSpec("product_master", PRODUCT)
 CUSTOMER_MASTER = TableSpec("customer_master", CUSTOMER)
@@ -84,8 +85,9 @@ def read_export(export: Export, folder: str, scratch: Scratch) -> tuple[DataFram
 
 def _typed_and_checked(export: Export, staged: DataFrame) -> DataFrame:
     text = {name: F.col(f"text.{name}") for name in export.fields}
-    ids = {column.name: whole_number(text[column.name]) for column in export.master.schema if column.dataType == BIGINT}
-    prices = {column.name: clean_price(text[column.name]) for column in export.master.schema if column.dataType == PRICE}
+    types = {column.name: column.dataType for column in export.master.schema}
+    ids = {name: whole_number(text[name]) for name in text if types[name] == BIGINT}
+    prices = {name: clean_price(text[name]) for name in text if types[name] == PRICE}
     reason = first_label(
         malformed=F.col("text").isNull(),
         bad_id=F.col(export.fields[0]).isNull() | any_of(unreadable(text[name], F.col(name)) for name in ids),
@@ -117,7 +119,7 @@ def load_master(export: Export, folder: str, warehouse: Warehouse, strict: bool
 def _load_archived(export: Export, archive: DataFrame, out: str | None, strict: bool) -> DataFrame:
     with Scratch(archive.sparkSession) as landing:
         delivered = restore_deliveries(archive, export.fields, landing)
-        return load_master(export, delivered.path, Warehouse(archive.sparkSession, out), strict)
+        return load_master(export, delivered, Warehouse(archive.sparkSession, out), strict)
 
 
 def load_product_master(

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import any_null, any_of, first_label
 from tillhouse.functions.parsing import calendar_day, unreadable, whole_number
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.schemas import DATE, DELIVERED_LINE, REJECTED_LINE, TRANSACTION, schema
 from tillhouse.sources.deliveries import read_lines, stage_lines
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.replay import restore_deliveries
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import TableSpec
-from tillhouse.sources.warehouse import Warehouse, side_by_side
+from tillhouse.sources.warehouse import Warehouse
 
 TRANSACTIONS = TableSpec("transactions", schema(TRANSACTION, DELIVERED_LINE))
 TRANSACTION_QUARANTINE = TableSpec("transaction_quarantine", REJECTED_LINE)
@@ -67,4 +68,4 @@ def ingest_transaction_files(spark: SparkSession, data_dir: str, out: str | None
     """
     with Scratch(spark) as landing:
         delivered = restore_deliveries(Inputs(spark, data_dir).transaction_csv, TRANSACTION.names, landing)
-        return ingest_transactions(delivered.path, Warehouse(spark, out))
+        return ingest_transactions(delivered, Warehouse(spark, out))

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.conditions import any_null
 from tillhouse.functions.money import money_sum
 from tillhouse.loading.enrichment import enrich
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.schemas import FEED, INT, LINE_KEY, ORDER_LINE, WIDE_LINE, schema
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.tables import BY_MONTH, Table, TableSpec
-from tillhouse.sources.warehouse import Warehouse, side_by_side
+from tillhouse.sources.warehouse import Warehouse
 
 ARRIVED_WIDE = TableSpec(
     "wide_feed_by_arrival",
@@ -51,7 +52,9 @@ def compact_by_month(wide: DataFrame, target: Table) -> DataFrame:
     """Rewrite wide rows into large files of one order month each, which take over once they are verified."""
 
     def verify(rewritten: DataFrame) -> None:
-        before, after = side_by_side(wide.sparkSession, lambda: _control_totals(wide), lambda: _control_totals(rewritten))
+        before, after = side_by_side(
+            wide.sparkSession, lambda: _control_totals(wide), lambda: _control_totals(rewritten)
+        )
         if before != after:
             raise CompactionError(f"expected {before} but the new files hold {after}")
 

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import line_total
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.dedup import first_per_key
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, mark_known
 from tillhouse.pricing.changes import usable_changes
 from tillhouse.schemas import LINE_TOTAL, ORDER_LINE, PRODUCT, TEXT, schema
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import TableSpec
-from tillhouse.sources.warehouse import Warehouse, side_by_side
+from tillhouse.sources.warehouse import Warehouse
 
 REPAIRED_LINES = TableSpec("repaired_lines", schema(ORDER_LINE, PRODUCT, total_sales=LINE_TOTAL, status=TEXT))
 UNRESOLVED_LINES = TableSpec("unknown_product_quarantine", schema(ORDER_LINE, status=TEXT))
@@ -21,9 +22,9 @@ UNRESOLVED_LINES = TableSpec("unknown_product_quarantine", schema(ORDER_LINE, st
 
 def repair_lines(unknown_lines: DataFrame, changes: DataFrame) -> DataFrame:
     """Enrich lines from their product's first usable change, with the `status` 'repaired' or 'unresolved'."""
-    first_listing = first_per_key(changes, ["product_id"], ["stage_no"])
+    listed = lookup(unknown_lines, first_per_key(changes, ["product_id"], ["stage_no"]), "product_id")
     status = F.when(F.col("stage_no").isNull(), "unresolved").otherwise("repaired")
-    return lookup(unknown_lines, first_listing, "product_id").withColumns({"total_sales": line_total(), "status": status})
+    return listed.withColumns({"total_sales": line_total(), "status": status})
 
 
 def repair_unknown_products(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -34,7 +35,7 @@ def repair_unknown_products(spark: SparkSession, data_dir: str, out: str | None
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out)
     with_product_id = inputs.order_lines.where(F.col("product_id").isNotNull())
     with Scratch(spark) as scratch:
-        unknown = scratch.save(lookup(with_product_id, inputs.product_master.select("product_id"), "product_id", "left_anti"))
+        unknown = scratch.save(mark_known(with_product_id, inputs.product_master, "product_id").where("NOT known"))
         lines = repair_lines(unknown, usable_changes(inputs.product_staging))
         repaired, unresolved = side_by_side(
             spark,

@@ -1,16 +1,17 @@
 """Store-quarter totals that are kept current from the feed without reading the booked sales again.
 
-Distinct customers cannot be added up, so the totals rest on a ledger with a row per store, quarter
-and customer. A refresh appends to the ledger and restates the quarters that lag behind it. If it stops
-between the two writes, the next refresh finds those quarters and finishes the work.
+Distinct customers cannot be added up, so the totals rest on a ledger that holds each store and quarter's
+customers as bit sets. A refresh appends to the ledger and restates the quarters that lag behind it. If it
+stops between the two writes, the next refresh finds those quarters and finishes the work.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import year_and_quarter
+from tillhouse.functions.idsets import id_bit, id_block, id_count
 from tillhouse.functions.money import money_sum
 from tillhouse.loading.admission import screen
 from tillhouse.operators.dedup import first_per_key
@@ -28,7 +29,16 @@ _QUARTER = schema(store_id=BIGINT, year=INT, quarter=INT)
 # Booked sales are summed under refresh_no 0. Each added sale is a row of its own, with its line's key.
 QUARTER_LEDGER = TableSpec(
     "store_quarter_ledger",
-    schema(_QUARTER, customer_id=BIGINT, revenue=MONEY, units=BIGINT, order_id=BIGINT, line_no=INT, refresh_no=INT),
+    schema(
+        _QUARTER,
+        customer_block=BIGINT,
+        customers=BIGINT,
+        revenue=MONEY,
+        units=BIGINT,
+        order_id=BIGINT,
+        line_no=INT,
+        refresh_no=INT,
+    ),
     partition_by={"year": "year"},
 )
 QUARTERLY_TOTALS = TableSpec(
@@ -46,32 +56,47 @@ QUARTERLY_TOTALS = TableSpec(
 )
 
 
-def _by_quarter(sales: DataFrame) -> DataFrame:
-    renamed = sales.withColumnsRenamed({"total_sales": "revenue", "quantity_ordered": "units"})
-    return renamed.where(F.col("store_id").isNotNull()).withColumns(year_and_quarter("order_date"))
+def _ledger_entries(sales: DataFrame) -> DataFrame:
+    return (
+        sales.where(F.col("store_id").isNotNull())
+        .withColumnsRenamed({"total_sales": "revenue", "quantity_ordered": "units"})
+        .withColumns(year_and_quarter("order_date"))
+        .withColumns({"customer_block": id_block("customer_id"), "customers": id_bit("customer_id")})
+    )
+
+
+def _per_block(entries: DataFrame, *more: Column) -> DataFrame:
+    return entries.groupBy(*_QUARTER.names, "customer_block").agg(
+        F.bit_or("customers").alias("customers"),
+        money_sum("revenue").alias("revenue"),
+        F.sum("units").alias("units"),
+        *more,
+    )
 
 
 def _totals(ledger: DataFrame) -> DataFrame:
     is_booked = F.col("refresh_no") == 0
-    return ledger.groupBy(_QUARTER.names).agg(
+    blocks = _per_block(
+        ledger,
         F.sum(F.when(is_booked, F.col("revenue"))).alias("revenue_before"),
+        F.count_if(~is_booked).alias("added_lines"),
+        F.max("refresh_no").alias("refresh_no"),
+    )
+    return blocks.groupBy(_QUARTER.names).agg(
+        F.sum("revenue_before").alias("revenue_before"),
         F.sum("revenue").alias("quarterly_revenue"),
         F.sum("units").alias("units_sold"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.count_if(~is_booked).alias("added_lines"),
+        id_count("customers").alias("unique_customers"),
+        F.sum("added_lines").alias("added_lines"),
         F.max("refresh_no").alias("refresh_no"),
     )
 
 
 def save_booked_totals(sales: BookedSales, warehouse: Warehouse) -> None:
     """Start the ledger and the totals afresh from the booked sales."""
-    ledger = (
-        _by_quarter(sales.facts)
-        .groupBy(*_QUARTER.names, "customer_id")
-        .agg(money_sum("revenue").alias("revenue"), F.sum("units").alias("units"))
-        .withColumns({"order_id": F.lit(None), "line_no": F.lit(None), "refresh_no": F.lit(0)})
-    )
-    warehouse[QUARTERLY_TOTALS].replace(_totals(warehouse[QUARTER_LEDGER].replace(ledger)))
+    booked = {"order_id": F.lit(None), "line_no": F.lit(None), "refresh_no": F.lit(0)}
+    ledger = warehouse[QUARTER_LEDGER].replace(_per_block(_ledger_entries(sales.facts)).withColumns(booked))
+    warehouse[QUARTERLY_TOTALS].replace(_totals(ledger))
 
 
 def refresh_totals(feed: DataFrame, sales: BookedSales, warehouse: Warehouse) -> None:
@@ -83,7 +108,7 @@ def refresh_totals(feed: DataFrame, sales: BookedSales, warehouse: Warehouse) ->
     added = first_per_key(loadable, LINE_KEY, ["arrival_no"]).join(
         known.where(covering(feed, "order_id")), LINE_KEY, "left_anti"
     )
-    ledger.append(_by_quarter(added).withColumn("refresh_no", F.lit(applied + 1)))
+    ledger.append(_ledger_entries(added).withColumn("refresh_no", F.lit(applied + 1)))
 
     with Scratch(warehouse.spark) as scratch:
         pending = ledger.read().where(F.col("refresh_no") > applied).select(_QUARTER.names).distinct()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import any_null
 from tillhouse.loading.masters import CUSTOMER_EXPORT, CUSTOMER_MASTER, PRODUCT_MASTER, read_export
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.pricing.changes import check_changes, usable_changes
 from tillhouse.schemas import BIGINT, FEED, LINE_KEY, LINE_VALUES, ORDER_LINE, STAGED_PRODUCT, TEXT, schema
@@ -14,7 +15,7 @@ from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.replay import restore_deliveries
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import TableSpec
-from tillhouse.sources.warehouse import Warehouse, side_by_side
+from tillhouse.sources.warehouse import Warehouse
 
 STAGING_QUARANTINE = TableSpec("product_staging_quarantine", schema(STAGED_PRODUCT, reason=TEXT))
 CORRECTED_LINES = TableSpec("corrected_lines", schema(ORDER_LINE, arrival_no=BIGINT, action=TEXT), key=LINE_KEY)
@@ -100,7 +101,7 @@ def upsert_customer_master(spark: SparkSession, data_dir: str, out: str | None =
             lambda: restore_deliveries(inputs.customer_csv, CUSTOMER_EXPORT.fields, staging / "delivered"),
             lambda: warehouse[CUSTOMER_MASTER].seed(inputs.customer_master),
         )
-        accepted, rejected = read_export(CUSTOMER_EXPORT, delivered.path, staging)
+        accepted, rejected = read_export(CUSTOMER_EXPORT, delivered, staging)
         outcome, _ = side_by_side(
             spark,
             lambda: _publish_merge(warehouse, CUSTOMER_MASTER, merge_master(master, accepted, untouched="kept")),

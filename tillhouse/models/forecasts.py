@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.distinct import count_distinct_ids
 from tillhouse.operators.gaps import fill_gaps
 from tillhouse.schemas import DATE
 from tillhouse.sources.inputs import Inputs
@@ -95,8 +96,8 @@ def store_order_forecast(sales: Sales) -> DataFrame:
     """Actual, naive and forecast orders per store and held-out day."""
     day, amount = F.col("day"), F.col("amount")
     weekday = F.pmod(day, F.lit(7)).alias("weekday")
-    orders = sales.facts.where("store_id IS NOT NULL").groupBy("store_id", "order_date")
-    daily, start = _hold_out(orders.agg(F.count_distinct("order_id").alias("amount")))
+    in_stores = sales.facts.where("store_id IS NOT NULL")
+    daily, start = _hold_out(count_distinct_ids(in_stores, ["store_id", "order_date"], amount="order_id"))
     training = daily.where(day < 0)
     weekdays = training.groupBy("store_id", weekday).agg(
         F.sum(amount).alias("usual"), F.sum(F.when(day >= -7, amount)).alias("naive_orders")
@@ -123,7 +124,8 @@ def store_order_forecast(sales: Sales) -> DataFrame:
 def product_unit_forecast(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Actual, naive and forecast units per product and held-out week. Returns are not demand."""
     day, amount = F.col("day"), F.col("amount")
-    demand = BookedSales(order_lines.where("quantity_ordered > 0"), products).product_totals(order_date=F.col("order_date"))
+    sales = BookedSales(order_lines.where("quantity_ordered > 0"), products)
+    demand = sales.product_totals(order_date=F.col("order_date"))
     daily, start = _hold_out(demand.selectExpr("product_id", "order_date", "units AS amount"))
     naive = daily.where(day.between(-7, -1)).groupBy("product_id").agg(F.sum(amount).alias("naive_units"))
     week = F.floor(day / 7).cast("int").alias("week")

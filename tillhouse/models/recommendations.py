@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.baskets.pairs import association_rules
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.numbering import OrderedRows
@@ -19,7 +20,7 @@ from tillhouse.reports.customers import purchases
 from tillhouse.schemas import DATE
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.scratch import Scratch, materialize
-from tillhouse.sources.warehouse import side_by_side
+from tillhouse.star.sales import BookedSales
 
 HOLDOUT_DAYS = 90
 POPULARITY_HALF_LIFE_DAYS = 90
@@ -34,7 +35,7 @@ def _companions(training: DataFrame) -> DataFrame:
     """Each product's companions with their `pull` in whole millionths, which add up alike in any order."""
     pull = F.col("confidence") * (1 - 1 / F.col("lift"))
     rules = association_rules(training).where(pull >= MIN_COMPANION_PULL)
-    return rules.select("product_id", F.col("other_product_id").alias("companion"), F.floor(pull * _MICRO).alias("pull"))
+    return rules.withColumn("pull", F.floor(pull * _MICRO)).select("product_id", "other_product_id", "pull")
 
 
 def _chart(owned: DataFrame, scratch: Scratch) -> DataFrame:
@@ -72,7 +73,7 @@ def suggest(training: DataFrame, count: int, scratch: Scratch) -> DataFrame:
     popular = lookup(_ranks_to_try(owned, customers, chart, count), chart, "rank", "inner")
     candidates = scratch.save(
         lookup(owned, companions, "product_id", "inner")
-        .selectExpr("customer_id", "companion AS product_id", "lines * pull AS pull", "false AS owned")
+        .selectExpr("customer_id", "other_product_id AS product_id", "lines * pull AS pull", "false AS owned")
         .unionByName(popular.selectExpr(*pair, "0 AS pull", "false AS owned"))
         .unionByName(owned.selectExpr(*pair, "0 AS pull", "true AS owned"))
         .groupBy(pair)
@@ -81,12 +82,13 @@ def suggest(training: DataFrame, count: int, scratch: Scratch) -> DataFrame:
     )
     score = (F.col("lines") + PRIOR_LINES) * F.col("share") + F.col("pull") / _MICRO
     scored = lookup(lookup(candidates, chart, "product_id"), customers, "customer_id", skew_of=candidates)
-    return top_per_key(scored.select(*pair, score.alias("score")), ["customer_id"], [F.desc("score"), "product_id"], count)
+    best_first = [F.desc("score"), "product_id"]
+    return top_per_key(scored.select(*pair, score.alias("score")), ["customer_id"], best_first, count)
 
 
 def evaluate_suggestions(order_lines: DataFrame, products: DataFrame, count: int = 5) -> DataFrame:
     """Suggestions learnt without the last 90 days, and whether each `was_bought` in them."""
-    bought = lookup(purchases(order_lines), products.select("product_id"), "product_id", "left_semi")
+    bought = BookedSales(purchases(order_lines), products).sold_lines
     cutoff = F.date_sub(F.lit(bought.agg(F.max("order_date")).first()[0]).cast(DATE), HOLDOUT_DAYS)
     training = bought.where(F.col("order_date") <= cutoff).withColumn("age", F.datediff(cutoff, "order_date"))
     held_out = bought.where(F.col("order_date") > cutoff).groupBy("customer_id", "product_id").count()

@@ -1,14 +1,16 @@
 """Customer segments by k-means over recency, frequency and spend.
 
-The clustering starts from equally large revenue bands, not from random points. Every pass can only
+The clustering starts from equally large revenue bands, not from random points. Every step can only
 tighten the segments, so they are never worse than those bands, and they do not depend on how the
-data happens to be partitioned.
+data happens to be partitioned. The early steps move the cells of a histogram of bounded size, which
+leaves only a few passes over the customers themselves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ MAX_PASSES = 200
 _AXES = {"x": "recency_days", "y": "order_count", "z": "revenue"}
 _PLACES = 10
 _SAME_POINT = 1e-18
+# The grid, in standard deviations: 33 cells along each axis.
+_GRID_EDGE = 4.0
+_CELL_WIDTH = 0.25
 
 Point = Sequence[float]
 
@@ -55,11 +60,21 @@ def _mean_point() -> Column:
     return F.array(*(F.round(F.avg(axis), _PLACES) for axis in _AXES)).alias("centre")
 
 
-def _band_centres(points: DataFrame, customers: int, segments: int) -> list[Point]:
+def _rough_centres(points: DataFrame, customers: int, segments: int) -> list[Point]:
+    """The centres that k-means reaches from the revenue bands by moving whole grid cells of a band."""
+    band = F.expr(f"(place - 1) * {segments} DIV {customers}").alias("band")
+    cell = [F.floor(F.greatest(F.least(axis, F.lit(_GRID_EDGE)), F.lit(-_GRID_EDGE)) / _CELL_WIDTH) for axis in _AXES]
     with Scratch(points.sparkSession) as scratch:
         ranked = OrderedRows(points, [], ["revenue", "customer_id"], scratch).with_running_sums(place=F.lit(1))
-        bands = ranked.groupBy(F.expr(f"(place - 1) * {segments} DIV {customers}")).agg(_mean_point()).collect()
-    return [band.centre for band in sorted(bands)]
+        cells = sorted(ranked.groupBy(band, *cell).agg(_mean_point(), F.count("*").alias("size")).collect())
+    places, sizes = np.array([cell.centre for cell in cells]), np.array([cell.size for cell in cells])
+    sides = np.array([cell.band for cell in cells])
+    for _ in range(MAX_PASSES):
+        centres = np.array([np.average(places[sides == side], 0, sizes[sides == side]) for side in np.unique(sides)])
+        before, sides = sides, np.linalg.norm(places[:, None] - centres, axis=2).argmin(axis=1)
+        if np.array_equal(before, sides):
+            break
+    return centres.tolist()
 
 
 def _farthest_point(points: DataFrame, centres: Sequence[Point]) -> list[Point]:
@@ -71,7 +86,7 @@ def _farthest_point(points: DataFrame, centres: Sequence[Point]) -> list[Point]:
 
 def _settle(points: DataFrame, customers: int, segments: int) -> list[Point]:
     """Centres whose segments are settled: nearly everyone is closest to their own segment's mean."""
-    centres, previous = _band_centres(points, customers, segments), None
+    centres, previous = _rough_centres(points, customers, segments), None
     for _ in range(MAX_PASSES):
         nearest = _nearest(centres)
         moved = F.count_if(nearest != _nearest(previous or centres)).alias("moved")

@@ -13,11 +13,12 @@ def fill_gaps(totals: DataFrame, key: str, period: str, through: int | None = No
     """
     own = F.col(period)
     until = F.coalesce(F.lead(own).over(Window.partitionBy(key).orderBy(own)) - 1, F.lit(through), own)
-    measures = (
-        F.coalesce(F.when(own == F.col("_period"), F.col(column.name)), F.lit(0).cast(column.dataType)).alias(column.name)
-        for column in totals.schema
-        if column.name not in (key, period)
-    )
+    is_given = own == F.col("_period")
+    measures = [
+        F.coalesce(F.when(is_given, F.col(name)), F.lit(0).cast(data_type)).alias(name)
+        for name, data_type in totals.dtypes
+        if name not in (key, period)
+    ]
     return (
         totals.withColumn("_until", until)
         .withColumn("_period", F.explode(F.sequence(own, F.col("_until"))))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sizing import fits_broadcast, shuffle_partitions
+from tillhouse.sources.scratch import materialize
 
 # A key outside the most frequent 200 holds under 0.5% of the rows, which adaptive execution handles.
 HOT_KEYS = 200
@@ -44,6 +45,19 @@ def lookup(
     return joined.drop("_salt")
 
 
+def mark_known(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Add `known`: whether the uniquely keyed `table` has the row's key. A null key is not known.
+
+    Few keys are unknown as a rule. If the table is too large to broadcast, those are listed and looked up
+    in its place, so that the rows need not be shuffled.
+    """
+    keys = table.select(key)
+    lists_known = fits_broadcast(keys)
+    listed = keys if lists_known else materialize(rows.select(key).distinct().join(keys, key, "left_anti"))
+    known = F.col(key).isNotNull() & (F.col("_listed").isNotNull() if lists_known else F.col("_listed").isNull())
+    return lookup(rows, listed.withColumn("_listed", F.lit(True)), key).select(*rows.columns, known.alias("known"))
+
+
 def _hot_key_test(keys: DataFrame) -> Column:
     """A test for the most frequent rows of `keys` that holds on either side of the join."""
     typed = ", ".join(f"try_cast({column.name} AS {column.dataType.simpleString()})" for column in keys.schema)

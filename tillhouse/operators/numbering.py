@@ -11,18 +11,21 @@ from pyspark.sql import functions as F
 from tillhouse.operators.sizing import shuffle_partitions
 from tillhouse.sources.scratch import Scratch
 
-_BUCKETS_PER_TASK = 16
+_BUCKETS_PER_TASK = 32
 _MAX_BUCKETS = 1 << 17
+# Keys that differ only in their last bits stay together, which keeps the saved rows compressible.
+_RUN_BITS = 8
 
 
 def number_rows(rows: DataFrame, key: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Add the consecutive numbers from `after + 1` to rows with a unique `key`, in no useful order.
+    """Add the consecutive numbers from `after + 1` to rows with a unique integer `key`.
 
-    Rows are hashed into buckets and numbered within them, from offsets that a counting pass gives.
-    A row's number depends on the keys alone, so a task that is run again assigns the same ones.
+    Runs of neighbouring keys are hashed into buckets and numbered within them, from offsets that a counting
+    pass gives. A row's number depends on the keys alone, so a task that is run again assigns the same ones.
     """
     buckets = min(_BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_BUCKETS)
-    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
+    run = F.xxhash64(*(F.shiftright(column, _RUN_BITS) for column in key))
+    bucketed = rows.withColumn("_bucket", F.pmod(run, F.lit(buckets)).cast("int"))
     sizes = dict(bucketed.groupBy("_bucket").count().collect())
     offsets = accumulate((sizes.get(bucket, 0) for bucket in range(buckets)), initial=after)
     offset = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_bucket]")

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.loading.masters import CUSTOMER_EXPORT, CUSTOMER_MASTER, PRODUCT_EXPORT, PRODUCT_MASTER, load_master
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.reports.stores import publish_scorecard
 from tillhouse.schemas import TRANSACTION
+from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.replay import Inbox, restore_deliveries
+from tillhouse.sources.replay import replay_deliveries, restore_deliveries
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Warehouse, side_by_side
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.rebuild import build_star
 from tillhouse.star.sales import BookedSales
 from tillhouse.streaming.loaders import load_transaction_files
@@ -36,14 +38,16 @@ def build_warehouse(
     return publish_scorecard(build_star(BookedSales(single_lines, products), customers, warehouse))
 
 
-def build_warehouse_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_warehouse_from_files(
+    spark: SparkSession, data_dir: str, out: str | None = None, strict: bool = False
+) -> DataFrame:
     """Build a warehouse from the three sets of delivered files, and return its store scorecard."""
-    inputs = Inputs(spark, data_dir)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out)
     with Scratch(spark) as landing:
         products, customers, transactions = side_by_side(
             spark,
             lambda: restore_deliveries(inputs.product_csv, PRODUCT_EXPORT.fields, landing / "products"),
             lambda: restore_deliveries(inputs.customer_csv, CUSTOMER_EXPORT.fields, landing / "customers"),
-            lambda: restore_deliveries(inputs.transaction_csv, TRANSACTION.names, landing / "transactions"),
+            lambda: replay_deliveries(inputs.transaction_csv, TRANSACTION.names, warehouse.inbox("transaction_csv")),
         )
-        return build_warehouse(products.path, customers.path, transactions, Warehouse(spark))
+        return build_warehouse(products, customers, transactions, warehouse, strict)

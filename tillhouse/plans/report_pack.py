@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.baskets.pairs import most_bought_together
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.reports import DEFAULT_YEAR, products, spikes, stores, suppliers
 from tillhouse.schemas import CUSTOMER, MONEY
 from tillhouse.sources.tables import TableSpec, no_rows
-from tillhouse.sources.warehouse import Warehouse, side_by_side
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.model import Star
 from tillhouse.star.rebuild import build_star
 from tillhouse.star.sales import Sales, booked_sales
@@ -66,6 +67,5 @@ def publish_report_pack(
     kept apart from the warehouse's own.
     """
     warehouse = Warehouse(spark, out)
-    own_tables = Warehouse(spark, (warehouse.root / "report_source").path)
-    star = build_star(booked_sales(spark, data_dir), no_rows(spark, CUSTOMER), own_tables)
+    star = build_star(booked_sales(spark, data_dir), no_rows(spark, CUSTOMER), warehouse.section("report_source"))
     return publish_reports(star, year, warehouse)

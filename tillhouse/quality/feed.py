@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.conditions import any_of
 from tillhouse.functions.money import money_sum, over_line_limit
 from tillhouse.loading.admission import booked_keys, claim_keys, screen
 from tillhouse.loading.enrichment import enrich
@@ -34,18 +35,17 @@ WAREHOUSE_RULES = ColumnRules(
 
 def broken_rules(rows: DataFrame, key: str, rules: ColumnRules = WAREHOUSE_RULES) -> DataFrame:
     """One row per `key` and broken rule, with the `text_length` of a text that is too long."""
-
-    def finding(name: str, rule: str, broken: Column, length: Column | None = None) -> Column:
-        text_length = F.lit(None).cast(INT) if length is None else length
-        described = F.lit(name).alias("column_name"), F.lit(rule).alias("rule"), text_length.alias("text_length")
-        return F.when(broken, F.struct(*described))
-
-    findings = F.array(
-        *(finding(name, "missing", F.col(name).isNull()) for name in rules.required),
-        *(finding(name, "too_long", F.length(name) > most, F.length(name)) for name, most in rules.text_limits.items()),
-        *(finding(name, "overflow", over_line_limit(name)) for name in rules.amounts),
+    no_length = F.lit(None).cast(INT)
+    checks = [(name, "missing", F.col(name).isNull(), no_length) for name in rules.required]
+    checks += [(name, "too_long", F.length(name) > most, F.length(name)) for name, most in rules.text_limits.items()]
+    checks += [(name, "overflow", over_line_limit(name), no_length) for name in rules.amounts]
+    findings = [F.when(broken, F.struct(F.lit(name), F.lit(rule), length)) for name, rule, broken, length in checks]
+    return (
+        rows.where(any_of(broken for _, _, broken, _ in checks))
+        .select(key, F.inline(F.array(*findings)).alias("column_name", "rule", "text_length"))
+        .where(F.col("rule").isNotNull())
+        .distinct()
     )
-    return rows.select(key, F.inline(findings)).where(F.col("rule").isNotNull()).distinct()
 
 
 def reconcile(feed: DataFrame, order_lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -70,8 +70,9 @@ def reconcile(feed: DataFrame, order_lines: DataFrame, products: DataFrame) -> D
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Exact counts, the range and the most frequent value of each integer or date column, in one scan."""
     dates = [column.name for column in rows.schema if column.dataType == DATE]
-    numbers = ((F.unix_date(name) if name in dates else F.col(name)).cast(BIGINT).alias(name) for name in rows.columns)
-    frequencies = rows.select(*numbers).unpivot([], rows.columns, "column_name", "value").groupBy("column_name", "value").count()
+    numbers = [(F.unix_date(name) if name in dates else F.col(name)).cast(BIGINT).alias(name) for name in rows.columns]
+    values = rows.select(*numbers).unpivot([], rows.columns, "column_name", "value")
+    frequencies = values.groupBy("column_name", "value").count()
     # A zero count for each column keeps it in the profile of an empty table.
     every_column = rows.sparkSession.range(1).select(
         F.explode(F.lit(rows.columns)).alias("column_name"), F.lit(0).alias("count")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import any_null, first_label
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import mark_known
 from tillhouse.operators.pruning import covering
-from tillhouse.schemas import INT, LINE_KEY, LINE_VALUES
+from tillhouse.schemas import LINE_KEY, LINE_VALUES
 from tillhouse.sources.inputs import Inputs
 
 
@@ -27,20 +27,21 @@ def primary_key_problems(feed: DataFrame, order_lines: DataFrame) -> DataFrame:
     feed_lines = (
         key_versions(feed, LINE_KEY, LINE_VALUES)
         .join(booked, LINE_KEY, "left")
-        .select(F.lit("feed_line").alias("check_name"), *LINE_KEY, problem.alias("problem"), "row_count", "version_count")
+        .withColumns({"check_name": F.lit("feed_line"), "problem": problem})
         .where(F.col("problem").isNotNull())
     )
     order_times = (
         key_versions(order_lines, ["order_id"], ["time_id", "order_date"])
         .where(F.col("version_count") > 1)
-        .withColumns({"check_name": F.lit("order_time"), "line_no": F.lit(None).cast(INT), "problem": F.lit("conflict")})
+        .withColumns({"check_name": F.lit("order_time"), "problem": F.lit("conflict")})
     )
-    return feed_lines.unionByName(order_times)
+    problems = feed_lines.unionByName(order_times, allowMissingColumns=True)
+    return problems.select("check_name", *LINE_KEY, "problem", "row_count", "version_count")
 
 
 def orphans(transactions: DataFrame, master: DataFrame, key: str) -> DataFrame:
     """Each `missing_id` that transactions use and the master lacks, with its rows, orders and dates."""
-    unknown = lookup(transactions.where(F.col(key).isNotNull()), master.select(key), key, "left_anti")
+    unknown = mark_known(transactions.where(F.col(key).isNotNull()), master, key).where("NOT known")
     return unknown.groupBy(F.col(key).alias("missing_id")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("order_id").alias("order_count"),

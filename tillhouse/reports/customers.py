@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import season
+from tillhouse.functions.idsets import id_bit, id_block, id_count
 from tillhouse.functions.money import line_total, money_sum
+from tillhouse.operators.distinct import count_distinct_ids
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.numbering import OrderedRows
 from tillhouse.schemas import DATE, MONEY
@@ -61,7 +65,9 @@ def rfm_scores(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     values = activity.select(*(merit.cast(MONEY).alias(name) for name, merit in merits.items()))
     counts = values.unpivot([], list(merits), "score", "merit").groupBy("score", "merit").count()
     worse = F.col("so_far") - F.col("count")
-    starts = (F.min(F.when(worse * SCORE_LEVELS >= level * customers, F.col("merit"))) for level in range(1, SCORE_LEVELS))
+    starts = [
+        F.min(F.when(worse * SCORE_LEVELS >= level * customers, F.col("merit"))) for level in range(1, SCORE_LEVELS)
+    ]
     with Scratch(activity.sparkSession) as scratch:
         ranked = OrderedRows(counts, ["score"], ["merit"], scratch).with_running_sums(so_far=F.col("count"))
         thresholds = dict(ranked.groupBy("score").agg(F.array_compact(F.array(*starts))).collect())
@@ -76,12 +82,12 @@ def cohort_retention(order_lines: DataFrame) -> DataFrame:
     """Active customers and orders per month of first purchase and number of months since."""
     bought = purchases(order_lines).select("customer_id", "order_id", F.trunc("order_date", "month").alias("month"))
     cohorts = materialize(bought.groupBy("customer_id").agg(F.min("month").alias("cohort_month")))
-    first_month = Window.partitionBy("cohort_month").orderBy("months_since")
+    by_cohort = lookup(bought, cohorts, "customer_id", "inner")
+    from_first_month = Window.partitionBy("cohort_month").orderBy("month")
     return (
-        lookup(bought, cohorts, "customer_id", "inner")
-        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
-        .agg(F.count_distinct("customer_id").alias("active_customers"), F.count_distinct("order_id").alias("order_count"))
-        .withColumn("cohort_size", F.first("active_customers").over(first_month))
+        count_distinct_ids(by_cohort, ["cohort_month", "month"], active_customers="customer_id", order_count="order_id")
+        .withColumn("months_since", F.months_between("month", "cohort_month").cast("int"))
+        .withColumn("cohort_size", F.first("active_customers").over(from_first_month))
         .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
         .select("cohort_month", "months_since", "cohort_size", "active_customers", "order_count", "retention")
     )
@@ -90,22 +96,26 @@ def cohort_retention(order_lines: DataFrame) -> DataFrame:
 def audience_cube(sales: Sales, customers: DataFrame) -> DataFrame:
     """Totals for all eight subsets of store, gender and season.
 
-    Sales are first reduced to one row per customer, store and season. That shrinks what the cube
-    multiplies by eight, and leaves a walk-in account no heavier in the join than any other.
+    Sales are first reduced to bit sets of the customers of each store, gender and season. That shrinks
+    what the cube multiplies by eight, and the sets of a total are simply the union of its parts'.
     """
-    spend = sales.facts.groupBy("customer_id", "store_id", season("order_date").alias("season")).agg(
-        F.sum("total_sales").alias("revenue"), F.sum("quantity_ordered").alias("units")
-    )
+    axes = ["store_id", "gender", "season"]
+    subsets = [["block", *subset] for size in range(len(axes) + 1) for subset in combinations(axes, size)]
+    measures = [F.sum("revenue").alias("revenue"), F.sum("units").alias("units"), F.bit_or("buyers").alias("buyers")]
     return (
-        spend.join(customers.select("customer_id", "gender"), "customer_id", "left")
-        .cube("store_id", "gender", "season")
+        lookup(sales.facts, customers.select("customer_id", "gender"), "customer_id", skew_of=sales.sold_lines)
+        .withColumnsRenamed({"total_sales": "revenue", "quantity_ordered": "units"})
+        .withColumn("buyers", id_bit("customer_id"))
+        .groupBy(id_block("customer_id").alias("block"), "store_id", "gender", season("order_date").alias("season"))
+        .agg(*measures)
+        .groupingSets(subsets, "block", *axes)
+        .agg(F.grouping_id().cast("int").alias("total_mask"), *measures)
+        .groupBy("total_mask", *axes)
         .agg(
-            F.grouping_id().cast("int").alias("total_mask"),
             money_sum("revenue").alias("total_revenue"),
             F.sum("units").alias("total_units_sold"),
-            F.count_distinct("customer_id").alias("unique_customers"),
+            id_count("buyers").alias("unique_customers"),
         )
-        .select("total_mask", "store_id", "gender", "season", "total_revenue", "total_units_sold", "unique_customers")
     )
 
 

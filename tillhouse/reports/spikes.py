@@ -38,26 +38,41 @@ def daily_baseline(sales: Sales) -> DataFrame:
     return days.groupBy("product_id").agg(F.count("*").alias("days_with_sales"), *statistics)
 
 
+def _with_history(days: DataFrame, measure: str) -> DataFrame:
+    """Add the total, number and spread of a measure's values over all days of the product."""
+    history = Window.partitionBy("product_id")
+    return days.withColumns(
+        {
+            f"{measure}_total": F.sum(measure).over(history),
+            f"{measure}_days": F.count(f"{measure}_float").over(history),
+            f"{measure}_mean": F.avg(f"{measure}_float").over(history),
+            f"{measure}_spread": deviation(F.col(f"{measure}_float"), history),
+        }
+    )
+
+
 def find_spikes(sales: Sales, min_score: float = MODERATE_SCORE) -> DataFrame:
     """The product-days whose rounded units or revenue score reaches `min_score`, the highest first.
 
-    The window over a product holds one row per calendar day, however well the product sells.
+    The window over a product holds one row per calendar day, however well the product sells. Floating point
+    rules out most days cheaply, with a margin that leaves every close call to the rounded scores.
     """
-    history = Window.partitionBy("product_id")
-    statistics, scores, means, percentages = {}, {}, {}, {}
+    days = sales.product_totals(order_date=F.col("order_date")).drop("product_name")
+    days = days.withColumns({f"{measure}_float": F.col(measure).cast(DOUBLE) for measure in _MEASURES})
+    in_reach, scores, means, percentages = [], {}, {}, {}
     for measure in _MEASURES:
-        value, total, days, spread = (F.col(measure + part) for part in ["", "_total", "_days", "_spread"])
-        statistics[f"{measure}_total"] = F.sum(value).over(history)
-        statistics[f"{measure}_days"] = F.count(value).over(history)
-        statistics[f"{measure}_spread"] = deviation(value, history)
-        scores[f"{measure}_z_score"] = z_score(value, F.try_divide(total.cast(DOUBLE), days), spread)
-        means[f"avg_daily_{measure}"] = ratio(total, days)
-        percentages[f"{measure}_pct_above_avg"] = percent_above_mean(value, total, days)
+        days = _with_history(days, measure)
+        value, total, count = F.col(measure), F.col(f"{measure}_total"), F.col(f"{measure}_days")
+        mean, spread = F.col(f"{measure}_mean"), F.col(f"{measure}_spread")
+        in_reach.append(F.col(f"{measure}_float") - mean >= (min_score - 0.01) * spread)
+        scores[f"{measure}_z_score"] = z_score(value, mean, spread)
+        means[f"avg_daily_{measure}"] = ratio(total, count)
+        percentages[f"{measure}_pct_above_avg"] = percent_above_mean(value, total, count)
+    spikes = days.withColumns(scores).where(any_of(in_reach) & any_of(F.col(score) >= min_score for score in scores))
     return (
-        sales.product_totals(order_date=F.col("order_date"))
-        .withColumns(statistics)
-        .withColumns(scores | means | percentages)
-        .where(any_of(F.col(score) >= min_score for score in scores))
+        sales.with_names(spikes, "product")
+        .orderBy(F.desc("revenue_z_score"), "order_date", "product_name")
+        .withColumns(means | percentages)
         .select(
             "order_date",
             "product_name",
@@ -68,7 +83,6 @@ def find_spikes(sales: Sales, min_score: float = MODERATE_SCORE) -> DataFrame:
             spike_category(*map(F.col, scores)).alias("spike_category"),
             price_pattern(*map(F.col, percentages)).alias("price_pattern"),
         )
-        .orderBy(F.desc("revenue_z_score"), "order_date", "product_name")
     )
 
 

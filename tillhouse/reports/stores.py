@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import year_and_quarter
 from tillhouse.functions.money import money_sum, percent_change, ratio
+from tillhouse.operators.distinct import count_distinct_ids
 from tillhouse.operators.gaps import fill_gaps
 from tillhouse.reports import DEFAULT_YEAR
-from tillhouse.sources.warehouse import publish_view
+from tillhouse.sources.catalog import publish_view
 from tillhouse.star.sales import Sales, booked_sales
 
 SCORECARD_VIEW = "store_quarterly_sales"
@@ -38,27 +39,35 @@ def quarterly_growth(sales: Sales, year: int) -> DataFrame:
     )
 
 
+def _quarterly_totals(sales: Sales) -> DataFrame:
+    """Sums and distinct counts per store and quarter. They are taken apart, so that only ids are shuffled in bulk."""
+    key, periods = ["store_id", "year", "quarter"], year_and_quarter("order_date")
+    sums = (
+        sales.product_totals(**periods)
+        .where(_HAS_STORE)
+        .groupBy(key)
+        .agg(
+            F.sum("revenue").alias("quarterly_revenue"),
+            F.sum("units").alias("units_sold"),
+            F.count_distinct("product_id").alias("unique_products"),
+        )
+    )
+    in_stores = sales.facts.where(_HAS_STORE).withColumns(periods)
+    reach = count_distinct_ids(in_stores, key, unique_customers="customer_id", total_transactions="order_id")
+    return sums.join(reach, key, "left").select(
+        *key, "quarterly_revenue", "units_sold", "unique_customers", "unique_products", "total_transactions"
+    )
+
+
 def scorecard(sales: Sales) -> DataFrame:
     """Totals, averages, growth, ranks and year-to-date sums per store and quarter.
 
     Growth looks one and four rows back, so it reaches further where a store was closed for a
     quarter; `calendar_growth` compares true calendar quarters.
     """
-    revenue, units, customers, orders = map(
-        F.col, ["quarterly_revenue", "units_sold", "unique_customers", "total_transactions"]
-    )
-    quarters = (
-        sales.facts.where(_HAS_STORE)
-        .withColumns(year_and_quarter("order_date"))
-        .groupBy("store_id", "year", "quarter")
-        .agg(
-            money_sum("total_sales").alias("quarterly_revenue"),
-            F.sum("quantity_ordered").alias("units_sold"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-            F.count_distinct("product_id").alias("unique_products"),
-            F.count_distinct("order_id").alias("total_transactions"),
-        )
-    )
+    revenue, units = F.col("quarterly_revenue"), F.col("units_sold")
+    customers, orders = F.col("unique_customers"), F.col("total_transactions")
+    quarters = _quarterly_totals(sales)
     history = Window.partitionBy("store_id").orderBy("year", "quarter")
     year_to_date = Window.partitionBy("store_id", "year").orderBy("quarter")
     peers = Window.partitionBy("year", "quarter")
@@ -109,24 +118,33 @@ def calendar_growth(sales: Sales) -> DataFrame:
     )
 
 
-def rolling_sales(sales: Sales) -> DataFrame:
-    """Trailing revenue and the exact number of recently active customers, per store and selling day.
+def _changes_in_active_customers(sold: DataFrame) -> DataFrame:
+    """Rows of `heads`: +1 on the `day` that a customer's spell of activity in a store begins, -1 when it is over.
 
-    A visit makes its customer active until their next visit, or for 28 days if that comes later.
-    These spells never overlap, so a running sum of +1 and -1 at their ends counts distinct customers
-    without copying each sale into 28 windows.
+    A visit makes its customer active until their next visit, or for 28 days if that comes later. These
+    spells never overlap, so a running sum counts distinct customers without copying a sale into 28 windows.
     """
-    day, revenue = F.col("day"), F.col("daily_revenue")
-    next_visit = F.lead(day).over(Window.partitionBy("store_id", "customer_id").orderBy(day))
-    days = (
-        sales.facts.where(_HAS_STORE)
-        .groupBy("store_id", "customer_id", F.unix_date("order_date").alias("day"))
-        .agg(F.sum("total_sales").alias("spent"))
+    day = F.col("day")
+    next_visit = F.lead(day).over(Window.partitionBy("customer_id", "store_id").orderBy(day))
+    return (
+        sold.where("customer_id IS NOT NULL")
+        .select("store_id", "customer_id", day)
+        .distinct()
         .withColumn("lapses", F.least(day + ACTIVE_DAYS, next_visit))
-        .withColumn("heads", F.col("customer_id").isNotNull().cast("int"))
-        .selectExpr("store_id", "stack(2, day, heads, spent, true, lapses, -heads, null, false) AS (day, heads, spent, sold)")
+        .selectExpr("store_id", "inline(array(struct(day, 1 AS heads), struct(lapses AS day, -1 AS heads)))")
         .groupBy("store_id", day)
-        .agg(money_sum("spent").alias("daily_revenue"), F.sum("heads").alias("heads"), F.max("sold").alias("sold"))
+        .agg(F.sum("heads").alias("heads"))
+    )
+
+
+def rolling_sales(sales: Sales) -> DataFrame:
+    """Trailing revenue and the exact number of recently active customers, per store and selling day."""
+    day, revenue = F.col("day"), F.col("daily_revenue")
+    sold = sales.facts.where(_HAS_STORE).withColumn("day", F.unix_date("order_date"))
+    days = (
+        sold.groupBy("store_id", day)
+        .agg(money_sum("total_sales").alias("daily_revenue"), F.count("*").alias("line_count"))
+        .join(_changes_in_active_customers(sold), ["store_id", "day"], "full")
         .withColumn("order_date", F.date_from_unix_date(day))
     )
     by_day = Window.partitionBy("store_id").orderBy(day)
@@ -134,9 +152,9 @@ def rolling_sales(sales: Sales) -> DataFrame:
         "revenue_7d": F.sum(revenue).over(by_day.rangeBetween(1 - WEEK_DAYS, 0)),
         "revenue_28d": F.sum(revenue).over(by_day.rangeBetween(1 - ACTIVE_DAYS, 0)),
         "ytd_revenue": F.sum(revenue).over(Window.partitionBy("store_id", F.year("order_date")).orderBy(day)),
-        "customers_28d": F.sum("heads").over(by_day),
+        "customers_28d": F.coalesce(F.sum("heads").over(by_day), F.lit(0)),
     }
-    return days.withColumns(trailing).where("sold").select("store_id", "order_date", revenue, *trailing)
+    return days.withColumns(trailing).where("line_count > 0").select("store_id", "order_date", revenue, *trailing)
 
 
 def store_quarterly_growth(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:

@@ -85,7 +85,9 @@ def revenue_rollup(sales: Sales) -> DataFrame:
     """Totals at all five levels of store, supplier, product and year, each total after its details."""
     levels = [*ALL_LABELS, "year"]
     is_total = {level: F.col("level") >= len(levels) - index for index, level in enumerate(levels)}
-    labelled = (F.when(is_total[level], label).otherwise(F.col(level)).alias(level) for level, label in ALL_LABELS.items())
+    labelled = [
+        F.when(is_total[level], label).otherwise(F.col(level)).alias(level) for level, label in ALL_LABELS.items()
+    ]
     return (
         _yearly_by_name(sales)
         .rollup(*levels)

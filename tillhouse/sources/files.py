@@ -15,10 +15,12 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def _hadoop_path(self):
+        return getattr(self.spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
     def _call(self, operation: str, *arguments):
-        context = self.spark.sparkContext
-        path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        file_system = path.getFileSystem(context._jsc.hadoopConfiguration())
+        path = self._hadoop_path()
+        file_system = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return getattr(file_system, operation)(path, *arguments)
 
     def exists(self) -> bool:
@@ -43,7 +45,10 @@ class Location:
         return self._call("getFileStatus").getModificationTime()
 
     def set_modified(self, milliseconds: int) -> None:
-        """Set the modification time, failing on a file system that would ignore the request."""
+        """Set the modification time. Most object stores ignore this."""
         self._call("setTimes", milliseconds, -1)
-        if self.modified() != milliseconds:
-            raise OSError(f"the file system of {self.path} does not let modification times be set")
+
+    def rename(self, target: Location) -> None:
+        """Move to a path on the same file system that is not taken yet."""
+        if target.exists() or not self._call("rename", target._hadoop_path()):
+            raise OSError(f"could not rename {self.path} to {target.path}")

@@ -1,108 +1,125 @@
-"""Turning archived deliveries and feeds back into the folders of files that the loaders consume."""
+"""Turning archived deliveries and feeds back into the folders of files that the loaders consume.
+
+A replay adds only what its inbox lacks. It writes into a hidden folder and renames the result into view,
+so a stream never sees part of a replay, and one that was stopped can simply be run again.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Sequence
 from math import ceil
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from tillhouse.operators.sizing import estimated_bytes
 from tillhouse.sources.files import Location
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.inbox import Inbox
 
 # A replay has this many micro-batches, or more if one would exceed a few files for every core.
 MIN_BATCHES = 3
 FILES_PER_CORE = 4
-SMALL_FILE_BYTES = 1 << 19
+SMALL_FILE_BYTES = 1 << 18
 LARGE_FILE_BYTES = 1 << 27
 LINES_PER_PART = 250_000
 
+_DELIVERY = "file_no="
 
-@dataclass(frozen=True)
-class Inbox:
-    """A folder in which files arrive. A stream takes them oldest first, so many per micro-batch."""
-
-    path: str
-    files_per_batch: int = 1000
-
-    def reader(self, spark: SparkSession) -> DataStreamReader:
-        return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
-
-    def stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The rows of the Parquet files, as they arrive."""
-        return self.reader(spark).schema(schema).parquet(self.path)
 
-    def waiting(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The rows of the Parquet files that have arrived so far."""
-        return spark.read.schema(schema).parquet(self.path)
-
-
-@contextmanager
-def replayed(rows: DataFrame, order: str = "arrival_no", batches: int = MIN_BATCHES) -> Iterator[Inbox]:
-    """For the length of the block, the unchanged rows as Parquet files that arrive by ascending `order`."""
-    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+def replay_table(rows: DataFrame, inbox: Location, order: str = "arrival_no", batches: int = MIN_BATCHES) -> Inbox:
+    """Let the rows beyond the inbox's greatest `order` arrive in it unchanged, as Parquet files in that order."""
+    size, cores = estimated_bytes(rows), inbox.spark.sparkContext.defaultParallelism
     per_batch = min(cores, max(1, size // (batches * SMALL_FILE_BYTES)))
     file_count = max(batches * per_batch, ceil(size / LARGE_FILE_BYTES))
+    if inbox.exists():
+        last = Inbox(inbox.path).arrived(inbox.spark, rows.schema).agg(F.max(order)).first()[0]
+        rows = rows if last is None else rows.where(F.col(order) > last)
+
+    name = f"replay-{uuid4().hex}"
+    hidden = inbox / f"_{name}"
     # The source partition breaks ties, so that a flood of copies is cut across files like other rows.
     spread = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(file_count, order, "_source")
-    with Scratch(rows.sparkSession) as folder:
-        spread.drop("_source").write.option("maxRecordsPerFile", 0).parquet(folder.path)
-        yield _arrive_in_order(folder, [[file] for file in _parts(folder)], batches)
+    spread.drop("_source").write.option("maxRecordsPerFile", 0).parquet(hidden.path)
+    files = _data_files(hidden)
+    _date_in_order(files)
+    hidden.rename(inbox / name)
+    return Inbox(inbox.path, _files_per_batch(inbox, len(files), 1, batches))
 
 
-def restore_deliveries(
-    archive: DataFrame, fields: Sequence[str], folder: Location, batches: int = MIN_BATCHES
-) -> Inbox:
-    """Write archived lines into a new folder as CSV files that arrive by ascending `file_no`.
+def replay_deliveries(archive: DataFrame, fields: Sequence[str], inbox: Location, batches: int = MIN_BATCHES) -> Inbox:
+    """Let the archived deliveries after the inbox's last arrive in it, by ascending `file_no`.
 
-    So that no task writes a long delivery alone, each is cut into the same number of parts, and every
-    part opens with the header. A micro-batch always takes whole deliveries.
+    All deliveries in an inbox have the same number of parts, so a micro-batch always takes whole ones.
+    """
+    if earlier := _delivery_numbers(inbox):
+        archive = archive.where(F.col("file_no") > earlier[-1])
+        parts = len(_delivery_files(inbox, earlier[-1]))
+    else:
+        parts = _parts_needed(archive)
+    hidden = inbox / f"_replay-{uuid4().hex}"
+    restore_deliveries(archive, fields, hidden, parts)
+    numbers = _delivery_numbers(hidden)
+    _date_in_order([file for number in numbers for file in _delivery_files(hidden, number)])
+    for number in numbers:
+        (hidden / f"{_DELIVERY}{number}").rename(inbox / f"{_DELIVERY}{number}")
+    return Inbox(inbox.path, _files_per_batch(inbox, len(numbers), parts, batches))
+
+
+def restore_deliveries(archive: DataFrame, fields: Sequence[str], folder: Location, parts: int | None = None) -> str:
+    """Write archived lines as CSV files into a new folder, and return its path.
+
+    So that no task writes a long delivery alone, each is cut into parts, and every part opens with the header.
     """
-    sizes = archive.groupBy("file_no").count()
-    parts = ceil((sizes.agg(F.max("count")).first()[0] or 1) / LINES_PER_PART)
-    headers = sizes.select(
-        "file_no",
-        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
-        F.lit(",".join(fields)).alias("line_text"),
+    parts = parts or _parts_needed(archive)
+    headers = (
+        archive.select("file_no")
+        .distinct()
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        .withColumn("line_text", F.lit(",".join(fields)))
     )
     body = archive.where(F.col("row_no") != 1).withColumn("part", F.pmod(F.hash("row_no"), F.lit(parts)))
-    (
+    lines = (
         body.unionByName(headers, allowMissingColumns=True)
         .repartition("file_no", "part")
         .sortWithinPartitions("file_no", "part", F.asc_nulls_first("row_no"))
         .select("file_no", "part", "line_text")
-        .write.option("maxRecordsPerFile", 0)
-        .partitionBy("file_no", "part")
-        .text(folder.path, lineSep="\r\n")
     )
-    numbers = sorted(int(name.removeprefix("file_no=")) for name in folder.names() if name.startswith("file_no="))
-    deliveries = [
-        [file for part in range(parts) for file in _parts(folder / f"file_no={number}/part={part}")]
-        for number in numbers
-    ]
-    return _arrive_in_order(folder, deliveries, batches)
+    lines.write.option("maxRecordsPerFile", 0).partitionBy("file_no", "part").text(folder.path, lineSep="\r\n")
+    return folder.path
 
 
-def _parts(folder: Location) -> list[Location]:
+def _parts_needed(archive: DataFrame) -> int:
+    longest = archive.groupBy("file_no").count().agg(F.max("count")).first()[0]
+    return ceil((longest or 1) / LINES_PER_PART)
+
+
+def _delivery_numbers(folder: Location) -> list[int]:
+    return sorted(int(name.removeprefix(_DELIVERY)) for name in folder.names() if name.startswith(_DELIVERY))
+
+
+def _delivery_files(folder: Location, number: int) -> list[Location]:
+    delivery = folder / f"{_DELIVERY}{number}"
+    return [file for part in delivery.names() for file in _data_files(delivery / part)]
+
+
+def _data_files(folder: Location) -> list[Location]:
     """The data files of a folder, in the order of the tasks that wrote them."""
     names = [name for name in folder.names() if name.startswith("part-")]
     return [folder / name for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
 
 
-def _arrive_in_order(folder: Location, deliveries: Sequence[Sequence[Location]], batches: int) -> Inbox:
-    """Date equally large deliveries' files a second apart, since a file stream orders by that time."""
-    files = [file for delivery in deliveries for file in delivery]
+def _date_in_order(files: Sequence[Location]) -> None:
+    """Date files a millisecond apart, since a file stream orders by that time."""
     if not files:
-        return Inbox(folder.path)
-    start = files[0].modified() // 1000 - len(files)
-    for second, file in enumerate(files, start):
-        file.set_modified(1000 * second)
-    parts = len(deliveries[0])
-    most = max(1, FILES_PER_CORE * folder.spark.sparkContext.defaultParallelism // parts)
-    return Inbox(folder.path, parts * min(ceil(len(deliveries) / batches), most))
+        return
+    start = files[-1].modified() + 1
+    for moment, file in enumerate(files, start):
+        file.set_modified(moment)
+    if files[-1].modified() != start + len(files) - 1:
+        raise OSError(f"a replay needs a file system that keeps modification times, unlike that of {files[-1].path}")
+
+
+def _files_per_batch(inbox: Location, deliveries: int, parts: int, batches: int) -> int:
+    most = max(1, FILES_PER_CORE * inbox.spark.sparkContext.defaultParallelism // parts)
+    return parts * min(ceil(deliveries / batches) or most, most)

@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.pruning import covering
-from tillhouse.schemas import BOOLEAN, INT, schema
+from tillhouse.operators.sizing import estimated_bytes, fits_broadcast
+from tillhouse.schemas import BIGINT, BOOLEAN, INT, schema
 from tillhouse.sources.files import Location
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -124,7 +125,7 @@ class Table:
         key = list(self.spec.key)
         base, upserts = narrow(self._scan(writes[:1])), narrow(self._scan(writes[1:]))
         newest = upserts if len(writes) == 2 else first_per_key(upserts, key, [F.desc("write")])
-        return self._visible(base.join(upserts.select(key), key, "left_anti").unionByName(newest))
+        return self._visible(_without(base, upserts.select(key)).unionByName(newest))
 
     def near(self, rows: DataFrame, column: str) -> DataFrame:
         """The saved rows whose id in `column` occurs in `rows`, and some with ids close by."""
@@ -200,3 +201,12 @@ class Table:
             verify(written)
         self._writes.publish(write)
         return written
+
+
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have none of the `keys`. Those whose leading id is out of their reach are not shuffled."""
+    leading = keys.schema[0]
+    if leading.dataType != BIGINT or estimated_bytes(rows) < estimated_bytes(keys) or fits_broadcast(keys):
+        return rows.join(keys, keys.columns, "left_anti")
+    in_reach = covering(keys, leading.name)
+    return rows.where(in_reach).join(keys, keys.columns, "left_anti").unionByName(rows.where(~in_reach))

@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.tables import Table, TableSpec, Write, Writes
 
-T = TypeVar("T")
-
 
 class Warehouse:
     """The tables under `root`. Without a root, a new folder inside the shared folder is used."""
@@ -28,6 +23,14 @@ class Warehouse:
     def __getitem__(self, spec: TableSpec) -> Table:
         return Table(self.root / spec.name, spec, self._batch)
 
+    def section(self, name: str) -> Warehouse:
+        """A set of tables that is kept apart from this one's."""
+        return Warehouse(self.spark, (self.root / name).path)
+
+    def inbox(self, name: str) -> Location:
+        """The folder into which the source table of this name is replayed for the warehouse's streams."""
+        return self.root / "inboxes" / name
+
     @contextmanager
     def new_release(self, name: str) -> Iterator[Warehouse]:
         """An empty set of tables that replaces the earlier one of this name if the block succeeds."""
@@ -42,16 +45,3 @@ class Warehouse:
         if not (published := releases.published()):
             raise FileNotFoundError(f"no {name} has been published in {self.root.path}")
         return Warehouse(self.spark, releases.folder(published[-1].number).path)
-
-
-def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
-    """Submit independent steps together, so that small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
-
-
-def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Create or replace a named view for the session's SQL users, and read through it."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)

@@ -62,6 +62,10 @@ class Star(Sales):
         fact = tables[FACT_SALES].read()
         return cls(fact, {name: tables[spec].read() for name, spec in DIMENSIONS.items()})
 
+    @property
+    def sold_lines(self) -> DataFrame:
+        return self.fact
+
     @property
     def facts(self) -> DataFrame:
         return self.fact
@@ -70,7 +74,7 @@ class Star(Sales):
         return replace(self, fact=self.fact.where(F.col("year") == year))
 
     def product_totals(self, **periods: Column) -> DataFrame:
-        named_periods = (period.alias(name) for name, period in periods.items())
+        named_periods = [period.alias(name) for name, period in periods.items()]
         totals = self.fact.groupBy("product_id", "store_id", "supplier_id", *named_periods).agg(
             F.count("*").alias("line_count"),
             F.sum("quantity_ordered").alias("units"),

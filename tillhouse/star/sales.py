@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import in_year
+from tillhouse.functions.conditions import first_label
 from tillhouse.functions.money import line_total
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, mark_known
 from tillhouse.schemas import MONEY
 from tillhouse.sources.inputs import Inputs
 
@@ -22,10 +23,15 @@ from tillhouse.sources.inputs import Inputs
 class Sales(ABC):
     """What a report may ask about sales."""
 
+    @property
+    @abstractmethod
+    def sold_lines(self) -> DataFrame:
+        """One row per sale with its line's own columns, which can be cheaper to get than `facts`."""
+
     @property
     @abstractmethod
     def facts(self) -> DataFrame:
-        """One row per sale: its ids, `order_date`, `quantity_ordered` and `total_sales`."""
+        """The `sold_lines` with their `store_id`, `supplier_id` and `total_sales`."""
 
     @abstractmethod
     def of_year(self, year: int) -> Sales:
@@ -54,10 +60,32 @@ class BookedSales(Sales):
     def dated_lines(self) -> DataFrame:
         return self.lines.where(F.col("order_date").isNotNull())
 
+    @cached_property
+    def _marked_lines(self) -> DataFrame:
+        return mark_known(self.lines, self.products, "product_id")
+
+    @property
+    def sold_lines(self) -> DataFrame:
+        return self._marked_lines.where("known AND order_date IS NOT NULL").drop("known")
+
+    @property
+    def unsold_lines(self) -> DataFrame:
+        """The lines that are not sales, with the `reason`."""
+        reason = first_label(
+            undated=F.col("order_date").isNull(),
+            missing_product=F.col("product_id").isNull(),
+            unknown_product=~F.col("known"),
+        )
+        return self._marked_lines.withColumn("reason", reason).where("reason IS NOT NULL").drop("known")
+
     @cached_property
     def facts(self) -> DataFrame:
+        return self.valued(self.dated_lines)
+
+    def valued(self, lines: DataFrame) -> DataFrame:
+        """Those of the booked `lines` whose product is known, with its store and supplier and their total."""
         terms = self.products.select("product_id", "product_price", "store_id", "supplier_id")
-        sold = lookup(self.dated_lines, terms, "product_id", "inner")
+        sold = lookup(lines, terms, "product_id", "inner", skew_of=self.lines)
         return sold.withColumn("total_sales", line_total()).drop("product_price")
 
     def of_year(self, year: int) -> BookedSales:
@@ -66,9 +94,9 @@ class BookedSales(Sales):
     def product_totals(self, **periods: Column) -> DataFrame:
         # A product has one price, so its units can be summed first and valued afterwards. The join
         # then sees one row per product and period, and a best seller is no larger than any other key.
-        units = (
-            self.dated_lines.groupBy("product_id", *(period.alias(name) for name, period in periods.items()))
-            .agg(F.count("*").alias("line_count"), F.sum("quantity_ordered").alias("units"))
+        named_periods = [period.alias(name) for name, period in periods.items()]
+        units = self.dated_lines.groupBy("product_id", *named_periods).agg(
+            F.count("*").alias("line_count"), F.sum("quantity_ordered").alias("units")
         )
         terms = self.products.select("product_id", "product_name", "product_price", "store_id", "supplier_id")
         revenue = (F.col("units") * F.col("product_price")).cast(MONEY)
@@ -81,6 +109,7 @@ class BookedSales(Sales):
 
 
 def booked_sales(spark: SparkSession, data_dir: str) -> BookedSales:
+    """The sales in a folder of source tables."""
     inputs = Inputs(spark, data_dir)
     return BookedSales(inputs.order_lines, inputs.product_master)
 
@@ -88,4 +117,6 @@ def booked_sales(spark: SparkSession, data_dir: str) -> BookedSales:
 def member_names(products: DataFrame, dimension: str) -> DataFrame:
     """One name per id of a dimension: the least that the id has anywhere in the product master."""
     key, name = f"{dimension}_id", f"{dimension}_name"
+    if dimension == "product":
+        return products.select(key, name)
     return products.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(name).alias(name))

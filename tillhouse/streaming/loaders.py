@@ -11,6 +11,7 @@ from tillhouse.loading.admission import booked_keys, claim_keys, new_arrivals
 from tillhouse.loading.enrichment import enrich
 from tillhouse.loading.masters import DELIVERY_ORDER
 from tillhouse.loading.transactions import parse_transactions
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.schemas import (
     BIGINT,
@@ -28,12 +29,13 @@ from tillhouse.schemas import (
     schema,
 )
 from tillhouse.sources.deliveries import fail_on_rejects, read_lines, stage_lines
+from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.replay import Inbox, replayed, restore_deliveries
+from tillhouse.sources.replay import replay_deliveries
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import TableSpec
-from tillhouse.sources.warehouse import Warehouse, side_by_side
-from tillhouse.streaming.runner import drain, snapshots
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.runner import drain, replay_feed, snapshots
 
 WIDE_ORDERS = TableSpec("wide_orders", schema(TRANSACTION, CUSTOMER, PRODUCT, total_sales=PRICE))
 REFUSED_ORDERS = TableSpec("order_quarantine", REJECTED_LINE)
@@ -112,28 +114,27 @@ def guard_line_keys(inbox: Inbox, order_lines: DataFrame, warehouse: Warehouse)
     return warehouse[UNIQUE_LINES].read().unionByName(warehouse[REFUSED_LINES].read())
 
 
-def stream_load_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the delivered transaction files through the continuous loader: one enriched row per order."""
-    inputs = Inputs(spark, data_dir)
-    with Scratch(spark) as landing:
-        inbox = restore_deliveries(inputs.transaction_csv, TRANSACTION.names, landing)
-        return load_transaction_files(inbox, inputs.customer_master, inputs.product_master, Warehouse(spark))
+def stream_load_transaction_files(
+    spark: SparkSession, data_dir: str, out: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Stream the delivered transaction files through the continuous loader: one enriched row per order."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out)
+    inbox = replay_deliveries(inputs.transaction_csv, TRANSACTION.names, warehouse.inbox("transaction_csv"))
+    return load_transaction_files(inbox, inputs.customer_master, inputs.product_master, warehouse, strict)
 
 
-def stream_enrich_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feed, enriching each transaction from both masters and appending it to the wide table."""
-    inputs = Inputs(spark, data_dir)
-    with replayed(inputs.transaction_feed) as inbox:
-        wide = enrich_feed(inbox, inputs.customer_master, inputs.product_master, Warehouse(spark))
+def stream_enrich_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Stream the feed, enriching each transaction from both masters and appending it to the wide table."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out)
+    wide = enrich_feed(replay_feed(inputs, warehouse), inputs.customer_master, inputs.product_master, warehouse)
     return wide.drop("received_at")
 
 
-def stream_unique_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feed past the primary-key guard.
+def stream_unique_order_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Stream the feed past the primary-key guard.
 
     Each arrival is 'loaded', or refused as 'null_key', 'already_booked' or 'duplicate'.
     """
-    inputs = Inputs(spark, data_dir)
-    with replayed(inputs.transaction_feed) as inbox:
-        arrivals = guard_line_keys(inbox, inputs.order_lines, Warehouse(spark))
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out)
+    arrivals = guard_line_keys(replay_feed(inputs, warehouse), inputs.order_lines, warehouse)
     return arrivals.select("arrival_no", *LINE_KEY, "status", "loaded_arrival_no")

@@ -9,12 +9,12 @@ from tillhouse.functions.scores import NO_SPIKE, deviation, spike_category, z_sc
 from tillhouse.loading.admission import is_incomplete, new_arrivals
 from tillhouse.operators.lookup import lookup
 from tillhouse.schemas import BIGINT, DATE, FEED, INT, MONEY, TEXT, TIMESTAMP, schema
+from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.replay import Inbox, replayed
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import TableSpec
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import add_to_totals, drain, snapshots
+from tillhouse.streaming.runner import add_to_totals, drain, replay_feed, snapshots
 
 WINDOW_LENGTH = "1 hour"
 WINDOW_STEP = "15 minutes"
@@ -50,11 +50,11 @@ def watch_feed_health(inbox: Inbox, customers: DataFrame, products: DataFrame, w
     def load(changed_windows: DataFrame, tables: Warehouse, _: Scratch) -> None:
         tables[FEED_HEALTH].upsert(changed_windows)
 
-    rows, waiting = inbox.stream(warehouse.spark, FEED), inbox.waiting(warehouse.spark, FEED)
+    rows, arrived = inbox.stream(warehouse.spark, FEED), inbox.arrived(warehouse.spark, FEED)
     with snapshots(products.select("product_id"), customers.select("customer_id")) as masters:
         for ids in masters:
             (key,) = ids.columns
-            rows = lookup(rows, ids.withColumn(f"known_{key}", F.col(key)), key, skew_of=waiting)
+            rows = lookup(rows, ids.withColumn(f"known_{key}", F.col(key)), key, skew_of=arrived)
         windows = rows.groupBy(F.window("received_at", WINDOW_LENGTH, WINDOW_STEP)).agg(
             F.count("*").alias("row_count"),
             F.count_if(F.col("order_date") < F.col("received_at").cast(DATE)).alias("late_rows"),
@@ -104,15 +104,13 @@ def raise_spike_alerts(inbox: Inbox, order_lines: DataFrame, warehouse: Warehous
     return warehouse[SPIKE_ALERTS].read()
 
 
-def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feed into one-hour windows every quarter of an hour: volume, late rows and failed lookups."""
-    inputs = Inputs(spark, data_dir)
-    with replayed(inputs.transaction_feed) as inbox:
-        return watch_feed_health(inbox, inputs.customer_master, inputs.product_master, Warehouse(spark))
+def stream_feed_health(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Stream the feed into one-hour windows every quarter of an hour: volume, late rows and failed lookups."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out)
+    return watch_feed_health(replay_feed(inputs, warehouse), inputs.customer_master, inputs.product_master, warehouse)
 
 
-def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feed, alerting while a product's units for a day run far above its booked history."""
-    inputs = Inputs(spark, data_dir)
-    with replayed(inputs.transaction_feed) as inbox:
-        return raise_spike_alerts(inbox, inputs.order_lines, Warehouse(spark))
+def stream_spike_alerts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Stream the feed, alerting while a product's units for a day run far above its booked history."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out)
+    return raise_spike_alerts(replay_feed(inputs, warehouse), inputs.order_lines, warehouse)

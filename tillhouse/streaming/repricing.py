@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.loading.admission import new_arrivals
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.lookup import lookup
 from tillhouse.pricing.changes import usable_changes
 from tillhouse.pricing.dated import at_dated_prices, price_history
 from tillhouse.schemas import BIGINT, DATE, FEED, LINE_TOTAL, PRICE, STAGED_PRODUCT, pick, schema
+from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.replay import Inbox, replayed
+from tillhouse.sources.replay import replay_table
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import Table, TableSpec
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import drain, snapshots
+from tillhouse.streaming.runner import drain, replay_feed, snapshots
 
 _LINE = pick(FEED, "arrival_no", "order_date", "product_id", "quantity_ordered")
 _CHANGE = pick(STAGED_PRODUCT, "stage_no", "valid_from", "product_id", "product_price")
@@ -61,8 +63,12 @@ def reprice_feed(feed: Inbox, staging: Inbox, products: DataFrame, warehouse: Wa
     return warehouse[PRICED_LINES].read()
 
 
-def stream_reprice_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feed and the staged changes together, correcting earlier lines when a change comes late."""
-    inputs = Inputs(spark, data_dir)
-    with replayed(inputs.transaction_feed) as feed, replayed(inputs.product_staging, "stage_no") as staging:
-        return reprice_feed(feed, staging, inputs.product_master, Warehouse(spark))
+def stream_reprice_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Stream the feed and the staged changes together, correcting earlier lines when a change comes late."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out)
+    feed, staging = side_by_side(
+        spark,
+        lambda: replay_feed(inputs, warehouse),
+        lambda: replay_table(inputs.product_staging, warehouse.inbox("product_staging"), "stage_no"),
+    )
+    return reprice_feed(feed, staging, inputs.product_master, warehouse)

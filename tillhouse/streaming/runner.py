@@ -9,9 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.concurrency import side_by_side
+from tillhouse.sources.inbox import Inbox
+from tillhouse.sources.inputs import Inputs
+from tillhouse.sources.replay import replay_table
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import Table
-from tillhouse.sources.warehouse import Warehouse, side_by_side
+from tillhouse.sources.warehouse import Warehouse
 
 BatchLoader = Callable[[DataFrame, Warehouse, Scratch], None]
 
@@ -53,3 +57,8 @@ def add_to_totals(totals: Table, increments: DataFrame) -> DataFrame:
     key = list(totals.spec.key)
     sums = (F.sum(name).alias(name) for name in totals.spec.schema.names if name not in key)
     return totals.upsert(totals.matching(increments).unionByName(increments).groupBy(key).agg(*sums))
+
+
+def replay_feed(inputs: Inputs, warehouse: Warehouse) -> Inbox:
+    """Bring the warehouse's feed inbox up to date with the feed table. All its streams can share that inbox."""
+    return replay_table(inputs.transaction_feed, warehouse.inbox("transaction_feed"))

@@ -10,12 +10,12 @@ from tillhouse.loading.admission import new_arrivals
 from tillhouse.loading.enrichment import with_product
 from tillhouse.operators.lookup import lookup
 from tillhouse.schemas import BIGINT, FEED, ID_LIST, LINE_TOTAL, MONEY, TIMESTAMP, pick, schema
+from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.replay import Inbox, replayed
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import TableSpec
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import drain, snapshots
+from tillhouse.streaming.runner import drain, replay_feed, snapshots
 
 LONGEST_PAUSE = "30 minutes"
 
@@ -45,7 +45,8 @@ def merge_sessions(pieces: DataFrame, scratch: Scratch) -> DataFrame:
     first, last = F.col("first_received"), F.col("last_received")
     slotted = pieces.withColumn("slot", F.window(first, LONGEST_PAUSE)["start"])
     by_slot = Window.partitionBy("order_id").orderBy("slot")
-    open_until = F.max(last).over(by_slot.rowsBetween(Window.unboundedPreceding, -1)) + F.expr(f"INTERVAL {LONGEST_PAUSE}")
+    earlier_slots = by_slot.rowsBetween(Window.unboundedPreceding, -1)
+    open_until = F.max(last).over(earlier_slots) + F.expr(f"INTERVAL {LONGEST_PAUSE}")
     continuations = scratch.save(
         slotted.groupBy("order_id", "slot")
         .agg(F.min(first).alias("first_received"), F.max(last).alias("last_received"))
@@ -93,15 +94,15 @@ def assemble_baskets(inbox: Inbox, products: DataFrame, warehouse: Warehouse) ->
         )
         merged = merge_sessions(reopened.unionByName(single_rows), scratch)
         key = list(BASKET_SESSIONS.key)
-        sessions.upsert(merged.join(reopened.select(key), key, "full").withColumn("removed", F.col("row_count").isNull()))
+        with_absorbed = merged.join(reopened.select(key), key, "full")
+        sessions.upsert(with_absorbed.withColumn("removed", F.col("row_count").isNull()))
 
     with snapshots(products) as (catalogue,):
         drain(inbox.stream(warehouse.spark, FEED), "basket_sessions", warehouse, load)
     return warehouse[BASKET_SESSIONS].read()
 
 
-def stream_basket_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feed into baskets, starting a new instalment when an order is silent for over 30 minutes."""
-    inputs = Inputs(spark, data_dir)
-    with replayed(inputs.transaction_feed) as inbox:
-        return assemble_baskets(inbox, inputs.product_master, Warehouse(spark))
+def stream_basket_sessions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Stream the feed into baskets, starting a new instalment when an order is silent for over 30 minutes."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out)
+    return assemble_baskets(replay_feed(inputs, warehouse), inputs.product_master, warehouse)

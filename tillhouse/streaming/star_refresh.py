@@ -9,16 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import date_parts
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.schemas import BIGINT, FEED, schema
+from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.replay import Inbox, replayed
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import Table
-from tillhouse.sources.warehouse import Warehouse, side_by_side
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.dimensions import partner_dimension
 from tillhouse.star.fact import FEED_QUARANTINE, append_sales, judge_feed
 from tillhouse.star.model import DIMENSION_KEYS, DIMENSIONS, FACT_SALES
-from tillhouse.streaming.runner import drain, snapshots
+from tillhouse.streaming.runner import drain, replay_feed, snapshots
+
+LIVE_STAR = "live_star"
 
 # The star's own dimensions, with a note of the arrival that brought each member in.
 GROWING_DIMENSIONS = {
@@ -46,9 +49,10 @@ def refresh_star(inbox: Inbox, customers: DataFrame, products: DataFrame, wareho
     def load(batch: DataFrame, tables: Warehouse, scratch: Scratch) -> None:
         judged = scratch.save(judge_feed(batch, attributes["product"], tables, scratch))
         sales, refused = judged.where(F.col("reason").isNull()), judged.where(F.col("reason").isNotNull())
-        additions = (
-            partial(_add_members, tables[spec], sales, attributes.get(name)) for name, spec in GROWING_DIMENSIONS.items()
-        )
+        additions = [
+            partial(_add_members, tables[spec], sales, attributes.get(name))
+            for name, spec in GROWING_DIMENSIONS.items()
+        ]
         side_by_side(tables.spark, lambda: tables[FEED_QUARANTINE].append(refused), *additions)
         append_sales(tables[FACT_SALES], sales)
 
@@ -72,9 +76,9 @@ def member_usage(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, usage)
 
 
-def stream_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feed into an empty star, and return the dimension members that its facts brought in."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark)
-    with replayed(inputs.transaction_feed) as inbox:
-        refresh_star(inbox, inputs.customer_master, inputs.product_master, warehouse)
-    return member_usage(warehouse)
+def stream_star_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Stream the feed into a star of its own, and return the dimension members that its facts brought in."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out)
+    live_star = warehouse.section(LIVE_STAR)
+    refresh_star(replay_feed(inputs, warehouse), inputs.customer_master, inputs.product_master, live_star)
+    return member_usage(live_star)

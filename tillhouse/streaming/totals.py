@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import money_sum
 from tillhouse.loading.admission import new_arrivals, screen
 from tillhouse.loading.enrichment import with_product
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.numbering import OrderedRows
 from tillhouse.schemas import BIGINT, DATE, FEED, INT, LINE_KEY, LINE_TOTAL, MONEY, schema
+from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.replay import Inbox, replayed
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import TableSpec
-from tillhouse.sources.warehouse import Warehouse, side_by_side
-from tillhouse.streaming.runner import add_to_totals, drain, snapshots
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.runner import add_to_totals, drain, replay_feed, snapshots
 
 _STORE_DAY = schema(store_id=BIGINT, order_date=DATE)
 COUNTED_LINES = TableSpec(
@@ -56,7 +57,11 @@ def track_daily_store_sales(inbox: Inbox, products: DataFrame, warehouse: Wareho
         increments = (
             new.where(F.col("store_id").isNotNull())
             .groupBy(visit)
-            .agg(F.count("*").alias("lines"), F.sum("quantity_ordered").alias("units"), F.sum("total_sales").alias("revenue"))
+            .agg(
+                F.count("*").alias("lines"),
+                F.sum("quantity_ordered").alias("units"),
+                F.sum("total_sales").alias("revenue"),
+            )
             .join(earlier.select(visit).distinct().withColumn("counted", F.lit(True)), visit, "left")
             .groupBy(_STORE_DAY.names)
             .agg(
@@ -106,15 +111,13 @@ def stamp_customer_totals(inbox: Inbox, products: DataFrame, warehouse: Warehous
     return warehouse[STAMPED_ARRIVALS].read()
 
 
-def stream_daily_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feed into daily store totals, counting each line once and restating days for late ones."""
-    inputs = Inputs(spark, data_dir)
-    with replayed(inputs.transaction_feed) as inbox:
-        return track_daily_store_sales(inbox, inputs.product_master, Warehouse(spark))
+def stream_daily_store_sales(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Stream the feed into daily store totals, counting each line once and restating days for late ones."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out)
+    return track_daily_store_sales(replay_feed(inputs, warehouse), inputs.product_master, warehouse)
 
 
-def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feed, stamping each transaction with its customer's running units and spend for the year."""
-    inputs = Inputs(spark, data_dir)
-    with replayed(inputs.transaction_feed) as inbox:
-        return stamp_customer_totals(inbox, inputs.product_master, Warehouse(spark))
+def stream_customer_totals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Stream the feed, stamping each transaction with its customer's running units and spend for the year."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out)
+    return stamp_customer_totals(replay_feed(inputs, warehouse), inputs.product_master, warehouse)
