@@ -6,6 +6,8 @@ import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -54,6 +56,26 @@ def write_sources(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def product(product_id: int, price: str | None = "1.00", store: int | None = 1, supplier: int | None = 1) -> tuple:
+    """A row of the product master."""
+    amount = None if price is None else Decimal(price)
+    return product_id, f"Product {product_id}", amount, f"Supplier {supplier}", store, f"Store {store}", supplier
+
+
+def line(order: int, day: str | None, product_id: int, quantity: int = 1, customer: int = 1, line_no: int = 1) -> tuple:
+    """A booked order line."""
+    return order, day and date.fromisoformat(day), product_id, quantity, customer, 1, line_no
+
+
+def arrival(arrival_no: int, order_line: tuple, received_at: str = "2021-01-01 12:00") -> tuple:
+    """A row of the feed."""
+    return arrival_no, datetime.fromisoformat(received_at), *order_line
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     return [_hashable(row) for row in rows.collect()]
 
@@ -74,11 +96,15 @@ def query(data_dir: str, sql: str) -> list[tuple]:
 
 
 def assert_matches_spec(result: DataFrame, name: str, data_dir: str) -> None:
+    assert_rows_match_spec(result.dtypes, result.collect(), name, data_dir)
+
+
+def assert_rows_match_spec(columns: list[tuple[str, str]], rows: Iterable[Sequence], name: str, data_dir: str) -> None:
     """Check column names, types and rows, in any order, against the SQL of that name."""
     answer = connect(data_dir).execute(spec_sql(name))
     types = [(column[0], str(column[1]).lower()) for column in answer.description]
-    assert result.dtypes == [(column, _SPARK_TYPE_NAMES.get(kind, kind)) for column, kind in types]
-    assert_same_rows(tuples(result), [_hashable(row) for row in answer.fetchall()])
+    assert columns == [(column, _SPARK_TYPE_NAMES.get(kind, kind)) for column, kind in types]
+    assert_same_rows([_hashable(row) for row in rows], [_hashable(row) for row in answer.fetchall()])
 
 
 def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:

@@ -20,12 +20,20 @@ from tillhouse.models.segments import segment_customers
 from tillhouse.models.unusual_orders import detect_unusual_orders
 from tillhouse.plans.from_files import build_warehouse_from_files
 from tillhouse.plans.report_pack import publish_report_pack
+from tillhouse.plans.sql_access import publish_star_catalog
 from tillhouse.pricing.changes import product_version_history
 from tillhouse.pricing.dated import daily_price_patterns, product_price_elasticity, revenue_at_dated_prices
+from tillhouse.pricing.effects import price_change_impact, restate_store_revenue, store_revenue_bridge
 from tillhouse.quality.feed import check_column_rules, profile_feed_columns, reconcile_feed_load
 from tillhouse.quality.identity import supplier_identity_groups
-from tillhouse.quality.keys import check_foreign_keys, check_name_conflicts, check_primary_keys
-from tillhouse.reports.customers import customer_cohort_retention, customer_rfm_scores, gender_season_cube
+from tillhouse.quality.keys import check_foreign_keys, check_line_sequences, check_name_conflicts, check_primary_keys
+from tillhouse.quality.returns import audit_returns
+from tillhouse.reports.customers import (
+    customer_cohort_retention,
+    customer_lifecycle_flows,
+    customer_rfm_scores,
+    gender_season_cube,
+)
 from tillhouse.reports.products import (
     half_year_comparison,
     product_abc_classes,
@@ -98,10 +106,14 @@ JOBS = {
         gender_season_cube,
         customer_rfm_scores,
         customer_cohort_retention,
+        customer_lifecycle_flows,
         product_version_history,
         revenue_at_dated_prices,
         daily_price_patterns,
         product_price_elasticity,
+        price_change_impact,
+        store_revenue_bridge,
+        restate_store_revenue,
         product_affinity,
         basket_association_rules,
         frequent_product_sets,
@@ -112,6 +124,8 @@ JOBS = {
         check_name_conflicts,
         check_foreign_keys,
         check_column_rules,
+        check_line_sequences,
+        audit_returns,
         reconcile_feed_load,
         profile_feed_columns,
         supplier_identity_groups,
@@ -143,5 +157,6 @@ JOBS = {
         detect_unusual_orders,
         build_warehouse_from_files,
         publish_report_pack,
+        publish_star_catalog,
     ]
 }

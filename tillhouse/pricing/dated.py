@@ -34,7 +34,7 @@ def at_dated_prices(lines: DataFrame, prices: DataFrame, scratch: Scratch) -> Da
     return priced.withColumn("total_sales", line_total(price="unit_price"))
 
 
-def _priced_days(order_lines: DataFrame, prices: DataFrame, *aggregates: Column) -> DataFrame:
+def priced_days(order_lines: DataFrame, prices: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregates of the lines that sold something, per product and day with a positive `unit_price`."""
     sold = order_lines.where("product_id IS NOT NULL AND order_date IS NOT NULL AND quantity_ordered > 0")
     days = sold.groupBy("product_id", "order_date").agg(*aggregates)
@@ -51,7 +51,7 @@ def price_events(order_lines: DataFrame, prices: DataFrame) -> DataFrame:
     # Floating point rules out most days cheaply. The margin leaves every close call to the exact test.
     rough_gap = 100 * days * F.abs(units / all_units - revenue.cast(DOUBLE) / all_revenue.cast(DOUBLE))
     return (
-        _priced_days(order_lines, prices, F.sum("quantity_ordered").alias("daily_units"))
+        priced_days(order_lines, prices, F.sum("quantity_ordered").alias("daily_units"))
         .withColumn("daily_revenue", (units * F.col("unit_price")).cast(MONEY))
         .withColumns(
             {
@@ -82,7 +82,7 @@ def fit_elasticity(order_lines: DataFrame, prices: DataFrame, min_lines: int = M
     """
     product = Window.partitionBy("product_id")
     lines, log_units, log_price = F.col("lines"), F.col("log_units"), F.log("unit_price")
-    days = _priced_days(
+    days = priced_days(
         order_lines, prices, F.count("*").alias("lines"), F.sum(F.log("quantity_ordered")).alias("log_units")
     )
     dx = log_price - F.col("mean_x")
@@ -103,14 +103,15 @@ def fit_elasticity(order_lines: DataFrame, prices: DataFrame, min_lines: int = M
     )
 
 
-def _lines_and_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def lines_and_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The booked lines and the `price_history` of a folder of source tables."""
     inputs = Inputs(spark, data_dir)
     return inputs.order_lines, price_history(inputs.product_master, usable_changes(inputs.product_staging))
 
 
 def revenue_at_dated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value every booked line at the price in force on its date, next to its value at the master price."""
-    return at_dated_prices(*_lines_and_prices(spark, data_dir), Scratch(spark)).select(
+    return at_dated_prices(*lines_and_prices(spark, data_dir), Scratch(spark)).select(
         *["order_id", "line_no", "order_date", "product_id", "quantity_ordered", "unit_price", "price_from"],
         "total_sales",
         line_total(price="master_price").alias("master_sales"),
@@ -119,9 +120,9 @@ def revenue_at_dated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_price_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the product-days on which units and revenue part ways, as discount or premium events."""
-    return price_events(*_lines_and_prices(spark, data_dir))
+    return price_events(*lines_and_prices(spark, data_dir))
 
 
 def product_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit how each product's quantity per line responds to its price, given 30 lines and two prices."""
-    return fit_elasticity(*_lines_and_prices(spark, data_dir))
+    return fit_elasticity(*lines_and_prices(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Primary keys, foreign keys and the rule that an id has one name."""
+"""Primary keys, foreign keys, line numbers and the rule that an id has one name."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import any_null, first_label
+from tillhouse.functions.idsets import id_bit, id_block, id_count
 from tillhouse.operators.lookup import mark_known
 from tillhouse.operators.pruning import covering
 from tillhouse.schemas import LINE_KEY, LINE_VALUES
@@ -65,6 +66,18 @@ def name_conflicts(products: DataFrame, order_lines: DataFrame) -> DataFrame:
     )
 
 
+def incomplete_orders(lines: DataFrame) -> DataFrame:
+    """The orders that lack some of the line numbers from 1 up to their highest."""
+    return (
+        lines.where("order_id IS NOT NULL AND line_no > 0")
+        .groupBy("order_id", id_block("line_no"))
+        .agg(F.max("line_no").alias("highest"), F.bit_or(id_bit("line_no")).alias("seen"))
+        .groupBy("order_id")
+        .agg(F.max("highest").alias("highest_line_no"), (F.max("highest") - id_count("seen")).alias("missing_lines"))
+        .where(F.col("missing_lines") > 0)
+    )
+
+
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys that would break the wide table's or the time dimension's primary key.
 
@@ -91,3 +104,9 @@ def check_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find store and supplier ids with several names, and how many products and lines each name affects."""
     inputs = Inputs(spark, data_dir)
     return name_conflicts(inputs.product_master, inputs.order_lines)
+
+
+def check_line_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find orders with lines that are neither booked nor in the feed, as told by gaps in their line numbers."""
+    inputs = Inputs(spark, data_dir)
+    return incomplete_orders(inputs.order_lines.select(LINE_KEY).union(inputs.transaction_feed.select(LINE_KEY)))

@@ -93,6 +93,35 @@ def cohort_retention(order_lines: DataFrame) -> DataFrame:
     )
 
 
+def lifecycle_flows(order_lines: DataFrame) -> DataFrame:
+    """Per month with purchases, its customers by whether they bought before, and those who stayed away.
+
+    Each month's buyers are a bit set, so the flows are set operations on 64 customers at a time.
+    """
+    month, now = F.col("month"), F.col("now")
+    next_month = F.add_months(month, 1)
+    by_month = Window.partitionBy("block").orderBy(month)
+    seen = F.coalesce(F.bit_or(now).over(by_month.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    last_month = F.when(F.lag(next_month).over(by_month) == month, F.lag(now).over(by_month)).otherwise(0)
+    months = (
+        purchases(order_lines)
+        .groupBy(id_block("customer_id").alias("block"), F.trunc("order_date", "month").alias("month"))
+        .agg(F.bit_or(id_bit("customer_id")).alias("now"))
+        .withColumns({"new": now.bitwiseAND(F.bitwise_not(seen)), "retained": now.bitwiseAND(last_month)})
+        .groupBy(month)
+        .agg(id_count(now).alias("active"), id_count("new").alias("new"), id_count("retained").alias("retained"))
+    )
+    before = months.select(next_month.alias("month"), F.col("active").alias("active_before"))
+    return months.join(before, "month", "left").selectExpr(
+        "month",
+        "active AS active_customers",
+        "new AS new_customers",
+        "retained AS retained_customers",
+        "active - new - retained AS returning_customers",
+        "coalesce(active_before, 0) - retained AS lapsed_customers",
+    )
+
+
 def audience_cube(sales: Sales, customers: DataFrame) -> DataFrame:
     """Totals for all eight subsets of store, gender and season.
 
@@ -130,6 +159,11 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_retention(Inputs(spark, data_dir).order_lines)
 
 
+def customer_lifecycle_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each month's number of active customers as new, retained and returning ones, and count the lapsed."""
+    return lifecycle_flows(Inputs(spark, data_dir).order_lines)
+
+
 def gender_season_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and customers by store, gender and season, with all totals.
 

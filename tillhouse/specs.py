@@ -19,6 +19,7 @@ _QUOTIENT = (
 
 
 def has_spec(name: str) -> bool:
+    """Whether there is SQL of this name. Jobs whose result is open in some respect have none."""
     return name in _FILES
 
 

@@ -47,8 +47,9 @@ def watch_feed_health(inbox: Inbox, customers: DataFrame, products: DataFrame, w
     The state is one row per window, 96 a day at any volume, so Spark can keep it without a watermark.
     """
 
-    def load(changed_windows: DataFrame, tables: Warehouse, _: Scratch) -> None:
-        tables[FEED_HEALTH].upsert(changed_windows)
+    def load(changed_windows: DataFrame, tables: Warehouse, scratch: Scratch) -> None:
+        # Spark commits a batch's state while computing it, so that must happen even if the upsert is skipped.
+        tables[FEED_HEALTH].upsert(scratch.save(changed_windows))
 
     rows, arrived = inbox.stream(warehouse.spark, FEED), inbox.arrived(warehouse.spark, FEED)
     with snapshots(products.select("product_id"), customers.select("customer_id")) as masters:
