@@ -31,7 +31,8 @@ def test_ratio_rounds_once_and_away_from_zero(spark):
     for scale in 1, 10**7, 10**19:
         near_halfway = [(halves * scale + off, 200 * scale) for halves in (1, 201) for off in (-1, 0, 1)]
         cents += [(a * sign_a, b * sign_b) for a, b in near_halfway for sign_a in (1, -1) for sign_b in (1, -1)]
-    pairs = [(Decimal(f"{a}e-2"), Decimal(f"{b}e-2")) for a, b in [*cents, (1, 0), (0, 1)]]
+    cents += [(201 * scale + 1, 200 * scale + 1) for scale in (10**3, 10**9, 10**19)]
+    pairs = [(Decimal(f"{a}e-2"), Decimal(f"{b}e-2")) for a, b in [*cents, (1, 0), (0, 1), (-8269000, 618243)]]
     pairs += [(None, Decimal(1)), (Decimal(1), None)]
     ratios = frame(spark, pairs, "a DECIMAL(38,2), b DECIMAL(38,2)").select("a", "b", ratio(F.col("a"), F.col("b")))
     assert tuples(ratios) == [(a, b, exact_ratio(a, b)) for a, b in pairs]

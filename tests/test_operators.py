@@ -124,3 +124,8 @@ def test_covering_ranges_leave_out_distant_ids(spark):
     in_reach = covering(frame(spark, [(value,) for value in [*wanted, None]], "id BIGINT"), "id")
     history = frame(spark, [(value,) for value in [*wanted, 4, 1_000_000, 2**63 - 1]], "id BIGINT")
     assert [row.id for row in history.where(in_reach).collect()] == wanted
+
+
+def test_covering_ranges_hold_ids_that_are_scattered_everywhere(spark):
+    scattered = spark.range(20_000).select(F.xxhash64("id").alias("id"))
+    assert scattered.where(covering(scattered, "id")).count() == 20_000

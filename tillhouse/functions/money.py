@@ -37,7 +37,8 @@ def ratio(dividend: Column, divisor: Column) -> Column:
     """
     dividend, divisor = dividend.cast(MONEY), divisor.cast(MONEY)
     rounded = F.try_divide(dividend, divisor).cast(MONEY)
-    too_far = (F.abs(rounded) - _CENT / 2) * F.abs(divisor) > F.abs(dividend)
+    # Counted in half cents, because Spark compares decimals this wide at two places.
+    too_far = (F.abs(rounded) * 200 - 1) * F.abs(divisor) > F.abs(dividend) * 200
     step_back = F.when((dividend > 0) == (divisor > 0), -_CENT).otherwise(_CENT)
     return F.when(too_far, rounded + step_back).otherwise(rounded)
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizing import fits_broadcast, shuffle_partitions
+from tillhouse.operators.sizing import broadcast_limit, fits_broadcast, shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 # A key outside the most frequent 200 holds under 0.5% of the rows, which adaptive execution handles.
@@ -52,7 +52,7 @@ def mark_known(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     in its place, so that the rows need not be shuffled.
     """
     keys = table.select(key)
-    lists_known = fits_broadcast(keys)
+    lists_known = fits_broadcast(keys) or broadcast_limit(rows.sparkSession) < 0
     listed = keys if lists_known else materialize(rows.select(key).distinct().join(keys, key, "left_anti"))
     known = F.col(key).isNotNull() & (F.col("_listed").isNotNull() if lists_known else F.col("_listed").isNull())
     return lookup(rows, listed.withColumn("_listed", F.lit(True)), key).select(*rows.columns, known.alias("known"))

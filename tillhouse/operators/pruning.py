@@ -11,7 +11,7 @@ from tillhouse.functions.conditions import any_of
 
 MAX_RANGES = 16
 _BLOCK_BITS = 16
-_BLOCKS = 4096
+_MAX_BLOCKS = 4096
 
 
 def covering(rows: DataFrame, column: str) -> Column:
@@ -20,10 +20,14 @@ def covering(rows: DataFrame, column: str) -> Column:
     Order ids and arrival numbers are issued in sequence, so as a filter on saved history these
     ranges let Parquet's statistics skip nearly all of it. Scattered ids only widen the ranges.
     """
-    block = F.pmod(F.shiftright(column, _BLOCK_BITS), F.lit(_BLOCKS))
-    spans = rows.dropna(subset=[column]).groupBy(block).agg(F.min(column), F.max(column)).collect()
-    ranges = merge_ranges([(low, high) for _, low, high in spans], MAX_RANGES)
-    return any_of(F.col(column).between(low, high) for low, high in ranges)
+    ids, block_bits = rows.select(column).dropna(), _BLOCK_BITS
+    while True:
+        blocks = ids.groupBy(F.shiftright(column, block_bits)).agg(F.min(column), F.max(column))
+        spans = sorted((low, high) for _, low, high in blocks.take(_MAX_BLOCKS + 1))
+        if len(spans) <= _MAX_BLOCKS:
+            return any_of(F.col(column).between(low, high) for low, high in merge_ranges(spans, MAX_RANGES))
+        extent = spans[-1][1] - spans[0][0]
+        block_bits = (4 * extent // _MAX_BLOCKS).bit_length()
 
 
 def merge_ranges(ranges: Sequence[tuple[int, int]], limit: int) -> list[tuple[int, int]]:
