@@ -3,11 +3,13 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.runs import after_running
-from tests.support import assert_same_rows, frame, query, tuples, write_sources
+from tests.runs import after_running, stopped_after
+from tests.support import assert_same_rows, frame, product, query, tuples, write_sources
+from tillhouse.cli import load_database
 from tillhouse.loading.masters import CUSTOMER_EXPORT, CUSTOMER_MASTER, PRODUCT_EXPORT, load_master
 from tillhouse.loading.transactions import ingest_transactions
-from tillhouse.schemas import CUSTOMER
+from tillhouse.schemas import CUSTOMER, PRODUCT, TRANSACTION
+from tillhouse.sources.database import embedded_database
 from tillhouse.sources.deliveries import RejectedLinesError
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.loaders import REFUSED_ORDERS, WIDE_ORDERS, stream_load_transaction_files
@@ -51,6 +53,20 @@ def test_a_strict_stream_keeps_the_batches_before_a_repeated_order(spark, tmp_pa
     assert tuples(Warehouse(spark, out)[WIDE_ORDERS].read().select("order_id")) == [(10,)]
 
 
+def test_orders_reach_the_database_once_across_a_stop(spark, tmp_path):
+    header, out = ",".join(TRANSACTION.names), str(tmp_path / "out")
+    folder = deliver(tmp_path / "in", sales_1=f"{header}\n1,2019-01-05,1,2,1,1\n2,2019-01-05,9,1,9,1\n")
+    with embedded_database(spark) as database:
+        database.append(frame(spark, [(1, "Customer A", None)], CUSTOMER), "customers")
+        database.append(frame(spark, [product(1, "1.25")], PRODUCT), "products")
+        with stopped_after(out, lambda saved, _: WIDE_ORDERS.name in saved):
+            load_database(spark, folder, database.url, out)
+        deliver(tmp_path / "in", sales_2=f"{header}\n2,2019-01-06,1,1,1,1\n3,2019-01-06,1,4,1,1\n")
+        load_database(spark, folder, database.url, out)
+        orders = tuples(database.read("wide_orders", "order_id").select("order_id", "customer_name", "total_sales"))
+    assert sorted(orders) == [(1, "Customer A", 2.5), (2, None, None), (3, "Customer A", 5)]
+
+
 @after_running("load_product_master", "load_customer_master", on=["odd"])
 def test_master_and_quarantine_hold_what_the_load_reported(outcome):
     export = PRODUCT_EXPORT if outcome.job == "load_product_master" else CUSTOMER_EXPORT

@@ -1,12 +1,12 @@
 from unittest.mock import patch
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from tests.runs import after_running
-from tests.support import assert_same_rows, bag
+from tests.support import assert_same_rows, bag, frame, product
 from tillhouse.jobs import JOBS
-from tillhouse.loading.enrichment import enrich
 from tillhouse.maintenance.layout import (
     ARRIVED_WIDE,
     BUCKET_BITS,
@@ -20,7 +20,7 @@ from tillhouse.maintenance.layout import (
 )
 from tillhouse.maintenance.totals import QUARTERLY_TOTALS
 from tillhouse.schemas import CUSTOMER, PRODUCT
-from tillhouse.sources.tables import BY_MONTH, TableSpec, no_rows
+from tillhouse.sources.tables import BY_MONTH, TableSpec
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -64,18 +64,15 @@ def test_a_rewrite_that_loses_rows_does_not_take_over(spark, tmp_path):
     assert not target.exists()
 
 
-def test_the_lookup_layout_lets_each_id_skip_most_files(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "64")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    lines = session.range(20_000).selectExpr(
+def test_the_lookup_layout_lets_each_id_skip_most_stretches_of_rows(spark, tmp_path):
+    lines = spark.range(20_000).selectExpr(
         *["id AS order_id", "date'2019-01-01' AS order_date", "id % 499 AS product_id", "1 AS quantity_ordered"],
         *["id % 997 AS customer_id", "id % 101 AS time_id", "1 AS line_no"],
     )
-    table = Warehouse(session, str(tmp_path))[LOOKUP_WIDE]
-    save_for_lookups(enrich(lines, no_rows(session, CUSTOMER), no_rows(session, PRODUCT)), table)
-    files = [pq.ParquetFile(path.removeprefix("file://")).read().to_pandas() for path in table.read().inputFiles()]
+    table = Warehouse(spark, str(tmp_path))[LOOKUP_WIDE]
+    save_for_lookups(lines, frame(spark, [(7, "A", None)], CUSTOMER), frame(spark, [product(7)], PRODUCT), table)
+    saved = table.read().collect()
     for name in LOOKUP_IDS:
-        spans = [file[f"{name}_bucket"].max() - file[f"{name}_bucket"].min() for file in files]
-        assert sum(spans) / len(spans) < 2**BUCKET_BITS / 2
+        buckets = np.array([row[f"{name}_bucket"] for row in saved])
+        assert np.ptp(buckets.reshape(100, -1), axis=1).mean() < 2**BUCKET_BITS / 2
         assert find_lines(table, name, 7).count() == lines.where(f"{name} = 7").count()

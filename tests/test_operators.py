@@ -26,10 +26,10 @@ def session(request, spark):
     return spark if request.param == "broadcast" else without_broadcasts(spark)
 
 
-def skewed_rows(spark):
-    """30,000 rows in 8 partitions: a third have the key 7, a tenth of the others none."""
+def skewed_rows(spark, count=30_000):
+    """Rows in 8 partitions: a third have the key 7, a tenth of the others none."""
     key = "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 10 > 0 THEN id % 1000 END AS key"
-    return spark.range(0, 30_000, 1, 8).selectExpr("id", key)
+    return spark.range(0, count, 1, 8).selectExpr("id", key)
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -66,9 +66,9 @@ def test_distinct_ids_are_counted_exactly(spark):
 
 
 def test_row_numbers_are_consecutive_and_do_not_depend_on_partitioning(spark):
-    rows = skewed_rows(spark).fillna(0)
+    rows = skewed_rows(spark, 120_000).fillna(0)
     numbered = tuples(number_rows(rows, ["key", "id"], "number", after=40))
-    assert sorted(number for _, _, number in numbered) == list(range(41, 30_041))
+    assert sorted(number for _, _, number in numbered) == list(range(41, 120_041))
     assert set(tuples(number_rows(rows.repartition(3), ["key", "id"], "number", after=40))) == set(numbered)
 
 

@@ -10,6 +10,7 @@ from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.reports.products import top_products_by_day_type
 from tillhouse.reports.stores import quarterly_growth
 from tillhouse.sources.inputs import Inputs
+from tillhouse.star.fact import booked_fact
 from tillhouse.star.rebuild import open_star
 from tillhouse.star.sales import booked_sales
 
@@ -46,6 +47,10 @@ def test_a_large_master_does_not_make_the_test_for_sales_shuffle_the_lines(spark
     assert tuples(sales.sold_lines) == lines[:1]
 
 
+def test_facts_are_sorted_before_they_are_numbered(spark, odd_dir):
+    assert re.search(r"Sort \[order_id#\d+L ASC", physical_plan(booked_fact(booked_sales(spark, odd_dir))))
+
+
 @after_running("rebuild_star_schema", on=["odd"])
 def test_a_year_report_on_the_star_reads_one_folder(outcome):
     plan = physical_plan(quarterly_growth(open_star(outcome.warehouse), 2019))

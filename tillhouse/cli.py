@@ -13,9 +13,11 @@ from tillhouse.plans.from_files import build_warehouse
 from tillhouse.plans.report_pack import publish_reports
 from tillhouse.plans.sql_access import DEFAULT_DATABASE, register_star
 from tillhouse.reports import DEFAULT_YEAR
+from tillhouse.sources.database import Database
 from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.rebuild import open_star
+from tillhouse.streaming.loaders import load_files_into_database
 
 
 def build(
@@ -25,6 +27,20 @@ def build(
     return build_warehouse(products, customers, Inbox(transactions), Warehouse(spark, out), strict)
 
 
+def load_database(
+    spark: SparkSession,
+    transactions: str,
+    url: str,
+    out: str,
+    customer_table: str = "customers",
+    product_table: str = "products",
+    wide_table: str = "wide_orders",
+) -> DataFrame:
+    """Stream transaction files into a table of a JDBC database, enriched from the masters that it holds."""
+    tables = customer_table, product_table, wide_table
+    return load_files_into_database(Inbox(transactions), Database(spark, url), *tables, Warehouse(spark, out))
+
+
 def reports(spark: SparkSession, warehouse: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Publish the ten standing reports from a warehouse's star, and show their control totals."""
     tables = Warehouse(spark, warehouse)
@@ -60,7 +76,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A failure ends the process with a non-zero status."""
     parser = argparse.ArgumentParser(prog="tillhouse", description="A retail sales warehouse on Spark.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for job in [build, reports, sql, *JOBS.values()]:
+    for job in [build, load_database, reports, sql, *JOBS.values()]:
         _add_command(commands, job)
     options = vars(parser.parse_args(arguments))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")

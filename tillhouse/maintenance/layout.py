@@ -12,6 +12,7 @@ from tillhouse.functions.conditions import any_null
 from tillhouse.functions.money import money_sum
 from tillhouse.loading.enrichment import enrich
 from tillhouse.operators.concurrency import side_by_side
+from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.schemas import FEED, INT, LINE_KEY, ORDER_LINE, WIDE_LINE, schema
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.tables import BY_MONTH, Table, TableSpec
@@ -65,26 +66,35 @@ def _bucket(value: Column) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(1 << BUCKET_BITS)).cast(INT)
 
 
-def save_for_lookups(wide: DataFrame, table: Table) -> None:
-    """Save wide rows once, so that a lookup by customer, product, time id or date skips most of them.
+def _clustered(rows: DataFrame) -> DataFrame:
+    """Rows partitioned by month and then along a Z-order `curve` over hash buckets of the three ids.
 
-    Months are folders. Within them rows follow a Z-order curve over hash buckets of the three ids, so
-    that every file and page covers a narrow range of each bucket column; hashing makes that hold
-    however the ids are distributed. Bloom filters rule out most of what remains. The line key breaks
-    ties, which lets a hot customer or product spread over many tasks.
+    The line key breaks ties, which lets a hot customer or product spread over many tasks.
     """
-    bits = (
-        f"(((`{name}_bucket` >> {bit}) & 1) << {bit * len(LOOKUP_IDS) + lane})"
+    bits = [
+        f"((({name}_bucket >> {bit}) & 1) << {bit * len(LOOKUP_IDS) + lane})"
         for lane, name in enumerate(reversed(LOOKUP_IDS))
         for bit in range(BUCKET_BITS)
+    ]
+    return (
+        rows.withColumns({f"{name}_bucket": _bucket(F.col(name)) for name in LOOKUP_IDS})
+        .withColumns({**LOOKUP_WIDE.folder_columns(), "curve": F.expr(" | ".join(bits))})
+        .repartitionByRange(*BY_MONTH, "curve", *LINE_KEY)
     )
-    order = [*BY_MONTH, "curve", *LINE_KEY]
-    table.replace(
-        wide.withColumns({f"{name}_bucket": _bucket(F.col(name)) for name in LOOKUP_IDS})
-        .withColumns({**table.spec.folder_columns(), "curve": F.expr(" | ".join(bits))})
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-    )
+
+
+def save_for_lookups(lines: DataFrame, customers: DataFrame, products: DataFrame, table: Table) -> None:
+    """Save the enriched lines once, so that a lookup by customer, product, time id or date skips most of them.
+
+    Months are folders. Within them every file and page covers a narrow range of each id's bucket column, which
+    hashing ensures however the ids are distributed. Bloom filters rule out most of what remains.
+    """
+    if fits_broadcast(customers) and fits_broadcast(products):
+        # Broadcast joins keep the partitions, so the rows can be shuffled while they are still narrow.
+        wide = enrich(_clustered(lines), customers, products)
+    else:
+        wide = _clustered(enrich(lines, customers, products))
+    table.replace(wide.sortWithinPartitions(*BY_MONTH, "curve"))
 
 
 def find_lines(table: Table, column: str, value: object) -> DataFrame:
@@ -124,7 +134,7 @@ def write_lookup_layout(spark: SparkSession, data_dir: str, out: str | None = No
     The values looked up are those of the latest booked line that has all four.
     """
     inputs, table = Inputs(spark, data_dir), Warehouse(spark, out)[LOOKUP_WIDE]
-    save_for_lookups(enrich(inputs.order_lines, inputs.customer_master, inputs.product_master), table)
+    save_for_lookups(inputs.order_lines, inputs.customer_master, inputs.product_master, table)
     latest = inputs.order_lines.where(~any_null(LOOKUP_COLUMNS)).orderBy(*map(F.desc, LINE_KEY)).first()
     shown = [*ORDER_LINE.names, "customer_name", "product_name", "total_sales"]
     answers = (

@@ -24,7 +24,7 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to `table`, which has few rows per key: 'left', 'inner', 'left_semi' or 'left_anti'.
 
-    The table is broadcast if it is within the session's threshold. Otherwise both sides are
+    The table is broadcast if it is within the session's threshold. If neither side is, both are
     shuffled, and the most frequent keys, null included, are salted: their rows stay spread over the
     tasks, and their table rows are copied to each.
 
@@ -35,6 +35,8 @@ def lookup(
     key = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
+    if not rows.isStreaming and fits_broadcast(rows):
+        return rows.join(table, key, how)
 
     is_hot = _hot_key_test((rows if skew_of is None else skew_of).select(key))
     salts = shuffle_partitions(rows.sparkSession)

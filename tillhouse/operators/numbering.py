@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators.sizing import shuffle_partitions
 from tillhouse.sources.scratch import Scratch
 
-_BUCKETS_PER_TASK = 32
-_MAX_BUCKETS = 1 << 17
+_MIN_PARTITION_ROWS = 50_000
+# A monotonically increasing id counts the rows of its partition in its lower 33 bits.
+_IDS_PER_PARTITION = 1 << 33
 # Keys that differ only in their last bits stay together, which keeps the saved rows compressible.
 _RUN_BITS = 8
 
@@ -20,17 +21,21 @@ _RUN_BITS = 8
 def number_rows(rows: DataFrame, key: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Add the consecutive numbers from `after + 1` to rows with a unique integer `key`.
 
-    Runs of neighbouring keys are hashed into buckets and numbered within them, from offsets that a counting
+    Runs of neighbouring keys are hashed to partitions and numbered within them, from offsets that a counting
     pass gives. A row's number depends on the keys alone, so a task that is run again assigns the same ones.
     """
-    buckets = min(_BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_BUCKETS)
+    buckets = shuffle_partitions(rows.sparkSession)
     run = F.xxhash64(*(F.shiftright(column, _RUN_BITS) for column in key))
-    bucketed = rows.withColumn("_bucket", F.pmod(run, F.lit(buckets)).cast("int"))
-    sizes = dict(bucketed.groupBy("_bucket").count().collect())
-    offsets = accumulate((sizes.get(bucket, 0) for bucket in range(buckets)), initial=after)
-    offset = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_bucket]")
-    within_bucket = F.row_number().over(Window.partitionBy("_bucket").orderBy(*key))
-    return bucketed.withColumn(name, offset + within_bucket).drop("_bucket")
+    bucket = F.pmod(run, F.lit(buckets)).cast("int")
+    counted = dict(rows.groupBy(bucket).count().collect())
+    sizes = [counted.get(index, 0) for index in range(buckets)]
+
+    partitions = min(buckets, 1 + sum(sizes) // _MIN_PARTITION_ROWS)
+    partition = bucket % partitions
+    starts = accumulate((sum(sizes[index::partitions]) for index in range(partitions)), initial=after + 1)
+    start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[partition]
+    in_order = rows.repartitionById(partitions, partition).sortWithinPartitions(*key)
+    return in_order.withColumn(name, start + F.monotonically_increasing_id() % _IDS_PER_PARTITION)
 
 
 class OrderedRows:

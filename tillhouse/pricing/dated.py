@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import line_total, percent_above_mean
-from tillhouse.functions.scores import NO_PRICE_EVENT, PRICE_EVENT_GAP, price_pattern
+from tillhouse.functions.scores import PRICE_EVENT_GAP, price_pattern
 from tillhouse.operators.asof import as_of_daily, as_of_join
 from tillhouse.pricing.changes import product_states, usable_changes
 from tillhouse.schemas import DOUBLE, MONEY
@@ -45,11 +45,13 @@ def priced_days(order_lines: DataFrame, prices: DataFrame, *aggregates: Column)
 def price_events(order_lines: DataFrame, prices: DataFrame) -> DataFrame:
     """The product-days whose units and revenue lie unequally far above the product's daily means."""
     history = Window.partitionBy("product_id")
-    units, revenue, all_units, all_revenue, days = map(
-        F.col, ["daily_units", "daily_revenue", "all_units", "all_revenue", "days"]
-    )
-    # Floating point rules out most days cheaply. The margin leaves every close call to the exact test.
-    rough_gap = 100 * days * F.abs(units / all_units - revenue.cast(DOUBLE) / all_revenue.cast(DOUBLE))
+    units, revenue, days = F.col("daily_units"), F.col("daily_revenue"), F.col("days")
+    all_units, all_revenue = F.col("all_units"), F.col("all_revenue")
+    units_pct, revenue_pct = percent_above_mean(units, all_units, days), percent_above_mean(revenue, all_revenue, days)
+    percentages = {"units_pct_above_avg": units_pct, "revenue_pct_above_avg": revenue_pct}
+    # Floating point decides most days cheaply. The margin leaves every close call to the exact test.
+    excess = 100 * days * F.abs(units / all_units - revenue.cast(DOUBLE) / all_revenue.cast(DOUBLE)) - PRICE_EVENT_GAP
+    is_event = F.when(F.abs(excess) > 0.1, excess > 0).otherwise(F.abs(units_pct - revenue_pct) > PRICE_EVENT_GAP)
     return (
         priced_days(order_lines, prices, F.sum("quantity_ordered").alias("daily_units"))
         .withColumn("daily_revenue", (units * F.col("unit_price")).cast(MONEY))
@@ -60,17 +62,10 @@ def price_events(order_lines: DataFrame, prices: DataFrame) -> DataFrame:
                 "days": F.count("*").over(history),
             }
         )
-        .where(rough_gap > PRICE_EVENT_GAP - 0.1)
-        .select(
-            "product_id",
-            "order_date",
-            units,
-            revenue,
-            percent_above_mean(units, all_units, days).alias("units_pct_above_avg"),
-            percent_above_mean(revenue, all_revenue, days).alias("revenue_pct_above_avg"),
-        )
-        .withColumn("price_pattern", price_pattern(F.col("units_pct_above_avg"), F.col("revenue_pct_above_avg")))
-        .where(F.col("price_pattern") != NO_PRICE_EVENT)
+        .where(is_event)
+        .withColumns(percentages)
+        .select("product_id", "order_date", units, revenue, *percentages)
+        .withColumn("price_pattern", price_pattern(*map(F.col, percentages)))
     )
 
 

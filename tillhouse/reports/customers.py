@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -125,26 +123,28 @@ def lifecycle_flows(order_lines: DataFrame) -> DataFrame:
 def audience_cube(sales: Sales, customers: DataFrame) -> DataFrame:
     """Totals for all eight subsets of store, gender and season.
 
-    Sales are first reduced to bit sets of the customers of each store, gender and season. That shrinks
-    what the cube multiplies by eight, and the sets of a total are simply the union of its parts'.
+    Sales are first reduced to bit sets of customers, which are then united over stores and seasons. A customer
+    has one gender, so the totals over genders can simply be added up at the end, from very few rows.
     """
-    axes = ["store_id", "gender", "season"]
-    subsets = [["block", *subset] for size in range(len(axes) + 1) for subset in combinations(axes, size)]
-    measures = [F.sum("revenue").alias("revenue"), F.sum("units").alias("units"), F.bit_or("buyers").alias("buyers")]
+    sums = [money_sum("revenue").alias("revenue"), F.sum("units").alias("units")]
+    buyers = F.bit_or("buyers").alias("buyers")
+    subsets = [["block", "gender", *axes] for axes in (["store_id", "season"], ["store_id"], ["season"], [])]
+    cell = ["mask", "store_id", "season"]
     return (
         lookup(sales.facts, customers.select("customer_id", "gender"), "customer_id", skew_of=sales.sold_lines)
         .withColumnsRenamed({"total_sales": "revenue", "quantity_ordered": "units"})
         .withColumn("buyers", id_bit("customer_id"))
-        .groupBy(id_block("customer_id").alias("block"), "store_id", "gender", season("order_date").alias("season"))
-        .agg(*measures)
-        .groupingSets(subsets, "block", *axes)
-        .agg(F.grouping_id().cast("int").alias("total_mask"), *measures)
-        .groupBy("total_mask", *axes)
-        .agg(
-            money_sum("revenue").alias("total_revenue"),
-            F.sum("units").alias("total_units_sold"),
-            id_count("buyers").alias("unique_customers"),
-        )
+        .groupBy(id_block("customer_id").alias("block"), "gender", "store_id", season("order_date").alias("season"))
+        .agg(*sums, buyers)
+        .groupingSets(subsets, *subsets[0])
+        .agg((4 * F.grouping("store_id") + F.grouping("season")).alias("mask"), *sums, buyers)
+        .groupBy(*cell, "gender")
+        .agg(*sums, id_count("buyers").alias("heads"))
+        .groupingSets([[*cell, "gender"], cell], *cell, "gender")
+        .agg(F.grouping("gender").alias("all_genders"), *sums, F.sum("heads").alias("unique_customers"))
+        .withColumn("total_mask", F.col("mask") + 2 * F.col("all_genders"))
+        .withColumnsRenamed({"revenue": "total_revenue", "units": "total_units_sold"})
+        .select("total_mask", "store_id", "gender", "season", "total_revenue", "total_units_sold", "unique_customers")
     )
 
 

@@ -9,6 +9,7 @@ from tillhouse.functions.conditions import any_of
 from tillhouse.functions.money import percent_above_mean, ratio
 from tillhouse.functions.scores import MODERATE_SCORE, deviation, price_pattern, spike_category, z_score
 from tillhouse.schemas import BIGINT, DOUBLE, schema
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import TableSpec
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.sales import Sales, booked_sales
@@ -38,16 +39,21 @@ def daily_baseline(sales: Sales) -> DataFrame:
     return days.groupBy("product_id").agg(F.count("*").alias("days_with_sales"), *statistics)
 
 
-def _with_history(days: DataFrame, measure: str) -> DataFrame:
-    """Add the total, number and spread of a measure's values over all days of the product."""
+def _days_with_history(sales: Sales) -> DataFrame:
+    """Each product-day, with the total, number, mean and spread of each measure over all days of the product."""
     history = Window.partitionBy("product_id")
-    return days.withColumns(
-        {
-            f"{measure}_total": F.sum(measure).over(history),
-            f"{measure}_days": F.count(f"{measure}_float").over(history),
-            f"{measure}_mean": F.avg(f"{measure}_float").over(history),
-            f"{measure}_spread": deviation(F.col(f"{measure}_float"), history),
-        }
+    statistics = {}
+    for measure in _MEASURES:
+        value = F.col(f"{measure}_float")
+        statistics[f"{measure}_total"] = F.sum(measure).over(history)
+        statistics[f"{measure}_days"] = F.count(value).over(history)
+        statistics[f"{measure}_mean"] = F.avg(value).over(history)
+        statistics[f"{measure}_spread"] = deviation(value, history)
+    return (
+        sales.product_totals(order_date=F.col("order_date"))
+        .select("product_id", "order_date", *_MEASURES)
+        .withColumns({f"{measure}_float": F.col(measure).cast(DOUBLE) for measure in _MEASURES})
+        .withColumns(statistics)
     )
 
 
@@ -55,34 +61,35 @@ def find_spikes(sales: Sales, min_score: float = MODERATE_SCORE) -> DataFrame:
     """The product-days whose rounded units or revenue score reaches `min_score`, the highest first.
 
     The window over a product holds one row per calendar day, however well the product sells. Floating point
-    rules out most days cheaply, with a margin that leaves every close call to the rounded scores.
+    rules out most days cheaply, with a margin that leaves every close call to the rounded scores. The few that
+    remain are saved, as the final sort would otherwise compute the window a second time to sample it.
     """
-    days = sales.product_totals(order_date=F.col("order_date")).drop("product_name")
-    days = days.withColumns({f"{measure}_float": F.col(measure).cast(DOUBLE) for measure in _MEASURES})
     in_reach, scores, means, percentages = [], {}, {}, {}
     for measure in _MEASURES:
-        days = _with_history(days, measure)
-        value, total, count = F.col(measure), F.col(f"{measure}_total"), F.col(f"{measure}_days")
+        value, total, days = F.col(measure), F.col(f"{measure}_total"), F.col(f"{measure}_days")
         mean, spread = F.col(f"{measure}_mean"), F.col(f"{measure}_spread")
-        in_reach.append(F.col(f"{measure}_float") - mean >= (min_score - 0.01) * spread)
+        in_reach.append(F.try_divide(F.col(f"{measure}_float") - mean, spread) >= min_score - 0.01)
         scores[f"{measure}_z_score"] = z_score(value, mean, spread)
-        means[f"avg_daily_{measure}"] = ratio(total, count)
-        percentages[f"{measure}_pct_above_avg"] = percent_above_mean(value, total, count)
-    spikes = days.withColumns(scores).where(any_of(in_reach) & any_of(F.col(score) >= min_score for score in scores))
+        means[f"avg_daily_{measure}"] = ratio(total, days)
+        percentages[f"{measure}_pct_above_avg"] = percent_above_mean(value, total, days)
+    figures = means | scores | percentages
+    scored = materialize(
+        _days_with_history(sales)
+        .where(any_of(in_reach))
+        .withColumns(figures)
+        .select("product_id", "order_date", *_MEASURES, *figures)
+    )
     return (
-        sales.with_names(spikes, "product")
-        .orderBy(F.desc("revenue_z_score"), "order_date", "product_name")
-        .withColumns(means | percentages)
+        sales.with_names(scored.where(any_of(F.col(score) >= min_score for score in scores)), "product")
         .select(
             "order_date",
             "product_name",
             *(F.col(measure).alias(f"daily_{measure}") for measure in _MEASURES),
-            *means,
-            *scores,
-            *percentages,
+            *figures,
             spike_category(*map(F.col, scores)).alias("spike_category"),
             price_pattern(*map(F.col, percentages)).alias("price_pattern"),
         )
+        .orderBy(F.desc("revenue_z_score"), "order_date", "product_name")
     )
 
 

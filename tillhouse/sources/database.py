@@ -10,6 +10,7 @@ from uuid import uuid4
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.pruning import covering
 from tillhouse.sources.scratch import runs_in_one_process
 
 ROWS_PER_BATCH = 1000
@@ -48,13 +49,14 @@ class Database:
         executor is lost just after committing, the index refuses its task's second attempt, and the
         append is taken up again with the rows that are still missing.
         """
-        if not self.has_table(table):
+        is_new = not self.has_table(table)
+        if is_new:
             self.append(rows.limit(0), table)
             with self._statement() as (statement, quote):
                 columns = ", ".join(f"{quote}{name}{quote}" for name in key)
                 statement.execute(f"CREATE UNIQUE INDEX {table.rpartition('.')[2]}_key ON {table} ({columns})")
         for attempt in range(1, APPEND_ATTEMPTS + 1):
-            missing = rows.join(self.read(table, key[0]).select(*key), list(key), "left_anti")
+            missing = rows if is_new and attempt == 1 else self._not_held(rows, table, key)
             try:
                 self.append(missing.repartitionByRange(self.connections, *key).sortWithinPartitions(*key), table)
                 return
@@ -63,6 +65,7 @@ class Database:
                     raise
 
     def has_table(self, table: str) -> bool:
+        """Whether a table of this name can be read."""
         with self._statement() as (statement, _):
             try:
                 statement.executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0")
@@ -70,6 +73,11 @@ class Database:
                 return False
             return True
 
+    def _not_held(self, rows: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
+        """The rows whose key the table lacks. The database is asked only for the keys close to theirs."""
+        nearby = self.read(table, key[0]).where(covering(rows, key[0])).select(*key)
+        return rows.join(nearby, list(key), "left_anti")
+
     @contextmanager
     def _statement(self) -> Iterator[tuple]:
         """A JDBC statement on a connection of its own, and the database's quote for column names."""

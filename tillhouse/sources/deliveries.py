@@ -29,10 +29,10 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     """
     raw = reader.schema("value STRING").text(folder, lineSep="\n", recursiveFileLookup=True)
     path, value = F.col("_metadata.file_path"), F.col("value")
-    numbered_folder = F.regexp_substr(F.substring_index(path, "/file_no=", -1), F.lit(r"\A-?[0-9]+(?=/)"))
+    folder_number = F.substring_index(F.substring_index(path, "/file_no=", -1), "/", 1)
     name_digits = F.regexp_replace("_metadata.file_name", "%..|[^0-9]", "")
     return raw.select(
-        F.coalesce(numbered_folder, name_digits).try_cast(BIGINT).alias("file_no"),
+        F.when(path.contains("/file_no="), folder_number).otherwise(name_digits).try_cast(BIGINT).alias("file_no"),
         F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line_text"),
         F.when(F.col("_metadata.file_block_start") == 0, path).alias("opens_file"),
     )

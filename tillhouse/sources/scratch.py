@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from tillhouse.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-# Plain encoding is quicker to write, and keeps a file's size close to what a broadcast of it would take.
+# Plain numbers are quicker to write, and keep a file's size close to what a broadcast of it would take.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
@@ -52,7 +52,8 @@ class Scratch(Location):
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute rows once and read them back, with no lineage and with their true size known."""
         path = (self / uuid4().hex).path
-        rows.write.options(**_WRITE_OPTIONS).parquet(path)
+        for_texts = {f"parquet.enable.dictionary#{name}": "true" for name, kind in rows.dtypes if kind == "string"}
+        rows.write.options(**_WRITE_OPTIONS, **for_texts).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def save_measured(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,7 @@ from tillhouse.schemas import (
     WIDE_LINE,
     schema,
 )
+from tillhouse.sources.database import Database
 from tillhouse.sources.deliveries import fail_on_rejects, read_lines, stage_lines
 from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.inputs import Inputs
@@ -45,13 +49,20 @@ REFUSED_LINES = TableSpec("line_quarantine", UNIQUE_LINES.schema)
 
 
 def load_transaction_files(
-    inbox: Inbox, customers: DataFrame, products: DataFrame, warehouse: Warehouse, strict: bool = False
+    inbox: Inbox,
+    customers: DataFrame,
+    products: DataFrame,
+    warehouse: Warehouse,
+    strict: bool = False,
+    forward: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Enrich the orders in arriving files, append each order id once, and return the wide table.
 
     Besides unreadable lines, the quarantine gets those that are 'too_long', 'overflow' or a
     'duplicate_key'. With `strict`, the first batch that has a refused line fails the stream and loads
     nothing, while earlier batches stay. Files should arrive in the order of their numbers.
+
+    `forward` is given the orders of each batch once they are saved, and again if the batch is resumed.
     """
     too_large = first_label(
         too_long=any_of(F.length(name) > WAREHOUSE_NAME_LIMIT for name in NAME_COLUMNS),
@@ -72,17 +83,31 @@ def load_transaction_files(
         refused = lines.join(new.select("position"), "position", "left_anti").fillna({"reason": "duplicate_key"})
         if strict:
             fail_on_rejects(refused, "transaction")
-        side_by_side(
+        loaded, _ = side_by_side(
             tables.spark,
             lambda: tables[WIDE_ORDERS].append(enrich(new, *masters)),
             lambda: tables[REFUSED_ORDERS].append(refused),
         )
+        if forward:
+            forward(loaded)
 
     with snapshots(customers, products) as masters:
         drain(read_lines(inbox.reader(warehouse.spark), inbox.path), "transaction_files", warehouse, load)
     return warehouse[WIDE_ORDERS].read()
 
 
+def load_files_into_database(
+    inbox: Inbox, database: Database, customer_table: str, product_table: str, wide_table: str, warehouse: Warehouse
+) -> DataFrame:
+    """`load_transaction_files` with masters from a database, to which each loaded order is also appended once.
+
+    The warehouse keeps the stream's progress, its quarantine and its own copy of the orders.
+    """
+    customers, products = database.read(customer_table, "customer_id"), database.read(product_table, "product_id")
+    append = partial(database.append_once, table=wide_table, key=["order_id"])
+    return load_transaction_files(inbox, customers, products, warehouse, forward=append)
+
+
 def enrich_feed(inbox: Inbox, customers: DataFrame, products: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append every arriving row, repeats included, with both masters' attributes, and return the table."""
 
