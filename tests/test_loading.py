@@ -10,7 +10,7 @@ from tillhouse.loading.masters import CUSTOMER_EXPORT, CUSTOMER_MASTER, PRODUCT_
 from tillhouse.loading.transactions import ingest_transactions
 from tillhouse.schemas import CUSTOMER, PRODUCT, TRANSACTION
 from tillhouse.sources.database import embedded_database
-from tillhouse.sources.deliveries import RejectedLinesError
+from tillhouse.sources.deliveries import MAX_LISTED_HEADERS, RejectedLinesError
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.loaders import REFUSED_ORDERS, WIDE_ORDERS, stream_load_transaction_files
 
@@ -30,6 +30,13 @@ def test_only_the_first_line_is_a_header_when_a_file_is_read_in_many_splits(spar
     assert sorted(tuples(loaded.select("order_id", "file_no"))) == [(order, 3) for order in range(1, 400)]
 
 
+def test_every_one_of_very_many_files_loses_its_header(spark, tmp_path):
+    numbers = range(1, MAX_LISTED_HEADERS + 5)
+    files = {f"sales_{number}": f"0,2019-01-05,1,1,1,1\n{number},2019-01-05,1,1,1,1" for number in numbers}
+    loaded = ingest_transactions(deliver(tmp_path / "in", **files), Warehouse(spark, str(tmp_path / "out")))
+    assert sorted(tuples(loaded.select("order_id", "file_no"))) == [(number, number) for number in numbers]
+
+
 def test_a_strict_master_load_publishes_nothing_if_a_line_is_rejected(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "out"))
     warehouse[CUSTOMER_MASTER].replace(frame(spark, [(1, "Earlier", None)], CUSTOMER))

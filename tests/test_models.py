@@ -1,7 +1,7 @@
 """Models: their exact columns against SQL, their accuracy on held-out sales, and that those sales do not leak."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import islice
 
 import numpy as np
@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.runs import after_running
-from tests.support import assert_same_rows, frame, line, product, query
+from tests.support import assert_same_rows, bag, frame, line, product, query
 from tillhouse.models.forecasts import product_unit_forecast
 from tillhouse.models.recommendations import evaluate_suggestions
 from tillhouse.models.repeat_purchase import repeat_probabilities
@@ -79,6 +79,13 @@ def test_held_out_sales_do_not_change_a_forecast(outcome):
     assert {row[:2]: row.forecast_units for row in again} == {row[:2]: row.forecast_units for row in outcome.rows}
 
 
+def test_a_steady_seller_is_forecast_to_go_on_and_an_ancient_one_to_stay_silent(spark):
+    steady = [line(day, str(date(2019, 1, 1) + timedelta(day)), 1, 2) for day in range(28 * 6)]
+    lines = frame(spark, [*steady, line(-1, "0001-01-01", 2)], ORDER_LINE)
+    forecast = product_unit_forecast(lines, frame(spark, [product(1), product(2)], PRODUCT))
+    assert bag(forecast.select("product_id", "forecast_units")) == {(1, 14): 4, (2, 0): 4}
+
+
 @after_running("predict_repeat_purchase")
 def test_customers_are_described_as_of_the_cutoff(outcome):
     expected = query(

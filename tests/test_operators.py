@@ -88,8 +88,9 @@ def test_as_of_join_finds_the_version_in_force(session):
     dice = random.Random(3)
     days = [date(2019, 1, 1) + timedelta(offset) for offset in range(400)]
     starts = {1: dice.sample(days[20:380], 150), 2: [None, days[50]], 3: [days[399]], 4: [None]}
+    starts[5] = [date(1900, 1, 1), *days[100:200]]
     versions = [(key, start) for key, dates in starts.items() for start in dates]
-    rows = [(key, day) for key in [1, 2, 3, 4, 5, None] for day in [*days, None]]
+    rows = [(key, day) for key in [*starts, 9, None] for day in [*days, None]]
 
     def in_force(key, day):
         begun = [start for start in starts.get(key, []) if start is None or (day and start <= day)]
@@ -129,3 +130,25 @@ def test_covering_ranges_leave_out_distant_ids(spark):
 def test_covering_ranges_hold_ids_that_are_scattered_everywhere(spark):
     scattered = spark.range(20_000).select(F.xxhash64("id").alias("id"))
     assert scattered.where(covering(scattered, "id")).count() == 20_000
+
+
+def test_numbers_and_salted_joins_survive_the_loss_of_shuffle_output(spark):
+    session = without_broadcasts(spark)
+    rows = skewed_rows(session, 120_000)
+    result = lookup(number_rows(rows, ["id"], "number"), session.range(500).toDF("key"), "key", "inner", rows)
+    first_run = bag(result)
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    shuffles = shuffles_behind(result._jdf.queryExecution().toRdd())
+    assert len(shuffles) == 3
+    for shuffle in shuffles:
+        tracker.unregisterAllMapAndMergeOutput(shuffle)
+    assert bag(result) == first_run
+
+
+def shuffles_behind(rdd):
+    shuffles, dependencies = set(), rdd.dependencies()
+    for dependency in map(dependencies.apply, range(dependencies.size())):
+        if dependency.getClass().getSimpleName() == "ShuffleDependency":
+            shuffles.add(dependency.shuffleId())
+        shuffles |= shuffles_behind(dependency.rdd())
+    return shuffles

@@ -1,5 +1,6 @@
 """Saved tables, scratch space, the catalog and databases."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -56,6 +57,14 @@ def test_the_newest_upsert_wins_before_and_after_compaction(spark, tmp_path):
     assert sorted(tuples(table.read())) == expected
 
 
+def test_upserts_that_outweigh_their_table_are_folded_into_it(spark, warehouse):
+    spec = replace(COUNTS, compact_after=2)
+    for batch in 0, 1, 2, 2:
+        Warehouse(spark, warehouse.root.path, f"feed-{batch}")[spec].upsert(counts(spark, (batch, 0), (9, batch)))
+    assert len(warehouse[spec].folders()) == 1
+    assert sorted(tuples(warehouse[spec].read())) == [(0, 0), (1, 0), (2, 0), (9, 2)]
+
+
 def test_a_repeated_batch_sees_the_earlier_state_and_writes_nothing(spark, warehouse):
     warehouse[COUNTS].replace(counts(spark, (1, 1)))
     for attempt in 2, 3:

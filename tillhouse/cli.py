@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +38,8 @@ def load_database(
     wide_table: str = "wide_orders",
 ) -> DataFrame:
     """Stream transaction files into a table of a JDBC database, enriched from the masters that it holds."""
-    tables = customer_table, product_table, wide_table
-    return load_files_into_database(Inbox(transactions), Database(spark, url), *tables, Warehouse(spark, out))
+    database, tables = Database.configured(spark, url), (customer_table, product_table, wide_table)
+    return load_files_into_database(Inbox(transactions), database, *tables, Warehouse(spark, out))
 
 
 def reports(spark: SparkSession, warehouse: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -81,6 +82,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(arguments))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"tillhouse {job.__name__}").getOrCreate()
     result = job(spark, **options)
     if save:

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup
-from tillhouse.operators.sizing import shuffle_partitions
+from tillhouse.operators.lookup import lookup, mark_known
+from tillhouse.operators.sizing import fits_broadcast, shuffle_partitions
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.scratch import Scratch, materialize
 
 
-def sample_orders(order_lines: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
-    """The lines of one in `one_in` orders, rounded up, of each month, with the `weight` they stand for.
+def _draw(order_lines: DataFrame, lot: Column, one_in: int) -> DataFrame:
+    """The orders with each month's lowest lots, saved, with their `order_month` and `weight`.
 
-    Every order gets a lot, a hash of its id and the seed, and a month's lowest lots are drawn. Counts
-    per band of lots show which bands the draw reaches. Only those are ranked, each on its own, so
+    Counts per band of lots show which bands the draw reaches. Only those are ranked, each on its own, so
     the rest of the orders are never sorted and a large month is not confined to one task.
     """
     spark = order_lines.sparkSession
@@ -24,11 +23,8 @@ def sample_orders(order_lines: DataFrame, one_in: int = 100, seed: int = 0) -> D
     stratum = F.struct(F.trunc(F.min("order_date"), "month").alias("order_month"))
     month = Window.partitionBy("stratum")
     with Scratch(spark) as scratch:
-        orders = (
-            scratch.save(order_lines.groupBy("order_id").agg(stratum.alias("stratum")))
-            .withColumn("lot", F.xxhash64(F.lit(seed), "order_id"))
-            .withColumn("band", F.shiftright("lot", 64 - band_bits))
-        )
+        orders = scratch.save(order_lines.groupBy("order_id").agg(stratum.alias("stratum")))
+        orders = orders.withColumn("band", F.shiftright(lot, 64 - band_bits))
         reached = scratch.save(
             orders.groupBy("stratum", "band")
             .count()
@@ -37,14 +33,28 @@ def sample_orders(order_lines: DataFrame, one_in: int = 100, seed: int = 0) -> D
             .withColumn("draws", F.expr(f"(orders + {one_in - 1}) DIV {one_in}"))
             .where(F.col("ahead") < F.col("draws"))
         )
-        within_band = F.row_number().over(Window.partitionBy("stratum", "band").orderBy("lot", "order_id"))
-        drawn = materialize(
+        within_band = F.row_number().over(Window.partitionBy("stratum", "band").orderBy(lot, "order_id"))
+        return materialize(
             lookup(orders, reached, ["stratum", "band"], "inner")
             .withColumn("rank", F.col("ahead") + within_band)
             .where(F.col("rank") <= F.col("draws"))
             .selectExpr("order_id", "stratum.order_month", "orders / draws AS weight")
         )
-    return lookup(order_lines, drawn, "order_id", "inner").select(*order_lines.columns, "order_month", "weight")
+
+
+def sample_orders(order_lines: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
+    """The lines of one in `one_in` orders, rounded up, of each month, with the `weight` they stand for.
+
+    Every order gets a lot, a hash of its id and the seed, and a month's lowest lots are drawn.
+    """
+    lot = F.xxhash64(F.lit(seed), "order_id")
+    drawn, candidates = _draw(order_lines, lot, one_in), order_lines
+    if not fits_broadcast(drawn):
+        # Only very small months draw high lots, so nearly all other lines can stay out of the shuffle.
+        is_low = lot / 2.0**64 + 0.5 < 2 / one_in
+        high_draws = materialize(drawn.where(~is_low))
+        candidates = mark_known(order_lines, high_draws, "order_id").where(is_low | F.col("known"))
+    return lookup(candidates, drawn, "order_id", "inner").select(*order_lines.columns, "order_month", "weight")
 
 
 def sample_orders_by_month(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

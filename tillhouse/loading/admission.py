@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,12 +35,11 @@ def screen(feed: DataFrame, products: DataFrame, skew_of: DataFrame | None = Non
 def new_arrivals(feed: DataFrame, *handled: Table) -> DataFrame:
     """One row for each arrival_no that none of the `handled` tables holds: redeliveries add nothing."""
     arrivals = feed.dropDuplicates(["arrival_no"])
-    if saved := [table for table in handled if table.exists()]:
-        in_reach = covering(feed, "arrival_no")
-        for table in saved:
-            seen = table.read(lambda rows: rows.where(in_reach)).select("arrival_no")
-            arrivals = arrivals.join(seen, "arrival_no", "left_anti")
-    return arrivals
+    if not any(table.exists() for table in handled):
+        return arrivals
+    in_reach = covering(feed, "arrival_no")
+    seen = [table.read(lambda rows: rows.where(in_reach)).select("arrival_no") for table in handled]
+    return arrivals.join(reduce(DataFrame.union, seen), "arrival_no", "left_anti")
 
 
 def booked_keys(order_lines: DataFrame) -> DataFrame:

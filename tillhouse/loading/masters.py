@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import any_of, first_label
 from tillhouse.functions.parsing import clean_price, csv_record, unreadable, whole_number
-from tillhouse.operators.concurrency import side_by_side
-from tillhouse.operators.dedup import first_per_key
+from tillhouse.operators.quarantine import split_by_reason
 from tillhouse.schemas import (
     BIGINT,
     CUSTOMER,
@@ -23,7 +23,7 @@ from tillhouse.schemas import (
     REJECTED_LINE,
     schema,
 )
-from tillhouse.sources.deliveries import fail_on_rejects, read_lines, stage_lines
+from tillhouse.sources.deliveries import fail_on_rejects, read_lines, reject_repeated_keys, stage_lines
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.replay import restore_deliveries
 from tillhouse.sources.scratch import Scratch
@@ -33,10 +33,6 @@ from tillhouse.sources.warehouse import Warehouse
 PRODUCT_MASTER = TableSpec("product_master", PRODUCT)
 CUSTOMER_MASTER = TableSpec("customer_master", CUSTOMER)
 
-# Of several lines with one key the earliest delivery wins. Text, not position, decides within it,
-# so that the winner does not depend on how a delivery was cut into files.
-DELIVERY_ORDER = ["file_no", "line_text", "position"]
-
 
 @dataclass(frozen=True)
 class Export:
@@ -69,21 +65,14 @@ CUSTOMER_EXPORT = Export("customer", CUSTOMER_MASTER, {"customer_name": MASTER_N
 def read_export(export: Export, folder: str, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The accepted lines of an export, typed and one per key, and the rejected ones with their reason.
 
-    All fields are staged as text first. Both results are valid for as long as `scratch` is.
+    Both results are valid for as long as `scratch` is.
     """
-    staged = stage_lines(
-        read_lines(scratch.spark.read, folder),
-        lambda lines: lines.withColumn("text", csv_record(F.col("line_text"), export.fields)),
-        scratch,
-    )
-    checked = _typed_and_checked(export, staged)
-    valid = checked.where(F.col("reason").isNull()).drop("reason")
-    accepted = scratch.save(first_per_key(valid, export.fields[:1], DELIVERY_ORDER))
-    rejected = checked.join(accepted.select("position"), "position", "left_anti")
-    return accepted.drop("position"), rejected.fillna({"reason": "duplicate_key"}).select(REJECTED_LINE.names)
+    staged = stage_lines(read_lines(scratch.spark.read, folder), partial(_parse, export), scratch)
+    return split_by_reason(reject_repeated_keys(staged, export.fields[0], scratch))
 
 
-def _typed_and_checked(export: Export, staged: DataFrame) -> DataFrame:
+def _parse(export: Export, lines: DataFrame) -> DataFrame:
+    """Stage each line's fields as `text`, and add their cleaned values and a `reason` if the line is unusable."""
     text = {name: F.col(f"text.{name}") for name in export.fields}
     types = {column.name: column.dataType for column in export.master.schema}
     ids = {name: whole_number(text[name]) for name in text if types[name] == BIGINT}
@@ -94,7 +83,12 @@ def _typed_and_checked(export: Export, staged: DataFrame) -> DataFrame:
         bad_price=any_of(unreadable(text[name], F.col(name)) for name in prices),
         too_long=any_of(F.length(name) > limit for name, limit in export.text_limits.items()),
     )
-    return staged.withColumns(text | ids | prices).withColumn("reason", reason).drop("text")
+    return (
+        lines.withColumn("text", csv_record(F.col("line_text"), export.fields))
+        .withColumns(text | ids | prices)
+        .withColumn("reason", reason)
+        .drop("text")
+    )
 
 
 def load_master(export: Export, folder: str, warehouse: Warehouse, strict: bool = False) -> DataFrame:
@@ -107,11 +101,7 @@ def load_master(export: Export, folder: str, warehouse: Warehouse, strict: bool
         accepted, rejected = read_export(export, folder, staging)
         if strict:
             fail_on_rejects(rejected, export.subject)
-        accepted, rejected = side_by_side(
-            warehouse.spark,
-            lambda: warehouse[export.accepted].replace(accepted),
-            lambda: warehouse[export.quarantine].replace(rejected),
-        )
+        accepted, rejected = warehouse.replace_all((export.accepted, accepted), (export.quarantine, rejected))
     warehouse[export.master].replace(accepted)
     return accepted.unionByName(rejected, allowMissingColumns=True)
 

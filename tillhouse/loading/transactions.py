@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import any_null, any_of, first_label
 from tillhouse.functions.parsing import calendar_day, unreadable, whole_number
-from tillhouse.operators.concurrency import side_by_side
+from tillhouse.operators.quarantine import split_by_reason
 from tillhouse.schemas import DATE, DELIVERED_LINE, REJECTED_LINE, TRANSACTION, schema
 from tillhouse.sources.deliveries import read_lines, stage_lines
 from tillhouse.sources.inputs import Inputs
@@ -51,12 +51,8 @@ def ingest_transactions(folder: str, warehouse: Warehouse) -> DataFrame:
     """Save the usable lines of all files in `folder` as a typed table, and quarantine the others."""
     spark = warehouse.spark
     with Scratch(spark) as staging:
-        parsed = stage_lines(read_lines(spark.read, folder), parse_transactions, staging)
-        accepted, rejected = side_by_side(
-            spark,
-            lambda: warehouse[TRANSACTIONS].replace(parsed.where(F.col("reason").isNull())),
-            lambda: warehouse[TRANSACTION_QUARANTINE].replace(parsed.where(F.col("reason").isNotNull())),
-        )
+        usable, unusable = split_by_reason(stage_lines(read_lines(spark.read, folder), parse_transactions, staging))
+        accepted, rejected = warehouse.replace_all((TRANSACTIONS, usable), (TRANSACTION_QUARANTINE, unusable))
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import line_total
-from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.lookup import lookup, mark_known
 from tillhouse.pricing.changes import usable_changes
@@ -37,10 +36,9 @@ def repair_unknown_products(spark: SparkSession, data_dir: str, out: str | None
     with Scratch(spark) as scratch:
         unknown = scratch.save(mark_known(with_product_id, inputs.product_master, "product_id").where("NOT known"))
         lines = repair_lines(unknown, usable_changes(inputs.product_staging))
-        repaired, unresolved = side_by_side(
-            spark,
-            lambda: warehouse[REPAIRED_LINES].replace(lines.where(F.col("status") == "repaired")),
-            lambda: warehouse[UNRESOLVED_LINES].replace(lines.where(F.col("status") == "unresolved")),
+        repaired, unresolved = warehouse.replace_all(
+            (REPAIRED_LINES, lines.where(F.col("status") == "repaired")),
+            (UNRESOLVED_LINES, lines.where(F.col("status") == "unresolved")),
         )
     return repaired.unionByName(unresolved, allowMissingColumns=True).select(
         *["order_id", "line_no", "product_id", "quantity_ordered", "product_name", "product_price"],

@@ -9,6 +9,7 @@ from tillhouse.functions.conditions import any_null
 from tillhouse.loading.masters import CUSTOMER_EXPORT, CUSTOMER_MASTER, PRODUCT_MASTER, read_export
 from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.dedup import first_per_key
+from tillhouse.operators.quarantine import split_by_reason
 from tillhouse.pricing.changes import check_changes, usable_changes
 from tillhouse.schemas import BIGINT, FEED, LINE_KEY, LINE_VALUES, ORDER_LINE, STAGED_PRODUCT, TEXT, schema
 from tillhouse.sources.inputs import Inputs
@@ -76,7 +77,7 @@ def upsert_product_master(spark: SparkSession, data_dir: str, out: str | None =
     Prices are cleaned on the way, and staged rows that cannot be applied go to a quarantine.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out)
-    unusable = check_changes(inputs.product_staging).where(F.col("reason").isNotNull())
+    _, unusable = split_by_reason(check_changes(inputs.product_staging))
     master, _ = side_by_side(
         spark,
         lambda: warehouse[PRODUCT_MASTER].seed(inputs.product_master),

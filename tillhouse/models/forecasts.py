@@ -17,6 +17,8 @@ HORIZON_WEEKS = 4
 HORIZON_DAYS = 7 * HORIZON_WEEKS
 PERIODS_PER_YEAR = 13
 SEASONAL_YEARS = 3
+# Older sales show only that a series exists, so that one stray date cannot stretch all series over centuries.
+MEMORY_YEARS = 6
 # Pseudo-observations that pull coefficients, seasonal steps and weekday shares towards "no effect".
 RIDGE = 20.0
 SEASON_PRIOR = 10.0
@@ -46,8 +48,10 @@ def weekly_forecast(history: DataFrame, key: str) -> DataFrame:
 
 def _period_signals(history: DataFrame, key: str) -> DataFrame:
     """For each four-week period since a key's first sale, its signals and the `change` that followed."""
-    level, day, amount = F.col("level"), F.col("day"), F.col("amount")
-    periods = history.groupBy(key, F.floor(day / HORIZON_DAYS).cast("int").alias("period")).agg(
+    level, day = F.col("level"), F.col("day")
+    period, earliest = F.floor(day / HORIZON_DAYS).cast("int"), F.lit(-MEMORY_YEARS * PERIODS_PER_YEAR)
+    amount = F.when(period >= earliest, F.col("amount"))
+    periods = history.groupBy(key, F.greatest(period, earliest).alias("period")).agg(
         (F.sum(amount) / HORIZON_WEEKS).alias("level"),
         F.sum(F.when(F.pmod(day, F.lit(HORIZON_DAYS)) >= HORIZON_DAYS - 7, amount)).alias("last_week"),
     )

@@ -35,10 +35,11 @@ def lookup(
     key = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    if not rows.isStreaming and fits_broadcast(rows):
+    sampled = rows if skew_of is None else skew_of
+    if sampled.isStreaming or fits_broadcast(rows):
         return rows.join(table, key, how)
 
-    is_hot = _hot_key_test((rows if skew_of is None else skew_of).select(key))
+    is_hot = _hot_key_test(sampled.select(key))
     salts = shuffle_partitions(rows.sparkSession)
     # Unlike a random salt, the partition id is the same when a lost task is run again.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)

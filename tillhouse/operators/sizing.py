@@ -22,8 +22,10 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+    """Whether rows are within the session's broadcast threshold. A stream never is."""
+    return not rows.isStreaming and estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -15,6 +15,7 @@ from tillhouse.sources.scratch import runs_in_one_process
 
 ROWS_PER_BATCH = 1000
 APPEND_ATTEMPTS = 3
+_SETTINGS = "spark.tillhouse.jdbc."
 _DATABASE_DROPPED = "08006"
 
 
@@ -27,6 +28,12 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def configured(cls, spark: SparkSession, url: str) -> Database:
+        """The database at `url`, with the session's `spark.tillhouse.jdbc.*` settings as its properties."""
+        settings = {name: value for name, value in spark.conf.getAll.items() if name.startswith(_SETTINGS)}
+        return cls(spark, url, {name.removeprefix(_SETTINGS): value for name, value in settings.items()})
+
     def read(self, table: str, split_on: str) -> DataFrame:
         """Every row and column of a table, fetched in ranges of the integer column `split_on`."""
         with self._statement() as (statement, quote):

@@ -16,6 +16,9 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.schemas import BIGINT
 from tillhouse.sources.scratch import Scratch
 
+# The headers of up to this many files are removed by a filter, those of more by a join.
+MAX_LISTED_HEADERS = 100
+
 
 class RejectedLinesError(ValueError):
     """A load that was asked to fail on bad input has met some."""
@@ -47,9 +50,29 @@ def stage_lines(lines: DataFrame, parse: Callable[[DataFrame], DataFrame], scrat
     staged = scratch.save(parse(lines.withColumn("position", F.monotonically_increasing_id())))
     headers = staged.dropna(subset=["opens_file"]).groupBy("opens_file").agg(F.min("position").alias("position"))
     body = staged.where(F.col("line_text") != "").drop("opens_file")
+    listed = [header.position for header in headers.take(MAX_LISTED_HEADERS + 1)]
+    if len(listed) <= MAX_LISTED_HEADERS:
+        return body.where(~F.col("position").isin(listed))
     return lookup(body, scratch.save(headers.select("position")), "position", "left_anti")
 
 
+def reject_repeated_keys(lines: DataFrame, key: str, scratch: Scratch, taken: DataFrame | None = None) -> DataFrame:
+    """Of the staged lines without a `reason`, leave one per key so and give the others 'duplicate_key'.
+
+    The earliest delivery wins. Text, not position, decides within it, so that the winner does not depend on
+    how a delivery was cut into files. No line wins a key that is already in `taken`. Only the few contested
+    keys are joined back to the lines.
+    """
+    claims = lines.where(F.col("reason").isNull())
+    if taken is not None:
+        # Having neither file nor text, these come before any line.
+        claims = claims.unionByName(taken.select(key, F.lit(-1).alias("position")), allowMissingColumns=True)
+    winner = F.min(F.struct("file_no", "line_text", "position"))["position"]
+    contested = claims.groupBy(key).agg(F.when(F.count("*") > 1, winner).alias("_winner")).dropna()
+    reason = F.coalesce("reason", F.when(F.col("_winner") != F.col("position"), "duplicate_key"))
+    return lookup(lines, scratch.save(contested), key).withColumn("reason", reason).drop("_winner")
+
+
 def fail_on_rejects(rejected: DataFrame, what: str) -> None:
     """Raise if there is a rejected line, quoting one."""
     for example in rejected.take(1):

@@ -7,6 +7,7 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import count, takewhile
@@ -27,25 +28,27 @@ Transform = Callable[[DataFrame], DataFrame]
 BY_YEAR = {"year": "year(order_date)"}
 BY_MONTH = {"year_month": "year(order_date) * 100 + month(order_date)"}
 
-# A keyed table is compacted once it has this many upserts and they outweigh its last full write.
-UPSERTS_BEFORE_COMPACTION = 16
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name and typed columns.
 
-    `key` is set for tables that take upserts. `partition_by` maps the names of folder columns to
-    integer SQL expressions over a row. `options` go to the Parquet writer.
+    `key` is set for tables that take upserts. They are compacted once they have `compact_after` of them
+    and these outweigh the last full write. `partition_by` maps the names of folder columns to integer
+    SQL expressions over a row. `options` go to the Parquet writer.
     """
 
     name: str
     schema: StructType
     key: Sequence[str] = ()
+    compact_after: int = 16
     partition_by: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict)
 
     def folder_columns(self) -> dict[str, Column]:
+        """The columns of `partition_by`, by name."""
         return {name: F.expr(sql) for name, sql in self.partition_by.items()}
 
     def rebalanced(self, rows: DataFrame) -> DataFrame:
@@ -72,6 +75,7 @@ class Writes:
         return self._location / f"write={number}"
 
     def published(self) -> list[Write]:
+        """The complete writes, oldest first."""
         markers = (name.split("-", 2) for name in self._markers.names())
         return sorted(Write(int(number), kind, batch) for number, kind, batch in markers)
 
@@ -81,7 +85,9 @@ class Writes:
         return next(number for number in count(last + 1) if not self.folder(number).exists())
 
     def publish(self, write: Write) -> None:
+        """Make a folder count. Creating its marker is the one step that readers can see."""
         (self._markers / "-".join(map(str, write))).touch()
+        _log.info("published %s", self.folder(write.number).path)
 
 
 def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
@@ -105,6 +111,7 @@ class Table:
         self._writes = Writes(location)
 
     def exists(self) -> bool:
+        """Whether anything has been published."""
         return bool(self._current())
 
     def folders(self) -> list[str]:
@@ -148,6 +155,7 @@ class Table:
         return self.read() if self.exists() else self.replace(rows)
 
     def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows, leaving the saved ones as they are."""
         return self._write(rows, "part")
 
     def upsert(self, rows: DataFrame) -> DataFrame:
@@ -155,7 +163,7 @@ class Table:
         written = self._write(rows, "part")
         latest = Table(self.location, self.spec)
         base, *upserts = (self._writes.folder(write.number) for write in latest._current())
-        if len(upserts) >= UPSERTS_BEFORE_COMPACTION and sum(map(Location.size, upserts)) > base.size():
+        if len(upserts) >= self.spec.compact_after and sum(map(Location.size, upserts)) > base.size():
             latest.compact()
         return written
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.concurrency import side_by_side
 from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.tables import Table, TableSpec, Write, Writes
@@ -23,6 +25,14 @@ class Warehouse:
     def __getitem__(self, spec: TableSpec) -> Table:
         return Table(self.root / spec.name, spec, self._batch)
 
+    def append_all(self, *writes: tuple[TableSpec, DataFrame]) -> list[DataFrame]:
+        """Append to several tables at the same time."""
+        return side_by_side(self.spark, *(partial(self[spec].append, rows) for spec, rows in writes))
+
+    def replace_all(self, *writes: tuple[TableSpec, DataFrame]) -> list[DataFrame]:
+        """Replace several tables at the same time. Each takes over as soon as it is complete."""
+        return side_by_side(self.spark, *(partial(self[spec].replace, rows) for spec, rows in writes))
+
     def section(self, name: str) -> Warehouse:
         """A set of tables that is kept apart from this one's."""
         return Warehouse(self.spark, (self.root / name).path)

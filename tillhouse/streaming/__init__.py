@@ -2,5 +2,6 @@
 
 No row is ever too late and no key is forgotten, which rules out watermarks. State that grows with the
 feed is therefore kept in the saved tables, where a batch reads only the ids near its own, rather than
-in the executors' state stores.
+in the executors' state stores. Where the first arrival wins or totals run along, the feed's files must
+arrive in the order of their arrival numbers; redeliveries may come at any time.
 """

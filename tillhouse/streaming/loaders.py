@@ -12,10 +12,8 @@ from tillhouse.functions.conditions import any_null, any_of, first_label
 from tillhouse.functions.money import over_line_limit
 from tillhouse.loading.admission import booked_keys, claim_keys, new_arrivals
 from tillhouse.loading.enrichment import enrich
-from tillhouse.loading.masters import DELIVERY_ORDER
 from tillhouse.loading.transactions import parse_transactions
-from tillhouse.operators.concurrency import side_by_side
-from tillhouse.operators.dedup import first_per_key
+from tillhouse.operators.quarantine import split_by_reason
 from tillhouse.schemas import (
     BIGINT,
     CUSTOMER,
@@ -32,7 +30,7 @@ from tillhouse.schemas import (
     schema,
 )
 from tillhouse.sources.database import Database
-from tillhouse.sources.deliveries import fail_on_rejects, read_lines, stage_lines
+from tillhouse.sources.deliveries import fail_on_rejects, read_lines, reject_repeated_keys, stage_lines
 from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.replay import replay_deliveries
@@ -70,24 +68,15 @@ def load_transaction_files(
     )
 
     def check(lines: DataFrame) -> DataFrame:
-        parsed = parse_transactions(lines)
-        wide = enrich(parsed, *masters)
-        return wide.withColumn("reason", F.coalesce("reason", too_large)).select(parsed.columns)
+        return enrich(parse_transactions(lines), *masters).withColumn("reason", F.coalesce("reason", too_large))
 
     def load(batch: DataFrame, tables: Warehouse, scratch: Scratch) -> None:
         lines = stage_lines(batch, check, scratch)
-        valid = lines.where(F.col("reason").isNull())
-        earlier = tables[WIDE_ORDERS].near(valid, "order_id")
-        firsts = first_per_key(valid, ["order_id"], DELIVERY_ORDER).select(*TRANSACTION.names, "position")
-        new = scratch.save(firsts.join(earlier, "order_id", "left_anti"))
-        refused = lines.join(new.select("position"), "position", "left_anti").fillna({"reason": "duplicate_key"})
+        earlier = tables[WIDE_ORDERS].near(lines, "order_id")
+        new, refused = split_by_reason(reject_repeated_keys(lines, "order_id", scratch, taken=earlier))
         if strict:
             fail_on_rejects(refused, "transaction")
-        loaded, _ = side_by_side(
-            tables.spark,
-            lambda: tables[WIDE_ORDERS].append(enrich(new, *masters)),
-            lambda: tables[REFUSED_ORDERS].append(refused),
-        )
+        loaded, _ = tables.append_all((WIDE_ORDERS, new), (REFUSED_ORDERS, refused))
         if forward:
             forward(loaded)
 
@@ -123,17 +112,13 @@ def guard_line_keys(inbox: Inbox, order_lines: DataFrame, warehouse: Warehouse)
     """Load each unbooked order line's first arrival, quarantine the others, and return all with a status."""
 
     def load(batch: DataFrame, tables: Warehouse, scratch: Scratch) -> None:
-        loaded, refused = tables[UNIQUE_LINES], tables[REFUSED_LINES]
-        arrivals = new_arrivals(batch, loaded, refused).withColumn("reason", F.when(any_null(LINE_KEY), "null_key"))
-        taken = booked_keys(order_lines).unionByName(loaded.read().select(*LINE_KEY, "arrival_no"))
+        arrivals = new_arrivals(batch, tables[UNIQUE_LINES], tables[REFUSED_LINES])
+        arrivals = arrivals.withColumn("reason", F.when(any_null(LINE_KEY), "null_key"))
+        taken = booked_keys(order_lines).unionByName(tables[UNIQUE_LINES].read().select(*LINE_KEY, "arrival_no"))
         reason = F.col("reason")
         status = F.when(reason.isNull(), "loaded").when(reason == "repeated", "duplicate").otherwise(reason)
-        judged = claim_keys(scratch.save(arrivals), taken, scratch).withColumn("status", status)
-        side_by_side(
-            tables.spark,
-            lambda: loaded.append(judged.where(reason.isNull())),
-            lambda: refused.append(judged.where(reason.isNotNull())),
-        )
+        new, refused = split_by_reason(claim_keys(scratch.save(arrivals), taken, scratch).withColumn("status", status))
+        tables.append_all((UNIQUE_LINES, new), (REFUSED_LINES, refused))
 
     drain(inbox.stream(warehouse.spark, FEED), "unique_lines", warehouse, load)
     return warehouse[UNIQUE_LINES].read().unionByName(warehouse[REFUSED_LINES].read())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import date_parts
 from tillhouse.operators.concurrency import side_by_side
+from tillhouse.operators.quarantine import split_by_reason
 from tillhouse.schemas import BIGINT, FEED, schema
 from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.inputs import Inputs
@@ -47,8 +48,7 @@ def refresh_star(inbox: Inbox, customers: DataFrame, products: DataFrame, wareho
     """
 
     def load(batch: DataFrame, tables: Warehouse, scratch: Scratch) -> None:
-        judged = scratch.save(judge_feed(batch, attributes["product"], tables, scratch))
-        sales, refused = judged.where(F.col("reason").isNull()), judged.where(F.col("reason").isNotNull())
+        sales, refused = split_by_reason(judge_feed(batch, attributes["product"], tables, scratch))
         additions = [
             partial(_add_members, tables[spec], sales, attributes.get(name))
             for name, spec in GROWING_DIMENSIONS.items()
