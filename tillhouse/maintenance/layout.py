@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -128,17 +129,28 @@ def compact_wide_table(spark: SparkSession, data_dir: str, out: str | None = Non
     )
 
 
-def write_lookup_layout(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def write_lookup_layout(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    customer_id: int | None = None,
+    product_id: int | None = None,
+    time_id: int | None = None,
+    order_date: date | None = None,
+) -> DataFrame:
     """Save the wide table for cheap lookups, and answer one by customer, product, time id and date.
 
-    The values looked up are those of the latest booked line that has all four.
+    If no value to look up is given, they are those of the latest booked line that has all four.
     """
     inputs, table = Inputs(spark, data_dir), Warehouse(spark, out)[LOOKUP_WIDE]
     save_for_lookups(inputs.order_lines, inputs.customer_master, inputs.product_master, table)
-    latest = inputs.order_lines.where(~any_null(LOOKUP_COLUMNS)).orderBy(*map(F.desc, LINE_KEY)).first()
+    values = customer_id, product_id, time_id, order_date
+    if all(value is None for value in values):
+        complete = inputs.order_lines.where(~any_null(LOOKUP_COLUMNS))
+        values = complete.orderBy(*map(F.desc, LINE_KEY)).select(LOOKUP_COLUMNS).first() or values
     shown = [*ORDER_LINE.names, "customer_name", "product_name", "total_sales"]
-    answers = (
-        find_lines(table, column, latest[column] if latest else None).select(F.lit(column).alias("lookup"), *shown)
-        for column in LOOKUP_COLUMNS
-    )
+    answers = [
+        find_lines(table, column, value).select(F.lit(column).alias("lookup"), *shown)
+        for column, value in zip(LOOKUP_COLUMNS, values)
+    ]
     return reduce(DataFrame.unionByName, answers)
