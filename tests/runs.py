@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from tests.support import assert_rows_match_spec
 from tillhouse.jobs import JOBS
-from tillhouse.sources.tables import Write, Writes
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.writes import Write, Writes
 
 STOPPED = "stopped by the test"
 

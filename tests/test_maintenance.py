@@ -44,7 +44,7 @@ def test_merging_the_same_changes_again_alters_no_attribute(outcome):
 def test_a_refresh_writes_only_the_quarters_that_it_touches(outcome):
     _, refresh = outcome.warehouse[QUARTERLY_TOTALS].folders()
     touched = sum(row.added_lines > 0 for row in outcome.rows)
-    assert pq.read_table(refresh).num_rows == touched < len(outcome.rows)
+    assert pq.read_table(refresh.path).num_rows == touched < len(outcome.rows)
 
 
 @after_running("compact_wide_table")

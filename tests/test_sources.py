@@ -109,7 +109,7 @@ def test_registering_again_points_to_the_new_files_and_keeps_the_old(spark, ware
     table.replace(counts(spark, (3, 3)))
     register_tables("renewed", warehouse.root / "catalog", [table])
     assert tuples(spark.table("renewed.counts")) == [(3, 3, 1)]
-    assert list(Path(first_folder).rglob("*.parquet"))
+    assert list(Path(first_folder.path).rglob("*.parquet"))
 
 
 def test_a_managed_table_is_never_replaced(spark, warehouse):

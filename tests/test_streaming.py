@@ -1,11 +1,14 @@
 """Streams whose feed grows between runs, so that later rows have to correct what is already saved."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from tests.runs import after_running, stopped_after
 from tests.support import arrival, assert_same_rows, line, product, query, tuples, write_sources
+from tillhouse.sources.files import Location
+from tillhouse.sources.replay import replay_table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.fact import FEED_QUARANTINE
 from tillhouse.star.integrity import verify_keys
@@ -18,16 +21,37 @@ from tillhouse.streaming.star_refresh import LIVE_STAR, stream_star_refresh
 
 
 @pytest.fixture
-def run(spark, tmp_path):
+def run(spark, tmp_path, tmp_path_factory):
     """Run a job on the given source rows, always into the same warehouse."""
 
     def run_job(job, **tables):
-        data_dir = write_sources(tmp_path / f"in{len(list(tmp_path.iterdir()))}", product_master=[product(1)], **tables)
+        data_dir = write_sources(tmp_path_factory.mktemp("in"), **{"product_master": [product(1)], **tables})
         return job(spark, data_dir, str(tmp_path / "out"))
 
     return run_job
 
 
+@pytest.mark.parametrize("like_an_object_store", [False, True])
+def test_replayed_files_are_dated_in_the_order_of_their_rows(spark, tmp_path, monkeypatch, like_an_object_store):
+    set_modified, rename = Location.set_modified, Location.rename
+
+    def set_modified_elsewhere(file, moment):
+        if not file.path.startswith(str(tmp_path)):
+            set_modified(file, moment)
+
+    def rename_by_copying(file, target):
+        rename(file, target)
+        Path(target.path).touch()
+
+    if like_an_object_store:
+        monkeypatch.setattr(Location, "set_modified", set_modified_elsewhere)
+        monkeypatch.setattr(Location, "rename", rename_by_copying)
+    rows = spark.range(600).selectExpr("id * 7 % 600 AS arrival_no")
+    arrived = replay_table(rows, Location(spark, str(tmp_path)), batches=5).arrived(spark, rows.schema)
+    times = [time for _, time in sorted(tuples(arrived.select("arrival_no", "_metadata.file_modification_time")))]
+    assert len(times) == 600 and len(set(times)) == 5 and times == sorted(times)
+
+
 def test_a_later_run_loads_only_the_new_arrivals(run):
     feed = [arrival(number, line(number, "2021-01-01", 1)) for number in (1, 1, 2)]
     for known in feed[:2], feed, feed:
@@ -59,10 +83,18 @@ def test_a_late_price_change_restates_the_lines_from_its_date_on(run):
     assert sorted(tuples(priced.select("arrival_no", "stage_no", "total_sales"))) == [(1, None, 2), (2, 9, 6)]
 
 
-def test_no_fact_shows_before_all_its_members_are_saved(spark, run, tmp_path):
-    with stopped_after(str(tmp_path / "out"), lambda folder, _: "dim_store" in folder):
-        run(stream_star_refresh, transaction_feed=[arrival(1, line(1, "2021-01-01", 1))])
-    assert Star.read(Warehouse(spark, str(tmp_path / "out")).section(LIVE_STAR)).fact.isEmpty()
+def test_a_stopped_batch_shows_no_facts_and_is_finished_from_the_masters_it_began_with(spark, run, tmp_path):
+    out, moved = str(tmp_path / "out"), [product(1, store=2)]
+    live_star = Warehouse(spark, out).section(LIVE_STAR)
+    feed = [arrival(number, line(number, "2021-01-01", 1)) for number in (1, 2)]
+    with stopped_after(out, lambda folder, _: "dim_store" in folder):
+        run(stream_star_refresh, transaction_feed=feed[:1])
+    assert Star.read(live_star).fact.isEmpty()
+
+    run(stream_star_refresh, transaction_feed=feed[:1], product_master=moved)
+    run(stream_star_refresh, transaction_feed=feed, product_master=moved)
+    stores = Star.read(live_star).joined("store").select("sales_sk", "store_name")
+    assert sorted(tuples(stores)) == [(1, "Store 1"), (2, "Store 2")]
 
 
 @after_running("stream_star_refresh")

@@ -20,7 +20,7 @@ from tillhouse.sources.warehouse import Warehouse
 
 STAGING_QUARANTINE = TableSpec("product_staging_quarantine", schema(STAGED_PRODUCT, reason=TEXT))
 CORRECTED_LINES = TableSpec("corrected_lines", schema(ORDER_LINE, arrival_no=BIGINT, action=TEXT), key=LINE_KEY)
-KEYLESS_CORRECTIONS = TableSpec("correction_quarantine", schema(FEED, reason=TEXT))
+KEYLESS_CORRECTIONS = TableSpec("correction_quarantine", schema(FEED, reason=TEXT), key=["arrival_no"])
 
 
 def _action(old: str, new: str) -> Column:
@@ -64,11 +64,9 @@ def apply_corrections(feed: DataFrame, warehouse: Warehouse) -> None:
         .withColumn("new", F.struct(*LINE_VALUES))
         .withColumn("action", _action("old", "new"))
     )
-    side_by_side(
-        warehouse.spark,
-        lambda: lines.upsert(corrections),
-        lambda: warehouse[KEYLESS_CORRECTIONS].replace(feed.where(keyless).withColumn("reason", F.lit("null_key"))),
-    )
+    refused = feed.where(keyless).distinct().withColumn("reason", F.lit("null_key"))
+    quarantine = warehouse[KEYLESS_CORRECTIONS]
+    side_by_side(warehouse.spark, lambda: lines.upsert(corrections), lambda: quarantine.upsert(refused))
 
 
 def upsert_product_master(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

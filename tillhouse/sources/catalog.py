@@ -42,7 +42,7 @@ def _declare(spark: SparkSession, name: str, table: Table) -> None:
         spark.sql(f"DROP TABLE {name}")
     columns = schema(spec.schema, **dict.fromkeys(spec.partition_by, INT)).toDDL()
     layout = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {_quoted(folders[0])}")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {_quoted(folders[0].path)}")
     if spec.partition_by:
         spark.catalog.recoverPartitions(name)
 

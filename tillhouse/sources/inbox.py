@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder in or below which files arrive. A stream takes them oldest first, so many per micro-batch."""
+    """A folder or glob in or below which files arrive. A stream takes them oldest first, so many per micro-batch."""
 
     path: str
     files_per_batch: int = 1000

@@ -1,14 +1,14 @@
 """Turning archived deliveries and feeds back into the folders of files that the loaders consume.
 
-A replay adds only what its inbox lacks. It writes into a hidden folder and renames the result into view,
-so a stream never sees part of a replay, and one that was stopped can simply be run again.
+A replay adds only what its inbox lacks, as one published write. A stream therefore never sees part of a
+replay, and one that was stopped can simply be run again.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from math import ceil
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.sizing import estimated_bytes
 from tillhouse.sources.files import Location
 from tillhouse.sources.inbox import Inbox
+from tillhouse.sources.writes import PART, Writes
 
 # A replay has this many micro-batches, or more if one would exceed a few files for every core.
 MIN_BATCHES = 3
@@ -25,6 +26,7 @@ LARGE_FILE_BYTES = 1 << 27
 LINES_PER_PART = 250_000
 
 _DELIVERY = "file_no="
+_SECOND = 1000
 
 
 def replay_table(rows: DataFrame, inbox: Location, order: str = "arrival_no", batches: int = MIN_BATCHES) -> Inbox:
@@ -32,19 +34,20 @@ def replay_table(rows: DataFrame, inbox: Location, order: str = "arrival_no", ba
     size, cores = estimated_bytes(rows), inbox.spark.sparkContext.defaultParallelism
     per_batch = min(cores, max(1, size // (batches * SMALL_FILE_BYTES)))
     file_count = max(batches * per_batch, ceil(size / LARGE_FILE_BYTES))
-    if inbox.exists():
-        last = Inbox(inbox.path).arrived(inbox.spark, rows.schema).agg(F.max(order)).first()[0]
-        rows = rows if last is None else rows.where(F.col(order) > last)
 
-    name = f"replay-{uuid4().hex}"
-    hidden = inbox / f"_{name}"
+    replays, last, last_dated = Writes(inbox), None, None
+    if replays.published():
+        arrived = Inbox(replays.pattern()).arrived(inbox.spark, rows.schema)
+        dated = F.unix_millis("_metadata.file_modification_time")
+        last, last_dated = arrived.select(F.max(order), F.max(dated)).first()
+    new = rows if last is None else rows.where(F.col(order) > last)
+
     # The source partition breaks ties, so that a flood of copies is cut across files like other rows.
-    spread = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(file_count, order, "_source")
-    spread.drop("_source").write.option("maxRecordsPerFile", 0).parquet(hidden.path)
-    files = _data_files(hidden)
-    _date_in_order(files)
-    hidden.rename(inbox / name)
-    return Inbox(inbox.path, _files_per_batch(inbox, len(files), 1, batches))
+    spread = new.withColumn("_source", F.spark_partition_id()).repartitionByRange(file_count, order, "_source")
+    with replays.new(PART) as folder:
+        spread.drop("_source").write.option("maxRecordsPerFile", 0).parquet(folder.path)
+        _date_in_order(_data_files(folder), after=last_dated or 0)
+    return Inbox(replays.pattern(), _files_per_batch(inbox, file_count, 1, batches))
 
 
 def replay_deliveries(archive: DataFrame, fields: Sequence[str], inbox: Location, batches: int = MIN_BATCHES) -> Inbox:
@@ -52,18 +55,21 @@ def replay_deliveries(archive: DataFrame, fields: Sequence[str], inbox: Location
 
     All deliveries in an inbox have the same number of parts, so a micro-batch always takes whole ones.
     """
-    if earlier := _delivery_numbers(inbox):
-        archive = archive.where(F.col("file_no") > earlier[-1])
-        parts = len(_delivery_files(inbox, earlier[-1]))
+    replays, earlier = Writes(inbox), {}
+    for write in replays.published():
+        earlier |= _deliveries(replays.folder(write.number))
+    if earlier:
+        archive = archive.where(F.col("file_no") > max(earlier))
+        last_files = _part_files(earlier[max(earlier)])
+        parts, last_dated = len(last_files), last_files[-1].modified()
     else:
-        parts = _parts_needed(archive)
-    hidden = inbox / f"_replay-{uuid4().hex}"
-    restore_deliveries(archive, fields, hidden, parts)
-    numbers = _delivery_numbers(hidden)
-    _date_in_order([file for number in numbers for file in _delivery_files(hidden, number)])
-    for number in numbers:
-        (hidden / f"{_DELIVERY}{number}").rename(inbox / f"{_DELIVERY}{number}")
-    return Inbox(inbox.path, _files_per_batch(inbox, len(numbers), parts, batches))
+        parts, last_dated = _parts_needed(archive), 0
+
+    with replays.new(PART) as folder:
+        restore_deliveries(archive, fields, folder, parts)
+        deliveries = _deliveries(folder)
+        _date_in_order([file for number in sorted(deliveries) for file in _part_files(deliveries[number])], last_dated)
+    return Inbox(replays.pattern(), _files_per_batch(inbox, len(deliveries), parts, batches))
 
 
 def restore_deliveries(archive: DataFrame, fields: Sequence[str], folder: Location, parts: int | None = None) -> str:
@@ -94,12 +100,11 @@ def _parts_needed(archive: DataFrame) -> int:
     return ceil((longest or 1) / LINES_PER_PART)
 
 
-def _delivery_numbers(folder: Location) -> list[int]:
-    return sorted(int(name.removeprefix(_DELIVERY)) for name in folder.names() if name.startswith(_DELIVERY))
+def _deliveries(folder: Location) -> dict[int, Location]:
+    return {int(name.removeprefix(_DELIVERY)): folder / name for name in folder.names() if name.startswith(_DELIVERY)}
 
 
-def _delivery_files(folder: Location, number: int) -> list[Location]:
-    delivery = folder / f"{_DELIVERY}{number}"
+def _part_files(delivery: Location) -> list[Location]:
     return [file for part in delivery.names() for file in _data_files(delivery / part)]
 
 
@@ -109,15 +114,24 @@ def _data_files(folder: Location) -> list[Location]:
     return [folder / name for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
 
 
-def _date_in_order(files: Sequence[Location]) -> None:
-    """Date files a millisecond apart, since a file stream orders by that time."""
-    if not files:
-        return
-    start = files[-1].modified() + 1
-    for moment, file in enumerate(files, start):
-        file.set_modified(moment)
-    if files[-1].modified() != start + len(files) - 1:
-        raise OSError(f"a replay needs a file system that keeps modification times, unlike that of {files[-1].path}")
+def _date_in_order(files: Sequence[Location], after: int) -> None:
+    """Make each file newer than the one before, since a file stream orders by modification time."""
+    for file in files:
+        if file.modified() <= after:
+            file.set_modified(after + _SECOND)
+        if file.modified() <= after:
+            _renew(file)
+        if (dated := file.modified()) <= after:
+            raise OSError(f"the file system of {file.path} offers no way to date files in order")
+        after = dated
+
+
+def _renew(file: Location) -> None:
+    """An object store ignores a time that is set, but renames by copying, which dates a file anew."""
+    aside = Location(file.spark, f"{file.path}.aside")
+    file.rename(aside)
+    time.sleep(1)
+    aside.rename(file)
 
 
 def _files_per_batch(inbox: Location, deliveries: int, parts: int, batches: int) -> int:

@@ -1,17 +1,10 @@
-"""Saved Parquet tables that stay readable whatever happens to the job that writes them.
-
-Each write goes to a folder of its own, `write=<n>`, and counts only once an empty marker for it
-exists in `_published`. Nothing is overwritten, so a stopped job leaves the earlier table as it was.
-A table has one writer at a time.
-"""
+"""Saved Parquet tables that stay readable whatever happens to the job that writes them."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import count, takewhile
-from typing import NamedTuple
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +15,13 @@ from tillhouse.operators.pruning import covering
 from tillhouse.operators.sizing import estimated_bytes, fits_broadcast
 from tillhouse.schemas import BIGINT, BOOLEAN, INT, schema
 from tillhouse.sources.files import Location
+from tillhouse.sources.writes import FULL, PART, Write, Writes
 
 Transform = Callable[[DataFrame], DataFrame]
 
 BY_YEAR = {"year": "year(order_date)"}
 BY_MONTH = {"year_month": "year(order_date) * 100 + month(order_date)"}
 
-_log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -56,40 +48,6 @@ class TableSpec:
         return rows.withColumns(self.folder_columns()).hint("rebalance", *self.partition_by)
 
 
-class Write(NamedTuple):
-    """A published folder: 'full' supersedes the earlier ones, 'part' adds to them."""
-
-    number: int
-    kind: str
-    batch: str
-
-
-class Writes:
-    """The numbered folders under one location, and the markers of those that are complete."""
-
-    def __init__(self, location: Location) -> None:
-        self._location = location
-        self._markers = location / "_published"
-
-    def folder(self, number: int) -> Location:
-        return self._location / f"write={number}"
-
-    def published(self) -> list[Write]:
-        """The complete writes, oldest first."""
-        markers = (name.split("-", 2) for name in self._markers.names())
-        return sorted(Write(int(number), kind, batch) for number, kind, batch in markers)
-
-    def next_number(self) -> int:
-        """A number above all published ones, passing over folders that stopped jobs left behind."""
-        last = max((write.number for write in self.published()), default=0)
-        return next(number for number in count(last + 1) if not self.folder(number).exists())
-
-    def publish(self, write: Write) -> None:
-        """Make a folder count. Creating its marker is the one step that readers can see."""
-        (self._markers / "-".join(map(str, write))).touch()
-        _log.info("published %s", self.folder(write.number).path)
-
-
 def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in columns)
@@ -112,11 +70,13 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return bool(self._current())
+        return bool(self.folders())
 
-    def folders(self) -> list[str]:
-        """The folders that make up the table now. All others may be expired by housekeeping."""
-        return [self._writes.folder(write.number).path for write in self._current()]
+    def folders(self) -> list[Location]:
+        """The folders that make up the table now, oldest first. All others may be expired by housekeeping."""
+        writes = list(takewhile(lambda write: not self._is_own(write), self._writes.published()))
+        start = max((index for index, write in enumerate(writes) if write.kind == FULL), default=0)
+        return [self._writes.folder(write.number) for write in writes[start:]]
 
     def read(self, narrow: Transform = lambda rows: rows) -> DataFrame:
         """The table's rows; none if it was never written.
@@ -124,14 +84,14 @@ class Table:
         `narrow` filters the files' rows, folder columns included. For a keyed table that happens
         before the newest row of each key is chosen, so it must keep or drop a key as a whole.
         """
-        writes = self._current()
-        if not writes:
+        folders = self.folders()
+        if not folders:
             return no_rows(self.location.spark, self.spec.schema)
-        if not self.spec.key or len(writes) == 1:
-            return self._visible(narrow(self._scan(writes)))
+        if not self.spec.key or len(folders) == 1:
+            return self._visible(narrow(self._scan(folders)))
         key = list(self.spec.key)
-        base, upserts = narrow(self._scan(writes[:1])), narrow(self._scan(writes[1:]))
-        newest = upserts if len(writes) == 2 else first_per_key(upserts, key, [F.desc("write")])
+        base, upserts = narrow(self._scan(folders[:1])), narrow(self._scan(folders[1:]))
+        newest = upserts if len(folders) == 2 else first_per_key(upserts, key, [F.desc("write")])
         return self._visible(_without(base, upserts.select(key)).unionByName(newest))
 
     def near(self, rows: DataFrame, column: str) -> DataFrame:
@@ -148,7 +108,7 @@ class Table:
 
     def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Make `rows` the whole table, unless `verify` raises on seeing them as written."""
-        return self._write(rows, "full", verify)
+        return self._write(rows, FULL, verify)
 
     def seed(self, rows: DataFrame) -> DataFrame:
         """The table's rows, which start out as `rows` if it does not exist yet."""
@@ -156,13 +116,13 @@ class Table:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, leaving the saved ones as they are."""
-        return self._write(rows, "part")
+        return self._write(rows, PART)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace one row per key; a row whose `removed` column is true deletes its key."""
-        written = self._write(rows, "part")
+        written = self._write(rows, PART)
         latest = Table(self.location, self.spec)
-        base, *upserts = (self._writes.folder(write.number) for write in latest._current())
+        base, *upserts = latest.folders()
         if len(upserts) >= self.spec.compact_after and sum(map(Location.size, upserts)) > base.size():
             latest.compact()
         return written
@@ -174,40 +134,34 @@ class Table:
     def _is_own(self, write: Write) -> bool:
         return bool(self._batch) and write.batch == self._batch
 
-    def _current(self) -> list[Write]:
-        writes = list(takewhile(lambda write: not self._is_own(write), self._writes.published()))
-        start = max((index for index, write in enumerate(writes) if write.kind == "full"), default=0)
-        return writes[start:]
-
     def _stored_columns(self) -> StructType:
         return schema(self.spec.schema, removed=BOOLEAN) if self.spec.key else self.spec.schema
 
-    def _scan(self, writes: Sequence[Write]) -> DataFrame:
+    def _scan(self, folders: Sequence[Location]) -> DataFrame:
         columns = schema(self._stored_columns(), **dict.fromkeys(["write", *self.spec.partition_by], INT))
         reader = self.location.spark.read.schema(columns).option("basePath", self.location.path)
-        return reader.parquet(*(self._writes.folder(write.number).path for write in writes))
+        return reader.parquet(*(folder.path for folder in folders))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         kept = rows.where("removed IS NOT TRUE") if self.spec.key else rows
         return kept.selectExpr(*self.spec.schema.names)
 
-    def _write(
-        self, rows: DataFrame, kind: str, verify: Callable[[DataFrame], None] | None = None
-    ) -> DataFrame:
-        if done := [write for write in self._writes.published() if self._is_own(write)]:
-            return self._visible(self._scan(done))
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns, picked by name and cast to their types, and its folder columns."""
         columns = self._stored_columns() if "removed" in rows.columns else self.spec.schema
         values = {column.name: f"CAST({column.name} AS {column.dataType.simpleString()})" for column in columns}
-        values.update({name: name if name in rows.columns else sql for name, sql in self.spec.partition_by.items()})
-        typed = rows.selectExpr(*(f"{sql} AS {name}" for name, sql in values.items()))
-
-        write = Write(self._writes.next_number(), kind, self._batch)
-        writer = typed.write.options(**self.spec.options).partitionBy(*self.spec.partition_by)
-        writer.parquet(self._writes.folder(write.number).path)
-        written = self._visible(self._scan([write]))
-        if verify:
-            verify(written)
-        self._writes.publish(write)
+        values |= {name: name if name in rows.columns else sql for name, sql in self.spec.partition_by.items()}
+        return rows.selectExpr(*(f"{sql} AS {name}" for name, sql in values.items()))
+
+    def _write(self, rows: DataFrame, kind: str, verify: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        if done := [self._writes.folder(write.number) for write in self._writes.published() if self._is_own(write)]:
+            return self._visible(self._scan(done))
+        with self._writes.new(kind, self._batch) as folder:
+            writer = self._conformed(rows).write.options(**self.spec.options)
+            writer.partitionBy(*self.spec.partition_by).parquet(folder.path)
+            written = self._visible(self._scan([folder]))
+            if verify:
+                verify(written)
         return written
 
 

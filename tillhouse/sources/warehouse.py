@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.concurrency import side_by_side
 from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import new_folder
-from tillhouse.sources.tables import Table, TableSpec, Write, Writes
+from tillhouse.sources.tables import Table, TableSpec
+from tillhouse.sources.writes import Writes
 
 
 class Warehouse:
@@ -44,10 +45,8 @@ class Warehouse:
     @contextmanager
     def new_release(self, name: str) -> Iterator[Warehouse]:
         """An empty set of tables that replaces the earlier one of this name if the block succeeds."""
-        releases = Writes(self.root / name)
-        release = Write(releases.next_number(), "full", "")
-        yield Warehouse(self.spark, releases.folder(release.number).path)
-        releases.publish(release)
+        with Writes(self.root / name).new() as folder:
+            yield Warehouse(self.spark, folder.path)
 
     def release(self, name: str) -> Warehouse:
         """The latest complete set of tables of this name."""

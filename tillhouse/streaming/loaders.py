@@ -37,7 +37,7 @@ from tillhouse.sources.replay import replay_deliveries
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import TableSpec
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import drain, replay_feed, snapshots
+from tillhouse.streaming.runner import StreamRun, replay_feed
 
 WIDE_ORDERS = TableSpec("wide_orders", schema(TRANSACTION, CUSTOMER, PRODUCT, total_sales=PRICE))
 REFUSED_ORDERS = TableSpec("order_quarantine", REJECTED_LINE)
@@ -66,9 +66,12 @@ def load_transaction_files(
         too_long=any_of(F.length(name) > WAREHOUSE_NAME_LIMIT for name in NAME_COLUMNS),
         overflow=over_line_limit("total_sales"),
     )
+    run = StreamRun(warehouse, "transaction_files")
+    customers, products = run.snapshots(customers=customers, products=products)
 
     def check(lines: DataFrame) -> DataFrame:
-        return enrich(parse_transactions(lines), *masters).withColumn("reason", F.coalesce("reason", too_large))
+        wide = enrich(parse_transactions(lines), customers, products)
+        return wide.withColumn("reason", F.coalesce("reason", too_large))
 
     def load(batch: DataFrame, tables: Warehouse, scratch: Scratch) -> None:
         lines = stage_lines(batch, check, scratch)
@@ -80,8 +83,7 @@ def load_transaction_files(
         if forward:
             forward(loaded)
 
-    with snapshots(customers, products) as masters:
-        drain(read_lines(inbox.reader(warehouse.spark), inbox.path), "transaction_files", warehouse, load)
+    run.drain(read_lines(inbox.reader(warehouse.spark), inbox.path), load)
     return warehouse[WIDE_ORDERS].read()
 
 
@@ -99,12 +101,13 @@ def load_files_into_database(
 
 def enrich_feed(inbox: Inbox, customers: DataFrame, products: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append every arriving row, repeats included, with both masters' attributes, and return the table."""
+    run = StreamRun(warehouse, "enrich_feed")
+    customers, products = run.snapshots(customers=customers, products=products)
 
     def load(batch: DataFrame, tables: Warehouse, _: Scratch) -> None:
-        tables[WIDE_FEED].append(enrich(batch, *masters))
+        tables[WIDE_FEED].append(enrich(batch, customers, products))
 
-    with snapshots(customers, products) as masters:
-        drain(inbox.stream(warehouse.spark, FEED), "enrich_feed", warehouse, load)
+    run.drain(inbox.stream(warehouse.spark, FEED), load)
     return warehouse[WIDE_FEED].read()
 
 
@@ -120,7 +123,7 @@ def guard_line_keys(inbox: Inbox, order_lines: DataFrame, warehouse: Warehouse)
         new, refused = split_by_reason(claim_keys(scratch.save(arrivals), taken, scratch).withColumn("status", status))
         tables.append_all((UNIQUE_LINES, new), (REFUSED_LINES, refused))
 
-    drain(inbox.stream(warehouse.spark, FEED), "unique_lines", warehouse, load)
+    StreamRun(warehouse, "unique_lines").drain(inbox.stream(warehouse.spark, FEED), load)
     return warehouse[UNIQUE_LINES].read().unionByName(warehouse[REFUSED_LINES].read())
 
 

@@ -14,7 +14,7 @@ from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import TableSpec
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import add_to_totals, drain, replay_feed, snapshots
+from tillhouse.streaming.runner import StreamRun, add_to_totals, replay_feed
 
 WINDOW_LENGTH = "1 hour"
 WINDOW_STEP = "15 minutes"
@@ -41,30 +41,35 @@ SPIKE_ALERTS = TableSpec(
 )
 
 
+def _health_windows(inbox: Inbox, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The feed as a stream, joined to the masters' ids and counted per sliding window of arrival time."""
+    spark = customers.sparkSession
+    rows, arrived = inbox.stream(spark, FEED), inbox.arrived(spark, FEED)
+    for key, master in ("product_id", products), ("customer_id", customers):
+        rows = lookup(rows, master.withColumn(f"known_{key}", F.col(key)), key, skew_of=arrived)
+    windows = rows.groupBy(F.window("received_at", WINDOW_LENGTH, WINDOW_STEP)).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("order_date") < F.col("received_at").cast(DATE)).alias("late_rows"),
+        (F.count("product_id") - F.count("known_product_id")).alias("unknown_products"),
+        (F.count("customer_id") - F.count("known_customer_id")).alias("unknown_customers"),
+        F.count_if(is_incomplete()).alias("incomplete_rows"),
+    )
+    return windows.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+
+
 def watch_feed_health(inbox: Inbox, customers: DataFrame, products: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep counts per sliding window of arrival time current, and return them.
 
     The state is one row per window, 96 a day at any volume, so Spark can keep it without a watermark.
     """
+    run = StreamRun(warehouse, "feed_health")
+    master_ids = run.snapshots(customers=customers.select("customer_id"), products=products.select("product_id"))
 
     def load(changed_windows: DataFrame, tables: Warehouse, scratch: Scratch) -> None:
         # Spark commits a batch's state while computing it, so that must happen even if the upsert is skipped.
         tables[FEED_HEALTH].upsert(scratch.save(changed_windows))
 
-    rows, arrived = inbox.stream(warehouse.spark, FEED), inbox.arrived(warehouse.spark, FEED)
-    with snapshots(products.select("product_id"), customers.select("customer_id")) as masters:
-        for ids in masters:
-            (key,) = ids.columns
-            rows = lookup(rows, ids.withColumn(f"known_{key}", F.col(key)), key, skew_of=arrived)
-        windows = rows.groupBy(F.window("received_at", WINDOW_LENGTH, WINDOW_STEP)).agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.col("order_date") < F.col("received_at").cast(DATE)).alias("late_rows"),
-            (F.count("product_id") - F.count("known_product_id")).alias("unknown_products"),
-            (F.count("customer_id") - F.count("known_customer_id")).alias("unknown_customers"),
-            F.count_if(is_incomplete()).alias("incomplete_rows"),
-        )
-        bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-        drain(windows.withColumns(bounds), "feed_health", warehouse, load, output_mode="update")
+    run.drain(_health_windows(inbox, *master_ids), load, output_mode="update")
     return warehouse[FEED_HEALTH].read()
 
 
@@ -85,6 +90,8 @@ def raise_spike_alerts(inbox: Inbox, order_lines: DataFrame, warehouse: Warehous
     usual = _daily_units(_countable(order_lines)).groupBy("product_id").agg(
         F.avg(units).alias("mean"), deviation(units).alias("spread")
     )
+    run = StreamRun(warehouse, "spike_alerts")
+    (baseline,) = run.snapshots(baseline=usual)
 
     def load(batch: DataFrame, tables: Warehouse, _: Scratch) -> None:
         watched, alerts = tables[WATCHED_ARRIVALS], tables[SPIKE_ALERTS]
@@ -100,8 +107,7 @@ def raise_spike_alerts(inbox: Inbox, order_lines: DataFrame, warehouse: Warehous
             .where(~F.col("removed") | F.col("was_raised"))
         )
 
-    with snapshots(usual) as (baseline,):
-        drain(inbox.stream(warehouse.spark, FEED), "spike_alerts", warehouse, load)
+    run.drain(inbox.stream(warehouse.spark, FEED), load)
     return warehouse[SPIKE_ALERTS].read()
 
 

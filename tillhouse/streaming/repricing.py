@@ -17,7 +17,7 @@ from tillhouse.sources.replay import replay_table
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import Table, TableSpec
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import drain, replay_feed, snapshots
+from tillhouse.streaming.runner import StreamRun, replay_feed
 
 _LINE = pick(FEED, "arrival_no", "order_date", "product_id", "quantity_ordered")
 _CHANGE = pick(STAGED_PRODUCT, "stage_no", "valid_from", "product_id", "product_price")
@@ -46,6 +46,8 @@ def reprice_feed(feed: Inbox, staging: Inbox, products: DataFrame, warehouse: Wa
     A batch prices its own lines with all changes known so far, and restates those earlier lines whose
     price its changes alter. The outcome does not depend on how the two streams interleave.
     """
+    run = StreamRun(warehouse, "reprice_feed")
+    (master_prices,) = run.snapshots(prices=products.select("product_id", "product_price"))
 
     def load(batch: DataFrame, tables: Warehouse, scratch: Scratch) -> None:
         log, priced = tables[PRICE_CHANGES], tables[PRICED_LINES]
@@ -58,8 +60,7 @@ def reprice_feed(feed: Inbox, staging: Inbox, products: DataFrame, warehouse: Wa
 
     spark = warehouse.spark
     both = feed.stream(spark, _LINE).unionByName(staging.stream(spark, _CHANGE), allowMissingColumns=True)
-    with snapshots(products.select("product_id", "product_price")) as (master_prices,):
-        drain(both, "reprice_feed", warehouse, load)
+    run.drain(both, load)
     return warehouse[PRICED_LINES].read()
 
 

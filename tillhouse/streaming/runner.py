@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,51 +13,66 @@ from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.replay import replay_table
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Table, TableSpec
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.writes import Write, Writes
 
 BatchLoader = Callable[[DataFrame, Warehouse, Scratch], None]
 
 
-def drain(stream: DataFrame, name: str, warehouse: Warehouse, load: BatchLoader, output_mode: str = "append") -> None:
-    """Load all waiting input batch by batch, from where the stream of this name last stopped.
+class StreamRun:
+    """One run of a warehouse's stream, until its inbox is empty. A run that was stopped is taken up again."""
+
+    def __init__(self, warehouse: Warehouse, name: str) -> None:
+        self._warehouse = warehouse
+        self._name = name
+        self._home = warehouse.root / "streams" / name
+        self._runs = Writes(self._home / "runs")
+        self._number = len(self._runs.published()) + 1
+
+    def snapshots(self, **tables: DataFrame) -> list[DataFrame]:
+        """Copies of tables as they stood when the run first started.
+
+        Without them every micro-batch would read the originals anew, and a batch that was stopped between two
+        of its writes could be finished from other masters than it began with.
+        """
+        copies = Warehouse(self._warehouse.spark, self._runs.folder(self._number).path)
+        steps = [partial(copies[TableSpec(name, rows.schema)].seed, rows) for name, rows in tables.items()]
+        return side_by_side(copies.spark, *steps)
+
+    def drain(self, stream: DataFrame, load: BatchLoader, output_mode: str = "append") -> None:
+        """Load all waiting input batch by batch, from where the stream last stopped, and end the run.
+
+        `load` gets the batch, the tables as they were before it, and scratch space for its duration. A
+        batch that is run again skips the writes it had finished, so every row counts exactly once.
+        """
+
+        def load_batch(batch: DataFrame, batch_id: int) -> None:
+            tables = Warehouse(batch.sparkSession, self._warehouse.root.path, batch=f"{self._name}-{batch_id}")
+            with Scratch(batch.sparkSession) as scratch:
+                load(batch, tables, scratch)
+
+        query = (
+            stream.writeStream.foreachBatch(load_batch)
+            .outputMode(output_mode)
+            .option("checkpointLocation", (self._home / "progress").path)
+            .trigger(availableNow=True)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        self._runs.publish(Write(self._number))
 
-    `load` gets the batch, the tables as they were before it, and scratch space for its duration. A
-    batch that is run again skips the writes it had finished, so every row counts exactly once.
-    """
 
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        tables = Warehouse(batch.sparkSession, warehouse.root.path, batch=f"{name}-{batch_id}")
-        with Scratch(batch.sparkSession) as scratch:
-            load(batch, tables, scratch)
-
-    query = (
-        stream.writeStream.foreachBatch(load_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", (warehouse.root / "streams" / name).path)
-        .trigger(availableNow=True)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-@contextmanager
-def snapshots(*tables: DataFrame) -> Iterator[list[DataFrame]]:
-    """Copies of tables as they stand now. Without them, every micro-batch would read the originals anew."""
-    with Scratch(tables[0].sparkSession) as scratch:
-        yield side_by_side(scratch.spark, *(partial(scratch.save, table) for table in tables))
+def replay_feed(inputs: Inputs, warehouse: Warehouse) -> Inbox:
+    """Bring the warehouse's feed inbox up to date with the feed table. All its streams can share that inbox."""
+    return replay_table(inputs.transaction_feed, warehouse.inbox("transaction_feed"))
 
 
 def add_to_totals(totals: Table, increments: DataFrame) -> DataFrame:
     """Add one row of increments per key to a keyed table of sums, and return the rows that changed."""
     key = list(totals.spec.key)
-    sums = (F.sum(name).alias(name) for name in totals.spec.schema.names if name not in key)
+    sums = [F.sum(name).alias(name) for name in totals.spec.schema.names if name not in key]
     return totals.upsert(totals.matching(increments).unionByName(increments).groupBy(key).agg(*sums))
-
-
-def replay_feed(inputs: Inputs, warehouse: Warehouse) -> Inbox:
-    """Bring the warehouse's feed inbox up to date with the feed table. All its streams can share that inbox."""
-    return replay_table(inputs.transaction_feed, warehouse.inbox("transaction_feed"))

@@ -15,7 +15,7 @@ from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import TableSpec
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import drain, replay_feed, snapshots
+from tillhouse.streaming.runner import StreamRun, replay_feed
 
 LONGEST_PAUSE = "30 minutes"
 
@@ -76,11 +76,13 @@ def assemble_baskets(inbox: Inbox, products: DataFrame, warehouse: Warehouse) ->
 
     A late row can extend a session backwards or join two; the sessions it absorbs are removed.
     """
+    run = StreamRun(warehouse, "basket_sessions")
+    (products,) = run.snapshots(products=products)
 
     def load(batch: DataFrame, tables: Warehouse, scratch: Scratch) -> None:
         seen, sessions = tables[BASKET_ARRIVALS], tables[BASKET_SESSIONS]
         ordered = batch.where(F.col("order_id").isNotNull())
-        arrivals = seen.append(with_product(new_arrivals(ordered, seen), catalogue, skew_of=ordered))
+        arrivals = seen.append(with_product(new_arrivals(ordered, seen), products, skew_of=ordered))
         single_rows = arrivals.selectExpr(
             "order_id",
             "received_at AS first_received",
@@ -97,8 +99,7 @@ def assemble_baskets(inbox: Inbox, products: DataFrame, warehouse: Warehouse) ->
         with_absorbed = merged.join(reopened.select(key), key, "full")
         sessions.upsert(with_absorbed.withColumn("removed", F.col("row_count").isNull()))
 
-    with snapshots(products) as (catalogue,):
-        drain(inbox.stream(warehouse.spark, FEED), "basket_sessions", warehouse, load)
+    run.drain(inbox.stream(warehouse.spark, FEED), load)
     return warehouse[BASKET_SESSIONS].read()
 
 

@@ -20,7 +20,7 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.dimensions import partner_dimension
 from tillhouse.star.fact import FEED_QUARANTINE, append_sales, judge_feed
 from tillhouse.star.model import DIMENSION_KEYS, DIMENSIONS, FACT_SALES
-from tillhouse.streaming.runner import drain, replay_feed, snapshots
+from tillhouse.streaming.runner import StreamRun, replay_feed
 
 LIVE_STAR = "live_star"
 
@@ -30,15 +30,19 @@ GROWING_DIMENSIONS = {
 }
 
 
-def _add_members(dimension: Table, sales: DataFrame, attributes: DataFrame | None) -> None:
-    """Append the members that `sales` bring in. Without `attributes` they are orders, dated by their first sale."""
+def _add_members(dimension: Table, sales: DataFrame, attributes: DataFrame) -> None:
+    """Append the members that `sales` bring in, with their attributes."""
     key = dimension.spec.schema.names[0]
-    firsts = (F.min_by(name, "arrival_no").alias(name) for name in ["time_id", "order_date"])
-    used = sales.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("arrival_no").alias("first_arrival_no"), *firsts)
-    if attributes is None:
-        dimension.append(used.join(dimension.near(sales, key), key, "left_anti").withColumns(date_parts("order_date")))
-    else:
-        dimension.append(used.join(dimension.read(), key, "left_anti").join(attributes, key, "left"))
+    used = sales.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("arrival_no").alias("first_arrival_no"))
+    dimension.append(used.join(dimension.read(), key, "left_anti").join(attributes, key, "left"))
+
+
+def _add_orders(dimension: Table, sales: DataFrame) -> None:
+    """Append the orders that `sales` bring in to the time dimension, dated by their first sale to arrive."""
+    firsts = [F.min_by(name, "arrival_no").alias(name) for name in ["time_id", "order_date"]]
+    orders = sales.groupBy("order_id").agg(F.min("arrival_no").alias("first_arrival_no"), *firsts)
+    new = orders.join(dimension.near(sales, "order_id"), "order_id", "left_anti")
+    dimension.append(new.withColumns(date_parts("order_date")))
 
 
 def refresh_star(inbox: Inbox, customers: DataFrame, products: DataFrame, warehouse: Warehouse) -> None:
@@ -46,21 +50,22 @@ def refresh_star(inbox: Inbox, customers: DataFrame, products: DataFrame, wareho
 
     `Star.read(warehouse)` gives a consistent star at any moment, also in the middle of a batch.
     """
+    run = StreamRun(warehouse, "star_refresh")
+    sources = {"customer": customers, "product": products}
+    sources |= {name: partner_dimension(name, products) for name in ["supplier", "store"]}
+    attributes = dict(zip(sources, run.snapshots(**sources)))
 
     def load(batch: DataFrame, tables: Warehouse, scratch: Scratch) -> None:
         sales, refused = split_by_reason(judge_feed(batch, attributes["product"], tables, scratch))
-        additions = [
-            partial(_add_members, tables[spec], sales, attributes.get(name))
-            for name, spec in GROWING_DIMENSIONS.items()
-        ]
-        side_by_side(tables.spark, lambda: tables[FEED_QUARANTINE].append(refused), *additions)
+        side_by_side(
+            tables.spark,
+            partial(tables[FEED_QUARANTINE].append, refused),
+            partial(_add_orders, tables[GROWING_DIMENSIONS["time"]], sales),
+            *(partial(_add_members, tables[GROWING_DIMENSIONS[name]], sales, attributes[name]) for name in attributes),
+        )
         append_sales(tables[FACT_SALES], sales)
 
-    sources = {"customer": customers, "product": products}
-    sources |= {name: partner_dimension(name, products) for name in ["supplier", "store"]}
-    with snapshots(*sources.values()) as copies:
-        attributes = dict(zip(sources, copies))
-        drain(inbox.stream(warehouse.spark, FEED), "star_refresh", warehouse, load)
+    run.drain(inbox.stream(warehouse.spark, FEED), load)
 
 
 def member_usage(warehouse: Warehouse) -> DataFrame:

@@ -17,7 +17,7 @@ from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import TableSpec
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import add_to_totals, drain, replay_feed, snapshots
+from tillhouse.streaming.runner import StreamRun, add_to_totals, replay_feed
 
 _STORE_DAY = schema(store_id=BIGINT, order_date=DATE)
 COUNTED_LINES = TableSpec(
@@ -49,10 +49,12 @@ CUSTOMER_YEAR_TOTALS = TableSpec(
 def track_daily_store_sales(inbox: Inbox, products: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Count each loadable order line's first arrival towards its store and day, and return the totals."""
     visit = [*_STORE_DAY.names, "order_id"]
+    run = StreamRun(warehouse, "daily_store_sales")
+    (products,) = run.snapshots(products=products)
 
     def load(batch: DataFrame, tables: Warehouse, scratch: Scratch) -> None:
         earlier = tables[COUNTED_LINES].near(batch, "order_id")
-        firsts = first_per_key(screen(batch, catalogue).where(F.col("reason").isNull()), LINE_KEY, ["arrival_no"])
+        firsts = first_per_key(screen(batch, products).where(F.col("reason").isNull()), LINE_KEY, ["arrival_no"])
         new = tables[COUNTED_LINES].append(firsts.join(earlier, LINE_KEY, "left_anti"))
         increments = (
             new.where(F.col("store_id").isNotNull())
@@ -73,8 +75,7 @@ def track_daily_store_sales(inbox: Inbox, products: DataFrame, warehouse: Wareho
         )
         add_to_totals(tables[DAILY_STORE_SALES], scratch.save(increments))
 
-    with snapshots(products) as (catalogue,):
-        drain(inbox.stream(warehouse.spark, FEED), "daily_store_sales", warehouse, load)
+    run.drain(inbox.stream(warehouse.spark, FEED), load)
     return warehouse[DAILY_STORE_SALES].read()
 
 
@@ -89,12 +90,14 @@ def stamp_customer_totals(inbox: Inbox, products: DataFrame, warehouse: Warehous
         "units": F.coalesce("quantity_ordered", F.lit(0)),
         "revenue": F.coalesce("total_sales", F.lit(0)),
     }
+    run = StreamRun(warehouse, "customer_totals")
+    (products,) = run.snapshots(products=products)
 
     def load(batch: DataFrame, tables: Warehouse, scratch: Scratch) -> None:
         stamped, totals = tables[STAMPED_ARRIVALS], tables[CUSTOMER_YEAR_TOTALS]
         dated = batch.dropna(subset=["customer_id", "order_date"]).withColumn("year", F.year("order_date"))
         rows = (
-            with_product(new_arrivals(dated, stamped), catalogue, skew_of=dated)
+            with_product(new_arrivals(dated, stamped), products, skew_of=dated)
             .withColumns(own_share)
             .select("arrival_no", "total_sales", *totals.spec.schema.names)
             .unionByName(totals.matching(dated), allowMissingColumns=True)
@@ -106,8 +109,7 @@ def stamp_customer_totals(inbox: Inbox, products: DataFrame, warehouse: Warehous
             tables.spark, lambda: stamped.append(running.dropna(subset=["arrival_no"])), lambda: totals.upsert(sums)
         )
 
-    with snapshots(products) as (catalogue,):
-        drain(inbox.stream(warehouse.spark, FEED), "customer_totals", warehouse, load)
+    run.drain(inbox.stream(warehouse.spark, FEED), load)
     return warehouse[STAMPED_ARRIVALS].read()
 
 
