@@ -9,55 +9,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.baskets.pairs import most_bought_together
+from tillhouse.functions.calendar import day_type
 from tillhouse.operators.concurrency import side_by_side
 from tillhouse.reports import DEFAULT_YEAR, products, spikes, stores, suppliers
 from tillhouse.schemas import CUSTOMER, MONEY
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import TableSpec, no_rows
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.model import Star
 from tillhouse.star.rebuild import build_star
-from tillhouse.star.sales import Sales, booked_sales
+from tillhouse.star.sales import booked_sales
 
 REPORT_PACK = "reports"
 
 
-def _written_reports(year: int) -> dict[str, tuple[Callable[[Sales], DataFrame], str]]:
-    """Each saved report by name, with the column whose sum is its control total."""
-    return {
-        "top_products_by_day_type": (partial(products.day_type_ranking, year=year), "total_revenue"),
-        "store_quarterly_growth": (partial(stores.quarterly_growth, year=year), "current_revenue"),
-        "supplier_contribution": (suppliers.contribution, "total_sales"),
-        "seasonal_product_sales": (products.revenue_by_season, "total_sales"),
-        "monthly_revenue_volatility": (suppliers.revenue_volatility, "current_revenue"),
-        "product_affinity": (most_bought_together, "purchase_count"),
-        "yearly_revenue_breakdown": (suppliers.revenue_breakdown, "total_revenue"),
-        "half_year_comparison": (products.compare_half_years, "yearly_revenue"),
-        "daily_sales_spikes": (spikes.find_spikes, "daily_revenue"),
-    }
-
-
-def _control_row(name: str, published: DataFrame, column: str) -> DataFrame:
-    total = F.coalesce(F.sum(column), F.lit(0)).cast(MONEY)
-    return published.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"), total.alias("control_total"))
-
-
 def publish_reports(star: Star, year: int, warehouse: Warehouse) -> DataFrame:
     """Replace the nine saved reports as one release and the scorecard view, and return control totals.
 
     A report's files, taken in the order of their names, hold its rows in its order.
     """
 
-    def publish(name: str, report: Callable[[Sales], DataFrame], column: str) -> DataFrame:
-        rows = report(star)
-        return _control_row(name, pack[TableSpec(name, rows.schema)].replace(rows), column)
-
-    with warehouse.new_release(REPORT_PACK) as pack:
-        steps = (partial(publish, name, *report) for name, report in _written_reports(year).items())
-        controls = side_by_side(warehouse.spark, *steps)
+    def publish(name: str, report: Callable[[], DataFrame], summed: str) -> DataFrame:
+        rows = report()
+        return _control_row(name, pack[TableSpec(name, rows.schema)].replace(rows), summed)
+
+    with Scratch(warehouse.spark) as scratch, warehouse.new_release(REPORT_PACK) as pack:
+        monthly = star.condensed(scratch, month=F.trunc("order_date", "month"), day_type=day_type("order_date"))
+        reports = [
+            ("top_products_by_day_type", lambda: products.day_type_ranking(monthly, year), "total_revenue"),
+            ("store_quarterly_growth", lambda: stores.quarterly_growth(monthly, year), "current_revenue"),
+            ("supplier_contribution", lambda: suppliers.contribution(monthly), "total_sales"),
+            ("seasonal_product_sales", lambda: products.revenue_by_season(monthly), "total_sales"),
+            ("monthly_revenue_volatility", lambda: suppliers.revenue_volatility(monthly), "current_revenue"),
+            ("product_affinity", lambda: most_bought_together(star), "purchase_count"),
+            ("yearly_revenue_breakdown", lambda: suppliers.revenue_breakdown(monthly), "total_revenue"),
+            ("half_year_comparison", lambda: products.compare_half_years(monthly), "yearly_revenue"),
+            ("daily_sales_spikes", lambda: spikes.find_spikes(star), "daily_revenue"),
+        ]
+        controls = side_by_side(warehouse.spark, *(partial(publish, *report) for report in reports))
     scorecard = _control_row(stores.SCORECARD_VIEW, stores.publish_scorecard(star), "quarterly_revenue")
     return reduce(DataFrame.unionByName, [*controls, scorecard])
 
 
+def _control_row(name: str, published: DataFrame, summed: str) -> DataFrame:
+    total = F.coalesce(F.sum(summed), F.lit(0)).cast(MONEY)
+    return published.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"), total.alias("control_total"))
+
+
 def publish_report_pack(
     spark: SparkSession, data_dir: str, out: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:

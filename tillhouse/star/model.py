@@ -8,9 +8,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.calendar import in_year
 from tillhouse.functions.money import money_sum
 from tillhouse.operators.lookup import lookup
 from tillhouse.schemas import BIGINT, CUSTOMER, DATE, INT, LINE_TOTAL, PRODUCT, TEXT, pick, schema
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import BY_YEAR, TableSpec
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.sales import Sales
@@ -51,13 +53,15 @@ FACT_SALES = TableSpec(
 
 @dataclass(frozen=True, eq=False)
 class Star(Sales):
-    """The fact and its dimensions, by the names of `DIMENSIONS`."""
+    """The fact and its dimensions, by the names of `DIMENSIONS`, and perhaps a `summary` of the fact."""
 
     fact: DataFrame
     dimensions: Mapping[str, DataFrame]
+    summary: DataFrame | None = None
 
     @classmethod
     def read(cls, tables: Warehouse) -> Star:
+        """The star that a set of tables holds now."""
         # Loaders write members before the facts that use them, so the fact is opened first.
         fact = tables[FACT_SALES].read()
         return cls(fact, {name: tables[spec].read() for name, spec in DIMENSIONS.items()})
@@ -71,16 +75,18 @@ class Star(Sales):
         return self.fact
 
     def of_year(self, year: int) -> Star:
-        return replace(self, fact=self.fact.where(F.col("year") == year))
+        summary = None if self.summary is None else self.summary.where(in_year("order_date", year))
+        return replace(self, fact=self.fact.where(F.col("year") == year), summary=summary)
+
+    def condensed(self, scratch: Scratch, **grain: Column) -> Star:
+        """The star with its fact summed once per product and `grain`, for several reports to share.
+
+        Its product totals are right for periods that consist of whole cells of the grain.
+        """
+        return replace(self, summary=scratch.save(self._summed(grain, F.min("order_date").alias("order_date"))))
 
     def product_totals(self, **periods: Column) -> DataFrame:
-        named_periods = [period.alias(name) for name, period in periods.items()]
-        totals = self.fact.groupBy("product_id", "store_id", "supplier_id", *named_periods).agg(
-            F.count("*").alias("line_count"),
-            F.sum("quantity_ordered").alias("units"),
-            money_sum("total_sales").alias("revenue"),
-        )
-        return totals.join(self.dimensions["product"], "product_id")
+        return self._summed(periods).join(self.dimensions["product"], "product_id")
 
     def with_names(self, rows: DataFrame, *dimensions: str) -> DataFrame:
         for dimension in dimensions:
@@ -99,3 +105,14 @@ class Star(Sales):
             members = self.dimensions[name].drop("name_count")
             rows = lookup(rows.drop(*members.columns[1:]), members, DIMENSION_KEYS[name], skew_of=self.fact)
         return rows
+
+    def _summed(self, periods: Mapping[str, Column], *more: Column) -> DataFrame:
+        single_sales = {"line_count": F.lit(1), "units": F.col("quantity_ordered"), "revenue": F.col("total_sales")}
+        rows = self.fact.withColumns(single_sales) if self.summary is None else self.summary
+        named_periods = [period.alias(name) for name, period in periods.items()]
+        return rows.groupBy("product_id", "store_id", "supplier_id", *named_periods).agg(
+            F.sum("line_count").alias("line_count"),
+            F.sum("units").alias("units"),
+            money_sum("revenue").alias("revenue"),
+            *more,
+        )

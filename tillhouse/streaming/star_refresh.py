@@ -56,7 +56,8 @@ def refresh_star(inbox: Inbox, customers: DataFrame, products: DataFrame, wareho
     attributes = dict(zip(sources, run.snapshots(**sources)))
 
     def load(batch: DataFrame, tables: Warehouse, scratch: Scratch) -> None:
-        sales, refused = split_by_reason(judge_feed(batch, attributes["product"], tables, scratch))
+        loadable, refused = split_by_reason(judge_feed(batch, attributes["product"], tables, scratch))
+        sales = scratch.save(loadable.drop("received_at", "loaded_arrival_no", "reason"))
         side_by_side(
             tables.spark,
             partial(tables[FEED_QUARANTINE].append, refused),
