@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_data import odd_tables
-from tests.runs import Outcome, run_on_odd_rows, run_on_sample, stoppable_writes
+from tests.runs import Outcome, run_on_odd_rows, run_on_sample, run_plainly, stoppable_writes
 from tests.support import sample_dir, write_sources
 
 PARALLEL_JOBS = 6
@@ -46,7 +46,11 @@ def job_runs(request, spark, odd_dir, tmp_path_factory) -> Iterator[dict[tuple[s
     """Start every run that a selected test asks for, a few at a time. Tests that ask for the same run share it."""
     parameters = (getattr(item, "callspec", None) for item in request.session.items)
     wanted = dict.fromkeys(given.params["outcome"] for given in parameters if given and "outcome" in given.params)
-    runners = {"odd": (run_on_odd_rows, odd_dir), "sample": (run_on_sample, sample_dir("sf0.01"))}
+    runners = {
+        "odd": (run_on_odd_rows, odd_dir),
+        "sample": (run_on_sample, sample_dir("sf0.01")),
+        "empty": (run_plainly, write_sources(tmp_path_factory.mktemp("empty"))),
+    }
     pool, runs = ThreadPoolExecutor(PARALLEL_JOBS), {}
     for job, data_set in wanted:
         run, data_dir = runners[data_set]

@@ -6,6 +6,7 @@ import inspect
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -43,6 +44,11 @@ def after_running(*jobs: str, on: Sequence[str] = ("odd", "sample")) -> pytest.M
     return pytest.mark.parametrize("outcome", runs, indirect=True, ids="-".join)
 
 
+def run_plainly(spark: SparkSession, job: str, data_dir: str, out: str) -> Outcome:
+    """Run in a session of its own, so that the views of different jobs do not collide."""
+    return _run(spark.newSession(), job, data_dir, out)
+
+
 def run_on_sample(spark: SparkSession, job: str, data_dir: str, out: str) -> Outcome:
     """Run without automatic broadcasts, so that joins take the paths that very large masters would."""
     return _run(without_broadcasts(spark), job, data_dir, out)
@@ -51,7 +57,7 @@ def run_on_sample(spark: SparkSession, job: str, data_dir: str, out: str) -> Out
 def run_on_odd_rows(spark: SparkSession, job: str, data_dir: str, out: str) -> Outcome:
     """A job that saves tables is first stopped after one write, a stream in its second batch, and then run again."""
     session = spark.newSession()
-    if _saves_tables(job):
+    if _takes(job, "out"):
         streams = job.startswith("stream_") or job == "build_warehouse_from_files"
         with stopped_after(out, lambda _, write: write.batch.endswith("-1") or not streams):
             _run(session, job, data_dir, out)
@@ -90,10 +96,11 @@ def stoppable_writes() -> Iterator[None]:
         yield
 
 
-def _saves_tables(job: str) -> bool:
-    return "out" in inspect.signature(JOBS[job]).parameters
+def _takes(job: str, parameter: str) -> bool:
+    return parameter in inspect.signature(JOBS[job]).parameters
 
 
 def _run(spark: SparkSession, job: str, data_dir: str, out: str) -> Outcome:
-    result = JOBS[job](spark, data_dir, out) if _saves_tables(job) else JOBS[job](spark, data_dir)
+    places = {"out": out, "database": Path(out).name}
+    result = JOBS[job](spark, data_dir, **{name: place for name, place in places.items() if _takes(job, name)})
     return Outcome(job, data_dir, Warehouse(spark, out), result, result.collect())

@@ -9,3 +9,11 @@ from tillhouse.specs import has_spec
 def test_job_matches_its_sql(outcome):
     outcome.assert_matches(outcome.job)
     assert outcome.rows, "an empty result shows too little"
+
+
+@after_running(*JOBS, on=["empty"])
+def test_job_copes_with_empty_tables(outcome):
+    if has_spec(outcome.job):
+        outcome.assert_matches(outcome.job)
+    else:
+        assert outcome.rows == []

@@ -44,6 +44,7 @@ class Export:
 
     @property
     def fields(self) -> list[str]:
+        """The names of the fields, in their order on a line."""
         return self.master.schema.names
 
     @property
@@ -53,6 +54,7 @@ class Export:
 
     @property
     def quarantine(self) -> TableSpec:
+        """The rejected lines of the latest load."""
         return TableSpec(f"{self.subject}_quarantine", REJECTED_LINE)
 
 

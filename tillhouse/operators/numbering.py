@@ -55,6 +55,7 @@ class OrderedRows:
 
     @property
     def rows(self) -> DataFrame:
+        """The saved rows, which are cheaper to read again than those that were given."""
         return self._sliced.drop("_slice")
 
     def with_running_sums(self, **values: Column) -> DataFrame:

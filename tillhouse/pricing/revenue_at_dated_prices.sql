@@ -4,5 +4,4 @@ SELECT order_id, line_no, order_date, l.product_id, quantity_ordered,
        (quantity_ordered::DECIMAL(20, 0) * p.product_price)::DECIMAL(20, 2) AS master_sales
 FROM order_lines l
 LEFT JOIN product_master p ON p.product_id = l.product_id
-LEFT JOIN ${usable_changes} c ON c.product_id = l.product_id AND valid_from <= order_date
-QUALIFY row_number() OVER (PARTITION BY order_id, line_no ORDER BY valid_from DESC, stage_no DESC) = 1
+ASOF LEFT JOIN ${last_change_per_day} c ON c.product_id = l.product_id AND order_date >= valid_from

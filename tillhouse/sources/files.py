@@ -24,6 +24,7 @@ class Location:
         return getattr(file_system, operation)(path, *arguments)
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
         return self._call("exists")
 
     def names(self) -> list[str]:

@@ -58,6 +58,7 @@ class BookedSales(Sales):
 
     @property
     def dated_lines(self) -> DataFrame:
+        """The lines that are sales if their product is known."""
         return self.lines.where(F.col("order_date").isNotNull())
 
     @cached_property

@@ -46,6 +46,15 @@ UNIQUE_LINES = TableSpec("unique_lines", schema(FEED, status=TEXT, loaded_arriva
 REFUSED_LINES = TableSpec("line_quarantine", UNIQUE_LINES.schema)
 
 
+def _checked_orders(customers: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines parsed and enriched, with a `reason` where they are unusable or do not fit the wide table."""
+    too_large = first_label(
+        too_long=any_of(F.length(name) > WAREHOUSE_NAME_LIMIT for name in NAME_COLUMNS),
+        overflow=over_line_limit("total_sales"),
+    )
+    return enrich(parse_transactions(lines), customers, products).withColumn("reason", F.coalesce("reason", too_large))
+
+
 def load_transaction_files(
     inbox: Inbox,
     customers: DataFrame,
@@ -62,19 +71,11 @@ def load_transaction_files(
 
     `forward` is given the orders of each batch once they are saved, and again if the batch is resumed.
     """
-    too_large = first_label(
-        too_long=any_of(F.length(name) > WAREHOUSE_NAME_LIMIT for name in NAME_COLUMNS),
-        overflow=over_line_limit("total_sales"),
-    )
     run = StreamRun(warehouse, "transaction_files")
     customers, products = run.snapshots(customers=customers, products=products)
 
-    def check(lines: DataFrame) -> DataFrame:
-        wide = enrich(parse_transactions(lines), customers, products)
-        return wide.withColumn("reason", F.coalesce("reason", too_large))
-
     def load(batch: DataFrame, tables: Warehouse, scratch: Scratch) -> None:
-        lines = stage_lines(batch, check, scratch)
+        lines = stage_lines(batch, partial(_checked_orders, customers, products), scratch)
         earlier = tables[WIDE_ORDERS].near(lines, "order_id")
         new, refused = split_by_reason(reject_repeated_keys(lines, "order_id", scratch, taken=earlier))
         if strict:

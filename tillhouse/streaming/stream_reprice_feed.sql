@@ -1,7 +1,6 @@
 SELECT arrival_no, order_date, f.product_id, quantity_ordered,
        coalesce(c.product_price, p.product_price) AS unit_price, stage_no,
        (quantity_ordered::DECIMAL(20, 0) * unit_price)::DECIMAL(20, 2) AS total_sales
-FROM transaction_feed f
+FROM (SELECT DISTINCT * FROM transaction_feed) f
 LEFT JOIN product_master p ON p.product_id = f.product_id
-LEFT JOIN ${usable_changes} c ON c.product_id = f.product_id AND valid_from <= order_date
-QUALIFY row_number() OVER (PARTITION BY arrival_no ORDER BY valid_from DESC, stage_no DESC) = 1
+ASOF LEFT JOIN ${last_change_per_day} c ON c.product_id = f.product_id AND order_date >= valid_from
