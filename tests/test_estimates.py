@@ -6,10 +6,14 @@ from math import ceil, sqrt
 from statistics import mean
 
 from tests.runs import after_running
-from tests.support import assert_same_rows, query
+from tests.support import assert_same_rows, frame, line, product, query, tuples
 from tillhouse.estimates.sampling import sample_orders
+from tillhouse.estimates.sketches import order_value_quantiles
+from tillhouse.functions.money import LINE_LIMIT
+from tillhouse.schemas import ORDER_LINE, PRODUCT
 from tillhouse.sources.inputs import Inputs
 from tillhouse.specs import spec_sql
+from tillhouse.star.sales import BookedSales
 
 
 @after_running("approx_store_reach")
@@ -44,6 +48,14 @@ def test_quantiles_are_values_of_about_the_right_rank(outcome):
             assert bisect_right(values, estimate) >= (share - 0.005) * len(values) - 1
 
 
+def test_quantiles_keep_the_cents_of_enormous_orders(spark):
+    quantities = [1, 2**31 - 3, 2**31 - 1]
+    lines = frame(spark, [line(quantity, "2019-01-01", 1, quantity) for quantity in quantities], ORDER_LINE)
+    found = order_value_quantiles(BookedSales(lines, frame(spark, [product(1, str(LINE_LIMIT))], PRODUCT)))
+    _, middle, largest = (quantity * LINE_LIMIT for quantity in quantities)
+    assert tuples(found) == [(1, 2019, 1, 3, middle, largest, largest)]
+
+
 @after_running("sample_orders_by_month")
 def test_the_sample_has_whole_orders_from_all_over_every_month(outcome):
     first_days = "SELECT order_id, date_trunc('month', min(order_date))::DATE FROM order_lines GROUP BY 1 ORDER BY 1"

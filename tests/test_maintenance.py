@@ -7,6 +7,7 @@ import pytest
 from tests.runs import after_running
 from tests.support import assert_same_rows, bag, frame, product
 from tillhouse.jobs import JOBS
+from tillhouse.maintenance.housekeeping import superseded_folders
 from tillhouse.maintenance.layout import (
     ARRIVED_WIDE,
     BUCKET_BITS,
@@ -20,8 +21,10 @@ from tillhouse.maintenance.layout import (
 )
 from tillhouse.maintenance.totals import QUARTERLY_TOTALS
 from tillhouse.schemas import CUSTOMER, PRODUCT
+from tillhouse.sources.files import Location
 from tillhouse.sources.tables import BY_MONTH, TableSpec
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.writes import FULL, PART, Write, Writes
 
 
 def run_again(outcome):
@@ -76,3 +79,13 @@ def test_the_lookup_layout_lets_each_id_skip_most_stretches_of_rows(spark, tmp_p
         buckets = np.array([row[f"{name}_bucket"] for row in saved])
         assert np.ptp(buckets.reshape(100, -1), axis=1).mean() < 2**BUCKET_BITS / 2
         assert find_lines(table, name, 7).count() == lines.where(f"{name} = 7").count()
+
+
+def test_only_replaced_and_abandoned_folders_are_listed_as_superseded(spark, tmp_path):
+    root = Location(spark, str(tmp_path))
+    writes = Writes(root / "section" / "table")
+    for number, kind in enumerate([FULL, PART, FULL, None, PART, None], 1):
+        (writes.folder(number) / "part-0").touch()
+        if kind:
+            writes.publish(Write(number, kind))
+    assert [folder.path for folder in superseded_folders(root)] == [writes.folder(number).path for number in (1, 2, 4)]

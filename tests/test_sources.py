@@ -1,5 +1,6 @@
 """Saved tables, scratch space, the catalog and databases."""
 
+import os
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -101,7 +102,8 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(cluster)
 
 
-def test_registering_again_points_to_the_new_files_and_keeps_the_old(spark, warehouse):
+def test_registering_again_points_to_the_new_files_and_keeps_the_old(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "the team's tables"))
     table = warehouse[TableSpec("counts", COUNTS.schema, partition_by={"parity": "amount % 2"})]
     table.replace(counts(spark, (1, 1), (2, 2)))
     (first_folder,) = table.folders()

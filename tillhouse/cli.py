@@ -10,11 +10,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import JOBS
+from tillhouse.maintenance.housekeeping import superseded_folders
 from tillhouse.plans.from_files import build_warehouse
 from tillhouse.plans.report_pack import publish_reports
 from tillhouse.plans.sql_access import DEFAULT_DATABASE, register_star
 from tillhouse.reports import DEFAULT_YEAR
 from tillhouse.sources.database import Database
+from tillhouse.sources.files import Location
 from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.rebuild import open_star
@@ -55,6 +57,12 @@ def sql(spark: SparkSession, warehouse: str, query: str, database: str = DEFAULT
     return spark.sql(query)
 
 
+def superseded(spark: SparkSession, warehouse: str) -> DataFrame:
+    """List the folders of a warehouse that later writes have replaced, with their sizes. Nothing is removed."""
+    folders = [(folder.path, folder.size()) for folder in superseded_folders(Location(spark, warehouse))]
+    return spark.createDataFrame(sorted(folders), "folder STRING, bytes BIGINT")
+
+
 def _add_command(commands: argparse._SubParsersAction, job: Callable[..., DataFrame]) -> None:
     """A command whose options are the job's parameters after the session."""
     description = inspect.getdoc(job)
@@ -77,7 +85,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A failure ends the process with a non-zero status."""
     parser = argparse.ArgumentParser(prog="tillhouse", description="A retail sales warehouse on Spark.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for job in [build, load_database, reports, sql, *JOBS.values()]:
+    for job in [build, load_database, reports, sql, superseded, *JOBS.values()]:
         _add_command(commands, job)
     options = vars(parser.parse_args(arguments))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from tillhouse.functions.calendar import year_and_quarter
-from tillhouse.schemas import BIGINT, DATE, MONEY, schema
+from tillhouse.functions.conditions import any_of
+from tillhouse.functions.money import money_sum
+from tillhouse.schemas import BIGINT, DATE, DOUBLE, schema
+from tillhouse.sources.scratch import Scratch, materialize
 from tillhouse.sources.tables import TableSpec
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.sales import Sales, booked_sales
@@ -19,6 +22,9 @@ QUANTILE_ACCURACY = 2000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 PERIOD_TYPES = ["month", "quarter", "year"]
 
+# The quantile sketch holds doubles, which keep the cents only of amounts below this.
+_EXACT_AS_DOUBLE = 10**13
+_QUARTER = ["store_id", "year", "quarter"]
 _COUNTED = {"customers": "customer_id", "products": "product_id", "orders": "order_id"}
 
 REACH_SKETCHES = TableSpec(
@@ -49,20 +55,34 @@ def reach_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def order_value_quantiles(sales: Sales) -> DataFrame:
-    """The number of orders and estimated quantiles of their value, per store and quarter."""
-    quarter = ["store_id", "year", "quarter"]
-    estimates = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
+    """The number of orders and estimated quantiles of their value, per store and quarter.
+
+    Each estimate is the value of a real order.
+    """
+    orders = (
         sales.facts.where("store_id IS NOT NULL AND total_sales IS NOT NULL")
         .withColumns(year_and_quarter("order_date"))
-        .groupBy(*quarter, "order_id")
-        .agg(F.sum("total_sales").alias("value"))
-        .groupBy(quarter)
-        .agg(
-            F.count("*").alias("order_count"),
-            *(estimates[index].cast(MONEY).alias(name) for index, name in enumerate(QUANTILES)),
-        )
+        .groupBy(*_QUARTER, "order_id")
+        .agg(money_sum("total_sales").alias("value"))
+    )
+    estimates = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    named = [estimates[index].alias(name) for index, name in enumerate(QUANTILES)]
+    quantiles, found = Scratch(orders.sparkSession).save_measured(
+        orders.groupBy(_QUARTER).agg(F.count("*").alias("order_count"), *named),
+        blurred=F.count_if(any_of(F.abs(name) >= _EXACT_AS_DOUBLE for name in QUANTILES)),
     )
+    return _with_real_values(quantiles, orders) if found["blurred"] else quantiles
+
+
+def _with_real_values(quantiles: DataFrame, orders: DataFrame) -> DataFrame:
+    """Replace the estimates that the sketch has blurred by order values that it cannot tell from them."""
+    huge = orders.where(F.abs("value") >= _EXACT_AS_DOUBLE)
+    alike = huge.groupBy(*_QUARTER, F.col("value").cast(DOUBLE).alias("blurred"))
+    real = materialize(alike.agg(F.min("value").alias("real_value")))
+    for name in QUANTILES:
+        matched = quantiles.withColumn("blurred", F.col(name).cast(DOUBLE)).join(real, [*_QUARTER, "blurred"], "left")
+        quantiles = matched.withColumn(name, F.coalesce("real_value", name)).select(quantiles.columns)
+    return quantiles
 
 
 def approx_store_reach(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ def register_tables(database: str, home: Location, tables: Iterable[Table]) -> N
 
     No data is copied or removed. A database that is missing is created at `home`.
     """
-    home.spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(database)} LOCATION {_quoted(home.path)}")
+    home.spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(database)} LOCATION {_quoted(home)}")
     for table in tables:
         _declare(home.spark, qualified(database, table.spec.name), table)
 
@@ -42,10 +42,11 @@ def _declare(spark: SparkSession, name: str, table: Table) -> None:
         spark.sql(f"DROP TABLE {name}")
     columns = schema(spec.schema, **dict.fromkeys(spec.partition_by, INT)).toDDL()
     layout = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {_quoted(folders[0].path)}")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {_quoted(folders[0])}")
     if spec.partition_by:
         spark.catalog.recoverPartitions(name)
 
 
-def _quoted(path: str) -> str:
-    return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _quoted(folder: Location) -> str:
+    """The path as a SQL literal. It is given in full, as the catalog would look for a relative one under its own."""
+    return "'" + folder.absolute().replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -23,6 +23,10 @@ class Location:
         file_system = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return getattr(file_system, operation)(path, *arguments)
 
+    def absolute(self) -> str:
+        """The path in full, with its file system."""
+        return self._call("makeQualified").toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._call("exists")
@@ -33,6 +37,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._call("listStatus"))
 
+    def subfolders(self) -> list[Location]:
+        """The folders directly inside this one."""
+        return [self / status.getPath().getName() for status in self._call("listStatus") if status.isDirectory()]
+
     def size(self) -> int:
         """The number of bytes in and below this path."""
         return self._call("getContentSummary").getLength()

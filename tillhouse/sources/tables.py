@@ -15,7 +15,7 @@ from tillhouse.operators.pruning import covering
 from tillhouse.operators.sizing import estimated_bytes, fits_broadcast
 from tillhouse.schemas import BIGINT, BOOLEAN, INT, schema
 from tillhouse.sources.files import Location
-from tillhouse.sources.writes import FULL, PART, Write, Writes
+from tillhouse.sources.writes import FULL, PART, Write, Writes, since_last_full
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -75,8 +75,7 @@ class Table:
     def folders(self) -> list[Location]:
         """The folders that make up the table now, oldest first. All others may be expired by housekeeping."""
         writes = list(takewhile(lambda write: not self._is_own(write), self._writes.published()))
-        start = max((index for index, write in enumerate(writes) if write.kind == FULL), default=0)
-        return [self._writes.folder(write.number) for write in writes[start:]]
+        return [self._writes.folder(write.number) for write in since_last_full(writes)]
 
     def read(self, narrow: Transform = lambda rows: rows) -> DataFrame:
         """The table's rows; none if it was never written.

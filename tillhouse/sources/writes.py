@@ -7,7 +7,7 @@ Nothing is overwritten or moved, so a stopped job leaves what was published befo
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
 from typing import NamedTuple
@@ -28,6 +28,12 @@ class Write(NamedTuple):
     batch: str = ""
 
 
+def since_last_full(writes: Sequence[Write]) -> Sequence[Write]:
+    """Those of the writes that no later one supersedes."""
+    start = max((index for index, write in enumerate(writes) if write.kind == FULL), default=0)
+    return writes[start:]
+
+
 class Writes:
     """The numbered folders under one location, which has one writer at a time."""
 
@@ -44,6 +50,12 @@ class Writes:
         markers = [name.split("-", 2) for name in self._markers.names()]
         return sorted(Write(int(number), kind, batch) for number, kind, batch in markers)
 
+    def superseded(self) -> list[Location]:
+        """The folders that a later full write has replaced, or that were given up before a later one was published."""
+        current = {write.number for write in since_last_full(self.published())}
+        numbers = [int(name.removeprefix("write=")) for name in self._location.names() if name.startswith("write=")]
+        return [self.folder(number) for number in numbers if number not in current and number < max(current, default=0)]
+
     def pattern(self) -> str:
         """A glob that matches exactly the published folders."""
         numbers = ",".join(str(write.number) for write in self.published())
