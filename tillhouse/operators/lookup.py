@@ -13,6 +13,8 @@ from tillhouse.sources.scratch import materialize
 # A key outside the most frequent 200 holds under 0.5% of the rows, which adaptive execution handles.
 HOT_KEYS = 200
 SAMPLED_SHARE = 0.01
+# Bounds the copies of a hot key's table rows, however many tasks the cluster has.
+MAX_SALTS = 1024
 
 
 def lookup(
@@ -40,7 +42,7 @@ def lookup(
         return rows.join(table, key, how)
 
     is_hot = _hot_key_test(sampled.select(key))
-    salts = shuffle_partitions(rows.sparkSession)
+    salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
     # Unlike a random salt, the partition id is the same when a lost task is run again.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))

@@ -59,7 +59,10 @@ class OrderedRows:
         return self._sliced.drop("_slice")
 
     def with_running_sums(self, **values: Column) -> DataFrame:
-        """Add, by name, the sum of each non-null value over the group's rows up to this one."""
+        """Add, by name, the sum of each non-null value over the group's rows up to this one.
+
+        The only window that spans a whole group holds one subtotal per slice, not the rows.
+        """
         piece = [*self._groups, "_slice"]
         earlier = Window.partitionBy(*self._groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         carried = (
