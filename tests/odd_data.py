@@ -9,7 +9,7 @@ from decimal import Decimal
 LARGEST_ID = 2**63 - 1
 PRODUCT_IDS = [*range(1, 19), 0, -5, 2**40, LARGEST_ID]
 CUSTOMER_IDS = [*range(58, 80), 0, -64, -LARGEST_ID - 1, LARGEST_ID]
-NAMES = ["Café", "Café", " cafe  ", "CAFE", "Tea", "Tea ", "Green  Tea", "green tea", "茶", "😀", "￮", "", None]
+NAMES = ["Café", "Cafe\u0301", " cafe  ", "CAFE", "Tea", "Tea ", "Green  Tea", "green tea", "茶", "😀", "￮", "", None]
 LONG_NAMES = ["é" * 100, "😀" * 101]
 PRICES = ["0.00", "0.01", "-2.50", "3.33", "4.20", "4.20", "19.99", "250.00", "99999.99", None]
 PRICE_TEXTS = ["$4.20", "5.10$", "$ 6 ", "$4.205", "-$2.505", "0", "007.5", "$9.99", "12", "$99999.994"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, tuples
 from tillhouse.functions.calendar import day_type, half_year, season
 from tillhouse.functions.money import LINE_LIMIT, line_total, ratio
-from tillhouse.functions.parsing import calendar_day, clean_price, whole_number
+from tillhouse.functions.parsing import calendar_day, clean_price, csv_fields, whole_number
 from tillhouse.functions.text import fold_name
 
 
@@ -57,6 +57,38 @@ def test_whole_numbers_are_strict(spark):
     assert evaluate(spark, whole_number, expected) == expected
 
 
+def strict_fields(text):
+    """The RFC 4180 fields of a line, or None if its quoting is broken."""
+    fields, state = [""], "start"
+    for character in text:
+        if character == "," and state != "quoted":
+            fields, state = [*fields, ""], "start"
+        elif character == '"' and state != "plain":
+            fields[-1] += '"' * (state == "closed")
+            state = "closed" if state == "quoted" else "quoted"
+        elif character == '"' or state == "closed":
+            return None
+        else:
+            fields[-1] += character
+            state = "plain" if state == "start" else state
+    return None if state == "quoted" else tuple(field or None for field in fields)
+
+
+def test_csv_fields_agree_with_a_strict_parser_on_random_lines(spark):
+    dice = random.Random(6)
+    alphabet = ['"', '"', '"', ",", "a", " ", "\t", "\\", "#", "'", "\r", "\0", "\ufeff", "\uffff", "\u2028", "😀"]
+
+    def field():
+        text = "".join(dice.choices(alphabet, k=dice.randrange(4)))
+        return '"' + text.replace('"', '""') + '"' if dice.random() < 0.6 else text
+
+    # Made-up lines, many of them broken on purpose.
+    lines = {f"{field()},{field()}" for _ in range(20_000)} | {'"' * 6000 + ",", '"' * 5999 + ","}
+    parsed = evaluate(spark, lambda text: csv_fields(text, 2), lines)
+    expected = {text: strict_fields(text) if len(strict_fields(text) or ()) == 2 else None for text in lines}
+    assert sorted((text for text in lines if parsed[text] != expected[text]), key=len) == []
+
+
 def test_days_must_exist(spark):
     expected = {"2020-02-29": date(2020, 2, 29), "2019-01-05 23:59:59": date(2019, 1, 5)}
     expected |= dict.fromkeys(["2019-02-29", "2019-1-5", "2019-01-05 24:00:00", "2019-01-05 ", "0000-01-01", "2019"])
@@ -79,5 +111,5 @@ def test_folding_agrees_with_the_unicode_database(spark):
         unmarked = "".join(c for c in unicodedata.normalize("NFD", name) if unicodedata.category(c) != "Mn")
         return " ".join(filter(None, unmarked.lower().split(" ")))
 
-    names = ["Café", "Café", "  A   b ", "İstanbul", "ΟΔΟΣ", "Straße", "Øl", "한글", "का", "a\tb", "a ́ b", ""]
+    names = ["Café", "Cafe\u0301", "  A   b ", "İstanbul", "ΟΔΟΣ", "Straße", "Øl", "한글", "का", "a\tb", "a \u0301 b", ""]
     assert evaluate(spark, fold_name, [*names, None]) == {name: fold(name) for name in names} | {None: None}

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -33,15 +31,20 @@ def calendar_day(text: Column) -> Column:
     return F.when(text.rlike(_DAY_WITH_OPTIONAL_TIME), text.try_cast(DATE))
 
 
-def csv_record(line: Column, names: Sequence[str]) -> Column:
-    """A struct of text fields, or null unless the line is well quoted and has exactly these fields.
+def csv_fields(line: Column, count: int) -> Column:
+    """The unquoted fields of a line, or null unless it is well quoted and has exactly `count` of them.
 
-    Spark's parser repairs broken quoting silently, so the line's form is checked beforehand. Empty
-    fields are null, quoted or not.
+    Empty fields are null, quoted or not. Spark's own parser would not do: it repairs broken quoting
+    silently, and a line with U+FFFF in it spills over into the lines that follow.
     """
-    well_formed = line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(names) - 1}}}\z")
-    declared = ", ".join(f"{name} STRING" for name in names)
-    return F.when(well_formed, F.from_csv(line, declared, {"escape": '"'}))
+    terminated = F.concat(line, F.lit(","))
+    well_formed = terminated.rlike(rf"\A(?:{_CSV_FIELD},){{{count}}}\z")
+    return F.when(well_formed, F.transform(F.regexp_extract_all(terminated, F.lit(f"({_CSV_FIELD}),")), _unquoted))
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
 
 
 def unreadable(text: Column, value: Column) -> Column:

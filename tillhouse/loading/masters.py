@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import any_of, first_label
-from tillhouse.functions.parsing import clean_price, csv_record, unreadable, whole_number
+from tillhouse.functions.parsing import clean_price, csv_fields, unreadable, whole_number
 from tillhouse.operators.quarantine import split_by_reason
 from tillhouse.schemas import (
     BIGINT,
@@ -75,7 +75,7 @@ def read_export(export: Export, folder: str, scratch: Scratch) -> tuple[DataFram
 
 def _parse(export: Export, lines: DataFrame) -> DataFrame:
     """Stage each line's fields as `text`, and add their cleaned values and a `reason` if the line is unusable."""
-    text = {name: F.col(f"text.{name}") for name in export.fields}
+    text = {name: F.get("text", index) for index, name in enumerate(export.fields)}
     types = {column.name: column.dataType for column in export.master.schema}
     ids = {name: whole_number(text[name]) for name in text if types[name] == BIGINT}
     prices = {name: clean_price(text[name]) for name in text if types[name] == PRICE}
@@ -86,7 +86,7 @@ def _parse(export: Export, lines: DataFrame) -> DataFrame:
         too_long=any_of(F.length(name) > limit for name, limit in export.text_limits.items()),
     )
     return (
-        lines.withColumn("text", csv_record(F.col("line_text"), export.fields))
+        lines.withColumn("text", csv_fields(F.col("line_text"), len(export.fields)))
         .withColumns(text | ids | prices)
         .withColumn("reason", reason)
         .drop("text")
