@@ -10,6 +10,7 @@ from tests.support import frame, tuples
 from tillhouse.functions.calendar import day_type, half_year, season
 from tillhouse.functions.money import LINE_LIMIT, line_total, ratio
 from tillhouse.functions.parsing import calendar_day, clean_price, csv_fields, whole_number
+from tillhouse.functions.scores import z_score
 from tillhouse.functions.text import fold_name
 
 
@@ -38,6 +39,13 @@ def test_ratio_rounds_once_and_away_from_zero(spark):
     assert tuples(ratios) == [(a, b, exact_ratio(a, b)) for a, b in pairs]
 
 
+def test_scores_round_halves_outwards_and_stay_right_when_they_are_huge(spark):
+    expected = {2.374999999999999: "2.38", -2.374999999999999: "-2.38", 2.37499: "2.37"}
+    expected[1459512714.6849] = "1459512714.68"
+    scores = evaluate(spark, lambda value: z_score(value, F.lit(0.0), F.lit(1.0)), expected, "DOUBLE")
+    assert scores == {value: Decimal(score) for value, score in expected.items()}
+
+
 def test_line_total_holds_the_largest_quantity_at_the_largest_price(spark):
     rows = frame(spark, [(-(2**31), LINE_LIMIT)], "quantity_ordered INT, product_price DECIMAL(10,2)")
     assert tuples(rows.select(line_total())) == [(-(2**31) * LINE_LIMIT,)]

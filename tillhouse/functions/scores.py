@@ -36,7 +36,8 @@ def z_score(value: Column, mean: Column, spread: Column) -> Column:
     Small counts often score exactly halfway, such as 2.375. A nudge larger than floating-point error
     keeps the rounding of those from depending on the order in which the days were added up.
     """
-    return (F.try_divide(value.cast(DOUBLE) - mean, spread) * (1 + 1e-12)).cast(MONEY)
+    score = F.try_divide(value.cast(DOUBLE) - mean, spread)
+    return (score + F.signum(score) * 1e-11).cast(MONEY)
 
 
 def spike_category(*scores: Column) -> Column:
