@@ -27,8 +27,8 @@ STEM_BYTES = (4, 6)
 # A feature's likelihood-ratio statistic must reach this to be a cue; chance does that about once in 20,000.
 MIN_EVIDENCE = 15.0
 
-_BASE_LOGIT = -7.0
-_SPARSITY = 0.02
+_BASE_LOGIT = -4.0
+_SPARSITY, _DROPOUT = 0.15, 0.5
 _LEAST_WEIGHT = 0.5
 _STEPS = 400
 _STOP, _LINE_END, _BLANK = 1, 2, 3
@@ -156,7 +156,10 @@ def _hazards(logits: np.ndarray, owners: np.ndarray, bags: int, leak: float) ->
 
 
 def _fit_noisy_or(bags: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
-    """Maximise the likelihood of the bag labels over sparse, non-negative cue weights and the leak."""
+    """Maximise the likelihood of the bag labels over sparse, non-negative cue weights and the leak.
+
+    At first each step hides some sentences, or an insult that always came with another would never be learnt.
+    """
     toxic = bags["label"].to_numpy() == 1
     if not n_cues:
         return np.empty(0), float(np.log((toxic.sum() + 0.05) / ((~toxic).sum() + 0.95)))
@@ -165,9 +168,10 @@ def _fit_noisy_or(bags: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
     (owners, _), sentence = np.unique([bag, pc.list_flatten(bags["sentence"]).to_numpy()], axis=1, return_inverse=True)
 
     weights, leak = np.full(n_cues, 2.0), np.array([-4.0])
-    optimiser = Adam([weights, leak], rate=0.1)
+    optimiser, random = Adam([weights, leak], rate=0.1), np.random.default_rng(0)
     for _ in range(_STEPS):
         logits = _BASE_LOGIT + np.bincount(sentence, weights[cue])
+        logits[random.random(len(logits)) < _DROPOUT] = -np.inf
         hazards = np.minimum(_hazards(logits, owners, len(bags), leak[0]), 50)
         by_bag = np.where(toxic, -1 / np.expm1(hazards), 1.0)
         by_sentence = by_bag[owners] * sigmoid(logits)
