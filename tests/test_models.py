@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.runs import after_running
-from tests.support import assert_same_rows, bag, frame, line, product, query
-from tillhouse.models.forecasts import product_unit_forecast
+from tests.support import assert_same_rows, bag, frame, line, product, query, sample_dir
+from tillhouse.models.forecasts import product_unit_forecast, store_order_forecast
 from tillhouse.models.recommendations import evaluate_suggestions
 from tillhouse.models.repeat_purchase import repeat_probabilities
 from tillhouse.models.segments import customer_segments
@@ -18,6 +18,7 @@ from tillhouse.models.unusual_orders import unusual_orders
 from tillhouse.schemas import ORDER_LINE, PRODUCT
 from tillhouse.sources.inputs import Inputs
 from tillhouse.specs import spec_sql
+from tillhouse.star.sales import BookedSales
 
 SALES = spec_sql("named_sales")
 PURCHASES = "customer_id IS NOT NULL AND order_date IS NOT NULL AND quantity_ordered > 0"
@@ -79,6 +80,22 @@ def test_held_out_sales_do_not_change_a_forecast(outcome):
     assert {row[:2]: row.forecast_units for row in again} == {row[:2]: row.forecast_units for row in outcome.rows}
 
 
+@after_running("forecast_store_demand", on=["sample"])
+def test_held_out_sales_do_not_change_a_store_forecast(outcome):
+    products = Inputs(outcome.warehouse.spark, outcome.data_dir).product_master
+    again = store_order_forecast(BookedSales(with_other_recent_sales(outcome, 28), products)).collect()
+    assert {row[:2]: row.forecast_orders for row in again} == {row[:2]: row.forecast_orders for row in outcome.rows}
+
+
+def test_sales_of_ten_years_ago_reach_the_fit(spark):
+    def forecast(first_quantity):
+        weeks = [(week, first_quantity if week < 2 else 5 + week % 7) for week in range(520)]
+        lines = [line(week, str(date(2010, 1, 1) + timedelta(7 * week)), 1, quantity) for week, quantity in weeks]
+        return product_unit_forecast(frame(spark, lines, ORDER_LINE), frame(spark, [product(1)], PRODUCT)).first()
+
+    assert forecast(5).forecast_units != forecast(15).forecast_units
+
+
 def test_a_steady_seller_is_forecast_to_go_on_and_an_ancient_one_to_stay_silent(spark):
     steady = [line(day, str(date(2019, 1, 1) + timedelta(day)), 1, 2) for day in range(28 * 6)]
     lines = frame(spark, [*steady, line(-1, "0001-01-01", 2)], ORDER_LINE)
@@ -107,6 +124,14 @@ def test_repeat_probabilities_beat_the_best_constant_without_seeing_the_future(o
     assert dict(again.collect()) == {row.customer_id: row.probability for row in outcome.rows}
 
 
+@pytest.mark.parametrize("days", [175, 200])
+def test_a_history_shorter_than_two_horizons_is_still_learnt_from(spark, days):
+    ((latest,),) = query(sample_dir("sf0.01"), f"SELECT max(order_date) FROM order_lines WHERE {PURCHASES}")
+    recent = Inputs(spark, sample_dir("sf0.01")).order_lines.where(F.col("order_date") > latest - timedelta(days))
+    *_, bought, probabilities = zip(*repeat_probabilities(recent).collect())
+    assert squared_error(probabilities, bought) <= 0.87 * squared_error(np.mean(bought), bought)
+
+
 def purchases_before_and_after_cutoff(data_dir):
     before, after = defaultdict(set), defaultdict(set)
     ages = f"SELECT customer_id, product_id, max(order_date) OVER () - order_date FROM ({SALES}) WHERE {PURCHASES}"

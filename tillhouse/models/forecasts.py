@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.distinct import count_distinct_ids
-from tillhouse.operators.gaps import fill_gaps
 from tillhouse.schemas import DATE
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.scratch import Scratch, materialize
@@ -17,8 +16,6 @@ HORIZON_WEEKS = 4
 HORIZON_DAYS = 7 * HORIZON_WEEKS
 PERIODS_PER_YEAR = 13
 SEASONAL_YEARS = 3
-# Older sales show only that a series exists, so that one stray date cannot stretch all series over centuries.
-MEMORY_YEARS = 6
 # Pseudo-observations that pull coefficients, seasonal steps and weekday shares towards "no effect".
 RIDGE = 20.0
 SEASON_PRIOR = 10.0
@@ -46,32 +43,53 @@ def weekly_forecast(history: DataFrame, key: str) -> DataFrame:
     return periods.where(F.col("period") == -1).select(key, F.greatest(forecast, F.lit(0.0)).alias("weekly"))
 
 
-def _period_signals(history: DataFrame, key: str) -> DataFrame:
-    """For each four-week period since a key's first sale, its signals and the `change` that followed."""
-    level, day = F.col("level"), F.col("day")
-    period, earliest = F.floor(day / HORIZON_DAYS).cast("int"), F.lit(-MEMORY_YEARS * PERIODS_PER_YEAR)
-    amount = F.when(period >= earliest, F.col("amount"))
-    periods = history.groupBy(key, F.greatest(period, earliest).alias("period")).agg(
+def _periods(history: DataFrame, key: str) -> DataFrame:
+    """The weekly `level` and the `last_week` of a key's four-week periods within a year of a sale, and of the last.
+
+    In any other period all signals are zero, so it would add nothing to the fit. Leaving those out keeps a stray
+    date from stretching a series over centuries.
+    """
+    period, day, amount = F.col("period"), F.col("day"), F.col("amount")
+    sold = history.groupBy(key, F.floor(day / HORIZON_DAYS).cast("int").alias("period")).agg(
         (F.sum(amount) / HORIZON_WEEKS).alias("level"),
         F.sum(F.when(F.pmod(day, F.lit(HORIZON_DAYS)) >= HORIZON_DAYS - 7, amount)).alias("last_week"),
     )
-    past = Window.partitionBy(key).orderBy("period")
+    next_sale = F.lead(period, default=0).over(Window.partitionBy(key).orderBy(period))
+    following = F.sequence(period, F.least(F.col("next_sale"), period + PERIODS_PER_YEAR) - 1)
+    kept = F.when(F.col("next_sale") == 0, F.array_union(following, F.lit([-1]))).otherwise(following)
+    measures = [F.zeroifnull(F.when(period == F.col("kept"), F.col(name))).alias(name) for name in sold.columns[2:]]
+    filled = sold.withColumn("next_sale", next_sale).withColumn("kept", F.explode(kept))
+    return filled.select(key, F.col("kept").alias("period"), *measures)
+
+
+def _period_signals(history: DataFrame, key: str) -> DataFrame:
+    """For each of a key's `_periods`, its signals and the `change` that followed."""
+    level, period = F.col("level"), F.col("period")
+    past = Window.partitionBy(key).orderBy(period)
+
+    def level_at(offset: int) -> Column:
+        return F.zeroifnull(F.sum(level).over(past.rangeBetween(offset, offset)))
+
+    def mean_level(periods: int) -> Column:
+        since_first_sale = period - F.first(period).over(past) + 1
+        return F.sum(level).over(past.rangeBetween(1 - periods, 0)) / F.least(since_first_sale, F.lit(periods))
+
     rise, volume = F.lit(0.0), F.lit(SEASON_PRIOR)
     for years in range(1, SEASONAL_YEARS + 1):
-        then, next_period = (F.lag(level, years * PERIODS_PER_YEAR - ahead).over(past) for ahead in (0, 1))
+        then, next_period = (level_at(ahead - years * PERIODS_PER_YEAR) for ahead in (0, 1))
         was_selling = (then > 0) & (next_period > 0)
         rise += F.when(was_selling, next_period - then).otherwise(0.0)
         volume += F.when(was_selling, next_period + then).otherwise(0.0)
-    return fill_gaps(periods, key, "period", through=-1).select(
+    return _periods(history, key).select(
         key,
-        "period",
+        period,
         level,
         F.floor(F.log(VOLUME_CLASS_RATIO, 1 + level)).alias("volume_class"),
         (F.col("last_week") - level).alias("latest_week"),
-        (F.avg(level).over(past.rowsBetween(-2, 0)) - level).alias("quarter"),
-        (F.avg(level).over(past.rowsBetween(1 - PERIODS_PER_YEAR, 0)) - level).alias("year"),
+        (mean_level(3) - level).alias("quarter"),
+        (mean_level(PERIODS_PER_YEAR) - level).alias("year"),
         (level * 2 * rise / volume).alias("season"),
-        (F.lead(level).over(past) - level).alias("change"),
+        F.when(period < -1, level_at(1) - level).alias("change"),
     )
 
 

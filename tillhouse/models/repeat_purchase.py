@@ -2,37 +2,57 @@
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.reports.customers import purchases
-from tillhouse.schemas import DATE
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.scratch import Scratch
 
 HORIZON_DAYS = 90
+TRAINING_CUTOFFS = 3
 # Days after which an order counts half in the two measures of recent activity.
 HALF_LIVES = {"recent_orders": 45, "lasting_orders": 180}
 _MICRO = 1_000_000
 
 
+def _snapshots(history: int, horizon: int) -> Column:
+    """The moments at which customers are judged: the cutoff, `days_back` 0, and earlier ones to learn from.
+
+    Those lie a horizon apart. In a short `history` they lie closer, and are followed up for fewer days so as to
+    end before the cutoff. `exposure` allows for that, and for how much history each has had to show its orders in.
+    """
+    earlier = {min(step * horizon, history * (step + 1) // 6) for step in range(1, TRAINING_CUTOFFS + 1)}
+
+    def snapshot(days_back: int) -> Column:
+        follow_up = min(days_back, horizon) or horizon
+        exposure = log(follow_up / horizon / (1 - 0.5 ** ((history - days_back) / horizon)))
+        fields = {"days_back": days_back, "follow_up": follow_up, "exposure": exposure}
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+    return F.array(*map(snapshot, sorted({0, *earlier})))
+
+
 def _histories(bought: DataFrame, horizon: int) -> DataFrame:
-    """Each customer as seen at the cutoff (`steps_back` 1) and one horizon before it (2), with what followed."""
-    latest = F.lit(bought.agg(F.max("order_date")).first()[0]).cast(DATE)
-    age = F.col("age")
+    """Each customer as seen at each snapshot, and whether they bought during its follow-up."""
+    day, age = F.unix_date("order_date"), F.col("age")
+    first, last = bought.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))).first()
+    snapshots = _snapshots(max(last - horizon - first + 1, 1), horizon)
     # Whole millionths add up to the same total in any order.
     activity = (
         (F.sum(F.floor(_MICRO * F.pow(0.5, age / days))) / _MICRO).alias(name) for name, days in HALF_LIVES.items()
     )
     return (
-        bought.select("customer_id", "order_id", "order_date", F.explode(F.lit([1, 2])).alias("steps_back"))
-        .withColumn("age", F.datediff(latest, "order_date") - F.col("steps_back") * horizon)
-        .where(age >= -horizon)
-        .groupBy("steps_back", "customer_id", "order_id")
+        bought.select("customer_id", "order_id", "order_date", F.inline(snapshots))
+        .withColumn("age", last - horizon - F.col("days_back") - day)
+        .where(age >= -F.col("follow_up"))
+        .groupBy("days_back", "exposure", "customer_id", "order_id")
         .agg(F.min(F.when(age >= 0, age)).alias("age"), F.max(age < 0).alias("bought_again"))
-        .groupBy("steps_back", "customer_id")
+        .groupBy("days_back", "exposure", "customer_id")
         .agg(
             F.min(age).alias("recency_days"),
             F.max(age).alias("tenure_days"),
@@ -52,31 +72,33 @@ def _features(horizon: int) -> dict[str, Column]:
 
 
 def _fit(examples: DataFrame, count: int, features: dict[str, Column]) -> Column:
-    """The probability of `bought_again` as an expression, by a lightly penalised logistic regression."""
+    """The number of orders to expect, by a lightly penalised regression of whether there was at least one."""
     labelled = examples.withColumns({**features, "label": F.col("bought_again").cast("double")})
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled)
-    model = GeneralizedLinearRegression(family="binomial", regParam=1 / count).fit(vectors)
+    regression = GeneralizedLinearRegression(family="binomial", link="cloglog", offsetCol="exposure")
+    model = regression.setRegParam(1 / count).fit(vectors)
     terms = (round(float(weight), 6) * feature for weight, feature in zip(model.coefficients, features.values()))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, 6)))))
+    return F.exp(sum(terms, F.col("exposure") + round(model.intercept, 6)))
 
 
 def repeat_probabilities(order_lines: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Each customer's chance, as judged `horizon` days before the last purchase, of buying after that.
 
-    The model learns from the horizon before the cutoff, so nothing later reaches training or scoring.
+    The model learns from earlier cutoffs, so nothing later reaches training or scoring. If those show only one
+    outcome, customers are expected to go on at their own smoothed rate of repeat orders.
     """
-    is_example = F.col("steps_back") == 2
+    is_example = F.col("days_back") > 0
     histories, examples = Scratch(order_lines.sparkSession).save_measured(
         _histories(purchases(order_lines), horizon),
         all=F.count_if(is_example),
         returned=F.count_if(is_example & F.col("bought_again")),
     )
     if 0 < examples["returned"] < examples["all"]:
-        probability = _fit(histories.where(is_example), examples["all"], _features(horizon))
+        expected_orders = _fit(histories.where(is_example), examples["all"], _features(horizon))
     else:
-        probability = F.lit((examples["returned"] + 1) / (examples["all"] + 2))
+        expected_orders = (F.col("order_count") - 0.5) * horizon / (F.col("tenure_days") + horizon / 3)
     return histories.where(~is_example).select(
-        "customer_id", "recency_days", "order_count", "bought_again", probability.alias("probability")
+        "customer_id", "recency_days", "order_count", "bought_again", (-F.expm1(-expected_orders)).alias("probability")
     )
 
 
