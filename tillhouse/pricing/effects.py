@@ -15,8 +15,19 @@ from tillhouse.sources.inputs import Inputs
 IMPACT_DAYS = 28
 
 
+def _booked_span(order_lines: DataFrame) -> list[Column]:
+    """The first and the last day with a booked line. Outside them, no sales means no data."""
+    bounds = order_lines.agg(F.unix_date(F.min("order_date")), F.unix_date(F.max("order_date"))).first()
+    return [F.date_from_unix_date(F.lit(day).cast("int")) for day in bounds]
+
+
 def change_impact(order_lines: DataFrame, prices: DataFrame, days: int = IMPACT_DAYS) -> DataFrame:
-    """Each change of a product's price, with the units sold in so many `days` before it and from it on."""
+    """Each change of a product's price, with the units sold in so many `days` before it and from it on.
+
+    `days_before` and `days_after` tell how much of each window the bookings cover. Unless they cover both in
+    full, there is no percentage for the units.
+    """
+    first_day, last_day = _booked_span(order_lines)
     old, new = F.col("old_price"), F.col("new_price")
     changes = prices.select(
         "product_id",
@@ -34,6 +45,12 @@ def change_impact(order_lines: DataFrame, prices: DataFrame, days: int = IMPACT_
     def units_before(offset: int) -> Column:
         return F.coalesce(F.sum("units").over(by_day.rangeBetween(Window.unboundedPreceding, offset - 1)), F.lit(0))
 
+    def days_covered(offset: int) -> Column:
+        start, end = (F.date_add("day", offset + step) for step in (0, days - 1))
+        return F.greatest(F.datediff(F.least(end, last_day), F.greatest(start, first_day)) + 1, F.lit(0))
+
+    observed = {"days_before": days_covered(-days), "days_after": days_covered(0)}
+    units_change = percent_change(F.col("units_after"), F.col("units_before"))
     return (
         sold.unionByName(changes.where(old != new), allowMissingColumns=True)
         .withColumn("day_no", F.unix_date("day"))
@@ -44,10 +61,11 @@ def change_impact(order_lines: DataFrame, prices: DataFrame, days: int = IMPACT_
             new,
             (units_before(0) - units_before(-days)).alias("units_before"),
             (units_before(days) - units_before(0)).alias("units_after"),
+            *(F.when(first_day.isNull(), 0).otherwise(covered).alias(name) for name, covered in observed.items()),
         )
         .where(new.isNotNull())
         .withColumn("price_change_pct", percent_change(new, old))
-        .withColumn("units_change_pct", percent_change(F.col("units_after"), F.col("units_before")))
+        .withColumn("units_change_pct", F.when(F.least(*observed) == days, units_change))
     )
 
 
@@ -55,8 +73,10 @@ def revenue_bridge(order_lines: DataFrame, prices: DataFrame, products: DataFram
     """Four effects that lead exactly from a store's revenue in one year to that in the next.
 
     For a product sold in both years, `volume_effect` values the change in units at the earlier year's mean
-    price, and `price_effect` is the rest of the change. Other products count as new or dropped.
+    price, and `price_effect` is the rest of the change. Other products count as new or dropped. A store that
+    opens or falls silent has revenue 0 on that side; only the first year of the bookings has nothing to lead from.
     """
+    first_day, last_day = _booked_span(order_lines)
     units, revenue = F.col("units"), F.col("revenue")
     previous_units, previous_revenue = F.col("previous_units"), F.col("previous_revenue")
     amounts = ["units", "revenue", "previous_units", "previous_revenue"]
@@ -66,25 +86,23 @@ def revenue_bridge(order_lines: DataFrame, prices: DataFrame, products: DataFram
         .groupBy("product_id", F.year("order_date").alias("year"))
         .agg(F.sum(units).alias("units"), money_sum(units * F.col("unit_price")).alias("revenue"))
         .select("product_id", F.expr(both_years).alias("year", *amounts))
+        .where(F.col("year").between(F.year(first_day) + 1, F.year(last_day)))
         .groupBy("product_id", "year")
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .withColumn("volume", ratio(previous_revenue * (units - previous_units), previous_units))
     )
-    effects = {
+    steps = {
+        "previous_revenue": previous_revenue,
         "volume_effect": F.col("volume"),
         "price_effect": revenue - previous_revenue - F.col("volume"),
         "new_products_effect": F.when(previous_revenue.isNull(), revenue),
         "dropped_products_effect": F.when(revenue.isNull(), -previous_revenue),
+        "revenue": revenue,
     }
     return (
         product_years.join(products.where("store_id IS NOT NULL").select("product_id", "store_id"), "product_id")
         .groupBy("store_id", "year")
-        .agg(
-            money_sum(previous_revenue).alias("previous_revenue"),
-            *(money_sum(F.coalesce(effect, F.lit(0))).alias(name) for name, effect in effects.items()),
-            money_sum(revenue).alias("revenue"),
-        )
-        .dropna(subset=["previous_revenue", "revenue"])
+        .agg(*(money_sum(F.zeroifnull(amount)).alias(name) for name, amount in steps.items()))
     )
 
 

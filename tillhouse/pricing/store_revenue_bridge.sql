@@ -8,11 +8,12 @@ compared AS (
     SELECT *, ${(100 * old_amount)::HUGEINT * (units - old_units) / 100 * old_units} AS volume
     FROM years FULL JOIN earlier USING (product_id, year)
 )
-SELECT store_id, year, sum(old_amount) AS previous_revenue, coalesce(sum(volume), 0) AS volume_effect,
+SELECT store_id, year, coalesce(sum(old_amount), 0) AS previous_revenue, coalesce(sum(volume), 0) AS volume_effect,
        coalesce(sum(amount - old_amount - volume), 0) AS price_effect,
        coalesce(sum(amount) FILTER (old_amount IS NULL), 0) AS new_products_effect,
-       coalesce(-sum(old_amount) FILTER (amount IS NULL), 0) AS dropped_products_effect, sum(amount) AS revenue
+       coalesce(-sum(old_amount) FILTER (amount IS NULL), 0) AS dropped_products_effect,
+       coalesce(sum(amount), 0) AS revenue
 FROM compared JOIN product_master USING (product_id)
 WHERE store_id IS NOT NULL
+  AND year > (SELECT year(min(order_date)) FROM order_lines) AND year <= (SELECT year(max(order_date)) FROM order_lines)
 GROUP BY ALL
-HAVING previous_revenue IS NOT NULL AND revenue IS NOT NULL

@@ -5,10 +5,10 @@ WITH visits AS (
     SELECT *, date_diff('month', lag(month) OVER w, month) AS since,
            date_diff('month', month, lead(month) OVER w) AS until
     FROM visits WINDOW w AS (PARTITION BY customer_id ORDER BY month)
-)
-SELECT month, count(*) AS active_customers, count(*) FILTER (since IS NULL) AS new_customers,
+), calendar AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM visits)
+SELECT month, count(customer_id) AS active_customers, count(customer_id) FILTER (since IS NULL) AS new_customers,
        count(*) FILTER (since = 1) AS retained_customers, count(*) FILTER (since > 1) AS returning_customers,
-       (SELECT count(*) FROM spaced WHERE month + INTERVAL 1 MONTH = s.month AND until IS DISTINCT FROM 1)
+       (SELECT count(*) FROM spaced WHERE month + INTERVAL 1 MONTH = c.month AND until IS DISTINCT FROM 1)
            AS lapsed_customers
-FROM spaced s
+FROM calendar c LEFT JOIN spaced USING (month)
 GROUP BY month

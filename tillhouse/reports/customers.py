@@ -92,7 +92,7 @@ def cohort_retention(order_lines: DataFrame) -> DataFrame:
 
 
 def lifecycle_flows(order_lines: DataFrame) -> DataFrame:
-    """Per month with purchases, its customers by whether they bought before, and those who stayed away.
+    """Per month from the first purchase to the last, its customers by whether they bought before, and the lapsed.
 
     Each month's buyers are a bit set, so the flows are set operations on 64 customers at a time.
     """
@@ -109,14 +109,17 @@ def lifecycle_flows(order_lines: DataFrame) -> DataFrame:
         .groupBy(month)
         .agg(id_count(now).alias("active"), id_count("new").alias("new"), id_count("retained").alias("retained"))
     )
+    months = materialize(months)
+    calendar = months.agg(F.explode(F.sequence(F.min(month), F.max(month), F.expr("INTERVAL 1 MONTH"))).alias("month"))
     before = months.select(next_month.alias("month"), F.col("active").alias("active_before"))
-    return months.join(before, "month", "left").selectExpr(
+    flows = calendar.join(months, "month", "left").join(before, "month", "left").fillna(0)
+    return flows.selectExpr(
         "month",
         "active AS active_customers",
         "new AS new_customers",
         "retained AS retained_customers",
         "active - new - retained AS returning_customers",
-        "coalesce(active_before, 0) - retained AS lapsed_customers",
+        "active_before - retained AS lapsed_customers",
     )
 
 
