@@ -10,18 +10,22 @@ from pyspark.sql import functions as F
 from tillhouse.functions.idsets import id_bit, id_block, id_count
 
 
-def count_distinct_ids(rows: DataFrame, by: Sequence[str], **id_columns: str) -> DataFrame:
+def count_distinct_ids(rows: DataFrame, by: Sequence[str], sums: Sequence[str] = (), **id_columns: str) -> DataFrame:
     """Per group, the number of distinct non-null values of each integer column, under the given names.
 
-    The large shuffle is keyed by group and block of ids, so a large group is counted by many tasks.
+    The large shuffle is keyed by group and block of ids, so a large group is counted by many tasks. The columns
+    in `sums` are added up in the same pass, riding along with the first id, which should have few values.
     """
     words = (
-        rows.select(*by, F.posexplode(F.array(*id_columns.values())).alias("_column", "_id"))
+        rows.select(*by, *sums, F.posexplode(F.array(*id_columns.values())).alias("_column", "_id"))
         .groupBy(*by, "_column", id_block("_id"))
-        .agg(F.bit_or(id_bit("_id")).alias("_word"))
+        .agg(
+            F.bit_or(id_bit("_id")).alias("_word"),
+            *(F.sum(F.when(F.col("_column") == 0, F.col(name))).alias(name) for name in sums),
+        )
     )
     counts = [
         id_count(F.when(F.col("_column") == position, F.col("_word"))).alias(name)
         for position, name in enumerate(id_columns)
     ]
-    return words.groupBy(*by).agg(*counts)
+    return words.groupBy(*by).agg(*(F.sum(name).alias(name) for name in sums), *counts)

@@ -40,23 +40,12 @@ def quarterly_growth(sales: Sales, year: int) -> DataFrame:
 
 
 def _quarterly_totals(sales: Sales) -> DataFrame:
-    """Sums and distinct counts per store and quarter. They are taken apart, so that only ids are shuffled in bulk."""
-    key, periods = ["store_id", "year", "quarter"], year_and_quarter("order_date")
-    sums = (
-        sales.product_totals(**periods)
-        .where(_HAS_STORE)
-        .groupBy(key)
-        .agg(
-            F.sum("revenue").alias("quarterly_revenue"),
-            F.sum("units").alias("units_sold"),
-            F.count_distinct("product_id").alias("unique_products"),
-        )
-    )
-    in_stores = sales.facts.where(_HAS_STORE).withColumns(periods)
-    reach = count_distinct_ids(in_stores, key, unique_customers="customer_id", total_transactions="order_id")
-    return sums.join(reach, key, "left").select(
-        *key, "quarterly_revenue", "units_sold", "unique_customers", "unique_products", "total_transactions"
-    )
+    """Sums and distinct counts per store and quarter, from one pass over the sales."""
+    sums = {"quarterly_revenue": F.col("total_sales"), "units_sold": F.col("quantity_ordered")}
+    ids = {"unique_products": "product_id", "unique_customers": "customer_id", "total_transactions": "order_id"}
+    key, in_stores = ["store_id", "year", "quarter"], sales.facts.where(_HAS_STORE)
+    totals = count_distinct_ids(in_stores.withColumns(year_and_quarter("order_date") | sums), key, list(sums), **ids)
+    return totals.select(*key, *sums, "unique_customers", "unique_products", "total_transactions")
 
 
 def scorecard(sales: Sales) -> DataFrame:
