@@ -17,6 +17,8 @@ ROWS_PER_BATCH = 1000
 APPEND_ATTEMPTS = 3
 _SETTINGS = "spark.tillhouse.jdbc."
 _DATABASE_DROPPED = "08006"
+# SQL states for an unknown table: Oracle, DB2, PostgreSQL, MySQL and H2, Derby, SQL Server.
+_NO_SUCH_TABLE = {"42000", "42704", "42P01", "42S02", "42X05", "S0002"}
 
 
 @dataclass(frozen=True)
@@ -30,9 +32,11 @@ class Database:
 
     @classmethod
     def configured(cls, spark: SparkSession, url: str) -> Database:
-        """The database at `url`, with the session's `spark.tillhouse.jdbc.*` settings as its properties."""
-        settings = {name: value for name, value in spark.conf.getAll.items() if name.startswith(_SETTINGS)}
-        return cls(spark, url, {name.removeprefix(_SETTINGS): value for name, value in settings.items()})
+        """The database at `url`, with `connections` and its properties from the `spark.tillhouse.jdbc.*` settings."""
+        settings = spark.conf.getAll.items()
+        properties = {name.removeprefix(_SETTINGS): value for name, value in settings if name.startswith(_SETTINGS)}
+        connections = int(properties.pop("connections", cls.connections))
+        return cls(spark, url, properties, connections)
 
     def read(self, table: str, split_on: str) -> DataFrame:
         """Every row and column of a table, fetched in ranges of the integer column `split_on`."""
@@ -71,12 +75,28 @@ class Database:
                 if attempt == APPEND_ATTEMPTS:
                     raise
 
+    def copy_once(self, rows: DataFrame, table: str, key: Sequence[str]) -> None:
+        """Create a table of the uniquely keyed rows, unless the database has it already.
+
+        The table `<table>_copy` is created before the first row and gets a row of its own after the last, so a
+        copy that was stopped is told from a complete table, and is resumed.
+        """
+        log, finished = f"{table}_copy", self.spark.range(1, numPartitions=1).toDF("finished")
+        if not self.has_table(table):
+            self.append(finished.limit(0), log)
+        elif not self.has_table(log) or not self.read(log, "finished").isEmpty():
+            return
+        self.append_once(rows, table, key)
+        self.append(finished, log)
+
     def has_table(self, table: str) -> bool:
-        """Whether a table of this name can be read."""
+        """Whether there is a table of this name. Any other error, such as a lost connection, is raised."""
         with self._statement() as (statement, _):
             try:
                 statement.executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0")
-            except Py4JJavaError:
+            except Py4JJavaError as refusal:
+                if refusal.java_exception.getSQLState() not in _NO_SUCH_TABLE:
+                    raise
                 return False
             return True
 
@@ -109,7 +129,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:memory:{uuid4().hex}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
-        yield Database(spark, url)
+        yield Database.configured(spark, url)
     finally:
         try:
             java.sql.DriverManager.getConnection(f"{url};drop=true")
