@@ -2,13 +2,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_data import odd_tables
-from tests.runs import Outcome, run_on_odd_rows, run_on_sample, run_plainly, stoppable_writes
-from tests.support import sample_dir, write_sources
+from tests.runs import (
+    Outcome,
+    recorded_plans,
+    run_in_batches,
+    run_on_odd_rows,
+    run_on_sample,
+    run_plainly,
+    stoppable_writes,
+)
+from tests.support import write_sources
 
 PARALLEL_JOBS = 6
 
@@ -32,7 +41,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
-    with stoppable_writes():
+    with stoppable_writes(), recorded_plans():
         yield session
 
 
@@ -48,7 +57,9 @@ def job_runs(request, spark, odd_dir, tmp_path_factory) -> Iterator[dict[tuple[s
     wanted = dict.fromkeys(given.params["outcome"] for given in parameters if given and "outcome" in given.params)
     runners = {
         "odd": (run_on_odd_rows, odd_dir),
-        "sample": (run_on_sample, sample_dir("sf0.01")),
+        "one_batch": (partial(run_in_batches, 1), odd_dir),
+        "many_batches": (partial(run_in_batches, 18), odd_dir),
+        "sample": (run_on_sample, "sf0.01"),
         "empty": (run_plainly, write_sources(tmp_path_factory.mktemp("empty"))),
     }
     pool, runs = ThreadPoolExecutor(PARALLEL_JOBS), {}

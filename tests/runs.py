@@ -5,32 +5,38 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import pytest
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 
-from tests.support import assert_rows_match_spec
+from tests.support import assert_rows_match_spec, physical_plan, sample_dir
 from tillhouse.jobs import JOBS
+from tillhouse.sources.replay import BATCHES_SETTING
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.sources.writes import Write, Writes
 
 STOPPED = "stopped by the test"
+STREAMING_JOBS = [job for job in JOBS if job.startswith("stream_") or job == "build_warehouse_from_files"]
 
+_RECORDING = "spark.tillhouse.test.recording"
+_plans: dict[str, list[str]] = {}
 _stop_after: dict[str, Callable[[str, Write], bool]] = {}
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a job returned, in its order, and where it saved its tables."""
+    """What a job returned, in its order, where it saved its tables, and on the sample the `plans` of all its steps."""
 
     job: str
     data_dir: str
     warehouse: Warehouse
     result: DataFrame
     rows: list[Row]
+    plans: Sequence[str] = ()
 
     def assert_matches(self, spec: str, ignoring: Sequence[str] = ()) -> None:
         columns = [(name, kind) for name, kind in self.result.dtypes if name not in ignoring]
@@ -49,17 +55,27 @@ def run_plainly(spark: SparkSession, job: str, data_dir: str, out: str) -> Outco
     return _run(spark.newSession(), job, data_dir, out)
 
 
-def run_on_sample(spark: SparkSession, job: str, data_dir: str, out: str) -> Outcome:
+def run_in_batches(batches: int, spark: SparkSession, job: str, data_dir: str, out: str) -> Outcome:
+    """Run a stream with its input cut into so many micro-batches."""
+    session = spark.newSession()
+    session.conf.set(BATCHES_SETTING, str(batches))
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return _run(session, job, data_dir, out)
+
+
+def run_on_sample(spark: SparkSession, job: str, scale: str, out: str) -> Outcome:
     """Run without automatic broadcasts, so that joins take the paths that very large masters would."""
-    return _run(without_broadcasts(spark), job, data_dir, out)
+    session = without_broadcasts(spark)
+    plans = written_plans(session)
+    outcome = _run(session, job, sample_dir(scale), out)
+    return replace(outcome, plans=[*plans, physical_plan(outcome.result)])
 
 
 def run_on_odd_rows(spark: SparkSession, job: str, data_dir: str, out: str) -> Outcome:
     """A job that saves tables is first stopped after one write, a stream in its second batch, and then run again."""
     session = spark.newSession()
     if _takes(job, "out"):
-        streams = job.startswith("stream_") or job == "build_warehouse_from_files"
-        with stopped_after(out, lambda _, write: write.batch.endswith("-1") or not streams):
+        with stopped_after(out, lambda _, write: write.batch.endswith("-1") or job not in STREAMING_JOBS):
             _run(session, job, data_dir, out)
     return _run(session, job, data_dir, out)
 
@@ -96,6 +112,26 @@ def stoppable_writes() -> Iterator[None]:
         yield
 
 
+def written_plans(session: SparkSession) -> list[str]:
+    """A list that from now on receives the plan of every frame that the session or its streams save as Parquet."""
+    session.conf.set(_RECORDING, name := uuid4().hex)
+    return _plans.setdefault(name, [])
+
+
+@contextmanager
+def recorded_plans() -> Iterator[None]:
+    """Let `written_plans` take effect."""
+    write = DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        if name := writer._spark.conf.get(_RECORDING, None):
+            _plans[name].append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield
+
+
 def _takes(job: str, parameter: str) -> bool:
     return parameter in inspect.signature(JOBS[job]).parameters
 

@@ -1,5 +1,8 @@
 """Loading delivered files. The files here are made up, and some lines are broken on purpose."""
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,8 +14,10 @@ from tillhouse.loading.transactions import ingest_transactions
 from tillhouse.schemas import CUSTOMER, PRODUCT, TRANSACTION
 from tillhouse.sources.database import embedded_database
 from tillhouse.sources.deliveries import MAX_LISTED_HEADERS, RejectedLinesError
+from tillhouse.sources.inbox import Inbox
+from tillhouse.sources.replay import BATCHES_SETTING
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.loaders import REFUSED_ORDERS, WIDE_ORDERS, stream_load_transaction_files
+from tillhouse.streaming.loaders import REFUSED_ORDERS, WIDE_ORDERS, load_transaction_files, stream_load_transaction_files
 
 
 def deliver(folder, **files):
@@ -60,6 +65,26 @@ def test_a_strict_stream_keeps_the_batches_before_a_repeated_order(spark, tmp_pa
     assert tuples(Warehouse(spark, out)[WIDE_ORDERS].read().select("order_id")) == [(10,)]
 
 
+def test_a_file_is_loaded_however_long_ago_it_was_modified(spark, tmp_path):
+    masters, warehouse = (frame(spark, [], CUSTOMER), frame(spark, [], PRODUCT)), Warehouse(spark, f"{tmp_path}/out")
+    for order, age in (1, 0), (2, 365 * 86_400):
+        folder = deliver(tmp_path / "in", **{f"sales_{order}": f"header\n{order},2019-01-05,1,1,1,1"})
+        os.utime(f"{folder}/sales_{order}.csv", (time.time() - age,) * 2)
+        loaded = load_transaction_files(Inbox(folder), *masters, warehouse, strict=True)
+    assert sorted(tuples(loaded.select("order_id"))) == [(1,), (2,)]
+
+
+def test_a_later_run_loads_the_deliveries_and_lines_that_fill_gaps(spark, tmp_path):
+    session, out = spark.newSession(), str(tmp_path / "out")
+    session.conf.set(BATCHES_SETTING, "1")
+    archive = [(file, row, f"{file}{row},2019-01-05,1,1,1,1") for file in (1, 2, 3) for row in (1, 2, 3)]
+    early = [entry for entry in archive if entry[0] != 2 and entry[:2] != (1, 2)]
+    for run, known in enumerate([early, archive, archive]):
+        data_dir = write_sources(tmp_path / f"in{run}", transaction_csv=known)
+        loaded = stream_load_transaction_files(session, data_dir, out, strict=True)
+    assert sorted(row.order_id for row in loaded.collect()) == [12, 13, 22, 23, 32, 33]
+
+
 def test_orders_reach_the_database_once_across_a_stop(spark, tmp_path):
     header, out = ",".join(TRANSACTION.names), str(tmp_path / "out")
     folder = deliver(tmp_path / "in", sales_1=f"{header}\n1,2019-01-05,1,2,1,1\n2,2019-01-05,9,1,9,1\n")
@@ -86,7 +111,8 @@ def test_master_and_quarantine_hold_what_the_load_reported(outcome):
 
 @after_running("stream_load_transaction_files", on=["odd"])
 def test_every_streamed_line_is_loaded_or_quarantined(outcome):
-    delivered = len(query(outcome.data_dir, "SELECT * FROM transaction_csv WHERE row_no > 1 AND line_text <> ''"))
-    reasons = [row.reason for row in outcome.warehouse[REFUSED_ORDERS].read().collect()]
-    assert len(outcome.rows) + len(reasons) == delivered
-    assert all(reasons)
+    delivered = len(query(outcome.data_dir, "SELECT * FROM transaction_csv WHERE row_no > 1"))
+    refused = outcome.warehouse[REFUSED_ORDERS].read().collect()
+    assert len(outcome.rows) + len(refused) == delivered
+    assert all(row.reason for row in refused)
+    assert {row.reason for row in refused if not row.line_text} == {"short_line"}

@@ -1,3 +1,4 @@
+from pathlib import Path
 from unittest.mock import patch
 
 import numpy as np
@@ -5,13 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.runs import after_running
-from tests.support import assert_same_rows, bag, frame, product
+from tests.support import arrival, assert_matches_spec, assert_same_rows, bag, frame, line, product, write_sources
 from tillhouse.jobs import JOBS
 from tillhouse.maintenance.housekeeping import superseded_folders
 from tillhouse.maintenance.layout import (
-    ARRIVED_WIDE,
     BUCKET_BITS,
-    COMPACTED_WIDE,
+    LOADED_FEED,
     LOOKUP_IDS,
     LOOKUP_WIDE,
     CompactionError,
@@ -25,6 +25,8 @@ from tillhouse.sources.files import Location
 from tillhouse.sources.tables import BY_MONTH, TableSpec
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.sources.writes import FULL, PART, Write, Writes
+from tillhouse.star.rebuild import open_star
+from tillhouse.star.sales import booked_sales
 
 
 def run_again(outcome):
@@ -54,17 +56,55 @@ def test_a_refresh_writes_only_the_quarters_that_it_touches(outcome):
 def test_compaction_leaves_the_same_rows_in_one_file_per_month(outcome):
     outcome.assert_matches("feed_totals_by_order_month", ignoring=["file_count"])
     assert {row.file_count for row in outcome.rows} == {1}
-    assert bag(outcome.warehouse[COMPACTED_WIDE].read()) == bag(outcome.warehouse[ARRIVED_WIDE].read())
+    table = outcome.warehouse[LOADED_FEED]
+    assert len(table.read().inputFiles()) == len(outcome.rows)
+    assert_matches_spec(table.read().drop("received_at"), "stream_enrich_feed", outcome.data_dir)
+
+
+@pytest.mark.parametrize(
+    ("job", "spec"), [("merge_feed_corrections",) * 2, ("compact_wide_table", "feed_totals_by_order_month")]
+)
+def test_a_run_on_a_grown_feed_equals_a_fresh_one(spark, tmp_path, job, spec):
+    booked = [line(1, "2020-01-01", 1), line(2, "2020-01-01", 1)]
+    changed = [line(order, "2020-02-01", 1, 5) for order in (1, 2, 3)]
+    feed = [arrival(number, sent) for number, sent in enumerate([*changed, changed[0], booked[1], changed[2]])]
+    for known in feed[:3], [*feed, feed[0]]:
+        tables = {"order_lines": booked, "transaction_feed": known, "product_master": [product(1)]}
+        data_dir = write_sources(tmp_path / f"in{len(known)}", **tables)
+        assert_matches_spec(JOBS[job](spark, data_dir, str(tmp_path / "out")).drop("file_count"), spec, data_dir)
+
+
+@after_running("erase_lapsed_customers")
+def test_no_file_is_left_with_an_erased_customer_and_the_star_keeps_its_sales(outcome):
+    lines = pq.read_table(f"{outcome.data_dir}/order_lines.parquet")
+    erased = set(lines["customer_id"].to_pylist()) - {row.customer_id for row in outcome.rows}
+    files = [pq.ParquetFile(path) for path in Path(outcome.warehouse.root.path).rglob("*.parquet")]
+    tables = [file.read() for file in files if "customer_id" in file.schema.names]
+    assert erased and tables and not any(erased & set(table["customer_id"].to_pylist()) for table in tables)
+    sales = booked_sales(outcome.warehouse.spark, outcome.data_dir).facts.select("order_id", "total_sales")
+    assert bag(open_star(outcome.warehouse).fact.select(sales.columns)) == bag(sales)
+
+
+def test_erasing_from_a_published_star_keeps_its_keys_and_names_the_files_to_delete(spark, tmp_path, caplog):
+    lines = [line(1, "2018-12-31", 1, customer=7), line(2, "2019-01-01", 1, customer=8)]
+    data_dir, out = write_sources(tmp_path / "in", order_lines=lines, product_master=[product(1)]), f"{tmp_path}/out"
+    keys = dict(JOBS["rebuild_star_schema"](spark, data_dir, out).select("order_id", "sales_sk").collect())
+    JOBS["erase_lapsed_customers"](spark, data_dir, out)
+    star = open_star(Warehouse(spark, out))
+    assert dict(star.fact.select("sales_sk", "customer_id").collect()) == {keys[1]: None, keys[2]: 8}
+    assert bag(star.dimensions["customer"]) == {(8, None, None): 1}
+    assert f"{out}/star/write=1 is superseded" in caplog.text
 
 
 def test_a_rewrite_that_loses_rows_does_not_take_over(spark, tmp_path):
     wide = spark.range(3).selectExpr("date'2019-01-01' AS order_date", "decimal(id) AS total_sales")
     target = Warehouse(spark, str(tmp_path))[TableSpec("wide", wide.schema, partition_by=BY_MONTH)]
+    target.append(wide)
     replace = target.replace
     with patch.object(target, "replace", lambda rows, verify: replace(rows.where("total_sales > 0"), verify)):
         with pytest.raises(CompactionError):
-            compact_by_month(wide, target)
-    assert not target.exists()
+            compact_by_month(target)
+    assert bag(target.read()) == bag(wide)
 
 
 def test_the_lookup_layout_lets_each_id_skip_most_stretches_of_rows(spark, tmp_path):

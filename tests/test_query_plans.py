@@ -2,7 +2,7 @@
 
 import re
 
-from tests.runs import after_running
+from tests.runs import after_running, without_broadcasts, written_plans
 from tests.support import line, physical_plan, product, tuples, write_sources
 from tillhouse.jobs import JOBS
 from tillhouse.loading.enrichment import enrich
@@ -10,16 +10,27 @@ from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.reports.products import top_products_by_day_type
 from tillhouse.reports.stores import quarterly_growth
 from tillhouse.sources.inputs import Inputs
+from tillhouse.sources.scratch import materialize
 from tillhouse.star.fact import booked_fact
 from tillhouse.star.rebuild import open_star
 from tillhouse.star.sales import booked_sales
 
+UNSCALABLE = re.compile(
+    r"EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin"
+    r"|windowspecdefinition\((?:specifiedwindowframe|\S+ (?:ASC|DESC))"
+)
+
 
 @after_running(*JOBS, on=["sample"])
-def test_result_needs_no_python_no_cross_join_and_no_window_over_everything(outcome):
-    plan = physical_plan(outcome.result)
-    assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoopJoin", plan)
-    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))", plan)
+def test_no_step_needs_python_a_cross_join_or_a_window_over_everything(outcome):
+    assert UNSCALABLE.findall("\n".join(outcome.plans)) == []
+
+
+def test_a_cross_join_is_noticed_though_only_its_saved_rows_are_returned(spark):
+    session = without_broadcasts(spark)
+    plans = written_plans(session)
+    result = materialize(session.range(2).crossJoin(session.range(2).toDF("other")))
+    assert not UNSCALABLE.search(physical_plan(result)) and UNSCALABLE.search(plans[0])
 
 
 def test_a_year_report_reads_three_columns_of_that_year(spark, odd_dir):

@@ -11,7 +11,7 @@ from tests.runs import without_broadcasts
 from tests.support import frame, tuples
 from tillhouse.schemas import BIGINT, INT, schema
 from tillhouse.sources.catalog import register_tables
-from tillhouse.sources.database import embedded_database
+from tillhouse.sources.database import Database, embedded_database
 from tillhouse.sources.scratch import Scratch, materialize, shared_folder
 from tillhouse.sources.tables import TableSpec
 from tillhouse.sources.warehouse import Warehouse
@@ -66,6 +66,14 @@ def test_upserts_that_outweigh_their_table_are_folded_into_it(spark, warehouse):
     assert sorted(tuples(warehouse[spec].read())) == [(0, 0), (1, 0), (2, 0), (9, 2)]
 
 
+def test_appends_are_folded_together_like_upserts(spark, warehouse):
+    spec = replace(COUNTS, key=(), compact_after=2)
+    for batch in 0, 1, 2, 2:
+        Warehouse(spark, warehouse.root.path, f"feed-{batch}")[spec].append(counts(spark, (9, batch)))
+    assert len(warehouse[spec].folders()) == 1
+    assert sorted(tuples(warehouse[spec].read())) == [(9, 0), (9, 1), (9, 2)]
+
+
 def test_a_repeated_batch_sees_the_earlier_state_and_writes_nothing(spark, warehouse):
     warehouse[COUNTS].replace(counts(spark, (1, 1)))
     for attempt in 2, 3:
@@ -110,7 +118,10 @@ def test_registering_again_points_to_the_new_files_and_keeps_the_old(spark, tmp_
     register_tables("renewed", warehouse.root / "catalog", [table])
     table.replace(counts(spark, (3, 3)))
     register_tables("renewed", warehouse.root / "catalog", [table])
-    assert tuples(spark.table("renewed.counts")) == [(3, 3, 1)]
+    assert tuples(spark.table("renewed.counts").drop("write")) == [(3, 3, 1)]
+    table.append(counts(spark, (4, None)))
+    register_tables("renewed", warehouse.root / "catalog", [table])
+    assert sorted(tuples(spark.table("renewed.counts").drop("write"))) == [(3, 3, 1), (4, None, None)]
     assert list(Path(first_folder.path).rglob("*.parquet"))
 
 
@@ -128,3 +139,20 @@ def test_appending_to_a_database_again_adds_only_what_is_missing(spark):
         database.append_once(counts(spark, (1, 1), (2, None)), "counts", ["id"])
         database.append_once(counts(spark, (2, 9), (3, 3)), "counts", ["id"])
         assert sorted(tuples(database.read("counts", "id"))) == [(1, 1), (2, None), (3, 3)]
+
+
+def test_a_stopped_copy_is_resumed_and_a_finished_one_is_left_alone(spark):
+    class Interrupted(Database):
+        def append_once(self, rows, table, key):
+            super().append_once(rows.where("id = 1"), table, key)
+            raise InterruptedError
+
+    session = spark.newSession()
+    session.conf.set("spark.tillhouse.jdbc.connections", "2")
+    with embedded_database(session) as database:
+        with pytest.raises(InterruptedError):
+            Interrupted(session, database.url).copy_once(counts(session, (1, 1), (9, 9)), "counts", ["id"])
+        database.copy_once(counts(session, (1, 1), (9, 9)), "counts", ["id"])
+        database.copy_once(counts(session, (5, 5)), "counts", ["id"])
+        copied = database.read("counts", "id")
+        assert sorted(tuples(copied.selectExpr("id", "spark_partition_id()"))) == [(1, 0), (9, 1)]

@@ -1,11 +1,15 @@
 from dataclasses import replace
+from datetime import date
 
 import pytest
 
 from tests.runs import after_running
-from tests.support import assert_same_rows, frame, query, tuples
+from tests.support import assert_same_rows, frame, line, product, query, tuples, write_sources
 from tillhouse.schemas import CUSTOMER
-from tillhouse.star.fact import FEED_QUARANTINE, append_feed_to_fact
+from tillhouse.specs import spec_sql
+from tillhouse.star.differences import compare_stars
+from tillhouse.star.from_wide import load_star_from_wide_table
+from tillhouse.star.growth import FEED_QUARANTINE, append_feed_to_fact
 from tillhouse.star.integrity import KeyViolationError, key_violations, verify_keys
 from tillhouse.star.rebuild import STAR, UNSOLD_LINES, open_star
 
@@ -13,6 +17,7 @@ UNNUMBERED = {
     "load_sales_fact": "unnumbered_fact",
     "append_feed_to_fact": "unnumbered_extended_fact",
     "rebuild_star_schema": "unnumbered_joined_star",
+    "load_star_from_wide_table": "unnumbered_star_at_stored_terms",
 }
 
 
@@ -37,7 +42,7 @@ def test_appending_the_same_feed_again_changes_nothing(outcome):
     assert warehouse[FEED_QUARANTINE].read().count() == arrivals - sum(row.origin == "feed" for row in outcome.rows)
 
 
-@after_running("rebuild_star_schema")
+@after_running("rebuild_star_schema", "load_star_from_wide_table")
 def test_lines_that_are_not_sales_are_quarantined(outcome):
     reasons = [row.reason for row in outcome.warehouse.release(STAR)[UNSOLD_LINES].read().collect()]
     assert [(len(outcome.rows) + len(reasons),)] == query(outcome.data_dir, "SELECT count(*) FROM order_lines")
@@ -60,3 +65,18 @@ def test_every_kind_of_key_violation_is_found(outcome):
     }
     with pytest.raises(KeyViolationError, match="product_id"):
         verify_keys(broken)
+
+
+def test_a_later_price_change_leaves_past_revenue_alone(spark, tmp_path):
+    lines = [line(1, "2019-01-01", 1, 2), line(2, "2019-06-01", 1, 2)]
+    change = (1, date(2019, 6, 1), 1, "Renamed", "$5.00", None, 2, "Store 2", None)
+    data_dir = write_sources(tmp_path, order_lines=lines, product_master=[product(1)], product_staging=[change])
+    star = load_star_from_wide_table(spark, data_dir).select("total_sales", "store_id", "product_name", "product_price")
+    assert sorted(tuples(star)) == [(2, 1, "Renamed", 5), (10, 2, "Renamed", 5)]
+
+
+@after_running("diff_warehouse_rebuild", on=["odd"])
+def test_comparing_leaves_the_published_star_alone_and_equal_stars_differ_in_nothing(outcome):
+    ((sales,),) = query(outcome.data_dir, f"SELECT count(*) FROM ({spec_sql('named_sales')})")
+    assert open_star(outcome.warehouse).fact.count() == sales
+    assert compare_stars(outcome.warehouse.spark, *[outcome.warehouse.root.path] * 2).isEmpty()

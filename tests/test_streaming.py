@@ -1,23 +1,31 @@
 """Streams whose feed grows between runs, so that later rows have to correct what is already saved."""
 
+import os
 from datetime import date, datetime
-from pathlib import Path
 
 import pytest
 
-from tests.runs import after_running, stopped_after
+from tests.runs import STREAMING_JOBS, after_running, stopped_after
 from tests.support import arrival, assert_same_rows, line, product, query, tuples, write_sources
 from tillhouse.sources.files import Location
-from tillhouse.sources.replay import replay_table
+from tillhouse.sources.inbox import parquet_of
+from tillhouse.sources.replay import BATCHES_SETTING, replay_table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.star.fact import FEED_QUARANTINE
+from tillhouse.star.growth import FEED_QUARANTINE
 from tillhouse.star.integrity import verify_keys
 from tillhouse.star.model import Star
-from tillhouse.streaming.loaders import stream_enrich_feed
+from tillhouse.streaming.loaders import REFUSED_LINES, stream_enrich_feed, stream_unique_order_lines
 from tillhouse.streaming.monitors import stream_spike_alerts
 from tillhouse.streaming.repricing import stream_reprice_feed
+from tillhouse.streaming.runner import StreamRun
 from tillhouse.streaming.sessions import stream_basket_sessions
 from tillhouse.streaming.star_refresh import LIVE_STAR, stream_star_refresh
+from tillhouse.streaming.totals import (
+    OVERTAKEN_LINES,
+    UNSTAMPED_ARRIVALS,
+    stream_customer_totals,
+    stream_daily_store_sales,
+)
 
 
 @pytest.fixture
@@ -31,32 +39,47 @@ def run(spark, tmp_path, tmp_path_factory):
     return run_job
 
 
-@pytest.mark.parametrize("like_an_object_store", [False, True])
-def test_replayed_files_are_dated_in_the_order_of_their_rows(spark, tmp_path, monkeypatch, like_an_object_store):
-    set_modified, rename = Location.set_modified, Location.rename
+@after_running(*STREAMING_JOBS, on=["one_batch", "many_batches"])
+def test_the_number_of_batches_does_not_change_the_result(outcome):
+    outcome.assert_matches(outcome.job)
 
-    def set_modified_elsewhere(file, moment):
-        if not file.path.startswith(str(tmp_path)):
-            set_modified(file, moment)
 
-    def rename_by_copying(file, target):
-        rename(file, target)
-        Path(target.path).touch()
+def test_replayed_batches_come_in_the_order_of_their_rows_whatever_the_files_dates(spark, tmp_path):
+    session, seen = spark.newSession(), []
+    session.conf.set(BATCHES_SETTING, "12")
+    rows = session.range(600).selectExpr("id * 7 % 600 AS arrival_no")
+    inbox = replay_table(rows, Location(session, str(tmp_path / "inbox")))
+    for age, file in enumerate(sorted(tmp_path.rglob("*"))):
+        os.utime(file, (10**9 - age * 10**6,) * 2)
+    stream = StreamRun(Warehouse(session, str(tmp_path / "out")), "test")
+    stream.drain(inbox, parquet_of(rows.schema), lambda batch, *_: seen.append(sorted(tuples(batch))))
+    assert len(seen) == 12 and [number for batch in seen for (number,) in batch] == list(range(600))
 
-    if like_an_object_store:
-        monkeypatch.setattr(Location, "set_modified", set_modified_elsewhere)
-        monkeypatch.setattr(Location, "rename", rename_by_copying)
-    rows = spark.range(600).selectExpr("id * 7 % 600 AS arrival_no")
-    arrived = replay_table(rows, Location(spark, str(tmp_path)), batches=5).arrived(spark, rows.schema)
-    times = [time for _, time in sorted(tuples(arrived.select("arrival_no", "_metadata.file_modification_time")))]
-    assert len(times) == 600 and len(set(times)) == 5 and times == sorted(times)
 
-
-def test_a_later_run_loads_only_the_new_arrivals(run):
-    feed = [arrival(number, line(number, "2021-01-01", 1)) for number in (1, 1, 2)]
-    for known in feed[:2], feed, feed:
+def test_a_later_run_loads_new_rows_redeliveries_and_rows_that_fill_a_gap(run):
+    feed = [arrival(number, line(number, "2021-01-01", 1)) for number in (1, 1, 3, 3, 2, 4)]
+    for known in feed[:3], feed, feed:
         loaded = run(stream_enrich_feed, transaction_feed=known)
-        assert sorted(row.arrival_no for row in loaded.collect()) == [row[0] for row in known]
+        assert sorted(row.arrival_no for row in loaded.collect()) == sorted(row[0] for row in known)
+        assert {row.row_count for row in run(stream_feed_health, transaction_feed=known).collect()} == {len(known)}
+
+
+@pytest.mark.parametrize(
+    ("job", "quarantine"),
+    [
+        (stream_unique_order_lines, REFUSED_LINES),
+        (stream_daily_store_sales, OVERTAKEN_LINES),
+        (stream_customer_totals, UNSTAMPED_ARRIVALS),
+    ],
+)
+def test_a_row_that_would_overturn_what_is_saved_is_quarantined(spark, run, tmp_path, job, quarantine):
+    saved, overtaken = (arrival(number, line(7, "2021-01-01", 1, number)) for number in (5, 2))
+    unrelated = arrival(3, line(8, "2021-01-02", 1, customer=2))
+    run(job, transaction_feed=[saved])
+    result = run(job, transaction_feed=[saved, overtaken, unrelated]).collect()
+    refused = Warehouse(spark, str(tmp_path / "out"))[quarantine].read().collect()
+    assert [(row.arrival_no, "out_of_order" in tuple(row)) for row in refused] == [(2, True)]
+    assert sum("out_of_order" not in tuple(row) for row in result) == 2
 
 
 def test_a_late_row_joins_two_sessions(run):

@@ -19,6 +19,7 @@ from tillhouse.sources.database import Database
 from tillhouse.sources.files import Location
 from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.star.differences import compare_stars
 from tillhouse.star.rebuild import open_star
 from tillhouse.streaming.loaders import load_files_into_database
 
@@ -85,7 +86,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A failure ends the process with a non-zero status."""
     parser = argparse.ArgumentParser(prog="tillhouse", description="A retail sales warehouse on Spark.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for job in [build, load_database, reports, sql, superseded, *JOBS.values()]:
+    for job in [build, load_database, reports, sql, compare_stars, superseded, *JOBS.values()]:
         _add_command(commands, job)
     options = vars(parser.parse_args(arguments))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")

@@ -52,7 +52,8 @@ def claim_keys(arrivals: DataFrame, taken: DataFrame, scratch: Scratch) -> DataF
 
     `arrivals` has one row per arrival_no; those without a `reason` compete. `taken` holds keys with
     the arrival_no that was loaded for them, null for booked lines. Losers get the reason
-    'already_booked' or 'repeated', and all competitors get `loaded_arrival_no`.
+    'already_booked', 'repeated' or, if a later arrival took their key before they came, 'out_of_order'.
+    All competitors get `loaded_arrival_no`.
 
     Nearly all keys are new and arrive once. Only the others are joined back, so the arrivals
     themselves are seldom shuffled, and a key that is sent over and over is never gathered.
@@ -71,7 +72,8 @@ def claim_keys(arrivals: DataFrame, taken: DataFrame, scratch: Scratch) -> DataF
         )
     )
     holder = F.when(F.col("_contested"), F.col("_holder")).otherwise(F.col("arrival_no"))
-    lost = first_label(already_booked=holder.isNull(), repeated=holder != F.col("arrival_no"))
+    own = F.col("arrival_no")
+    lost = first_label(already_booked=holder.isNull(), repeated=holder < own, out_of_order=holder > own)
     return (
         lookup(arrivals, contested, LINE_KEY)
         .withColumns({"loaded_arrival_no": F.when(competes, holder), "reason": F.coalesce("reason", lost)})

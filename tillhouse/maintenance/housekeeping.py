@@ -11,8 +11,10 @@ from tillhouse.sources.writes import Writes
 def superseded_folders(root: Location) -> Iterator[Location]:
     """The old table writes, releases and master copies under `root`. They may go once every run has finished."""
     writes = Writes(root)
-    if writes.published():
+    if published := writes.published():
         yield from writes.superseded()
-    else:
-        for folder in root.subfolders():
+        root = writes.folder(published[-1].number)
+    # A release holds tables of its own, whereas the folders of a table's write are named `<column>=<value>`.
+    for folder in root.subfolders() if root.exists() else []:
+        if "=" not in folder.path.rpartition("/")[2]:
             yield from superseded_folders(folder)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 from functools import reduce
 
@@ -16,15 +15,12 @@ from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.schemas import FEED, INT, LINE_KEY, ORDER_LINE, WIDE_LINE, schema
 from tillhouse.sources.inputs import Inputs
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import BY_MONTH, Table, TableSpec
 from tillhouse.sources.warehouse import Warehouse
 
-ARRIVED_WIDE = TableSpec(
-    "wide_feed_by_arrival",
-    schema(FEED, WIDE_LINE),
-    partition_by={"received_day": "unix_date(CAST(received_at AS DATE))"},
-)
-COMPACTED_WIDE = replace(ARRIVED_WIDE, name="wide_feed_by_month", partition_by=BY_MONTH)
+# Loads append a folder for each day of arrival, yyyymmdd. Compaction leaves one for each order month, yyyymm.
+LOADED_FEED = TableSpec("loaded_feed", schema(FEED, WIDE_LINE), partition_by={"period": BY_MONTH["year_month"]})
 
 LOOKUP_IDS = ["customer_id", "product_id", "time_id"]
 LOOKUP_COLUMNS = [*LOOKUP_IDS, "order_date"]
@@ -50,8 +46,9 @@ def _control_totals(rows: DataFrame) -> Row:
     return rows.agg(F.count("*").alias("rows"), money_sum("total_sales").alias("revenue")).first()
 
 
-def compact_by_month(wide: DataFrame, target: Table) -> DataFrame:
-    """Rewrite wide rows into large files of one order month each, which take over once they are verified."""
+def compact_by_month(table: Table) -> DataFrame:
+    """Rewrite a wide table into large files of one order month each, which take it over once they are verified."""
+    wide = table.read()
 
     def verify(rewritten: DataFrame) -> None:
         before, after = side_by_side(
@@ -60,7 +57,7 @@ def compact_by_month(wide: DataFrame, target: Table) -> DataFrame:
         if before != after:
             raise CompactionError(f"expected {before} but the new files hold {after}")
 
-    return target.replace(target.spec.rebalanced(wide), verify)
+    return table.replace(table.spec.rebalanced(wide), verify)
 
 
 def _bucket(value: Column) -> Column:
@@ -111,13 +108,17 @@ def find_lines(table: Table, column: str, value: object) -> DataFrame:
 def compact_wide_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rewrite the small daily files of the enriched feed into few files per order month, losing nothing.
 
+    Feed rows that the table lacks are first appended by day of arrival, as continuous loading would leave them.
     Returns each month's rows, units, revenue and number of files, taken from the rewritten table.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out)
-    enriched = enrich(inputs.transaction_feed, inputs.customer_master, inputs.product_master)
-    small_files = warehouse[ARRIVED_WIDE].seed(ARRIVED_WIDE.rebalanced(enriched))
+    inputs, table = Inputs(spark, data_dir), Warehouse(spark, out)[LOADED_FEED]
+    with Scratch(spark) as scratch:
+        feed = inputs.transaction_feed
+        missing = scratch.save(feed.exceptAll(table.read().select(FEED.names))) if table.exists() else feed
+        by_day = missing.withColumn("period", F.date_format("received_at", "yyyyMMdd").cast(INT))
+        table.append(enrich(by_day, inputs.customer_master, inputs.product_master).hint("rebalance", "period"))
     return (
-        compact_by_month(small_files, warehouse[COMPACTED_WIDE])
+        compact_by_month(table)
         .withColumn("file", F.input_file_name())
         .groupBy(F.trunc("order_date", "month").alias("order_month"))
         .agg(

@@ -10,8 +10,8 @@ from tillhouse.loading.masters import CUSTOMER_EXPORT, CUSTOMER_MASTER, PRODUCT_
 from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.quarantine import split_by_reason
-from tillhouse.pricing.changes import check_changes, usable_changes
-from tillhouse.schemas import BIGINT, FEED, LINE_KEY, LINE_VALUES, ORDER_LINE, STAGED_PRODUCT, TEXT, schema
+from tillhouse.pricing.changes import check_changes, latest_changes
+from tillhouse.schemas import BIGINT, FEED, LINE_KEY, LINE_VALUES, ORDER_LINE, STAGED_PRODUCT, TEXT, pick, schema
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.replay import restore_deliveries
 from tillhouse.sources.scratch import Scratch
@@ -19,7 +19,12 @@ from tillhouse.sources.tables import TableSpec
 from tillhouse.sources.warehouse import Warehouse
 
 STAGING_QUARANTINE = TableSpec("product_staging_quarantine", schema(STAGED_PRODUCT, reason=TEXT))
-CORRECTED_LINES = TableSpec("corrected_lines", schema(ORDER_LINE, arrival_no=BIGINT, action=TEXT), key=LINE_KEY)
+# A corrected line keeps the values that were `booked`, if any, since each later correction is judged against those.
+CORRECTED_LINES = TableSpec(
+    "corrected_lines",
+    schema(ORDER_LINE, arrival_no=BIGINT, action=TEXT, booked=pick(ORDER_LINE, *LINE_VALUES)),
+    key=LINE_KEY,
+)
 KEYLESS_CORRECTIONS = TableSpec("correction_quarantine", schema(FEED, reason=TEXT), key=["arrival_no"])
 
 
@@ -55,14 +60,13 @@ def apply_corrections(feed: DataFrame, warehouse: Warehouse) -> None:
     """
     lines, keyless = warehouse[CORRECTED_LINES], any_null(LINE_KEY)
     latest = first_per_key(feed.where(~keyless), LINE_KEY, [F.desc("arrival_no")])
-    saved = lines.near(feed, "order_id").select(
-        *LINE_KEY, F.struct(*LINE_VALUES).alias("old"), F.col("arrival_no").alias("applied")
-    )
+    booked = F.when(F.col("arrival_no").isNull(), F.struct(*LINE_VALUES)).otherwise(F.col("booked"))
+    saved = lines.near(feed, "order_id").select(*LINE_KEY, booked.alias("booked"), F.col("arrival_no").alias("applied"))
     corrections = (
         latest.join(saved, LINE_KEY, "left")
         .where(F.col("applied").isNull() | (F.col("arrival_no") > F.col("applied")))
         .withColumn("new", F.struct(*LINE_VALUES))
-        .withColumn("action", _action("old", "new"))
+        .withColumn("action", _action("booked", "new"))
     )
     refused = feed.where(keyless).distinct().withColumn("reason", F.lit("null_key"))
     quarantine = warehouse[KEYLESS_CORRECTIONS]
@@ -81,10 +85,7 @@ def upsert_product_master(spark: SparkSession, data_dir: str, out: str | None =
         lambda: warehouse[PRODUCT_MASTER].seed(inputs.product_master),
         lambda: warehouse[STAGING_QUARANTINE].replace(unusable),
     )
-    latest = first_per_key(
-        usable_changes(inputs.product_staging), ["product_id"], [F.desc("valid_from"), F.desc("stage_no")]
-    )
-    return _publish_merge(warehouse, PRODUCT_MASTER, merge_master(master, latest))
+    return _publish_merge(warehouse, PRODUCT_MASTER, merge_master(master, latest_changes(inputs.product_staging)))
 
 
 def upsert_customer_master(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -113,7 +114,7 @@ def merge_feed_corrections(spark: SparkSession, data_dir: str, out: str | None =
     """Upsert the feed into a saved copy of the booked lines, treating a line sent again as a correction."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out)
     warehouse[CORRECTED_LINES].seed(
-        inputs.order_lines.withColumns({"arrival_no": F.lit(None), "action": F.lit("unchanged")})
+        inputs.order_lines.withColumns({"arrival_no": F.lit(None), "action": F.lit("unchanged"), "booked": F.lit(None)})
     )
     apply_corrections(inputs.transaction_feed, warehouse)
-    return warehouse[CORRECTED_LINES].read()
+    return warehouse[CORRECTED_LINES].read().drop("booked")

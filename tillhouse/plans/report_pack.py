@@ -23,10 +23,11 @@ from tillhouse.star.sales import booked_sales
 REPORT_PACK = "reports"
 
 
-def publish_reports(star: Star, year: int, warehouse: Warehouse) -> DataFrame:
+def publish_reports(star: Star, year: int, warehouse: Warehouse, scorecard: DataFrame | None = None) -> DataFrame:
     """Replace the nine saved reports as one release and the scorecard view, and return control totals.
 
-    A report's files, taken in the order of their names, hold its rows in its order.
+    A report's files, taken in the order of their names, hold its rows in its order. Where a catalog already
+    has a live `scorecard` view, its totals are taken from that.
     """
 
     def publish(name: str, report: Callable[[], DataFrame], summed: str) -> DataFrame:
@@ -47,8 +48,8 @@ def publish_reports(star: Star, year: int, warehouse: Warehouse) -> DataFrame:
             ("daily_sales_spikes", lambda: spikes.find_spikes(star), "daily_revenue"),
         ]
         controls = side_by_side(warehouse.spark, *(partial(publish, *report) for report in reports))
-    scorecard = _control_row(stores.SCORECARD_VIEW, stores.publish_scorecard(star), "quarterly_revenue")
-    return reduce(DataFrame.unionByName, [*controls, scorecard])
+    scorecard = stores.publish_scorecard(star) if scorecard is None else scorecard
+    return reduce(DataFrame.unionByName, controls, _control_row(stores.SCORECARD_VIEW, scorecard, "quarterly_revenue"))
 
 
 def _control_row(name: str, published: DataFrame, summed: str) -> DataFrame:

@@ -7,32 +7,32 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.reports.stores import SCORECARD_VIEW, scorecard
+from tillhouse.reports.scorecard_view import scorecard_query
+from tillhouse.reports.stores import SCORECARD_VIEW
 from tillhouse.sources.catalog import qualified, register_tables
 from tillhouse.sources.inputs import Inputs
-from tillhouse.sources.tables import TableSpec
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.star.model import DIMENSIONS, FACT_SALES, Star
+from tillhouse.star.model import DIMENSIONS, FACT_SALES
 from tillhouse.star.rebuild import STAR, build_star
 from tillhouse.star.sales import booked_sales
 
 DEFAULT_DATABASE = "retail"
 
+_MEMBERS_FIRST = [*DIMENSIONS.values(), FACT_SALES]
+
 
 def register_star(warehouse: Warehouse, database: str = DEFAULT_DATABASE) -> list[str]:
-    """Declare the latest star's six tables and its scorecard view in a catalog database, and return their names.
+    """Declare the latest star's six tables and a scorecard view over them in a catalog database; return the names."""
+    show_latest_writes(warehouse, database)
+    query = scorecard_query(qualified(database, FACT_SALES.name), qualified(database, DIMENSIONS["store"].name))
+    warehouse.spark.sql(f"CREATE VIEW IF NOT EXISTS {qualified(database, SCORECARD_VIEW)} AS {query}")
+    return [*(spec.name for spec in _MEMBERS_FIRST), SCORECARD_VIEW]
+
 
-    A published star never changes, so the view reads a scorecard that is computed once and saved with it.
-    """
+def show_latest_writes(warehouse: Warehouse, database: str) -> None:
+    """Bring the database's tables, and so its view, up to date with the star. No fact shows before its members."""
     release = warehouse.release(STAR)
-    tables = [release[spec] for spec in [*DIMENSIONS.values(), FACT_SALES]]
-    report = scorecard(Star.read(release))
-    saved_report = release[TableSpec("store_scorecard", report.schema)]
-    saved_report.seed(report)
-    register_tables(database, warehouse.root / "catalog", [*tables, saved_report])
-    view, source = qualified(database, SCORECARD_VIEW), qualified(database, saved_report.spec.name)
-    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {source}")
-    return [*(table.spec.name for table in tables), SCORECARD_VIEW]
+    register_tables(database, warehouse.root / "catalog", [release[spec] for spec in _MEMBERS_FIRST])
 
 
 def publish_star_catalog(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,8 @@ from tillhouse.schemas import INT, schema
 from tillhouse.sources.files import Location
 from tillhouse.sources.tables import Table
 
+_HOME = "tillhouse.home"
+
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Create or replace a named view for the session, and read through it."""
@@ -23,28 +26,53 @@ def qualified(*names: str) -> str:
 
 
 def register_tables(database: str, home: Location, tables: Iterable[Table]) -> None:
-    """Declare saved tables as typed, external tables of a catalog database, replacing earlier declarations.
+    """Declare saved tables, in the order given, as typed external tables of a catalog database, or update them.
 
-    No data is copied or removed. A database that is missing is created at `home`.
+    Every published write is a partition, under the extra column `write`, so an append shows all at once and
+    views need not be redefined. No data is copied or removed. A database that is missing is created at `home`.
     """
     home.spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(database)} LOCATION {_quoted(home)}")
     for table in tables:
-        _declare(home.spark, qualified(database, table.spec.name), table)
+        _register(home.spark, database, table)
 
 
-def _declare(spark: SparkSession, name: str, table: Table) -> None:
-    folders, spec = table.folders(), table.spec
-    if len(folders) != 1:
-        raise ValueError(f"{spec.name} must be written or compacted before it can be registered")
+def _register(spark: SparkSession, database: str, table: Table) -> None:
+    if table.spec.key and len(table.folders()) > 1:
+        raise ValueError(f"{table.spec.name} has upserts, and must be compacted before it can be registered")
+    name, partitions = qualified(database, table.spec.name), _partitions(table)
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is not an external table, so replacing it could delete its data")
-        spark.sql(f"DROP TABLE {name}")
-    columns = schema(spec.schema, **dict.fromkeys(spec.partition_by, INT)).toDDL()
-    layout = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {_quoted(folders[0])}")
-    if spec.partition_by:
-        spark.catalog.recoverPartitions(name)
+        if dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_HOME) == table.location.absolute():
+            declared = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+            if declared <= partitions:
+                _add_partitions(spark, name, table, partitions - declared)
+                return
+
+    # The new declaration is completed under another name, so that no query sees a part of it.
+    draft, layout = qualified(database, f"{table.spec.name}_{uuid4().hex}"), ["write", *table.spec.partition_by]
+    columns, home = schema(table.spec.schema, **dict.fromkeys(layout, INT)).toDDL(), _quoted(table.location)
+    spark.sql(
+        f"CREATE TABLE {draft} ({columns}) USING parquet PARTITIONED BY ({', '.join(layout)}) "
+        f"LOCATION {home} TBLPROPERTIES ('{_HOME}' = {home})"
+    )
+    _add_partitions(spark, draft, table, partitions)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+
+
+def _partitions(table: Table) -> set[str]:
+    """The table's innermost folders, as paths like `write=2/year=2019`."""
+    folders = table.folders()
+    for column in table.spec.partition_by:
+        folders = [folder / name for folder in folders for name in folder.names() if name.startswith(f"{column}=")]
+    return {folder.path.removeprefix(f"{table.location.path}/") for folder in folders}
+
+
+def _add_partitions(spark: SparkSession, name: str, table: Table, partitions: set[str]) -> None:
+    values = {path: path.replace("/", ", ").replace("__HIVE_DEFAULT_PARTITION__", "null") for path in partitions}
+    if clauses := [f"PARTITION ({values[path]}) LOCATION {_quoted(table.location / path)}" for path in partitions]:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(clauses)}")
 
 
 def _quoted(folder: Location) -> str:

@@ -41,15 +41,17 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     )
 
 
-def stage_lines(lines: DataFrame, parse: Callable[[DataFrame], DataFrame], scratch: Scratch) -> DataFrame:
-    """Parse the result of `read_lines` once into scratch space, and return it without headers and empty lines.
+def stage_lines(
+    lines: DataFrame, parse: Callable[[DataFrame], DataFrame], scratch: Scratch, keep_empty: bool = False
+) -> DataFrame:
+    """Parse the result of `read_lines` once into scratch space, and return it without headers or empty lines.
 
     `position` identifies a line, also among identical ones. It rises through each block of a file, so
     the header is the line with the least position in the block that opens the file.
     """
     staged = scratch.save(parse(lines.withColumn("position", F.monotonically_increasing_id())))
     headers = staged.dropna(subset=["opens_file"]).groupBy("opens_file").agg(F.min("position").alias("position"))
-    body = staged.where(F.col("line_text") != "").drop("opens_file")
+    body = (staged if keep_empty else staged.where(F.col("line_text") != "")).drop("opens_file")
     listed = [header.position for header in headers.take(MAX_LISTED_HEADERS + 1)]
     if len(listed) <= MAX_LISTED_HEADERS:
         return body.where(~F.col("position").isin(listed))

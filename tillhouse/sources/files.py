@@ -35,7 +35,11 @@ class Location:
         """The sorted names of a folder's entries; none if the folder is missing."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._call("listStatus"))
+        # The listing crosses to Python as one string, since fetching its entries would take three calls each.
+        jvm = self.spark.sparkContext._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._call("listStatus"))
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def subfolders(self) -> list[Location]:
         """The folders directly inside this one."""
@@ -48,16 +52,3 @@ class Location:
     def touch(self) -> None:
         """Create an empty file, failing if it is already there."""
         self._call("create", False).close()
-
-    def modified(self) -> int:
-        """The modification time in milliseconds."""
-        return self._call("getFileStatus").getModificationTime()
-
-    def set_modified(self, milliseconds: int) -> None:
-        """Set the modification time. Most object stores ignore this."""
-        self._call("setTimes", milliseconds, -1)
-
-    def rename(self, target: Location) -> None:
-        """Move to a path on the same file system that is not taken yet."""
-        if target.exists() or not self._call("rename", target._hadoop_path()):
-            raise OSError(f"could not rename {self.path} to {target.path}")

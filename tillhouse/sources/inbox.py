@@ -2,28 +2,58 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+# Reads the files under a path, at rest or as a stream.
+Format = Callable[[DataFrameReader | DataStreamReader, str], DataFrame]
+# Gives the rows that a micro-batch, with its number, stands for.
+BatchRows = Callable[[DataFrame, int], DataFrame]
+
+# Left to itself, Spark skips a file that is a week older than the newest one it has seen.
+_ANY_AGE = "1000000d"
+
+
+def parquet_of(schema: StructType) -> Format:
+    """The format of Parquet files with these columns."""
+    return lambda reader, path: reader.schema(schema).parquet(path, recursiveFileLookup=True)
+
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder or glob in or below which files arrive. A stream takes them oldest first, so many per micro-batch."""
+    """A folder or glob in or below which files arrive. A stream takes every one, however old, so many at a time."""
 
     path: str
     files_per_batch: int = 1000
 
-    def reader(self, spark: SparkSession) -> DataStreamReader:
-        """A stream reader that keeps to this inbox's batch size."""
-        return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
+    def stream(self, spark: SparkSession, read: Format) -> DataFrame:
+        """The rows of the files, for a stream whose result does not depend on their order."""
+        return read(spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=_ANY_AGE), self.path)
+
+    def in_order(self, spark: SparkSession, read: Format) -> tuple[DataFrame, BatchRows]:
+        """A stream whose micro-batches take the waiting files oldest first, and how to get their rows."""
+        return self.stream(spark, read), lambda batch, _: batch
+
+    def arrived(self, spark: SparkSession, read: Format) -> DataFrame:
+        """The rows of the files that have arrived so far."""
+        return read(spark.read, self.path)
+
+
+@dataclass(frozen=True, kw_only=True)
+class BatchedInbox(Inbox):
+    """An inbox whose files lie in a sequence of `batches`, each announced by one small file under `manifests`.
+
+    The nth micro-batch takes the nth folder, whichever manifest set it off. The order therefore needs no
+    modification times, which object stores cannot set.
+    """
 
-    def stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The rows of the Parquet files, as they arrive."""
-        return self.reader(spark).schema(schema).parquet(self.path)
+    manifests: str
+    batches: Sequence[str]
 
-    def arrived(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The rows of the Parquet files that have arrived so far."""
-        return spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
+    def in_order(self, spark: SparkSession, read: Format) -> tuple[DataFrame, BatchRows]:
+        announcements = Inbox(self.manifests, 1).stream(spark, lambda reader, path: reader.text(path))
+        return announcements, lambda batch, number: read(batch.sparkSession.read, self.batches[number])

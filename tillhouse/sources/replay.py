@@ -1,83 +1,77 @@
 """Turning archived deliveries and feeds back into the folders of files that the loaders consume.
 
-A replay adds only what its inbox lacks, as one published write. A stream therefore never sees part of a
-replay, and one that was stopped can simply be run again.
+A replay adds exactly the rows that its inbox lacks, be they new, delivered again or the filling of a gap, as one
+published write. A stream therefore never sees part of a replay, and one that was stopped can simply be run again.
 """
 
 from __future__ import annotations
 
-import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sizing import estimated_bytes
+from tillhouse.sources.deliveries import read_lines
 from tillhouse.sources.files import Location
-from tillhouse.sources.inbox import Inbox
+from tillhouse.sources.inbox import BatchedInbox, parquet_of
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.writes import PART, Writes
 
 # A replay has this many micro-batches, or more if one would exceed a few files for every core.
-MIN_BATCHES = 3
+BATCHES_SETTING, DEFAULT_BATCHES = "spark.tillhouse.replay.batches", "3"
 FILES_PER_CORE = 4
 SMALL_FILE_BYTES = 1 << 18
 LARGE_FILE_BYTES = 1 << 27
 LINES_PER_PART = 250_000
 
-_DELIVERY = "file_no="
-_SECOND = 1000
-
-
-def replay_table(rows: DataFrame, inbox: Location, order: str = "arrival_no", batches: int = MIN_BATCHES) -> Inbox:
-    """Let the rows beyond the inbox's greatest `order` arrive in it unchanged, as Parquet files in that order."""
-    size, cores = estimated_bytes(rows), inbox.spark.sparkContext.defaultParallelism
-    per_batch = min(cores, max(1, size // (batches * SMALL_FILE_BYTES)))
-    file_count = max(batches * per_batch, ceil(size / LARGE_FILE_BYTES))
-
-    replays, last, last_dated = Writes(inbox), None, None
-    if replays.published():
-        arrived = Inbox(replays.pattern()).arrived(inbox.spark, rows.schema)
-        dated = F.unix_millis("_metadata.file_modification_time")
-        last, last_dated = arrived.select(F.max(order), F.max(dated)).first()
-    new = rows if last is None else rows.where(F.col(order) > last)
-
-    # The source partition breaks ties, so that a flood of copies is cut across files like other rows.
-    spread = new.withColumn("_source", F.spark_partition_id()).repartitionByRange(file_count, order, "_source")
-    with replays.new(PART) as folder:
-        spread.drop("_source").write.option("maxRecordsPerFile", 0).parquet(folder.path)
-        _date_in_order(_data_files(folder), after=last_dated or 0)
-    return Inbox(replays.pattern(), _files_per_batch(inbox, file_count, 1, batches))
-
-
-def replay_deliveries(archive: DataFrame, fields: Sequence[str], inbox: Location, batches: int = MIN_BATCHES) -> Inbox:
-    """Let the archived deliveries after the inbox's last arrive in it, by ascending `file_no`.
-
-    All deliveries in an inbox have the same number of parts, so a micro-batch always takes whole ones.
-    """
-    replays, earlier = Writes(inbox), {}
-    for write in replays.published():
-        earlier |= _deliveries(replays.folder(write.number))
-    if earlier:
-        archive = archive.where(F.col("file_no") > max(earlier))
-        last_files = _part_files(earlier[max(earlier)])
-        parts, last_dated = len(last_files), last_files[-1].modified()
-    else:
-        parts, last_dated = _parts_needed(archive), 0
-
-    with replays.new(PART) as folder:
-        restore_deliveries(archive, fields, folder, parts)
-        deliveries = _deliveries(folder)
-        _date_in_order([file for number in sorted(deliveries) for file in _part_files(deliveries[number])], last_dated)
-    return Inbox(replays.pattern(), _files_per_batch(inbox, len(deliveries), parts, batches))
-
-
-def restore_deliveries(archive: DataFrame, fields: Sequence[str], folder: Location, parts: int | None = None) -> str:
-    """Write archived lines as CSV files into a new folder, and return its path.
-
-    So that no task writes a long delivery alone, each is cut into parts, and every part opens with the header.
-    """
-    parts = parts or _parts_needed(archive)
+_BATCH = "batch="
+
+
+def replay_table(rows: DataFrame, inbox: Location, order: str = "arrival_no") -> BatchedInbox:
+    """Let the rows that the inbox lacks arrive in it unchanged, as Parquet files in batches of ascending `order`."""
+    with Scratch(inbox.spark) as scratch:
+        if Writes(inbox).published():
+            rows = scratch.save(rows.exceptAll(_opened(inbox).arrived(inbox.spark, parquet_of(rows.schema))))
+        batches = _batch_count(rows)
+        batch_bytes, cores = estimated_bytes(rows) // batches, inbox.spark.sparkContext.defaultParallelism
+        files = max(1, min(cores, batch_bytes // SMALL_FILE_BYTES), ceil(batch_bytes / LARGE_FILE_BYTES))
+
+        # The source partition breaks ties, so that a flood of copies is cut across files like other rows.
+        spread = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(batches * files, order, "_source")
+        batched = spread.drop("_source").withColumn("batch", F.floor(F.spark_partition_id() / files))
+        with _new_replay(inbox) as folder:
+            batched.write.partitionBy("batch").parquet(folder.path)
+    return _opened(inbox, files)
+
+
+def replay_deliveries(archive: DataFrame, fields: Sequence[str], inbox: Location) -> BatchedInbox:
+    """Let the archived lines that the inbox lacks arrive in it, in batches of whole deliveries by `file_no`."""
+    batches = _batch_count(archive)
+    with Scratch(inbox.spark) as scratch:
+        if Writes(inbox).published():
+            archive = scratch.save(_missing_lines(archive, fields, _opened(inbox).arrived(inbox.spark, read_lines)))
+        ends = F.percentile_approx("file_no", [number / batches for number in range(1, batches + 1)])
+        longest, last_files = archive.groupBy("file_no").count().agg(F.max("count"), ends).first()
+        batch = _batch_of(F.col("file_no"), list(enumerate(sorted(set(last_files or [0])))))
+        with _new_replay(inbox) as folder:
+            _write_deliveries(archive, fields, folder, longest, batch=batch)
+    return _opened(inbox)
+
+
+def restore_deliveries(archive: DataFrame, fields: Sequence[str], folder: Location) -> str:
+    """Write archived lines as CSV files into a new folder, and return its path."""
+    _write_deliveries(archive, fields, folder, archive.groupBy("file_no").count().agg(F.max("count")).first()[0])
+    return folder.path
+
+
+def _write_deliveries(
+    archive: DataFrame, fields: Sequence[str], folder: Location, longest: int | None, **outer_folders: Column
+) -> None:
+    """So that no task writes a long delivery alone, each is cut into parts, and every part opens with the header."""
+    parts, layout = ceil((longest or 1) / LINES_PER_PART), [*outer_folders, "file_no", "part"]
     headers = (
         archive.select("file_no")
         .distinct()
@@ -88,52 +82,49 @@ def restore_deliveries(archive: DataFrame, fields: Sequence[str], folder: Locati
     lines = (
         body.unionByName(headers, allowMissingColumns=True)
         .repartition("file_no", "part")
-        .sortWithinPartitions("file_no", "part", F.asc_nulls_first("row_no"))
-        .select("file_no", "part", "line_text")
+        .withColumns(outer_folders)
+        .sortWithinPartitions(*layout, F.asc_nulls_first("row_no"))
+        .select(*layout, "line_text")
     )
-    lines.write.option("maxRecordsPerFile", 0).partitionBy("file_no", "part").text(folder.path, lineSep="\r\n")
-    return folder.path
-
-
-def _parts_needed(archive: DataFrame) -> int:
-    longest = archive.groupBy("file_no").count().agg(F.max("count")).first()[0]
-    return ceil((longest or 1) / LINES_PER_PART)
+    lines.write.option("maxRecordsPerFile", 0).partitionBy(*layout).text(folder.path, lineSep="\r\n")
 
 
-def _deliveries(folder: Location) -> dict[int, Location]:
-    return {int(name.removeprefix(_DELIVERY)): folder / name for name in folder.names() if name.startswith(_DELIVERY)}
+def _missing_lines(archive: DataFrame, fields: Sequence[str], arrived: DataFrame) -> DataFrame:
+    """The archive's lines, numbered anew, beyond as many equal ones as have arrived in the same delivery."""
+    headers = arrived.select("file_no", "opens_file").dropna().distinct().select("file_no", F.lit(",".join(fields)))
+    wanted = archive.where(F.col("row_no") != 1).select("file_no", "line_text").union(headers)
+    return wanted.exceptAll(arrived.drop("opens_file")).withColumn("row_no", F.monotonically_increasing_id() + 2)
 
 
-def _part_files(delivery: Location) -> list[Location]:
-    return [file for part in delivery.names() for file in _data_files(delivery / part)]
+def _batch_count(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    largest_batch = FILES_PER_CORE * spark.sparkContext.defaultParallelism * LARGE_FILE_BYTES
+    return max(int(spark.conf.get(BATCHES_SETTING, DEFAULT_BATCHES)), ceil(estimated_bytes(rows) / largest_batch))
 
 
-def _data_files(folder: Location) -> list[Location]:
-    """The data files of a folder, in the order of the tasks that wrote them."""
-    names = [name for name in folder.names() if name.startswith("part-")]
-    return [folder / name for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
+def _batch_of(file_no: Column, batches: Sequence[tuple[int, int]]) -> Column:
+    """A binary search among ascending pairs of a batch's number and its last `file_no`."""
+    if len(batches) == 1:
+        return F.lit(batches[0][0])
+    early, late = batches[: len(batches) // 2], batches[len(batches) // 2 :]
+    return F.when(file_no <= early[-1][1], _batch_of(file_no, early)).otherwise(_batch_of(file_no, late))
 
 
-def _date_in_order(files: Sequence[Location], after: int) -> None:
-    """Make each file newer than the one before, since a file stream orders by modification time."""
-    for file in files:
-        if file.modified() <= after:
-            file.set_modified(after + _SECOND)
-        if file.modified() <= after:
-            _renew(file)
-        if (dated := file.modified()) <= after:
-            raise OSError(f"the file system of {file.path} offers no way to date files in order")
-        after = dated
+@contextmanager
+def _new_replay(inbox: Location) -> Iterator[Location]:
+    """A folder for batches, which are announced and published if the block succeeds."""
+    with Writes(inbox).new(PART) as replay:
+        yield replay / "rows"
+        for number in _batch_numbers(replay):
+            (replay / "manifests" / str(number)).touch()
 
 
-def _renew(file: Location) -> None:
-    """An object store ignores a time that is set, but renames by copying, which dates a file anew."""
-    aside = Location(file.spark, f"{file.path}.aside")
-    file.rename(aside)
-    time.sleep(1)
-    aside.rename(file)
+def _batch_numbers(replay: Location) -> list[int]:
+    return sorted(int(name.removeprefix(_BATCH)) for name in (replay / "rows").names() if name.startswith(_BATCH))
 
 
-def _files_per_batch(inbox: Location, deliveries: int, parts: int, batches: int) -> int:
-    most = max(1, FILES_PER_CORE * inbox.spark.sparkContext.defaultParallelism // parts)
-    return parts * min(ceil(deliveries / batches) or most, most)
+def _opened(inbox: Location, files_per_batch: int = 1000) -> BatchedInbox:
+    replays = Writes(inbox)
+    folders, published = [replays.folder(write.number) for write in replays.published()], replays.pattern()
+    batches = [f"{folder.path}/rows/{_BATCH}{number}" for folder in folders for number in _batch_numbers(folder)]
+    return BatchedInbox(f"{published}/rows", files_per_batch, manifests=f"{published}/manifests", batches=batches)

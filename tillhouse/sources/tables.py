@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,9 +28,9 @@ BY_MONTH = {"year_month": "year(order_date) * 100 + month(order_date)"}
 class TableSpec:
     """A table's name and typed columns.
 
-    `key` is set for tables that take upserts. They are compacted once they have `compact_after` of them
-    and these outweigh the last full write. `partition_by` maps the names of folder columns to integer
-    SQL expressions over a row. `options` go to the Parquet writer.
+    `key` is set for tables that take upserts. After every `compact_after` appends or upserts, a table is
+    compacted if they outweigh its last full write. `partition_by` maps the names of folder columns to
+    integer SQL expressions over a row. `options` go to the Parquet writer.
     """
 
     name: str
@@ -67,6 +68,8 @@ class Table:
         self.spec = spec
         self._batch = batch
         self._writes = Writes(location)
+        # Nothing that a micro-batch sees can change while it runs, so it lists the writes only once.
+        self._published = cache(self._writes.published) if batch else self._writes.published
 
     def exists(self) -> bool:
         """Whether anything has been published."""
@@ -74,7 +77,7 @@ class Table:
 
     def folders(self) -> list[Location]:
         """The folders that make up the table now, oldest first. All others may be expired by housekeeping."""
-        writes = list(takewhile(lambda write: not self._is_own(write), self._writes.published()))
+        writes = list(takewhile(lambda write: not self._is_own(write), self._published()))
         return [self._writes.folder(write.number) for write in since_last_full(writes)]
 
     def read(self, narrow: Transform = lambda rows: rows) -> DataFrame:
@@ -101,9 +104,17 @@ class Table:
         return self.read(lambda saved: saved.where(in_reach))
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The saved rows whose key occurs in `rows`."""
-        key = list(self.spec.key)
-        return self.read(lambda saved: saved.join(rows.select(key).distinct(), key, "left_semi"))
+        """The saved rows whose key occurs in `rows`. Only the folders that those keys belong in are read."""
+        if not self.exists():
+            return self.read()
+        keys, in_reach = rows.select(*self.spec.key), F.lit(True)
+        for name, folder in self.spec.folder_columns().items():
+            in_reach &= F.col(name).isin(keys.agg(F.collect_set(folder)).first()[0])
+        return self.read(lambda saved: saved.where(in_reach).join(keys.distinct(), keys.columns, "left_semi"))
+
+    def latest_writes(self) -> Iterator[DataFrame]:
+        """The rows of each write that makes up the table, newest first."""
+        return (self._visible(self._scan([folder])) for folder in reversed(self.folders()))
 
     def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Make `rows` the whole table, unless `verify` raises on seeing them as written."""
@@ -115,21 +126,26 @@ class Table:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, leaving the saved ones as they are."""
-        return self._write(rows, PART)
+        return self._add(rows)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace one row per key; a row whose `removed` column is true deletes its key."""
-        written = self._write(rows, PART)
-        latest = Table(self.location, self.spec)
-        base, *upserts = latest.folders()
-        if len(upserts) >= self.spec.compact_after and sum(map(Location.size, upserts)) > base.size():
-            latest.compact()
-        return written
+        return self._add(rows)
 
     def compact(self) -> DataFrame:
         """Fold all appends and upserts into one write of few, large files."""
         return self.replace(self.spec.rebalanced(self.read()))
 
+    def _add(self, rows: DataFrame) -> DataFrame:
+        earlier = len(self.folders())
+        written = self._write(rows, PART)
+        if earlier and earlier % self.spec.compact_after == 0:
+            latest = Table(self.location, self.spec)
+            base, *parts = latest.folders()
+            if sum(map(Location.size, parts)) > base.size():
+                latest.compact()
+        return written
+
     def _is_own(self, write: Write) -> bool:
         return bool(self._batch) and write.batch == self._batch
 
@@ -153,14 +169,18 @@ class Table:
         return rows.selectExpr(*(f"{sql} AS {name}" for name, sql in values.items()))
 
     def _write(self, rows: DataFrame, kind: str, verify: Callable[[DataFrame], None] | None = None) -> DataFrame:
-        if done := [self._writes.folder(write.number) for write in self._writes.published() if self._is_own(write)]:
+        published = self._published()
+        if done := [self._writes.folder(write.number) for write in published if self._is_own(write)]:
             return self._visible(self._scan(done))
-        with self._writes.new(kind, self._batch) as folder:
-            writer = self._conformed(rows).write.options(**self.spec.options)
-            writer.partitionBy(*self.spec.partition_by).parquet(folder.path)
-            written = self._visible(self._scan([folder]))
-            if verify:
-                verify(written)
+        write = Write(self._writes.next_number(published), kind, self._batch)
+        folder = self._writes.folder(write.number)
+        writer = self._conformed(rows).write.options(**self.spec.options)
+        writer.partitionBy(*self.spec.partition_by).parquet(folder.path)
+        written = self._visible(self._scan([folder]))
+        if verify:
+            verify(written)
+        self._writes.publish(write)
+        published.append(write)
         return written
 
 

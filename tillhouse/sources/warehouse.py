@@ -22,9 +22,12 @@ class Warehouse:
         self.spark = spark
         self.root = Location(spark, root) if root else new_folder(spark, "warehouse")
         self._batch = batch
+        self._opened: dict[str, Table] = {}
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        return Table(self.root / spec.name, spec, self._batch)
+        if spec.name not in self._opened or self._opened[spec.name].spec is not spec:
+            self._opened[spec.name] = Table(self.root / spec.name, spec, self._batch)
+        return self._opened[spec.name]
 
     def append_all(self, *writes: tuple[TableSpec, DataFrame]) -> list[DataFrame]:
         """Append to several tables at the same time."""
@@ -48,6 +51,10 @@ class Warehouse:
         with Writes(self.root / name).new() as folder:
             yield Warehouse(self.spark, folder.path)
 
+    def has_release(self, name: str) -> bool:
+        """Whether a complete set of tables of this name has been published."""
+        return bool(Writes(self.root / name).published())
+
     def release(self, name: str) -> Warehouse:
         """The latest complete set of tables of this name."""
         releases = Writes(self.root / name)

@@ -66,10 +66,14 @@ class Writes:
         (self._markers / "-".join(map(str, write))).touch()
         _log.info("published %s", self.folder(write.number).path)
 
+    def next_number(self, published: Sequence[Write]) -> int:
+        """The number for the write after these. Folders that stopped jobs left behind are passed over."""
+        last = max((write.number for write in published), default=0)
+        return next(number for number in count(last + 1) if not self.folder(number).exists())
+
     @contextmanager
-    def new(self, kind: str = FULL, batch: str = "") -> Iterator[Location]:
-        """A folder that is published if the block succeeds. Those that stopped jobs left behind are passed over."""
-        last = max((write.number for write in self.published()), default=0)
-        number = next(number for number in count(last + 1) if not self.folder(number).exists())
+    def new(self, kind: str = FULL) -> Iterator[Location]:
+        """A folder that is published if the block succeeds."""
+        number = self.next_number(self.published())
         yield self.folder(number)
-        self.publish(Write(number, kind, batch))
+        self.publish(Write(number, kind))

@@ -1,7 +1,8 @@
 """Structured Streaming jobs. Each drains its inbox into saved tables, stops, and can be started again.
 
-No row is ever too late and no key is forgotten, which rules out watermarks. State that grows with the
-feed is therefore kept in the saved tables, where a batch reads only the ids near its own, rather than
-in the executors' state stores. Where the first arrival wins or totals run along, the feed's files must
-arrive in the order of their arrival numbers; redeliveries may come at any time.
+No date is too late, no file too old and no key forgotten, which rules out watermarks. State that grows with the
+feed is therefore kept in the saved tables, of which a batch reads only the ids or periods near its own, rather
+than in the executors' state stores. Redeliveries may come at any time. So may a row that fills a gap in the arrival
+numbers; where it would overturn a first arrival or a running total that is already saved, it is quarantined as
+'out_of_order' instead.
 """

@@ -37,7 +37,7 @@ from tillhouse.sources.replay import replay_deliveries
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import TableSpec
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import StreamRun, replay_feed
+from tillhouse.streaming.runner import FEED_FILES, StreamRun, replay_feed
 
 WIDE_ORDERS = TableSpec("wide_orders", schema(TRANSACTION, CUSTOMER, PRODUCT, total_sales=PRICE))
 REFUSED_ORDERS = TableSpec("order_quarantine", REJECTED_LINE)
@@ -55,6 +55,23 @@ def _checked_orders(customers: DataFrame, products: DataFrame, lines: DataFrame)
     return enrich(parse_transactions(lines), customers, products).withColumn("reason", F.coalesce("reason", too_large))
 
 
+def load_order_batch(
+    batch: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    tables: Warehouse,
+    scratch: Scratch,
+    strict: bool = False,
+) -> DataFrame:
+    """Append each line of a micro-batch to the wide table or to its quarantine, and return the loaded orders."""
+    lines = stage_lines(batch, partial(_checked_orders, customers, products), scratch, keep_empty=True)
+    earlier = tables[WIDE_ORDERS].near(lines, "order_id")
+    new, refused = split_by_reason(reject_repeated_keys(lines, "order_id", scratch, taken=earlier))
+    if strict:
+        fail_on_rejects(refused, "transaction")
+    return tables.append_all((WIDE_ORDERS, new), (REFUSED_ORDERS, refused))[0]
+
+
 def load_transaction_files(
     inbox: Inbox,
     customers: DataFrame,
@@ -65,7 +82,7 @@ def load_transaction_files(
 ) -> DataFrame:
     """Enrich the orders in arriving files, append each order id once, and return the wide table.
 
-    Besides unreadable lines, the quarantine gets those that are 'too_long', 'overflow' or a
+    Besides unreadable and empty lines, the quarantine gets those that are 'too_long', 'overflow' or a
     'duplicate_key'. With `strict`, the first batch that has a refused line fails the stream and loads
     nothing, while earlier batches stay. Files should arrive in the order of their numbers.
 
@@ -75,16 +92,11 @@ def load_transaction_files(
     customers, products = run.snapshots(customers=customers, products=products)
 
     def load(batch: DataFrame, tables: Warehouse, scratch: Scratch) -> None:
-        lines = stage_lines(batch, partial(_checked_orders, customers, products), scratch)
-        earlier = tables[WIDE_ORDERS].near(lines, "order_id")
-        new, refused = split_by_reason(reject_repeated_keys(lines, "order_id", scratch, taken=earlier))
-        if strict:
-            fail_on_rejects(refused, "transaction")
-        loaded, _ = tables.append_all((WIDE_ORDERS, new), (REFUSED_ORDERS, refused))
+        loaded = load_order_batch(batch, customers, products, tables, scratch, strict)
         if forward:
             forward(loaded)
 
-    run.drain(read_lines(inbox.reader(warehouse.spark), inbox.path), load)
+    run.drain(inbox, read_lines, load)
     return warehouse[WIDE_ORDERS].read()
 
 
@@ -108,7 +120,7 @@ def enrich_feed(inbox: Inbox, customers: DataFrame, products: DataFrame, warehou
     def load(batch: DataFrame, tables: Warehouse, _: Scratch) -> None:
         tables[WIDE_FEED].append(enrich(batch, customers, products))
 
-    run.drain(inbox.stream(warehouse.spark, FEED), load)
+    run.drain(inbox, FEED_FILES, load)
     return warehouse[WIDE_FEED].read()
 
 
@@ -124,7 +136,7 @@ def guard_line_keys(inbox: Inbox, order_lines: DataFrame, warehouse: Warehouse)
         new, refused = split_by_reason(claim_keys(scratch.save(arrivals), taken, scratch).withColumn("status", status))
         tables.append_all((UNIQUE_LINES, new), (REFUSED_LINES, refused))
 
-    StreamRun(warehouse, "unique_lines").drain(inbox.stream(warehouse.spark, FEED), load)
+    StreamRun(warehouse, "unique_lines").drain(inbox, FEED_FILES, load)
     return warehouse[UNIQUE_LINES].read().unionByName(warehouse[REFUSED_LINES].read())
 
 
@@ -147,7 +159,8 @@ def stream_enrich_feed(spark: SparkSession, data_dir: str, out: str | None = Non
 def stream_unique_order_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Stream the feed past the primary-key guard.
 
-    Each arrival is 'loaded', or refused as 'null_key', 'already_booked' or 'duplicate'.
+    Each arrival is 'loaded', or refused as 'null_key', 'already_booked', 'duplicate' or, if it comes only
+    after a later arrival of its line has been loaded, 'out_of_order'.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out)
     arrivals = guard_line_keys(replay_feed(inputs, warehouse), inputs.order_lines, warehouse)

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.scores import NO_SPIKE, deviation, spike_category, z_score
 from tillhouse.loading.admission import is_incomplete, new_arrivals
 from tillhouse.operators.lookup import lookup
-from tillhouse.schemas import BIGINT, DATE, FEED, INT, MONEY, TEXT, TIMESTAMP, schema
+from tillhouse.schemas import BIGINT, DATE, INT, MONEY, TEXT, TIMESTAMP, schema
 from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.tables import TableSpec
+from tillhouse.sources.tables import BY_MONTH, TableSpec
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import StreamRun, add_to_totals, replay_feed
+from tillhouse.streaming.runner import FEED_FILES, StreamRun, add_to_totals, replay_feed
 
 WINDOW_LENGTH = "1 hour"
 WINDOW_STEP = "15 minutes"
@@ -35,16 +37,18 @@ FEED_HEALTH = TableSpec(
 
 _PRODUCT_DAY = schema(product_id=BIGINT, order_date=DATE)
 WATCHED_ARRIVALS = TableSpec("watched_arrivals", schema(_PRODUCT_DAY, quantity_ordered=INT, arrival_no=BIGINT))
-DAILY_UNITS = TableSpec("daily_product_units", schema(_PRODUCT_DAY, daily_units=BIGINT), key=_PRODUCT_DAY.names)
-SPIKE_ALERTS = TableSpec(
-    "spike_alerts", schema(DAILY_UNITS.schema, units_z_score=MONEY, spike_category=TEXT), key=_PRODUCT_DAY.names
+DAILY_UNITS = TableSpec(
+    "daily_product_units", schema(_PRODUCT_DAY, daily_units=BIGINT), key=_PRODUCT_DAY.names, partition_by=BY_MONTH
+)
+SPIKE_ALERTS = replace(
+    DAILY_UNITS, name="spike_alerts", schema=schema(DAILY_UNITS.schema, units_z_score=MONEY, spike_category=TEXT)
 )
 
 
 def _health_windows(inbox: Inbox, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The feed as a stream, joined to the masters' ids and counted per sliding window of arrival time."""
     spark = customers.sparkSession
-    rows, arrived = inbox.stream(spark, FEED), inbox.arrived(spark, FEED)
+    rows, arrived = inbox.stream(spark, FEED_FILES), inbox.arrived(spark, FEED_FILES)
     for key, master in ("product_id", products), ("customer_id", customers):
         rows = lookup(rows, master.withColumn(f"known_{key}", F.col(key)), key, skew_of=arrived)
     windows = rows.groupBy(F.window("received_at", WINDOW_LENGTH, WINDOW_STEP)).agg(
@@ -69,7 +73,7 @@ def watch_feed_health(inbox: Inbox, customers: DataFrame, products: DataFrame, w
         # Spark commits a batch's state while computing it, so that must happen even if the upsert is skipped.
         tables[FEED_HEALTH].upsert(scratch.save(changed_windows))
 
-    run.drain(_health_windows(inbox, *master_ids), load, output_mode="update")
+    run.drain_stream(_health_windows(inbox, *master_ids), load, output_mode="update")
     return warehouse[FEED_HEALTH].read()
 
 
@@ -107,7 +111,7 @@ def raise_spike_alerts(inbox: Inbox, order_lines: DataFrame, warehouse: Warehous
             .where(~F.col("removed") | F.col("was_raised"))
         )
 
-    run.drain(inbox.stream(warehouse.spark, FEED), load)
+    run.drain(inbox, FEED_FILES, load)
     return warehouse[SPIKE_ALERTS].read()
 
 

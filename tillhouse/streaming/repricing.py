@@ -11,11 +11,11 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.pricing.changes import usable_changes
 from tillhouse.pricing.dated import at_dated_prices, price_history
 from tillhouse.schemas import BIGINT, DATE, FEED, LINE_TOTAL, PRICE, STAGED_PRODUCT, pick, schema
-from tillhouse.sources.inbox import Inbox
+from tillhouse.sources.inbox import Inbox, parquet_of
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.replay import replay_table
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.tables import Table, TableSpec
+from tillhouse.sources.tables import BY_MONTH, Table, TableSpec
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import StreamRun, replay_feed
 
@@ -24,7 +24,10 @@ _CHANGE = pick(STAGED_PRODUCT, "stage_no", "valid_from", "product_id", "product_
 
 PRICE_CHANGES = TableSpec("price_changes", schema(_CHANGE, product_price=PRICE))
 PRICED_LINES = TableSpec(
-    "priced_lines", schema(_LINE, unit_price=PRICE, stage_no=BIGINT, total_sales=LINE_TOTAL), key=["arrival_no"]
+    "priced_lines",
+    schema(_LINE, unit_price=PRICE, stage_no=BIGINT, total_sales=LINE_TOTAL),
+    key=["arrival_no"],
+    partition_by=BY_MONTH,
 )
 
 
@@ -35,8 +38,9 @@ def _lines_reached_by(changes: DataFrame, priced: Table, scratch: Scratch) -> Da
     starts = changes.groupBy("product_id").agg(F.min("valid_from").alias("since"))
     starts, overall = scratch.save_measured(starts, since=F.min("since"))
     day, earliest = F.col("order_date"), F.lit(overall["since"]).cast(DATE)
+    in_reach = (F.col("year_month") >= F.year(earliest) * 100 + F.month(earliest)) & (day >= earliest)
     return priced.read(
-        lambda saved: lookup(saved.where(day >= earliest), starts, "product_id", "inner").where(day >= F.col("since"))
+        lambda saved: lookup(saved.where(in_reach), starts, "product_id", "inner").where(day >= F.col("since"))
     )
 
 
@@ -55,12 +59,14 @@ def reprice_feed(feed: Inbox, staging: Inbox, products: DataFrame, warehouse: Wa
         arrivals = new_arrivals(batch.where(F.col("arrival_no").isNotNull()).select(_LINE.names), priced)
         reached = _lines_reached_by(changes, priced, scratch).select(*_LINE.names, F.struct("stage_no").alias("saved"))
         lines = scratch.save(arrivals.unionByName(reached, allowMissingColumns=True))
-        current = at_dated_prices(lines, price_history(master_prices, log.read().unionByName(changes)), scratch)
+        sold, terms = lines.select("product_id").distinct(), (master_prices, log.read().unionByName(changes))
+        prices = price_history(*(rows.join(sold, "product_id", "left_semi") for rows in terms))
+        current = at_dated_prices(lines, prices, scratch)
         priced.upsert(current.where(~F.col("saved").eqNullSafe(F.struct("stage_no"))))
 
     spark = warehouse.spark
-    both = feed.stream(spark, _LINE).unionByName(staging.stream(spark, _CHANGE), allowMissingColumns=True)
-    run.drain(both, load)
+    sales, staged = feed.stream(spark, parquet_of(_LINE)), staging.stream(spark, parquet_of(_CHANGE))
+    run.drain_stream(sales.unionByName(staged, allowMissingColumns=True), load)
     return warehouse[PRICED_LINES].read()
 
 

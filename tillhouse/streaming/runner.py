@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.concurrency import side_by_side
-from tillhouse.sources.inbox import Inbox
+from tillhouse.schemas import FEED
+from tillhouse.sources.inbox import BatchRows, Format, Inbox, parquet_of
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.replay import replay_table
 from tillhouse.sources.scratch import Scratch
@@ -19,6 +20,8 @@ from tillhouse.sources.writes import Write, Writes
 
 BatchLoader = Callable[[DataFrame, Warehouse, Scratch], None]
 
+FEED_FILES = parquet_of(FEED)
+
 
 class StreamRun:
     """One run of a warehouse's stream, until its inbox is empty. A run that was stopped is taken up again."""
@@ -40,17 +43,24 @@ class StreamRun:
         steps = [partial(copies[TableSpec(name, rows.schema)].seed, rows) for name, rows in tables.items()]
         return side_by_side(copies.spark, *steps)
 
-    def drain(self, stream: DataFrame, load: BatchLoader, output_mode: str = "append") -> None:
-        """Load all waiting input batch by batch, from where the stream last stopped, and end the run.
+    def drain(self, inbox: Inbox, read: Format, load: BatchLoader) -> None:
+        """Load all waiting files in order, batch by batch, from where the stream last stopped, and end the run.
 
         `load` gets the batch, the tables as they were before it, and scratch space for its duration. A
         batch that is run again skips the writes it had finished, so every row counts exactly once.
         """
+        stream, rows_of = inbox.in_order(self._warehouse.spark, read)
+        self.drain_stream(stream, load, rows_of=rows_of)
+
+    def drain_stream(
+        self, stream: DataFrame, load: BatchLoader, output_mode: str = "append", rows_of: BatchRows | None = None
+    ) -> None:
+        """`drain` for any streaming frame, such as an aggregation or the union of two inboxes."""
 
         def load_batch(batch: DataFrame, batch_id: int) -> None:
             tables = Warehouse(batch.sparkSession, self._warehouse.root.path, batch=f"{self._name}-{batch_id}")
             with Scratch(batch.sparkSession) as scratch:
-                load(batch, tables, scratch)
+                load(rows_of(batch, batch_id) if rows_of else batch, tables, scratch)
 
         query = (
             stream.writeStream.foreachBatch(load_batch)

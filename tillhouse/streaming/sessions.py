@@ -15,7 +15,7 @@ from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import TableSpec
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import StreamRun, replay_feed
+from tillhouse.streaming.runner import FEED_FILES, StreamRun, replay_feed
 
 LONGEST_PAUSE = "30 minutes"
 
@@ -99,7 +99,7 @@ def assemble_baskets(inbox: Inbox, products: DataFrame, warehouse: Warehouse) ->
         with_absorbed = merged.join(reopened.select(key), key, "full")
         sessions.upsert(with_absorbed.withColumn("removed", F.col("row_count").isNull()))
 
-    run.drain(inbox.stream(warehouse.spark, FEED), load)
+    run.drain(inbox, FEED_FILES, load)
     return warehouse[BASKET_SESSIONS].read()
 
 

@@ -3,24 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import date_parts
-from tillhouse.operators.concurrency import side_by_side
-from tillhouse.operators.quarantine import split_by_reason
-from tillhouse.schemas import BIGINT, FEED, schema
+from tillhouse.schemas import BIGINT, schema
 from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.star.dimensions import partner_dimension
-from tillhouse.star.fact import FEED_QUARANTINE, append_sales, judge_feed
+from tillhouse.star.growth import admit_feed, extend_star, member_attributes
 from tillhouse.star.model import DIMENSION_KEYS, DIMENSIONS, FACT_SALES
-from tillhouse.streaming.runner import StreamRun, replay_feed
+from tillhouse.streaming.runner import FEED_FILES, StreamRun, replay_feed
 
 LIVE_STAR = "live_star"
 
@@ -30,43 +25,20 @@ GROWING_DIMENSIONS = {
 }
 
 
-def _add_members(dimension: Table, sales: DataFrame, attributes: DataFrame) -> None:
-    """Append the members that `sales` bring in, with their attributes."""
-    key = dimension.spec.schema.names[0]
-    used = sales.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("arrival_no").alias("first_arrival_no"))
-    dimension.append(used.join(dimension.read(), key, "left_anti").join(attributes, key, "left"))
-
-
-def _add_orders(dimension: Table, sales: DataFrame) -> None:
-    """Append the orders that `sales` bring in to the time dimension, dated by their first sale to arrive."""
-    firsts = [F.min_by(name, "arrival_no").alias(name) for name in ["time_id", "order_date"]]
-    orders = sales.groupBy("order_id").agg(F.min("arrival_no").alias("first_arrival_no"), *firsts)
-    new = orders.join(dimension.near(sales, "order_id"), "order_id", "left_anti")
-    dimension.append(new.withColumns(date_parts("order_date")))
-
-
 def refresh_star(inbox: Inbox, customers: DataFrame, products: DataFrame, warehouse: Warehouse) -> None:
     """Add each loadable order line once as a fact, after the dimension members that it needs.
 
     `Star.read(warehouse)` gives a consistent star at any moment, also in the middle of a batch.
     """
     run = StreamRun(warehouse, "star_refresh")
-    sources = {"customer": customers, "product": products}
-    sources |= {name: partner_dimension(name, products) for name in ["supplier", "store"]}
+    sources = member_attributes(customers, products)
     attributes = dict(zip(sources, run.snapshots(**sources)))
 
     def load(batch: DataFrame, tables: Warehouse, scratch: Scratch) -> None:
-        loadable, refused = split_by_reason(judge_feed(batch, attributes["product"], tables, scratch))
-        sales = scratch.save(loadable.drop("received_at", "loaded_arrival_no", "reason"))
-        side_by_side(
-            tables.spark,
-            partial(tables[FEED_QUARANTINE].append, refused),
-            partial(_add_orders, tables[GROWING_DIMENSIONS["time"]], sales),
-            *(partial(_add_members, tables[GROWING_DIMENSIONS[name]], sales, attributes[name]) for name in attributes),
-        )
-        append_sales(tables[FACT_SALES], sales)
+        sales = admit_feed(batch, attributes["product"], tables, scratch)
+        extend_star(tables, sales, attributes, scratch, GROWING_DIMENSIONS)
 
-    run.drain(inbox.stream(warehouse.spark, FEED), load)
+    run.drain(inbox, FEED_FILES, load)
 
 
 def member_usage(warehouse: Warehouse) -> DataFrame:

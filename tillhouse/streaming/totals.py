@@ -10,23 +10,28 @@ from tillhouse.loading.admission import new_arrivals, screen
 from tillhouse.loading.enrichment import with_product
 from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.dedup import first_per_key
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.numbering import OrderedRows
-from tillhouse.schemas import BIGINT, DATE, FEED, INT, LINE_KEY, LINE_TOTAL, MONEY, schema
+from tillhouse.operators.quarantine import split_by_reason
+from tillhouse.schemas import BIGINT, DATE, FEED, INT, LINE_KEY, LINE_TOTAL, MONEY, TEXT, schema
 from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.tables import TableSpec
+from tillhouse.sources.tables import BY_MONTH, TableSpec
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import StreamRun, add_to_totals, replay_feed
+from tillhouse.streaming.runner import FEED_FILES, StreamRun, add_to_totals, replay_feed
 
 _STORE_DAY = schema(store_id=BIGINT, order_date=DATE)
 COUNTED_LINES = TableSpec(
-    "counted_lines", schema(_STORE_DAY, order_id=BIGINT, line_no=INT, quantity_ordered=INT, total_sales=LINE_TOTAL)
+    "counted_lines",
+    schema(_STORE_DAY, order_id=BIGINT, line_no=INT, arrival_no=BIGINT, quantity_ordered=INT, total_sales=LINE_TOTAL),
 )
+OVERTAKEN_LINES = TableSpec("daily_store_sales_quarantine", schema(FEED, reason=TEXT))
 DAILY_STORE_SALES = TableSpec(
     "daily_store_sales",
     schema(_STORE_DAY, line_count=BIGINT, order_count=BIGINT, daily_units=BIGINT, daily_revenue=MONEY),
     key=_STORE_DAY.names,
+    partition_by=BY_MONTH,
 )
 
 _CUSTOMER_YEAR = schema(customer_id=BIGINT, year=INT)
@@ -42,8 +47,18 @@ STAMPED_ARRIVALS = TableSpec(
     ),
 )
 CUSTOMER_YEAR_TOTALS = TableSpec(
-    "customer_year_totals", schema(_CUSTOMER_YEAR, lines=BIGINT, units=BIGINT, revenue=MONEY), key=_CUSTOMER_YEAR.names
+    "customer_year_totals",
+    schema(_CUSTOMER_YEAR, lines=BIGINT, units=BIGINT, revenue=MONEY, last_arrival_no=BIGINT),
+    key=_CUSTOMER_YEAR.names,
+    partition_by={"year": "year"},
 )
+UNSTAMPED_ARRIVALS = TableSpec("customer_totals_quarantine", OVERTAKEN_LINES.schema)
+
+
+def _split_by_order(arrivals: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The arrivals that are in order, and those that come only after a later one, their `last_arrival_no`."""
+    reason = F.when(F.col("arrival_no") < F.col("last_arrival_no"), "out_of_order")
+    return split_by_reason(scratch.save(arrivals.withColumn("reason", reason)))
 
 
 def track_daily_store_sales(inbox: Inbox, products: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -55,7 +70,10 @@ def track_daily_store_sales(inbox: Inbox, products: DataFrame, warehouse: Wareho
     def load(batch: DataFrame, tables: Warehouse, scratch: Scratch) -> None:
         earlier = tables[COUNTED_LINES].near(batch, "order_id")
         firsts = first_per_key(screen(batch, products).where(F.col("reason").isNull()), LINE_KEY, ["arrival_no"])
-        new = tables[COUNTED_LINES].append(firsts.join(earlier, LINE_KEY, "left_anti"))
+        counted = earlier.select(*LINE_KEY, F.col("arrival_no").alias("last_arrival_no"))
+        in_order, overtaken = _split_by_order(firsts.join(counted, LINE_KEY, "left"), scratch)
+        uncounted = in_order.where(F.isnull("last_arrival_no"))
+        new, _ = tables.append_all((COUNTED_LINES, uncounted), (OVERTAKEN_LINES, overtaken))
         increments = (
             new.where(F.col("store_id").isNotNull())
             .groupBy(visit)
@@ -75,7 +93,7 @@ def track_daily_store_sales(inbox: Inbox, products: DataFrame, warehouse: Wareho
         )
         add_to_totals(tables[DAILY_STORE_SALES], scratch.save(increments))
 
-    run.drain(inbox.stream(warehouse.spark, FEED), load)
+    run.drain(inbox, FEED_FILES, load)
     return warehouse[DAILY_STORE_SALES].read()
 
 
@@ -90,26 +108,32 @@ def stamp_customer_totals(inbox: Inbox, products: DataFrame, warehouse: Warehous
         "units": F.coalesce("quantity_ordered", F.lit(0)),
         "revenue": F.coalesce("total_sales", F.lit(0)),
     }
+    key = _CUSTOMER_YEAR.names
     run = StreamRun(warehouse, "customer_totals")
     (products,) = run.snapshots(products=products)
 
     def load(batch: DataFrame, tables: Warehouse, scratch: Scratch) -> None:
         stamped, totals = tables[STAMPED_ARRIVALS], tables[CUSTOMER_YEAR_TOTALS]
         dated = batch.dropna(subset=["customer_id", "order_date"]).withColumn("year", F.year("order_date"))
+        so_far = scratch.save(totals.matching(dated))
+        valued = with_product(new_arrivals(dated, stamped, tables[UNSTAMPED_ARRIVALS]), products, skew_of=dated)
+        arrivals, late = _split_by_order(lookup(valued, so_far.drop(*own_share), key, skew_of=dated), scratch)
         rows = (
-            with_product(new_arrivals(dated, stamped), products, skew_of=dated)
-            .withColumns(own_share)
+            arrivals.withColumns({**own_share, "last_arrival_no": F.col("arrival_no")})
             .select("arrival_no", "total_sales", *totals.spec.schema.names)
-            .unionByName(totals.matching(dated), allowMissingColumns=True)
+            .unionByName(so_far, allowMissingColumns=True)
         )
-        in_order = OrderedRows(rows, _CUSTOMER_YEAR.names, [F.asc_nulls_first("arrival_no")], scratch)
+        in_order = OrderedRows(rows, key, ["last_arrival_no"], scratch)
         running = in_order.with_running_sums(**{f"running_{name}": F.col(name) for name in own_share})
-        sums = in_order.rows.groupBy(_CUSTOMER_YEAR.names).agg(*(F.sum(name).alias(name) for name in own_share))
+        sums = [*(F.sum(name).alias(name) for name in own_share), F.max("last_arrival_no").alias("last_arrival_no")]
         side_by_side(
-            tables.spark, lambda: stamped.append(running.dropna(subset=["arrival_no"])), lambda: totals.upsert(sums)
+            tables.spark,
+            lambda: stamped.append(running.dropna(subset=["arrival_no"])),
+            lambda: totals.upsert(in_order.rows.groupBy(key).agg(*sums)),
+            lambda: tables[UNSTAMPED_ARRIVALS].append(late),
         )
 
-    run.drain(inbox.stream(warehouse.spark, FEED), load)
+    run.drain(inbox, FEED_FILES, load)
     return warehouse[STAMPED_ARRIVALS].read()
 
 
