@@ -15,7 +15,7 @@ from tillhouse.specs import spec_sql
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their own columns.
-CLASHING = "row id_order content_hash words position size score label fingerprint spans copies n_rows _salt start".split()
+CLASHING = "row id_order content_hash words position size score label fingerprint spans copies n_rows _salt".split()
 
 
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:

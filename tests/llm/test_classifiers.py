@@ -59,7 +59,8 @@ def test_the_machine_learns_an_interaction_that_no_linear_model_can(spark):
     rows = [(n, prose(n, 40) + "12 34 " * 30 * numbers, source) for n, (numbers, source) in kinds.items()]
     good = {n for n, (numbers, source) in kinds.items() if numbers == (source == "tables")}
     corpus = with_clashing_columns(documents(spark, rows))
-    model = fit_quality(corpus, labels(spark, [(n, int(n in good)) for n in range(400)], "quality"), metadata=["source"])
+    marks = labels(spark, [(n, int(n in good)) for n in range(400)], "quality")
+    model = fit_quality(corpus, marks, metadata=["source"])
     kept = keep_good_documents(corpus, model)
     assert kept.dtypes == corpus.dtypes and {row.doc_id for row in kept.collect()} == good
 
@@ -97,7 +98,8 @@ def test_held_out_labels_are_predicted_and_never_learnt(spark, tmp_path, label,
     corpus, marks = (read_table(spark, sample_dir("sf0.1"), name) for name in ("documents", "labels"))
     scored = {row.doc_id: row for row in query(spark, sample_dir("sf0.1")).collect()}
     assert all(row.held_out == (zlib.crc32(str(n).encode()) % folds == fold) for n, row in scored.items())
-    tested = Counter((row[label], scored[row.doc_id].predicted) for row in marks.collect() if scored[row.doc_id].held_out)
+    truths = dict(marks.select("doc_id", label).collect())
+    tested = Counter((truth, scored[n].predicted) for n, truth in truths.items() if scored[n].held_out)
     assert all(tested[kind, kind] > 0.9 * (tested[kind, 0] + tested[kind, 1]) for kind in (0, 1))
 
     held_out = F.crc32(F.col("doc_id").cast("string")) % folds == fold

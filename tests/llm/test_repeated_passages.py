@@ -77,7 +77,8 @@ def test_a_piece_with_a_minimizer_of_its_own_repeats_nothing(text, seed):
 def test_spans_equal_brute_force_also_where_hot_minimizers_are_split(spark, keep_first, shard_pieces):
     rng, passage = random.Random(5), prose(0, 40)
     rows = [(n, prose(n, 15) + passage[rng.randrange(60) : -rng.randrange(1, 60)] + prose(-n, 9)) for n in range(1, 90)]
-    rows += [(100 + n, prose(99, 30)) for n in range(40)] + [(200, "a" * 500), (201, "xy" * 300), (202, prose(202, 400))]
+    rows += [(100 + n, prose(99, 30)) for n in range(40)]
+    rows += [(200, "a" * 500), (201, "xy" * 300), (202, prose(202, 400))]
     rows += [(203, "1" + "q" * 29 + "Z" * 30 + "2"), (204, "3" + "q" * 29 + "Z" * 30 + "4"), (205, None)]
     rows += [(206, "5" + "r" * 30 + "Y" * 30 + "6"), (207, "7" + "r" * 30 + "Y" * 30 + "8")]
     expected = {doc_id: spans for doc_id, spans in brute_force(rows, 60, keep_first).items() if spans}

@@ -84,9 +84,9 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from at most `max_examples` labelled documents, chosen as `labelled_sample` describes.
 
-    Tasks reduce each to at most `BUCKETS` word counts, however long it is. `metadata` names further columns to
-    learn from: numbers by their order of magnitude, anything else by value, and null as a value of its own.
-    Without any example, every text scores 0.5.
+    Tasks reduce each to at most `BUCKETS` word counts, however long it is. A text's size class and encoding
+    width are always among its metadata. `metadata` names further columns: numbers count by their order of
+    magnitude, anything else by value, and null is a value of its own. Without any example, every text scores 0.5.
     """
     fields = "doc_id long, label int, statistics array<double>, buckets array<short>, values array<float>"
     with workspace(documents.sparkSession) as scratch:
@@ -113,7 +113,7 @@ def keep_good_documents(documents: DataFrame, model: QualityModel, threshold: fl
 def fit_on_training_folds(spark: SparkSession, data_dir: str) -> QualityModel:
     """The model of a corpus, learnt from two thirds of its labels so that the rest can test it."""
     labels = read_table(spark, data_dir, "labels").where(~in_fold(FOLDS, HELD_OUT_FOLD))
-    return fit_quality(read_table(spark, data_dir, "documents"), labels, metadata=["n_chars"])
+    return fit_quality(read_table(spark, data_dir, "documents"), labels)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,12 +123,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _metadata_buckets(documents: DataFrame, metadata: Sequence[str]) -> Column:
-    def bucket(name: str) -> Column:
+    """One bucket for each piece of metadata: the text's size class and encoding width, and the named columns."""
+
+    def magnitude(number: Column) -> Column:
+        return F.floor(F.log2(F.abs(number.cast("double")) + 1))
+
+    def value(name: str) -> Column:
         is_number = isinstance(documents.schema[name].dataType, NumericType)
-        value = F.floor(F.log2(F.abs(F.col(name).cast("double")) + 1)) if is_number else F.col(name).cast("string")
-        return F.pmod(F.xxhash64(F.lit(name), value), F.lit(BUCKETS))
+        return magnitude(F.col(name)) if is_number else F.col(name).cast("string")
 
-    return F.array(*map(bucket, metadata)).cast("array<long>")
+    size = F.octet_length(whole_text())
+    values = [magnitude(size), F.ceil(F.try_divide(size, F.length(whole_text()))), *map(value, metadata)]
+    return F.array(*(F.pmod(F.xxhash64(F.lit(place), tag), F.lit(BUCKETS)) for place, tag in enumerate(values)))
 
 
 def _features(texts: Texts, tags: pa.ListArray) -> Features:
@@ -144,9 +150,7 @@ def _features(texts: Texts, tags: pa.ListArray) -> Features:
     kinds = texts.classify(_COUNTED_CLASSES)
     size, n_tokens = np.diff(texts.offsets), per_text(owners)
     # Padded divisors keep a text of two or three words from having extreme shares.
-    shares = [
-        per_text(texts.owners(np.flatnonzero(kinds == kind))) / (size + 20) for kind in range(1, len(_COUNTED_KINDS) + 1)
-    ]
+    shares = [per_text(texts.owners(np.flatnonzero(kinds == n + 1))) / (size + 20) for n in range(len(_COUNTED_KINDS))]
     repeats_last = per_text(owners[1:][cells[1:] == cells[:-1]]) / (n_tokens + 5)
     seen_before = (n_tokens - per_text(rows)) / (n_tokens + 5)
     short = per_text(owners[ends - starts <= 3]) / (n_tokens + 5)

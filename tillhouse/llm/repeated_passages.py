@@ -187,7 +187,7 @@ def _search(pieces: pa.Table, window: int) -> pa.Table:
 def _findings(
     pieces: pa.Table, finding: int, rows: np.ndarray, skipped: np.ndarray | int, windows: np.ndarray, window: int
 ) -> pa.Table:
-    """Runs of `windows` suffixes that begin `skipped` bytes into the pieces at `rows`. Undecided ones keep their text."""
+    """Runs of `windows` suffixes that begin `skipped` bytes into the pieces at `rows`, with text if undecided."""
     text = pa.nulls(len(rows), pa.binary())
     if finding == _UNDECIDED:
         runs = zip(pieces["text"].take(rows).to_pylist(), skipped, windows)
