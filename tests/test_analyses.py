@@ -43,13 +43,17 @@ def test_the_bridge_covers_stores_that_open_and_that_close(run):
         product_master=[product(number, store=number) for number in (1, 2, 3)],
         product_staging=[change(1, "2020-01-01", 1, "$1.50")],
     )
-    assert sorted(tuples(bridge)) == [(1, 2020, 10, 2, 6, 0, 0, 18), (2, 2020, 0, 0, 0, 7, 0, 7), (3, 2020, 4, 0, 0, 0, -4, 0)]
+    assert sorted(tuples(bridge)) == [
+        (1, 2020, 10, 2, 6, 0, 0, 18),
+        (2, 2020, 0, 0, 0, 7, 0, 7),
+        (3, 2020, 4, 0, 0, 0, -4, 0),
+    ]
 
 
 def test_customers_lapse_in_a_month_without_any_purchase(run):
     visits = [("2020-01-05", 1), ("2020-01-31", 2), ("2020-03-01", 1), ("2020-04-01", 1)]
-    flows = run("customer_lifecycle_flows", order_lines=[line(n, day, 1, 1, who) for n, (day, who) in enumerate(visits)])
-    assert sorted(tuples(flows)) == [
+    lines = [line(order, day, 1, customer=customer) for order, (day, customer) in enumerate(visits)]
+    assert sorted(tuples(run("customer_lifecycle_flows", order_lines=lines))) == [
         (date(2020, 1, 1), 2, 2, 0, 0, 0),
         (date(2020, 2, 1), 0, 0, 0, 0, 2),
         (date(2020, 3, 1), 1, 0, 0, 1, 0),
@@ -68,7 +72,8 @@ def test_a_move_restates_earlier_revenue_even_if_it_comes_after_the_last_sale(ru
 
 
 def test_a_return_is_judged_by_what_had_been_bought_until_its_day(run):
-    moves = [("2020-01-01", -1), ("2020-01-02", 4), ("2020-01-02", -2), ("2020-01-09", -2), ("2020-01-10", 9), (None, -5)]
+    moves = [("2020-01-01", -1), ("2020-01-02", 4), ("2020-01-02", -2), ("2020-01-09", -2), ("2020-01-10", 9)]
+    moves += [(None, -5)]
     audit = run("audit_returns", order_lines=[line(n, day, 1, units) for n, (day, units) in enumerate(moves)])
     assert sorted(tuples(audit.select("returned_to_date", "bought_to_date", "days_since_purchase", "status"))) == [
         (1, 0, None, "never_bought"),
@@ -80,4 +85,5 @@ def test_a_return_is_judged_by_what_had_been_bought_until_its_day(run):
 def test_a_line_is_missing_only_if_it_is_neither_booked_nor_in_the_feed(run):
     booked = [line(order, None, 1, line_no=number) for order, number in [(1, 1), (1, 3), (2, 4), (3, 1), (3, 0)]]
     sent = [arrival(n, line(order, None, 1, line_no=2)) for n, order in enumerate([1, 2, 2, 4])]
-    assert sorted(tuples(run("check_line_sequences", order_lines=booked, transaction_feed=sent))) == [(2, 4, 2), (4, 2, 1)]
+    incomplete = run("check_line_sequences", order_lines=booked, transaction_feed=sent)
+    assert sorted(tuples(incomplete)) == [(2, 4, 2), (4, 2, 1)]

@@ -3,7 +3,11 @@
 from tests.runs import after_running, stopped_after
 from tests.support import arrival, line, product, tuples, write_sources
 from tillhouse.cli import reports, sql
-from tillhouse.plans.live_warehouse import CHANNEL_QUARANTINE, refresh_published_warehouse, stream_channel_into_warehouse
+from tillhouse.plans.live_warehouse import (
+    CHANNEL_QUARANTINE,
+    refresh_published_warehouse,
+    stream_channel_into_warehouse,
+)
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.growth import append_feed_to_fact
 from tillhouse.star.integrity import verify_keys

@@ -12,7 +12,8 @@ WITH changes AS (
     GROUP BY ALL
 ), span AS (SELECT min(order_date) AS first_day, max(order_date) AS last_day FROM order_lines),
 observed AS (
-    SELECT m.*, len([n FOR n IN range(-28, 0) IF changed_on + n::INT BETWEEN first_day AND last_day])::INT AS days_before,
+    SELECT m.*,
+           len([n FOR n IN range(-28, 0) IF changed_on + n::INT BETWEEN first_day AND last_day])::INT AS days_before,
            len([n FOR n IN range(28) IF changed_on + n::INT BETWEEN first_day AND last_day])::INT AS days_after
     FROM measured m, span
 )

@@ -40,8 +40,9 @@ def replay_table(rows: DataFrame, inbox: Location, order: str = "arrival_no") ->
         files = max(1, min(cores, batch_bytes // SMALL_FILE_BYTES), ceil(batch_bytes / LARGE_FILE_BYTES))
 
         # The source partition breaks ties, so that a flood of copies is cut across files like other rows.
-        spread = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(batches * files, order, "_source")
-        batched = spread.drop("_source").withColumn("batch", F.floor(F.spark_partition_id() / files))
+        tagged = rows.withColumn("_source", F.spark_partition_id())
+        spread = tagged.repartitionByRange(batches * files, order, "_source").drop("_source")
+        batched = spread.withColumn("batch", F.floor(F.spark_partition_id() / files))
         with _new_replay(inbox) as folder:
             batched.write.partitionBy("batch").parquet(folder.path)
     return _opened(inbox, files)

@@ -6,7 +6,8 @@ WITH facts AS MATERIALIZED (SELECT * FROM ${named_sales} LEFT JOIN customer_mast
            [customer_id::TEXT, order_date::TEXT, product_id::TEXT, quantity_ordered::TEXT, store_id::TEXT,
             supplier_id::TEXT, total_sales::TEXT] AS cells
     FROM facts
-    UNION SELECT 'dim_customer', customer_id, NULL, NULL, ['customer_name', 'gender'], [customer_name, gender] FROM facts
+    UNION SELECT 'dim_customer', customer_id, NULL, NULL, ['customer_name', 'gender'],
+                 [customer_name, gender] FROM facts
     UNION SELECT 'dim_product', product_id, NULL, NULL, ['product_name', 'product_price'],
                  [product_name, product_price::TEXT] FROM facts
     UNION SELECT 'dim_supplier', supplier_id, NULL, NULL, ['supplier_name'], [supplier_name] FROM facts
