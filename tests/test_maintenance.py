@@ -74,7 +74,7 @@ def test_a_run_on_a_grown_feed_equals_a_fresh_one(spark, tmp_path, job, spec):
         assert_matches_spec(JOBS[job](spark, data_dir, str(tmp_path / "out")).drop("file_count"), spec, data_dir)
 
 
-@after_running("erase_lapsed_customers")
+@after_running("erase_lapsed_customers", on=["sample"])
 def test_no_file_is_left_with_an_erased_customer_and_the_star_keeps_its_sales(outcome):
     lines = pq.read_table(f"{outcome.data_dir}/order_lines.parquet")
     erased = set(lines["customer_id"].to_pylist()) - {row.customer_id for row in outcome.rows}

@@ -106,7 +106,8 @@ def _batch_count(rows: DataFrame) -> int:
 def _batch_of(file_no: Column, batches: Sequence[tuple[int, int]]) -> Column:
     """A binary search among ascending pairs of a batch's number and its last `file_no`."""
     if len(batches) == 1:
-        return F.lit(batches[0][0])
+        # Were a folder column constant, Spark would sort anew for the write and lose the order of the lines.
+        return F.when(file_no <= batches[0][1], batches[0][0])
     early, late = batches[: len(batches) // 2], batches[len(batches) // 2 :]
     return F.when(file_no <= early[-1][1], _batch_of(file_no, early)).otherwise(_batch_of(file_no, late))
 
