@@ -83,17 +83,25 @@ def _add_command(commands: argparse._SubParsersAction, job: Callable[..., DataFr
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. A failure ends the process with a non-zero status."""
-    parser = argparse.ArgumentParser(prog="tillhouse", description="A retail sales warehouse on Spark.")
+    """Run one of the warehouse's commands."""
+    jobs = [build, load_database, reports, sql, compare_stars, superseded, *JOBS.values()]
+    run_command("tillhouse", "A retail sales warehouse on Spark.", jobs, arguments)
+
+
+def run_command(
+    program: str, description: str, jobs: Sequence[Callable[..., DataFrame]], arguments: Sequence[str] | None
+) -> None:
+    """Run the job that the arguments name. A failure ends the process with a non-zero status."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for job in [build, load_database, reports, sql, compare_stars, superseded, *JOBS.values()]:
+    for job in jobs:
         _add_command(commands, job)
     options = vars(parser.parse_args(arguments))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"tillhouse {job.__name__}").getOrCreate()
+    spark = SparkSession.builder.appName(f"{program} {job.__name__}").getOrCreate()
     result = job(spark, **options)
     if save:
         result.write.parquet(save)
