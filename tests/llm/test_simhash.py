@@ -48,7 +48,7 @@ def test_the_tree_finds_exactly_the_fingerprints_within_the_radius():
 
 
 @pytest.mark.parametrize(("radius", "tree_size"), [(2, 16), (3, 8192), (0, 64)])
-def test_groups_equal_brute_force_also_where_shards_are_split(spark, radius, tree_size):
+def test_groups_equal_brute_force_also_where_buckets_are_crowded(spark, radius, tree_size):
     prints = dict(enumerate(wandering_fingerprints(400)))
     signed = {n: value - (value >> 63 << 64) for n, value in prints.items()}
     groups = group_fingerprints(frame(spark, signed.items(), "id long, fingerprint long"), radius, tree_size)

@@ -1,15 +1,16 @@
 """Near-duplicate detection: SimHash fingerprints (Charikar, 2002), linked through sharded BK-trees.
 
 Fingerprints within r bits of each other agree in at least one of r + 1 bands of bits. Each distinct fingerprint is
-therefore filed once per band, in a shard chosen by that band's value, and need search only those shards. A shard
-has one tree, or several of bounded size where a band value is very common, and each tree is sent to the tasks that
-hold the shard's fingerprints: by broadcast while all trees fit the session's threshold, and by shuffle beyond it.
+therefore filed in one bucket per band. The same holds for the bits that a bucket leaves open, so a crowded bucket is
+banded again until none exceeds the size of a tree. Buckets are gathered into shards, each shard grows a tree, and
+the trees are sent to the tasks that hold their probes: by broadcast while they fit the session's threshold, and by
+shuffle beyond it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import islice, repeat
 
 import numpy as np
@@ -27,7 +28,8 @@ from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.sources.scratch import Scratch, materialize
 
 _SHINGLES_AT_ONCE = 1 << 15
-# Ordinary shards are this many times smaller than a full tree, so that only hot ones are split.
+_PROBES_PER_ROW = 2048
+# The usual shard is this many times smaller than the largest bucket, since small trees are quicker to search.
 _SHARD_HEADROOM = 16
 
 
@@ -52,13 +54,15 @@ def group_fingerprints(rows: DataFrame, max_distance: int = 2, tree_size: int =
     Fingerprints link at `max_distance` differing bits or fewer. Copies are merged before anything is searched,
     and a task returns a spanning forest in place of all its links. `tree_size` affects speed and memory alone.
     """
+    if not 0 <= max_distance < 64:
+        raise ValueError("max_distance must be from 0 to 63 bits")
     with workspace(rows.sparkSession) as scratch:
-        distinct = rows.groupBy("fingerprint").agg(F.min("id").alias("id"))
-        distinct, measured = scratch.save_measured(distinct, count=F.count("*"))
-        trees = scratch.save(_shard_trees(distinct, measured["count"], max_distance + 1, tree_size, scratch))
-        probes = trees.select("shard", F.col("part").alias("probe_part"), F.col("fingerprints").alias("probes"))
+        distinct = scratch.save(rows.groupBy("fingerprint").agg(F.min("id").alias("id")))
+        trees = scratch.save(_grow_trees(_shards(distinct, max_distance + 1, tree_size, scratch)))
+        firsts = F.explode(F.sequence(F.lit(1), F.size("fingerprints"), F.lit(_PROBES_PER_ROW)))
+        probes = F.slice("fingerprints", F.col("first"), _PROBES_PER_ROW).alias("probes")
+        probes = trees.withColumn("first", firsts).select("shard", probes).repartition("shard")
         searches = probes.join(F.broadcast(trees) if fits_broadcast(trees) else trees, "shard")
-        searches = searches.where("probe_part >= part").repartition("shard", "part", "probe_part")
         links = searches.mapInArrow(partial(_links, max_distance), "left long, right long")
 
         linked = connected_components(distinct, "fingerprint", links).withColumnRenamed("group_id", "root")
@@ -110,21 +114,46 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > voters).tobytes(), "big", signed=True)
 
 
-def _shard_trees(distinct: DataFrame, count: int, bands: int, tree_size: int, scratch: Scratch) -> DataFrame:
-    """One row per tree: its shard, its `part` of that shard, and its `fingerprints` with their `parents`."""
-    shards = 1 + count * bands * _SHARD_HEADROOM // tree_size
-    masks = [np.uint64(sum(1 << bit for bit in range(band, 64, bands))).view(np.int64).item() for band in range(bands)]
-    homes = [F.pmod(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)), F.lit(shards)) for mask in masks]
-    filed = distinct.select("fingerprint", F.explode(F.array_distinct(F.array(*homes))).alias("shard"))
-    crowded = filed.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("parts")).where("parts > 1")
-    part = F.pmod(F.xxhash64("fingerprint"), F.coalesce("parts", F.lit(1))).alias("part")
+def _shards(distinct: DataFrame, bands: int, tree_size: int, scratch: Scratch) -> DataFrame:
+    """Rows of `shard` and fingerprint, such that any two fingerprints that link share a shard.
+
+    A bucket holds the fingerprints that agree in the bits of its `mask`. One that holds only one is dropped.
+    """
+    is_crowded = (F.col("count") > tree_size) & (F.bit_count("mask") <= 64 - bands)
+    waiting, masks = distinct.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0]
+    settled, members = [], 0
+    while masks:
+        wider = F.create_map(*(F.lit(entry) for mask in masks for entry in (mask, _wider_masks(mask, bands))))
+        filed = waiting.withColumn("mask", F.explode(wider[F.col("mask")]))
+        filed = filed.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        sizes, found = scratch.save_measured(
+            filed.groupBy("mask", "bits").count().where("count > 1"),
+            masks=F.collect_set(F.when(is_crowded, F.col("mask"))),
+            members=F.sum(F.when(~is_crowded, F.col("count"))),
+        )
+        sized = lookup(filed, sizes, ["mask", "bits"], "inner")
+        settled.append(sized.where(~is_crowded))
+        masks, members = found["masks"], members + (found["members"] or 0)
+        if masks:
+            waiting = scratch.save(sized.where(is_crowded).select("fingerprint", "mask").distinct())
+    shard = F.pmod(F.xxhash64("mask", "bits"), F.lit(1 + members * _SHARD_HEADROOM // tree_size))
+    return reduce(DataFrame.unionByName, settled).select(shard.alias("shard"), "fingerprint")
+
+
+def _wider_masks(mask: int, bands: int) -> list[int]:
+    """A signed mask together with each of the bands into which its open bits are dealt."""
+    open_bits = [bit for bit in [*(1 << place for place in range(63)), -(1 << 63)] if not mask & bit]
+    return [mask + sum(open_bits[band::bands]) for band in range(bands)]
+
+
+def _grow_trees(members: DataFrame) -> DataFrame:
+    """One row per shard: its `fingerprints` and their `parents` in its tree."""
 
     @F.arrow_udf("array<int>")
     def parents_of(trees: pa.Array) -> pa.Array:
         return pa.array([grow(tree.values.to_numpy()) for tree in trees], pa.list_(pa.int32()))
 
-    members = lookup(filed, scratch.save(crowded), "shard").groupBy("shard", part)
-    gathered = members.agg(F.collect_list("fingerprint").alias("fingerprints"))
+    gathered = members.groupBy("shard").agg(F.collect_set("fingerprint").alias("fingerprints"))
     return gathered.withColumn("parents", parents_of("fingerprints"))
 
 
@@ -132,7 +161,7 @@ def _links(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     for batch in batches:
         for row in zip(batch["fingerprints"], batch["parents"], batch["probes"]):
             fingerprints, parents, probes = (cell.values.to_numpy() for cell in row)
-            members = np.union1d(fingerprints, probes)
+            members = np.sort(fingerprints)
             of_probe, of_node = np.searchsorted(members, probes), np.searchsorted(members, fingerprints)
             roots = np.arange(len(members))
             for probing, found in search(fingerprints, parents, probes, radius):
