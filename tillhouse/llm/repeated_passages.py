@@ -59,12 +59,12 @@ def find_repeated_spans(
         for seed in count():
             cut = partial(_cut, min_bytes, min_bytes - grams + 1, seed)
             if undecided is None:
-                pieces, shared = _fetch_pieces(texts, cut, min_bytes, shard_pieces, scratch)
+                pieces, any_split = _fetch_pieces(texts, cut, min_bytes, shard_pieces, scratch)
             else:
                 cut_again = undecided.mapInArrow(partial(cut, True), f"{_PLACE_FIELDS}, minimizer long, text binary")
-                pieces, shared = _assign_shards(scratch.save(cut_again), shard_pieces, scratch)
+                pieces, any_split = _assign_shards(scratch.save(cut_again), shard_pieces, scratch)
             findings.append(scratch.save(_search_shards(pieces, min_bytes)))
-            if not shared["split"]:
+            if not any_split:
                 break
             undecided, grams = findings[-1].where(F.col("finding") == _UNDECIDED), -(-grams // _NARROWING)
 
@@ -79,7 +79,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400, keep_first: bool
     """
     texts = documents.select(*key_columns(), "doc_id", whole_text().cast("binary").alias("text"))
     marked = texts.join(find_repeated_spans(documents, min_bytes, keep_first), KEY, "left")
-    kept = F.when(F.isnull("spans"), F.col("text")).otherwise(_without(F.col("text"), F.col("spans")).cast("binary"))
+    kept = let(F.col("text"), lambda data: _without(data, or_empty("spans"))).cast("binary")
     size = F.length("text").cast("long")
     return marked.select("doc_id", size.alias("n_bytes"), or_empty("spans").alias("spans"), kept.alias("kept"))
 
@@ -127,18 +127,22 @@ def _cut(
 
 def _fetch_pieces(
     texts: DataFrame, cut: partial, window: int, shard_pieces: int, scratch: Scratch
-) -> tuple[DataFrame, dict]:
+) -> tuple[DataFrame, bool]:
     """`_assign_shards` for whole documents, whose pieces get their text only once they are known to need it."""
     places = texts.withColumn("start", F.lit(0)).mapInArrow(partial(cut, False), f"{_PLACE_FIELDS}, minimizer long")
-    assigned, shared = _assign_shards(scratch.save(places), shard_pieces, scratch)
+    assigned, any_split = _assign_shards(scratch.save(places), shard_pieces, scratch)
     wanted = assigned.groupBy(KEY).agg(F.collect_set(F.struct("start", "windows", "shard", "split")).alias("wanted"))
-    pieces = texts.join(scratch.save(wanted), KEY).select(*KEY, "text", F.inline("wanted"))
-    piece = F.substring("text", (F.col("start") + 1).cast("int"), (F.col("windows") + window - 1).cast("int"))
-    return pieces.withColumn("text", piece), shared
 
+    def with_text(data: Column, piece: Column) -> Column:
+        first, size = (piece["start"] + 1).cast("int"), (piece["windows"] + window - 1).cast("int")
+        return piece.withField("text", F.substring(data, first, size))
 
-def _assign_shards(pieces: DataFrame, shard_pieces: int, scratch: Scratch) -> tuple[DataFrame, dict]:
-    """Keep the pieces that share their minimizer, adding their `shard` and whether the minimizer was `split`."""
+    pieces = let(F.col("text"), lambda data: F.transform("wanted", lambda piece: with_text(data, piece)))
+    return texts.join(scratch.save(wanted), KEY).select(*KEY, F.inline(pieces)), any_split
+
+
+def _assign_shards(pieces: DataFrame, shard_pieces: int, scratch: Scratch) -> tuple[DataFrame, bool]:
+    """The pieces that share their minimizer, with their `shard` and whether it was `split`; and whether any was."""
     counts = pieces.groupBy("minimizer").count().where("count > 1")
     is_split = F.col("count") > shard_pieces
     counts, shared = scratch.save_measured(counts, pieces=F.sum("count"), split=F.count_if(is_split))
@@ -146,7 +150,7 @@ def _assign_shards(pieces: DataFrame, shard_pieces: int, scratch: Scratch) -> tu
     part = F.pmod(F.xxhash64(*KEY, "start", "minimizer"), F.ceil(F.col("count") / shard_pieces))
     shard = F.pmod(F.pmod(F.xxhash64("minimizer"), F.lit(shards)) + part, F.lit(shards))
     assigned = lookup(pieces, counts, "minimizer", "inner").withColumns({"shard": shard, "split": is_split})
-    return assigned.drop("minimizer", "count"), shared
+    return assigned.drop("minimizer", "count"), shared["split"] > 0
 
 
 def _search_shards(pieces: DataFrame, window: int) -> DataFrame:
