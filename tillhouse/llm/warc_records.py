@@ -12,6 +12,7 @@ GZIP_MAGIC = b"\x1f\x8b\x08"
 _END_OF_HEADERS = b"\r\n\r\n"
 _VERSIONS = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _GZIP_FRAMING = 31
+_MAX_HEADER_BYTES = 1 << 24
 _STEP_BYTES, _READ_AHEAD = 1 << 13, 1 << 20
 # Deflate can hold no more than this many bytes verbatim without a break.
 _LONGEST_STORED_BLOCK = 65_535
@@ -39,6 +40,27 @@ def payload(record: Record) -> bytes:
     return record.block.partition(_END_OF_HEADERS)[2] if is_http else record.block
 
 
+class _Head(NamedTuple):
+    headers: dict[str, str]
+    block: slice
+
+
+def _parse_head(content: bytearray) -> _Head | None:
+    """A record's headers and the place of its block, or None while they are incomplete. Anything else raises."""
+    end = content.find(_END_OF_HEADERS, 0, _MAX_HEADER_BYTES)
+    could_be_record = any(version.startswith(content[: len(version)]) for version in _VERSIONS)
+    if not could_be_record or end < 0 and len(content) >= _MAX_HEADER_BYTES:
+        raise ValueError("no WARC headers")
+    if end < 0:
+        return None
+    lines = content[:end].decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")[1:]
+    headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    if "warc-type" not in headers or not headers.get("content-length", "").isdecimal():
+        raise ValueError("a WARC record needs a type and a length")
+    first = end + len(_END_OF_HEADERS)
+    return _Head(headers, slice(first, first + int(headers["content-length"])))
+
+
 class Archive:
     """An open archive of `size` bytes, which can be read from any offset."""
 
@@ -89,24 +111,20 @@ class Archive:
 
     def _decode(self, start: int) -> Record | None:
         """The record at an offset, if there is one with sound headers, length and checksum."""
-        inflater, content, at = zlib.decompressobj(_GZIP_FRAMING), bytearray(), start
+        inflater, content, at, head = zlib.decompressobj(_GZIP_FRAMING), bytearray(), start, None
         while not inflater.eof:
             compressed = self._read(at, _STEP_BYTES)
+            at += len(compressed)
             try:
                 content += inflater.decompress(compressed)
-            except zlib.error:
+                head = head or _parse_head(content)
+            except (zlib.error, ValueError):
                 return None
-            if not compressed or not any(version.startswith(content[: len(version)]) for version in _VERSIONS):
+            if not compressed or head and len(content) > head.block.stop + len(_END_OF_HEADERS):
                 return None
-            at += len(compressed)
-
-        head, _, rest = bytes(content).partition(_END_OF_HEADERS)
-        lines = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")[1:]
-        headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-        length = headers.get("content-length", "")
-        if "warc-type" not in headers or not length.isdecimal() or rest[int(length) :] != _END_OF_HEADERS:
+        if not head or content[head.block.stop :] != _END_OF_HEADERS:
             return None
-        return Record(start, at - len(inflater.unused_data), headers, rest[: int(length)])
+        return Record(start, at - len(inflater.unused_data), head.headers, bytes(content[head.block]))
 
     def _read(self, start: int, size: int) -> bytes:
         buffer_end = self._buffer_start + len(self._buffer)
