@@ -7,9 +7,9 @@ document toxic; one `leak` per document accounts for labels that no sentence exp
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pandas as pd
@@ -24,10 +24,13 @@ from tillhouse.llm.training import Adam, in_fold, labelled_sample, sigmoid, verd
 
 THRESHOLD = 0.3
 STEM_BYTES = (4, 6)
-# A feature's likelihood-ratio statistic must reach this to be a cue; chance does that about once in 20,000.
-MIN_EVIDENCE = 15.0
+# Evidence is a likelihood-ratio statistic, whose root counts standard deviations. A feature with clear evidence is a
+# cue. One with some evidence becomes a cue only if that also holds among the documents without a clear cue.
+CLEAR_EVIDENCE, SOME_EVIDENCE = 17.0, 5.0
 
 _BASE_LOGIT = -4.0
+# Evidence also limits a weight, so that a doubtful cue flags a document only if it comes in several sentences.
+_WEIGHT_PER_DEVIATION = 0.5
 _SPARSITY, _DROPOUT = 0.15, 0.5
 _LEAST_WEIGHT = 0.5
 _STEPS = 400
@@ -35,6 +38,8 @@ _STOP, _LINE_END, _BLANK = 1, 2, 3
 _BREAKS = byte_classes(b".!?", b"\n\r", b" \t")
 _SCORED = "doc_id long, score double, sentences array<struct<start: long, end: long, score: double, text: string>>"
 
+Counts = TypeVar("Counts", Column, np.ndarray)
+
 
 class ToxicityModel(NamedTuple):
     """Cue hashes, their weights, and the logit of a document being toxic with no cue in it."""
@@ -55,10 +60,10 @@ def fit_toxicity(
     """
     with workspace(documents.sparkSession) as scratch:
         sample = labelled_sample(documents, labels, label, max_examples, scratch)
-        cues = _telling_features(sample, max_cues)
+        cues, evidence = _telling_features(sample, max_cues)
         bag_fields = "doc_id long, label int, sentence array<long>, cue array<long>"
         bags = sample.mapInArrow(partial(_bags, cues), bag_fields).toArrow().sort_by("doc_id")
-    weights, leak = _fit_noisy_or(bags, len(cues))
+    weights, leak = _fit_noisy_or(bags, evidence)
     return ToxicityModel(cues[weights >= _LEAST_WEIGHT], weights[weights >= _LEAST_WEIGHT], leak)
 
 
@@ -102,7 +107,7 @@ def _find_cues(texts: Texts, cues: pd.Index) -> tuple[Tokens, np.ndarray, np.nda
     """The sentences that hold a cue, and the distinct pairs of such a sentence's number and a cue's, in order."""
     sentences, holders, features = _sentence_features(texts)
     found = cues.get_indexer(features)
-    holders, found = np.unique([holders[found >= 0], found[found >= 0]], axis=1)
+    holders, found = np.divmod(np.unique((holders * len(cues) + found)[found >= 0]), len(cues))
     suspects, holders = np.unique(holders, return_inverse=True)
     return Tokens(*(column[suspects] for column in sentences)), holders, found
 
@@ -116,28 +121,29 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"feature": distinct, "toxic": toxic, "seen": np.bincount(numbers)})
 
 
-def _telling_features(sample: DataFrame, max_cues: int) -> np.ndarray:
-    """The features whose documents are toxic at twice the usual odds or more, and not by chance."""
+def _evidence(toxic: Counts, seen: Counts, base: float, log: Callable[[Counts], Counts]) -> Counts:
+    """How unlikely it is that `toxic` of `seen` documents are toxic if the true share is `base`."""
+    outcomes = (toxic, base), (seen - toxic, 1 - base)
+    return sum(2 * count * log((count + 1e-9) / (seen * share + 1e-9)) for count, share in outcomes)
+
+
+def _telling_features(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features whose documents are toxic at twice the usual odds or more, and the evidence for that."""
     base = sample.agg(F.avg("label")).first()[0]
     if base in (None, 0, 1):
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0)
     toxic, seen = F.sum("toxic"), F.sum("seen")
-
-    def surprise(observed: Column, share: float) -> Column:
-        return F.when(observed > 0, 2 * observed * F.log(observed / (seen * share))).otherwise(0)
-
-    evidence = surprise(toxic, base) + surprise(seen - toxic, 1 - base)
-    raises_odds = toxic * (1 - base) >= 2 * base * (seen - toxic)
-    return (
+    raises_odds = (toxic > 1) & (toxic * (1 - base) >= 2 * base * (seen - toxic))
+    telling = (
         sample.mapInArrow(_count_features, "feature long, toxic long, seen long")
         .groupBy("feature")
-        .agg(F.when(raises_odds, evidence).alias("evidence"))
-        .where(F.col("evidence") >= MIN_EVIDENCE)
+        .agg(F.when(raises_odds, _evidence(toxic, seen, base, F.log)).alias("evidence"))
+        .where(F.col("evidence") >= SOME_EVIDENCE)
         .orderBy(F.desc("evidence"), "feature")
         .limit(max_cues)
-        .toArrow()["feature"]
-        .to_numpy()
+        .toArrow()
     )
+    return telling["feature"].to_numpy(), telling["evidence"].to_numpy()
 
 
 def _bags(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,19 +161,33 @@ def _hazards(logits: np.ndarray, owners: np.ndarray, bags: int, leak: float) ->
     return np.logaddexp(0, leak) + np.bincount(owners, np.logaddexp(0, logits), bags)
 
 
-def _fit_noisy_or(bags: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
-    """Maximise the likelihood of the bag labels over sparse, non-negative cue weights and the leak.
+def _ceilings(evidence: np.ndarray, toxic: np.ndarray, bag: np.ndarray, cue: np.ndarray) -> np.ndarray:
+    """The greatest weight that each cue may have, given the `bag` of every occurrence of a `cue`."""
+    is_clear = evidence >= CLEAR_EVIDENCE
+    unexplained = np.bincount(bag, is_clear[cue], len(toxic)) == 0
+    bag, cue = np.divmod(np.unique((bag * len(evidence) + cue)[unexplained[bag]]), len(evidence))
+    hits, seen = np.bincount(cue, toxic[bag], len(evidence)), np.bincount(cue, minlength=len(evidence))
+    base = toxic[unexplained].sum() / max(unexplained.sum(), 1)
+    remaining = _evidence(hits, seen, base, np.log)
+    still_holds = (remaining >= SOME_EVIDENCE) & (hits > np.maximum(1, base * seen))
+    return _WEIGHT_PER_DEVIATION * np.sqrt(np.select([is_clear, still_holds], [evidence, remaining]))
+
+
+def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray) -> tuple[np.ndarray, float]:
+    """Maximise the likelihood of the bag labels over the leak and sparse cue weights from 0 to their ceilings.
 
     At first each step hides some sentences, or an insult that always came with another would never be learnt.
     """
-    toxic = bags["label"].to_numpy() == 1
+    toxic, n_cues = bags["label"].to_numpy() == 1, len(evidence)
     if not n_cues:
         return np.empty(0), float(np.log((toxic.sum() + 0.05) / ((~toxic).sum() + 0.95)))
     cue = pc.list_flatten(bags["cue"]).to_numpy()
     bag = np.repeat(np.arange(len(bags)), pc.list_value_length(bags["cue"]).to_numpy())
-    (owners, _), sentence = np.unique([bag, pc.list_flatten(bags["sentence"]).to_numpy()], axis=1, return_inverse=True)
+    opens = (np.diff(bag, prepend=-1) != 0) | (np.diff(pc.list_flatten(bags["sentence"]).to_numpy(), prepend=-1) != 0)
+    owners, sentence = bag[opens], np.cumsum(opens) - 1
 
-    weights, leak = np.full(n_cues, 2.0), np.array([-4.0])
+    ceilings = _ceilings(evidence, toxic, bag, cue)
+    weights, leak = np.minimum(ceilings, 2.0), np.array([-4.0])
     optimiser, random = Adam([weights, leak], rate=0.1), np.random.default_rng(0)
     for _ in range(_STEPS):
         logits = _BASE_LOGIT + np.bincount(sentence, weights[cue])
@@ -176,7 +196,7 @@ def _fit_noisy_or(bags: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
         by_bag = np.where(toxic, -1 / np.expm1(hazards), 1.0)
         by_sentence = by_bag[owners] * sigmoid(logits)
         optimiser.step(np.bincount(cue, by_sentence[sentence], n_cues) + _SPARSITY, by_bag.sum() * sigmoid(leak))
-        np.maximum(weights, 0, out=weights)
+        np.clip(weights, 0, ceilings, out=weights)
     return weights, float(leak[0])
 
 
