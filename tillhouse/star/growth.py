@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import date_parts
 from tillhouse.loading.admission import booked_keys, claim_keys, new_arrivals, screen
 from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.numbering import number_rows
-from tillhouse.operators.pruning import covering
 from tillhouse.operators.quarantine import split_by_reason
 from tillhouse.schemas import FEED, LINE_KEY, TEXT, schema
 from tillhouse.sources.inputs import Inputs
@@ -21,7 +20,7 @@ from tillhouse.sources.tables import Table, TableSpec
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.dimensions import partner_dimension
 from tillhouse.star.fact import booked_fact
-from tillhouse.star.model import DIMENSIONS, FACT_SALES
+from tillhouse.star.model import DIMENSION_KEYS, DIMENSIONS, FACT_SALES
 from tillhouse.star.rebuild import STAR
 from tillhouse.star.sales import BookedSales, booked_sales
 
@@ -42,10 +41,12 @@ def extend_star(
     dimensions: Mapping[str, TableSpec] = DIMENSIONS,
 ) -> None:
     """Append saved `sales` as facts, after the members that they bring in, so the star is consistent throughout."""
+    keys = [DIMENSION_KEYS[name] for name in attributes]
+    ids = scratch.save(sales.groupingSets([[key] for key in keys], *keys).agg(_first_arrival()))
     side_by_side(
         tables.spark,
         partial(_add_orders, tables[dimensions["time"]], sales),
-        *(partial(_add_members, tables[dimensions[name]], sales, attributes[name], scratch) for name in attributes),
+        *(partial(_add_members, tables[dimensions[name]], ids, attributes[name]) for name in attributes),
     )
     append_sales(tables[FACT_SALES], sales)
 
@@ -101,18 +102,21 @@ def append_feed_to_fact(spark: SparkSession, data_dir: str, out: str | None = No
     return tables[FACT_SALES].read().withColumn("origin", origin).drop("arrival_no", "year")
 
 
-def _add_members(dimension: Table, sales: DataFrame, attributes: DataFrame, scratch: Scratch) -> None:
-    """Append the members that `sales` bring in. Dimension and master are first reduced to the ids in use."""
+def _first_arrival() -> Column:
+    return F.min("arrival_no").alias("first_arrival_no")
+
+
+def _add_members(dimension: Table, ids: DataFrame, attributes: DataFrame) -> None:
+    """Append the new members among `ids`. Dimension and master are first reduced to those, and so not shuffled."""
     key = dimension.spec.schema.names[0]
-    used = scratch.save(sales.dropna(subset=[key]).groupBy(key).agg(F.min("arrival_no").alias("first_arrival_no")))
-    in_reach = covering(used, key)
-    known, described = (rows.where(in_reach).join(used, key, "left_semi") for rows in (dimension.read(), attributes))
+    used = ids.select(key, "first_arrival_no").dropna(subset=[key])
+    known, described = (rows.join(used, key, "left_semi") for rows in (dimension.read(), attributes))
     dimension.append(used.join(known, key, "left_anti").join(described, key, "left"))
 
 
 def _add_orders(dimension: Table, sales: DataFrame) -> None:
     """Append the orders that `sales` bring in to the time dimension, dated by their first sale to arrive."""
     firsts = [F.min_by(name, F.coalesce("arrival_no", "line_no")).alias(name) for name in ["time_id", "order_date"]]
-    orders = sales.groupBy("order_id").agg(F.min("arrival_no").alias("first_arrival_no"), *firsts)
+    orders = sales.groupBy("order_id").agg(_first_arrival(), *firsts)
     new = orders.join(dimension.near(sales, "order_id"), "order_id", "left_anti")
     dimension.append(new.withColumns(date_parts("order_date")))
