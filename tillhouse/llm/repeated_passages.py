@@ -15,8 +15,8 @@ Hashes only choose shards, so the result is exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
-from itertools import count
+from functools import reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -55,18 +55,14 @@ def find_repeated_spans(
     texts = documents.select(*key_columns(), whole_text().cast("binary").alias("text"))
     grams = min_bytes - min(_FIRST_GRAM, (min_bytes + 1) // 2) + 1
     with workspace(documents.sparkSession) as scratch:
-        findings, undecided = [], None
-        for seed in count():
-            cut = partial(_cut, min_bytes, min_bytes - grams + 1, seed)
-            if undecided is None:
-                pieces, any_split = _fetch_pieces(texts, cut, min_bytes, shard_pieces, scratch)
-            else:
-                cut_again = undecided.mapInArrow(partial(cut, True), f"{_PLACE_FIELDS}, minimizer long, text binary")
-                pieces, any_split = _assign_shards(scratch.save(cut_again), shard_pieces, scratch)
+        places = scratch.save(_pieces(texts.withColumn("start", F.lit(0)), min_bytes, grams, 0, with_text=False))
+        places, any_split = _assign_shards(places, shard_pieces, scratch)
+        findings = [scratch.save(_search_shards(_fetch_text(places, texts, min_bytes, scratch), min_bytes))]
+        while any_split:
+            undecided, grams = findings[-1].where(F.col("finding") == _UNDECIDED), ceil(grams / _NARROWING)
+            pieces = scratch.save(_pieces(undecided, min_bytes, grams, len(findings), with_text=True))
+            pieces, any_split = _assign_shards(pieces, shard_pieces, scratch)
             findings.append(scratch.save(_search_shards(pieces, min_bytes)))
-            if not any_split:
-                break
-            undecided, grams = findings[-1].where(F.col("finding") == _UNDECIDED), -(-grams // _NARROWING)
 
         is_removed = F.col("finding").isin([_LATER_COPY] if keep_first else [_LATER_COPY, _COPIED])
         return materialize(_merge_spans(reduce(DataFrame.union, findings).where(is_removed), min_bytes))
@@ -108,37 +104,34 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _cut(
-    window: int, gram: int, seed: int, with_text: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Cut stretches of text, each at `start` in its document, into pieces."""
-    for batch, texts in small_batches(batches):
-        blocks = list(cut_pieces(texts, window, gram, seed))
-        if not blocks:
-            continue
-        owners, starts, windows, minimizers = map(np.concatenate, zip(*blocks))
-        pieces = {name: batch[name].take(owners) for name in KEY}
-        pieces |= {"start": batch["start"].to_numpy()[owners] + starts, "windows": windows, "minimizer": minimizers}
-        if with_text:
-            ranges = zip((texts.offsets[owners] + starts).tolist(), (windows + window - 1).tolist())
-            pieces["text"] = pa.array([texts.data[first : first + size] for first, size in ranges], pa.binary())
-        yield pa.record_batch(pieces)
-
-
-def _fetch_pieces(
-    texts: DataFrame, cut: partial, window: int, shard_pieces: int, scratch: Scratch
-) -> tuple[DataFrame, bool]:
-    """`_assign_shards` for whole documents, whose pieces get their text only once they are known to need it."""
-    places = texts.withColumn("start", F.lit(0)).mapInArrow(partial(cut, False), f"{_PLACE_FIELDS}, minimizer long")
-    assigned, any_split = _assign_shards(scratch.save(places), shard_pieces, scratch)
-    wanted = assigned.groupBy(KEY).agg(F.collect_set(F.struct("start", "windows", "shard", "split")).alias("wanted"))
+def _pieces(stretches: DataFrame, window: int, grams: int, seed: int, with_text: bool) -> DataFrame:
+    """Cut stretches of `text`, each at `start` in its document, by the least of so many `grams` of each window."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in small_batches(batches):
+            if not (blocks := list(cut_pieces(texts, window, window - grams + 1, seed))):
+                continue
+            owners, starts, windows, minimizers = map(np.concatenate, zip(*blocks))
+            found = {name: batch[name].take(owners) for name in KEY}
+            found |= {"start": batch["start"].to_numpy()[owners] + starts, "windows": windows, "minimizer": minimizers}
+            if with_text:
+                ranges = zip((texts.offsets[owners] + starts).tolist(), (windows + window - 1).tolist())
+                found["text"] = pa.array([texts.data[first : first + size] for first, size in ranges], pa.binary())
+            yield pa.record_batch(found)
+
+    return stretches.mapInArrow(cut, f"{_PLACE_FIELDS}, minimizer long" + (", text binary" if with_text else ""))
+
+
+def _fetch_text(places: DataFrame, texts: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+    """Give pieces their `text`. They travel to their document together, so that it is joined only once."""
+    wanted = places.groupBy(KEY).agg(F.collect_set(F.struct("start", "windows", "shard", "split")).alias("wanted"))
 
     def with_text(data: Column, piece: Column) -> Column:
         first, size = (piece["start"] + 1).cast("int"), (piece["windows"] + window - 1).cast("int")
         return piece.withField("text", F.substring(data, first, size))
 
     pieces = let(F.col("text"), lambda data: F.transform("wanted", lambda piece: with_text(data, piece)))
-    return texts.join(scratch.save(wanted), KEY).select(*KEY, F.inline(pieces)), any_split
+    return texts.join(scratch.save(wanted), KEY).select(*KEY, F.inline(pieces))
 
 
 def _assign_shards(pieces: DataFrame, shard_pieces: int, scratch: Scratch) -> tuple[DataFrame, bool]:
