@@ -28,11 +28,12 @@ from tillhouse.llm.batches import SLICE_BYTES, slices
 from tillhouse.llm.corpus import id_order, read_table, whole_text, workspace
 from tillhouse.llm.warc_records import Archive, Record, encode, payload
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.sizing import shuffle_partitions
+from tillhouse.operators.sizing import estimated_bytes, shuffle_partitions
 from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import materialize
 
 DAMAGED = "damaged"
+SPLIT_BYTES = (1 << 18, 1 << 26)
 
 # The standard's name for a revisit whose payload equals that of an earlier record.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -77,17 +78,20 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 100, capt
     return records
 
 
-def read_warc(spark: SparkSession, path: str, split_bytes: int = 16 << 20) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, split_bytes: int | None = None) -> DataFrame:
     """Every record of the `.warc.gz` files under a path, read in ranges of `split_bytes` whatever their size.
 
     Columns are path, offset, length, record_type, record_id, url, headers (names in lower case) and payload.
     Bytes that are no sound record give a row of type `damaged`, and reading goes on after them. That is also the
     fate of an archive compressed as a whole instead of by record. Empty files and folders give no rows.
+    By default, ranges are as large as gives every task a few, within `SPLIT_BYTES`.
     """
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True).load(path)
+    tasks, (smallest, largest) = shuffle_partitions(spark), SPLIT_BYTES
+    split_bytes = split_bytes or min(max(estimated_bytes(files) // (4 * tasks), smallest), largest)
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes))
     ranges = files.select("path", "length", F.explode(starts).alias("start"))
-    spread = ranges.repartition(shuffle_partitions(spark), "path", "start")
+    spread = ranges.repartition(tasks, "path", "start")
     return spread.mapInArrow(partial(_read_ranges, split_bytes), from_arrow_schema(_RECORD))
 
 
