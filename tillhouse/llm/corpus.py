@@ -59,10 +59,11 @@ def workspace(spark: SparkSession) -> Iterator[Scratch]:
 
     A saved step never needs its shuffle files again, so Spark is told to release them as each step ends.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP).lower() == "false"
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         with Scratch(spark) as scratch:
             yield scratch
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
