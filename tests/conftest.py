@@ -12,6 +12,7 @@ from tests.runs import (
     Outcome,
     recorded_plans,
     run_in_batches,
+    run_in_two_parts,
     run_on_odd_rows,
     run_on_sample,
     run_plainly,
@@ -59,6 +60,7 @@ def job_runs(request, spark, odd_dir, tmp_path_factory) -> Iterator[dict[tuple[s
         "odd": (run_on_odd_rows, odd_dir),
         "one_batch": (partial(run_in_batches, 1), odd_dir),
         "many_batches": (partial(run_in_batches, 18), odd_dir),
+        "two_runs": (run_in_two_parts, odd_dir),
         "sample": (run_on_sample, "sf0.01"),
         "empty": (run_plainly, write_sources(tmp_path_factory.mktemp("empty"))),
     }

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import inspect
+import shutil
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from pathlib import Path
+from statistics import median_low
 from unittest.mock import patch
 from uuid import uuid4
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 
@@ -63,6 +67,17 @@ def run_in_batches(batches: int, spark: SparkSession, job: str, data_dir: str, o
     return _run(session, job, data_dir, out)
 
 
+def run_in_two_parts(spark: SparkSession, job: str, data_dir: str, out: str) -> Outcome:
+    """Run a stream on the earlier half of its input, and again once the rest has come."""
+    early = shutil.copytree(data_dir, f"{out}-early")
+    for table, order in ("transaction_feed", "arrival_no"), ("transaction_csv", "file_no"):
+        rows = pq.read_table(f"{data_dir}/{table}.parquet")
+        middle = median_low(set(rows[order].to_pylist()))
+        pq.write_table(rows.filter(pc.field(order) <= middle), f"{early}/{table}.parquet")
+    run_in_batches(1, spark, job, early, out)
+    return run_in_batches(1, spark, job, data_dir, out)
+
+
 def run_on_sample(spark: SparkSession, job: str, scale: str, out: str) -> Outcome:
     """Run without automatic broadcasts, so that joins take the paths that very large masters would."""
     session = without_broadcasts(spark)

@@ -39,8 +39,8 @@ def run(spark, tmp_path, tmp_path_factory):
     return run_job
 
 
-@after_running(*STREAMING_JOBS, on=["one_batch", "many_batches"])
-def test_the_number_of_batches_does_not_change_the_result(outcome):
+@after_running(*STREAMING_JOBS, on=["one_batch", "many_batches", "two_runs"])
+def test_the_number_of_batches_and_runs_does_not_change_the_result(outcome):
     outcome.assert_matches(outcome.job)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,10 +65,10 @@ def load_channel(inbox: Inbox, customers: DataFrame, products: DataFrame, wareho
 
 
 def stream_channel_into_warehouse(
-    spark: SparkSession, data_dir: str, out: str | None = None, database: str = DEFAULT_DATABASE
+    spark: SparkSession, data_dir: str, out: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Stream the second channel's files into the published star, and return the scorecard view over both channels."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out)
+    inputs, warehouse, database = Inputs(spark, data_dir), Warehouse(spark, out), database or _default_database(out)
     inbox, _ = side_by_side(
         spark,
         lambda: replay_deliveries(inputs.transaction_csv, TRANSACTION.names, warehouse.inbox("transaction_csv")),
@@ -78,17 +79,13 @@ def stream_channel_into_warehouse(
 
 
 def refresh_published_warehouse(
-    spark: SparkSession,
-    data_dir: str,
-    out: str | None = None,
-    year: int = DEFAULT_YEAR,
-    database: str = DEFAULT_DATABASE,
+    spark: SparkSession, data_dir: str, out: str | None = None, year: int = DEFAULT_YEAR, database: str | None = None
 ) -> DataFrame:
     """Extend the published star with the feed, verify it, publish all ten reports again, and return control totals.
 
     `booked_count` is what a table would hold without the feed. Loading a feed again, or in parts, gives the same.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out)
+    inputs, warehouse, database = Inputs(spark, data_dir), Warehouse(spark, out), database or _default_database(out)
     tables = published_star(inputs, warehouse)
     register_star(warehouse, database)
     append_feed_to_star(inputs.transaction_feed, booked_sales(spark, data_dir), inputs.customer_master, tables)
@@ -101,6 +98,11 @@ def refresh_published_warehouse(
     return materialize(_table_totals(star).unionByName(reports, allowMissingColumns=True))
 
 
+def _default_database(out: str | None) -> str:
+    """A trial run, which has no output folder, must not take over the names that SQL users rely on."""
+    return DEFAULT_DATABASE if out else f"{DEFAULT_DATABASE}_{uuid4().hex}"
+
+
 def _table_totals(star: Star) -> DataFrame:
     is_booked, booked_count = F.col("arrival_no").isNull(), F.count("booked").alias("booked_count")
 

@@ -11,6 +11,7 @@ from tillhouse.reports.scorecard_view import scorecard_query
 from tillhouse.reports.stores import SCORECARD_VIEW
 from tillhouse.sources.catalog import qualified, register_tables
 from tillhouse.sources.inputs import Inputs
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.model import DIMENSIONS, FACT_SALES
 from tillhouse.star.rebuild import STAR, build_star
@@ -45,4 +46,4 @@ def publish_star_catalog(
         spark.table(qualified(database, name)).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         for name in register_star(warehouse, database)
     ]
-    return reduce(DataFrame.unionByName, counts)
+    return materialize(reduce(DataFrame.unionByName, counts))
