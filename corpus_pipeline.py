@@ -18,6 +18,9 @@ from tillhouse.llm.repeated_passages import cut_later_copies
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.sources.scratch import materialize
 
+# Fifty words of five bytes, spaces included. Words of prose are longer, so a passage of over fifty is caught.
+PASSAGE_BYTES = 250
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that a classifier learnt from the labelled documents rejects. A null text scores as empty."""
@@ -30,8 +33,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut all but the first copy of each passage of 400 bytes, drop the rows left blank by that, and recount."""
-    return cut_later_copies(docs, min_bytes=400).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut all but the first copy of each repeated passage, drop the rows left blank by that, and recount."""
+    return cut_later_copies(docs, PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
