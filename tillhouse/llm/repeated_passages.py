@@ -30,6 +30,7 @@ from tillhouse.llm.expressions import let, or_empty, total
 from tillhouse.llm.minimizers import cut_pieces
 from tillhouse.llm.suffix_array import SuffixArray
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.sizing import shuffle_partitions
 from tillhouse.sources.scratch import Scratch, materialize
 
 # What a shard finds out about a run of suffixes.
@@ -37,6 +38,8 @@ _LATER_COPY, _COPIED, _UNDECIDED = 0, 1, 2
 _FIRST_GRAM = 64
 # Each further pass leaves a window this many times fewer grams, until the window is its own only gram.
 _NARROWING = 20
+# The usual shard, and each part of a split minimizer, is this many times smaller than an unsplit one may be.
+_HEADROOM = 4
 _PLACE_FIELDS = f"{KEY_FIELDS}, start long, windows long"
 
 
@@ -50,8 +53,8 @@ def find_repeated_spans(
     equal in id and text are one document, and ties in id go by a hash of the text. `shard_pieces` bounds the
     memory of a task and does not affect the result.
     """
-    if min_bytes < 1 or shard_pieces < 2:
-        raise ValueError("min_bytes must be at least 1, and shard_pieces at least 2")
+    if min_bytes < 1 or shard_pieces < 2 * _HEADROOM:
+        raise ValueError(f"min_bytes must be at least 1, and shard_pieces at least {2 * _HEADROOM}")
     texts = documents.select(*key_columns(), whole_text().cast("binary").alias("text"))
     grams = min_bytes - min(_FIRST_GRAM, (min_bytes + 1) // 2) + 1
     with workspace(documents.sparkSession) as scratch:
@@ -139,8 +142,9 @@ def _assign_shards(pieces: DataFrame, shard_pieces: int, scratch: Scratch) -> tu
     counts = pieces.groupBy("minimizer").count().where("count > 1")
     is_split = F.col("count") > shard_pieces
     counts, shared = scratch.save_measured(counts, pieces=F.sum("count"), split=F.count_if(is_split))
-    shards = 1 + 4 * (shared["pieces"] or 0) // shard_pieces
-    part = F.pmod(F.xxhash64(*KEY, "start", "minimizer"), F.ceil(F.col("count") / shard_pieces))
+    shards = 1 + (shared["pieces"] or 0) * _HEADROOM // shard_pieces
+    parts = F.when(is_split, F.ceil(F.col("count") * _HEADROOM / shard_pieces)).otherwise(1)
+    part = F.pmod(F.xxhash64(*KEY, "start", "minimizer"), parts)
     shard = F.pmod(F.pmod(F.xxhash64("minimizer"), F.lit(shards)) + part, F.lit(shards))
     assigned = lookup(pieces, counts, "minimizer", "inner").withColumns({"shard": shard, "split": is_split})
     return assigned.drop("minimizer", "count"), shared["split"] > 0
@@ -150,7 +154,10 @@ def _search_shards(pieces: DataFrame, window: int) -> DataFrame:
     def search(shard: pa.Table) -> pa.Table:
         return _search(shard.sort_by([(name, "ascending") for name in (*KEY, "start")]), window)
 
-    return pieces.groupBy("shard").applyInArrow(search, f"{_PLACE_FIELDS}, finding int, text binary")
+    # Dealing the shards out in turn loads the tasks more evenly than hashing them would.
+    tasks = shuffle_partitions(pieces.sparkSession)
+    dealt = pieces.withColumn("task", (F.col("shard") % tasks).cast("int")).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "shard").applyInArrow(search, f"{_PLACE_FIELDS}, finding int, text binary")
 
 
 def _search(pieces: pa.Table, window: int) -> pa.Table:
