@@ -45,6 +45,14 @@ def test_length_makes_no_text_toxic_and_hides_no_insult(spark, toxicity_model):
     assert Counter((row.doc_id, row.score >= 0.3) for row in scored) == Counter((n, n == 2) for n, _ in rows)
 
 
+def test_a_much_copied_toxic_text_does_not_make_its_ordinary_words_toxic(spark):
+    rows = [(n, f"{prose(n, 60)} {'snarg' * (n % 10 == 0)}") for n in range(200)]
+    rows += [(10 * n, f"{prose(999, 60)}. snarg") for n in range(20, 120)]
+    model = fit_toxicity(documents(spark, rows), labels(spark, [(n, int(n % 10 == 0)) for n, _ in rows], "toxic"))
+    scored = score_toxicity(documents(spark, [(1, prose(999, 60)), (2, "snarg")]), model)
+    assert {row.doc_id: row.score >= 0.3 for row in scored.collect()} == {1: False, 2: True}
+
+
 def test_the_sum_of_squares_gives_the_sum_over_all_pairs():
     rng = np.random.default_rng(1)
     weights, factors, values = rng.normal(size=9), rng.normal(size=(3, 9)), rng.normal(size=9)

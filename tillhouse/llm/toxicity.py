@@ -54,14 +54,15 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most `max_examples` labelled documents, chosen as `labelled_sample` describes.
 
-    Spark counts every word and stem of the sample and keeps the `max_cues` most telling. Only their occurrences
-    reach the optimiser. Without examples of both kinds there are no cues, and every text gets the smoothed share
-    of toxic examples, which is 0.05 if there are none at all.
+    Copies count once, or every word of a much-copied text would look telling. Spark counts all words and stems
+    and keeps the `max_cues` most telling, and only their occurrences reach the optimiser. Without examples of both
+    kinds there are no cues, and every text gets the smoothed share of toxic examples: 0.05 if there are none at all.
     """
     with workspace(documents.sparkSession) as scratch:
         sample = labelled_sample(documents, labels, label, max_examples, scratch)
+        sample = scratch.save(sample.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id")))
         cues, evidence = _telling_features(sample, max_cues)
-        bag_fields = "doc_id long, label int, sentence array<long>, cue array<long>"
+        bag_fields = "doc_id long, label int, sentence array<int>, cue array<int>"
         bags = sample.mapInArrow(partial(_bags, cues), bag_fields).toArrow().sort_by("doc_id")
     weights, leak = _fit_noisy_or(bags, evidence)
     return ToxicityModel(cues[weights >= _LEAST_WEIGHT], weights[weights >= _LEAST_WEIGHT], leak)
@@ -152,7 +153,8 @@ def _bags(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         sentences, holders, found = _find_cues(texts, index)
         owners = sentences.owners[holders]
         within_bag = holders - np.searchsorted(sentences.owners, owners)
-        lists = {"sentence": list_column(owners, within_bag, len(texts)), "cue": list_column(owners, found, len(texts))}
+        numbers = {"sentence": within_bag, "cue": found}
+        lists = {name: list_column(owners, values.astype(np.int32), len(texts)) for name, values in numbers.items()}
         yield pa.record_batch({"doc_id": batch["doc_id"].cast(pa.int64()), "label": batch["label"], **lists})
 
 
@@ -176,21 +178,22 @@ def _ceilings(evidence: np.ndarray, toxic: np.ndarray, bag: np.ndarray, cue: np.
 def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray) -> tuple[np.ndarray, float]:
     """Maximise the likelihood of the bag labels over the leak and sparse cue weights from 0 to their ceilings.
 
-    At first each step hides some sentences, or an insult that always came with another would never be learnt.
+    Each step hides some sentences, or an insult that always came with another would never be learnt.
     """
     toxic, n_cues = bags["label"].to_numpy() == 1, len(evidence)
     if not n_cues:
         return np.empty(0), float(np.log((toxic.sum() + 0.05) / ((~toxic).sum() + 0.95)))
-    cue = pc.list_flatten(bags["cue"]).to_numpy()
+    place, cue = (pc.list_flatten(bags[name]).to_numpy() for name in ("sentence", "cue"))
     bag = np.repeat(np.arange(len(bags)), pc.list_value_length(bags["cue"]).to_numpy())
-    opens = (np.diff(bag, prepend=-1) != 0) | (np.diff(pc.list_flatten(bags["sentence"]).to_numpy(), prepend=-1) != 0)
+    ceilings = _ceilings(evidence, toxic, bag, cue)
+    bag, place, cue = np.array([bag, place, cue])[:, ceilings[cue] > 0]
+    opens = (np.diff(bag, prepend=-1) != 0) | (np.diff(place, prepend=-1) != 0)
     owners, sentence = bag[opens], np.cumsum(opens) - 1
 
-    ceilings = _ceilings(evidence, toxic, bag, cue)
     weights, leak = np.minimum(ceilings, 2.0), np.array([-4.0])
     optimiser, random = Adam([weights, leak], rate=0.1), np.random.default_rng(0)
     for _ in range(_STEPS):
-        logits = _BASE_LOGIT + np.bincount(sentence, weights[cue])
+        logits = _BASE_LOGIT + np.bincount(sentence, weights[cue], len(owners))
         logits[random.random(len(logits)) < _DROPOUT] = -np.inf
         hazards = np.minimum(_hazards(logits, owners, len(bags), leak[0]), 50)
         by_bag = np.where(toxic, -1 / np.expm1(hazards), 1.0)
