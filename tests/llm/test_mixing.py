@@ -5,8 +5,10 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
+from tests.runs import without_broadcasts
 from tests.support import bag, sample_dir
 from tillhouse.llm.mixing import mix_sources, named_weights, plan_mix, repeating_weights, source_mix
 
@@ -55,6 +57,18 @@ def test_rows_are_emitted_with_their_columns_as_often_as_planned(spark):
     assert bag(mixed.select("doc_id", "copy_no")) == Counter([*expected, *((9005, copy) for copy in (1, 2, 3, 4))])
 
 
+def test_a_much_repeated_row_is_planned_and_emitted_by_many_tasks(spark):
+    session = without_broadcasts(spark)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    corpus = session.range(0, 30_000, 1, 4).selectExpr("least(id, 10) AS doc_id", "'a b' AS text", "'web' AS source")
+    planned = bag(plan_mix(corpus, repeating_weights(1)).select(F.input_file_name()))
+    assert max(planned.values()) < planned.total() * 0.7
+
+    mixed = mix_sources(corpus, repeating_weights(1), budget=2).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.copy_no for row in mixed if row.doc_id == 10) == list(range(1, 59_981))
+    assert len(mixed) == 60_000 and max(Counter(row.task for row in mixed).values()) < 20_000
+
+
 def test_no_words_and_no_rows_give_an_empty_mix(spark):
     assert bag(plan_mix(documents(spark, [(1, None)]), repeating_weights(1)).select("target", "taken")) == {(0, 0): 1}
     assert mix_sources(documents(spark, []), repeating_weights(1)).isEmpty()

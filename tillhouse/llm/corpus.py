@@ -8,7 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import Scratch
+from tillhouse.operators.lookup import lookup
+from tillhouse.sources.scratch import Scratch, materialize
 
 # Identifies a document even where ids are null or repeated, and puts documents in order of id.
 KEY = ["id_order", "content_hash"]
@@ -44,13 +45,22 @@ def packed(documents: DataFrame, *also: Column) -> DataFrame:
 
 
 def one_row_each(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Join each `chosen` key to one of the packed `rows`. Its `n_rows` says how many of them have that key.
+    """Join each saved, `chosen` key to one of the `rows`. Its `n_rows` says how many of them have that key."""
+    return DataFrame.unionByName(*single_and_repeated(rows, chosen))
 
-    Only the keys that are repeated pay for removing duplicates.
+
+def single_and_repeated(rows: DataFrame, chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`one_row_each` in two parts: for the keys that one row has, and for those that several have.
+
+    Only the latter pay for removing duplicates, which every task does for its own rows before they meet.
     """
-    single = rows.join(chosen.where("n_rows = 1"), KEY)
-    repeated = rows.join(chosen.where("n_rows > 1"), KEY).dropDuplicates(KEY)
-    return single.unionByName(repeated)
+    repeated_keys = chosen.where("n_rows > 1").select(KEY)
+    single, repeated = rows, rows.limit(0)
+    if not repeated_keys.isEmpty():
+        repeated_keys = materialize(repeated_keys)
+        single = lookup(rows, repeated_keys, KEY, "left_anti")
+        repeated = lookup(rows, repeated_keys, KEY, "left_semi").dropDuplicates(KEY)
+    return single.join(chosen, KEY), repeated.join(chosen, KEY)
 
 
 @contextmanager

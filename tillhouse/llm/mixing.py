@@ -12,9 +12,10 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import KEY, key_columns, one_row_each, packed, read_table, whole_text, workspace
+from tillhouse.llm.corpus import KEY, key_columns, packed, read_table, single_and_repeated, whole_text, workspace
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.numbering import OrderedRows
+from tillhouse.operators.sizing import shuffle_partitions
 from tillhouse.sources.scratch import Scratch, materialize
 
 # Gives a source's weight from its name and its place, from 0, in order of code points with null last.
@@ -22,6 +23,8 @@ Weights = Callable[[Column, Column], Column]
 
 # Expectations are summed as decimals, so that neighbours agree exactly on the point between them.
 _EXACT = "decimal(24,15)"
+# The copies of a repeated row are emitted in runs of this many, which are spread over the tasks.
+_COPIES_PER_RUN = 1024
 
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Weights:
@@ -58,9 +61,10 @@ def plan_mix(
         F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
     )
     with workspace(documents.sparkSession) as scratch:
-        sized = scratch.save(sized)
+        # The number breaks ties among repeated rows, so that they are cut into slices like any others.
+        sized = scratch.save(sized.withColumn("row_no", F.monotonically_increasing_id()))
         targets = _targets(sized, weights, budget, max_epochs, scratch)
-        order = [F.desc("size"), *KEY]
+        order = [F.desc("size"), *KEY, "row_no"]
         in_line = OrderedRows(lookup(sized, targets, "source_order"), ["source_order"], order, scratch)
 
         rate = F.least(F.col("target") / F.col("source_size"), F.lit(max_epochs))
@@ -83,8 +87,13 @@ def mix_sources(
     """
     plan = plan_mix(documents, weights, budget, max_epochs, seed)
     taken = plan.groupBy(KEY).agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows")).where("copies > 0")
-    rows = one_row_each(packed(documents.drop("copy_no"), F.col("source").cast("string")), materialize(taken))
-    return rows.select("row.*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy_no"))
+    rows = packed(documents.drop("copy_no"), F.col("source").cast("string"))
+    single, repeated = single_and_repeated(rows, materialize(taken))
+    first = F.explode(F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_RUN)))
+    spread = repeated.withColumn("first", first).repartition(shuffle_partitions(rows.sparkSession), *KEY, "first")
+    runs = single.withColumn("first", first).unionByName(spread)
+    last = F.least("copies", F.col("first") + _COPIES_PER_RUN - 1)
+    return runs.select("row.*", F.explode(F.sequence("first", last)).alias("copy_no"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
