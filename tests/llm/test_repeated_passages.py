@@ -3,7 +3,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 from tests.support import bag, sample_dir
+from tillhouse.llm import repeated_passages
 from tillhouse.llm.batches import Texts
 from tillhouse.llm.corpus import read_table
 from tillhouse.llm.minimizers import cut_pieces
@@ -63,6 +64,16 @@ def test_pieces_hold_each_window_once_and_equal_windows_share_a_minimizer(window
     assert seen == Counter((n, start) for n, text in enumerate(texts) for start in range(len(text) - window + 1))
 
 
+@pytest.mark.parametrize("text", [prose(1, 60), prose(2, 20_000), "ab" * 900], ids=["short", "long", "periodic"])
+def test_equal_texts_are_cut_alike_wherever_they_lie_in_a_batch(text):
+    texts = [part.encode() for n in range(600_000 // len(text)) for part in (text, prose(n, n % 9))]
+    cuts = defaultdict(list)
+    for block in cut_pieces(Texts.joining(texts), 60, 30, seed=0):
+        for owner, *piece in zip(*block):
+            cuts[owner].append(piece)
+    assert cuts[0] and all(cuts[owner] == cuts[0] for owner in range(0, len(texts), 2))
+
+
 @given(st.text("abc", max_size=40), st.integers(0, 99))
 @settings(deadline=None, max_examples=500)
 def test_a_piece_with_a_minimizer_of_its_own_repeats_nothing(text, seed):
@@ -86,6 +97,19 @@ def test_spans_equal_brute_force_also_where_hot_minimizers_are_split(spark, keep
     assert spans_by_id(documents(spark, rows), 60, keep_first, shard_pieces) == expected
 
 
+def test_a_much_repeated_row_reaches_the_shards_only_once(spark, monkeypatch):
+    search, shard_sizes = repeated_passages._search_shards, []
+
+    def watched_search(pieces, window):
+        shard_sizes.extend(bag(pieces.select("shard")).values())
+        return search(pieces, window)
+
+    monkeypatch.setattr(repeated_passages, "_search_shards", watched_search)
+    rows = [(1, prose(1, 30)), (2, prose(2, 30) + prose(1, 30))]
+    assert spans_by_id(documents(spark, rows + rows[1:] * 2000), 60, False, 64) == brute_force(rows, 60, False)
+    assert max(shard_sizes) <= 64
+
+
 def test_no_match_crosses_from_one_document_into_the_next(spark):
     text = prose(1, 60)[:150]
     assert spans_by_id(documents(spark, [(1, text[:75]), (2, text[75:]), (3, text)], 1), 100) == {}

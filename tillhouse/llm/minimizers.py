@@ -7,6 +7,7 @@ the window's bytes alone and changes rarely as the window slides, so a text fall
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,12 +31,11 @@ def cut_pieces(texts: Texts, window: int, gram: int, seed: int) -> Iterator[Piec
     """Put every window of every text into exactly one piece, of at most `window` windows.
 
     A run is also cut where its minimizer first comes again, so a piece that is the only one with its minimizer
-    has no window twice.
+    has no window twice. Equal texts are cut alike wherever they lie, or a repeated row would match itself.
     """
-    for first in range(0, len(texts.data) - window + 1, _WINDOWS_AT_ONCE):
-        hashes = _gram_hashes(texts.data[first : first + _WINDOWS_AT_ONCE + window - 1], gram, seed)
+    for first, last in _blocks(texts, window):
+        hashes = _gram_hashes(texts.data[first : last + window - 1], gram, seed)
         least = _sliding_minimum(hashes, window - gram + 1)
-        last = first + len(least)
 
         ends = texts.offsets[np.searchsorted(texts.offsets, first) : np.searchsorted(texts.offsets, last + window)]
         changes = first + 1 + np.flatnonzero(least[1:] != least[:-1])
@@ -51,6 +51,14 @@ def cut_pieces(texts: Texts, window: int, gram: int, seed: int) -> Iterator[Piec
         yield Pieces(owners[run], starts - texts.offsets[owners[run]], windows, least[starts - first].view(np.int64))
 
 
+def _blocks(texts: Texts, window: int) -> Iterator[tuple[int, int]]:
+    """Ranges of windows to hash at once. Each begins with a text, or a whole number of full blocks into one."""
+    owners, parts = enumerate_runs(-(-np.diff(texts.offsets) // _WINDOWS_AT_ONCE))
+    allowed, end = texts.offsets[owners] + parts * _WINDOWS_AT_ONCE, len(texts.data) - window + 1
+    is_first_in_reach = np.diff(allowed // _WINDOWS_AT_ONCE, prepend=-1) > 0
+    return pairwise([*allowed[is_first_in_reach & (allowed < end)].tolist(), end])
+
+
 def _gram_hashes(data: bytes, gram: int, seed: int) -> np.ndarray:
     """A hash of the `gram` bytes at each position, made by combining those of ever longer grams."""
     length = min(gram, 8)

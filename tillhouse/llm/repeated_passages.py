@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Texts, enumerate_runs, small_batches
-from tillhouse.llm.corpus import KEY, KEY_FIELDS, key_columns, packed, read_table, whole_text, workspace
+from tillhouse.llm.corpus import KEY, KEY_FIELDS, key_columns, one_row_each, packed, read_table, whole_text, workspace
 from tillhouse.llm.expressions import let, or_empty, total
 from tillhouse.llm.minimizers import cut_pieces
 from tillhouse.llm.suffix_array import SuffixArray
@@ -126,15 +126,16 @@ def _pieces(stretches: DataFrame, window: int, grams: int, seed: int, with_text:
 
 
 def _fetch_text(places: DataFrame, texts: DataFrame, window: int, scratch: Scratch) -> DataFrame:
-    """Give pieces their `text`. They travel to their document together, so that it is joined only once."""
-    wanted = places.groupBy(KEY).agg(F.collect_set(F.struct("start", "windows", "shard", "split")).alias("wanted"))
+    """Give pieces their `text`. They travel to their document together, so that one copy of it is joined once."""
+    distinct = F.collect_set(F.struct("start", "windows", "shard", "split"))
+    wanted = places.groupBy(KEY).agg(distinct.alias("wanted"), (F.count("*") / F.size(distinct)).alias("n_rows"))
 
     def with_text(data: Column, piece: Column) -> Column:
         first, size = (piece["start"] + 1).cast("int"), (piece["windows"] + window - 1).cast("int")
         return piece.withField("text", F.substring(data, first, size))
 
     pieces = let(F.col("text"), lambda data: F.transform("wanted", lambda piece: with_text(data, piece)))
-    return texts.join(scratch.save(wanted), KEY).select(*KEY, F.inline(pieces))
+    return one_row_each(texts, scratch.save(wanted)).select(*KEY, F.inline(pieces))
 
 
 def _assign_shards(pieces: DataFrame, shard_pieces: int, scratch: Scratch) -> tuple[DataFrame, bool]:
@@ -162,8 +163,6 @@ def _search_shards(pieces: DataFrame, window: int) -> DataFrame:
 
 def _search(pieces: pa.Table, window: int) -> pa.Table:
     """The findings among pieces in corpus order. Of equal pieces only the first has to enter the suffix array."""
-    places = np.column_stack([pieces[name].to_numpy() for name in (*KEY, "start")])
-    pieces = pieces.filter(np.concatenate([[True], (places[1:] != places[:-1]).any(axis=1)]))
     wording = pc.dictionary_encode(pieces["text"].combine_chunks())
     _, firsts, copies = np.unique(wording.indices.to_numpy(), return_index=True, return_counts=True)
     texts, windows = Texts.of(wording.dictionary), pieces["windows"].to_numpy()
