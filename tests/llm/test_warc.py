@@ -7,11 +7,13 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpora import assert_matches_sql, prose, with_clashing_columns
 from tests.support import bag, frame, sample_dir
 from tillhouse.llm.warc import archived_pages, read_warc, resolve_revisits, write_warc
-from tillhouse.llm.warc_records import GZIP_MAGIC, Archive, encode
+from tillhouse.llm.warc_records import GZIP_MAGIC, Archive, Record, encode, http_headers_and_payload
 
 PAGE = "page_id long, url string, html string"
 # Made up for the tests, like the damaged archives below.
@@ -54,6 +56,50 @@ def test_damage_is_reported_once_and_the_records_around_it_are_read(size):
     assert read_in_ranges(b"".join(parts), size) == [(len(part), part == sound) for part in parts]
 
 
+@given(st.lists(st.integers(0, 6), max_size=14), st.integers(900, 90_000))
+@settings(deadline=None, database=None)
+def test_any_ranges_find_what_one_walk_through_the_archive_finds(kinds, size):
+    noise = random.Random(3).randbytes(80_000)
+    small, large = member(noise[:900]), member(noise)
+    nested, long_nested = member(small * 3, stored=True), member(small * 150, stored=True)
+    parts = [small, large, nested, long_nested, small[:-9], long_nested[:-9], noise[:50]]
+    data = b"".join(parts[kind] for kind in kinds)
+    assert read_in_ranges(data, size) == read_in_ranges(data, len(data) + 1)
+
+
+def test_a_range_is_read_from_close_by_however_much_damage_lies_before_it():
+    class WatchedFile(io.BytesIO):
+        def seek(self, offset: int) -> int:
+            offsets.append(offset)
+            return super().seek(offset)
+
+    rng, size = random.Random(2), 200_000
+    data = b"".join(member(rng.randbytes(4000))[: -9 if n % 5 == 0 else None] for n in range(3000))
+    for start in range(0, len(data), size):
+        offsets = []
+        assert list(Archive(WatchedFile(data), len(data)).records(start, start + size))
+        assert start - min(offsets) < len(data) / 5
+
+
+@pytest.mark.parametrize(
+    ("body", "expected"),
+    [
+        (b"3\r\nabc\r\nA;name=value\r\n0\r\n\r\n12345\r\n0\r\nTrailer: x\r\n\r\n", b"abc0\r\n\r\n12345"),
+        (b"0\r\n\r\n", b""),
+        (b"<p>joined by the crawler", b"<p>joined by the crawler"),
+        (b"3\r\nabc\r\nFFFFFFFFFFFFFFFFFF\r\ncut", b"3\r\nabc\r\nFFFFFFFFFFFFFFFFFF\r\ncut"),
+    ],
+)
+def test_chunks_are_joined_only_where_they_are_announced_and_complete(body, expected):
+    def split(content_type: str, head: str) -> tuple:
+        return http_headers_and_payload(Record(0, 0, {"content-type": content_type}, head.encode() + body))
+
+    plain, chunked = "HTTP/1.1 200 OK", "HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked"
+    assert split("application/http", f"{chunked}\r\n\r\n") == (chunked, expected)
+    assert split("application/http", f"{plain}\r\n\r\n") == (plain, body)
+    assert split("text/plain", "") == (None, body)
+
+
 def test_pages_survive_the_round_trip_however_the_archives_are_split(spark, tmp_path):
     rows, folder = [*PAGES, PAGES[1], (None, None, "é" * 50), (None, None, None)], str(tmp_path / "crawl 100%")
     assert write_warc(with_clashing_columns(frame(spark, rows, PAGE)).repartition(2), folder) == len(rows)

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm.batches import SLICE_BYTES, slices
 from tillhouse.llm.corpus import id_order, read_table, whole_text, workspace
-from tillhouse.llm.warc_records import Archive, Record, encode, payload
+from tillhouse.llm.warc_records import Archive, Record, encode, http_headers_and_payload
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.sizing import estimated_bytes, shuffle_partitions
 from tillhouse.sources.files import Location
@@ -47,6 +47,7 @@ _RECORD = pa.schema(
         "record_id": pa.string(),
         "url": pa.string(),
         "headers": pa.map_(pa.string(), pa.string()),
+        "http_headers": pa.string(),
         "payload": pa.binary(),
     }
 )
@@ -81,7 +82,8 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 100, capt
 def read_warc(spark: SparkSession, path: str, split_bytes: int | None = None) -> DataFrame:
     """Every record of the `.warc.gz` files under a path, read in ranges of `split_bytes` whatever their size.
 
-    Columns are path, offset, length, record_type, record_id, url, headers (names in lower case) and payload.
+    Columns are path, offset, length, record_type, record_id, url, headers (names in lower case), http_headers
+    (as sent; null for other records) and payload, whose chunks are joined and whose content encoding is kept.
     Bytes that are no sound record give a row of type `damaged`, and reading goes on after them. That is also the
     fate of an archive compressed as a whole instead of by record. Empty files and folders give no rows.
     By default, ranges are as large as gives every task a few, within `SPLIT_BYTES`.
@@ -184,6 +186,7 @@ def _write_file(folder: str, date: str, batches: Iterator[pa.RecordBatch]) -> It
 
 
 def _describe(path: str, record: Record) -> dict:
+    http_headers, payload = http_headers_and_payload(record)
     return {
         "path": path,
         "offset": record.start,
@@ -192,7 +195,8 @@ def _describe(path: str, record: Record) -> dict:
         "record_id": record.headers.get("warc-record-id"),
         "url": record.headers.get("warc-target-uri"),
         "headers": record.headers,
-        "payload": payload(record),
+        "http_headers": http_headers,
+        "payload": payload,
     }
 
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import gzip
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
+import numpy as np
+
 GZIP_MAGIC = b"\x1f\x8b\x08"
 
 _END_OF_HEADERS = b"\r\n\r\n"
@@ -14,8 +17,10 @@ _VERSIONS = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _GZIP_FRAMING = 31
 _MAX_HEADER_BYTES = 1 << 24
 _STEP_BYTES, _READ_AHEAD = 1 << 13, 1 << 20
-# Deflate can hold no more than this many bytes verbatim without a break.
-_LONGEST_STORED_BLOCK = 65_535
+# Deflate holds bytes verbatim only in stored blocks, which open with their 16-bit length and its complement.
+_STORED_HEADER_BYTES, _LONGEST_STORED_BLOCK = 4, 65_535
+_CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked\b", re.IGNORECASE | re.MULTILINE)
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
 class Record(NamedTuple):
@@ -34,10 +39,26 @@ def encode(headers: Mapping[str, object], block: bytes) -> bytes:
     return gzip.compress("\r\n".join(lines).encode() + _END_OF_HEADERS + block + _END_OF_HEADERS, 4, mtime=0)
 
 
-def payload(record: Record) -> bytes:
-    """A record's block, without the HTTP headers if it is an HTTP message."""
-    is_http = record.headers.get("content-type", "").startswith("application/http")
-    return record.block.partition(_END_OF_HEADERS)[2] if is_http else record.block
+def http_headers_and_payload(record: Record) -> tuple[str | None, bytes]:
+    """The start line and headers of an HTTP message and its body, chunks joined. Any other block is all payload."""
+    if not record.headers.get("content-type", "").startswith("application/http"):
+        return None, record.block
+    head, _, body = record.block.partition(_END_OF_HEADERS)
+    return head.decode("latin-1"), _join_chunks(body) if _CHUNKED.search(head) else body
+
+
+def _join_chunks(body: bytes) -> bytes:
+    """Undo chunked transfer. Some crawlers do so and leave the header, so a body of any other form stays as it is."""
+    chunks, at = [], 0
+    while opening := _CHUNK_SIZE.match(body, at):
+        end = opening.end() + int(opening[1], 16)
+        if end == opening.end():
+            return b"".join(chunks)
+        if body[end : end + 2] != b"\r\n":
+            break
+        chunks.append(body[opening.end() : end])
+        at = end + 2
+    return body
 
 
 class _Head(NamedTuple):
@@ -88,17 +109,30 @@ class Archive:
     def _entry_point(self, start: int, end: int) -> int:
         """The offset of a true record from which to walk to those of a range.
 
-        A payload may hold another archive verbatim, whose members decode too. But their chain must break where
-        the stored block ends. So a candidate is trusted if its chain outlasts any such block, or ends with the
-        file; in the rare other case the walk starts from the beginning.
+        A payload may hold another archive verbatim, whose members decode too. While the candidate could be one
+        of those, the search begins again twice as far before the range.
         """
-        first = at = self._next_member(start, end) if start else 0
-        while start and at < min(first + _LONGEST_STORED_BLOCK + 1, self._size):
+        back = 0
+        while start > back:
+            candidate = self._next_member(start - back, end)
+            if candidate == self._size or not self._may_be_nested(candidate):
+                return candidate
+            back = max(2 * back, _LONGEST_STORED_BLOCK)
+        return 0
+
+    def _may_be_nested(self, start: int) -> bool:
+        """Whether the chain of records from an offset breaks within what looks like a stored block around it."""
+        first = max(start - _STORED_HEADER_BYTES - _LONGEST_STORED_BLOCK, 0)
+        before = np.frombuffer(self._read(first, start - first), np.uint8).astype(np.int64)
+        lengths = before[:-1] | before[1:] << 8
+        blocks = np.flatnonzero(lengths[:-2] + lengths[2:] == _LONGEST_STORED_BLOCK)
+        at, block_end = start, (first + blocks + _STORED_HEADER_BYTES + lengths[blocks]).max(initial=0)
+        while at <= block_end and at < self._size:
             record = self._decode(at)
             if not record:
-                return 0
+                return True
             at = record.end
-        return first
+        return False
 
     def _next_member(self, start: int, end: int) -> int:
         """The first offset in a range at which a record decodes, or the size of the archive."""
