@@ -7,8 +7,9 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
+from tests.runs import without_broadcasts
 from tests.support import bag, frame, physical_plan
-from tillhouse.llm.fingerprints import compare_versions, fingerprint_documents
+from tillhouse.llm.fingerprints import compare_snapshots, compare_versions, fingerprint_documents
 
 VERSIONS = "doc_id long, text string, revised string"
 
@@ -61,3 +62,26 @@ def test_no_rows_give_none_and_the_plan_needs_neither_python_nor_a_shuffle(spark
     assert fingerprint_documents(documents(spark, [])).isEmpty()
     plan = physical_plan(compare_versions(spark.range(9).selectExpr("string(id) text", "'x' revised"), "revised"))
     assert "Python" not in plan and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_snapshots_are_matched_by_id_and_compared_by_tree(spark, broadcasts):
+    session, long_text = spark if broadcasts else without_broadcasts(spark), prose(1, 100_000)
+    edits = [(1, "a\nb\nc", "a\nB\nc\nd"), (2, None, "x"), (3, long_text, f"new\n{long_text}"), (9005, "p", "q")]
+    removed, added = [(4, "gone"), (None, "lost"), (6, "one"), (6, "two")], [(5, ""), (None, "found"), (6, "three")]
+    old = documents(session, [*odd_rows(), *removed, *[(n, text) for n, text, _ in edits] * 2])
+    new = documents(session, [*odd_rows(), *added, *((n, text) for n, _, text in edits)])
+    found = compare_snapshots(with_clashing_columns(old), new)
+
+    expected = {(n, "unchanged", root(text), root(text)) for n, text in odd_rows()}
+    expected |= {(n, "removed", root(text), None) for n, text in removed}
+    expected |= {(n, "added", None, root(text)) for n, text in added}
+    expected |= {(n, "edited", root(a), root(b)) for n, a, b in edits}
+    assert bag(found.select("doc_id", "change", "old_fingerprint", "new_fingerprint")) == Counter(expected)
+    located = {row.doc_id: (row.likeness, row.removed, row.added) for row in found.dropna().collect()}
+    assert located == {n: differences(a, b)[1:4] for n, a, b in edits}
+
+
+def test_everything_is_added_to_an_empty_snapshot(spark):
+    found = compare_snapshots(documents(spark, []), documents(spark, [(1, "a"), (2, None)]))
+    assert bag(found.select("doc_id", "change")) == {(1, "added"): 1, (2, "added"): 1}

@@ -2,6 +2,7 @@
 
 from tillhouse.cli import run_command
 from tillhouse.llm.decontamination import benchmark_overlap
+from tillhouse.llm.fingerprints import snapshot_changes
 from tillhouse.llm.language_models import cross_entropy_differences
 from tillhouse.llm.licenses import license_findings
 from tillhouse.llm.mixing import source_mix
@@ -18,6 +19,7 @@ JOBS = [
     toxicity_scores,
     cross_entropy_differences,
     license_findings,
+    snapshot_changes,
     near_duplicate_groups,
     repeated_bytes,
     benchmark_overlap,

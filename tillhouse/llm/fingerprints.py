@@ -7,11 +7,13 @@ they were. Equal roots mean equal texts, and edits are found by descending only
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import whole_text
+from tillhouse.llm.corpus import read_table, whole_text, workspace
 from tillhouse.llm.expressions import let, total
+from tillhouse.operators.lookup import lookup
+from tillhouse.sources.scratch import materialize
 
 # A quarter of all hexadecimal hashes sort before this.
 _SECTION_END_BELOW = "4"
@@ -83,6 +85,42 @@ def compare_versions(documents: DataFrame, *versions: str) -> DataFrame:
     return built.select("row", original["root"].alias("fingerprint"), *(compared(v).alias(v) for v in versions))
 
 
+def compare_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What became of each document between two snapshots of a corpus: doc_id, `change` and both fingerprints.
+
+    A text that an id has in both is 'unchanged'. An id that lost one text and gained one is 'edited', and has the
+    likeness and paragraphs of `compare_trees`. Any other text is 'removed' or 'added', also under a null id.
+    Only roots are shuffled, and the trees of the edited documents. Repeated rows count once, a null text is empty,
+    and other columns are ignored.
+    """
+    with workspace(old.sparkSession) as scratch:
+        trees = {"old": scratch.save(fingerprint_documents(old)), "new": scratch.save(fingerprint_documents(new))}
+        roots = [f"{side}_fingerprint" for side in trees]
+        before, after = (rows.withColumn(root, F.col("fingerprint")) for rows, root in zip(trees.values(), roots))
+        both_roots = [F.max(root).alias(root) for root in roots]
+        versions = before.unionByName(after, allowMissingColumns=True).groupBy("doc_id", "fingerprint")
+        change = F.when(F.isnull(roots[0]), "added").when(F.isnull(roots[1]), "removed").otherwise("unchanged")
+        versions = scratch.save(versions.agg(*both_roots).select("doc_id", change.alias("change"), *roots))
+
+        changed = versions.where("change != 'unchanged'").groupBy("doc_id").agg(*both_roots, F.count("*").alias("n"))
+        edited = compared = scratch.save(changed.where("n = 2").drop("n").dropna())
+        for side, rows in trees.items():
+            own = rows.withColumnsRenamed({"fingerprint": f"{side}_fingerprint", "tree": side})
+            own = lookup(own, edited, ["doc_id", f"{side}_fingerprint"], "left_semi").dropDuplicates(["doc_id"])
+            compared = compared.join(own.select("doc_id", side), "doc_id")
+        edits = F.inline(F.array(compare_trees(F.col("old"), F.col("new"))))
+        compared = compared.select("doc_id", F.lit("edited").alias("change"), *roots, edits).drop("equal")
+
+        unpaired = lookup(versions.where("change != 'unchanged'"), edited, "doc_id", "left_anti")
+        others = versions.where("change = 'unchanged'").unionByName(unpaired)
+        return materialize(compared.unionByName(others, allowMissingColumns=True))
+
+
+def snapshot_changes(spark: SparkSession, old_dir: str, new_dir: str) -> DataFrame:
+    """Tell which documents were added, removed or edited between two snapshots, and in which paragraphs."""
+    return compare_snapshots(read_table(spark, old_dir, "documents"), read_table(spark, new_dir, "documents"))
+
+
 def _digest(level: str, content: Column) -> Column:
     """Hashes name their level, so that no paragraph can pose as a section."""
     return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)
