@@ -86,3 +86,23 @@ def test_top_pairs_equal_a_full_count(spark, best_pair_is_among_leaders):
     with Scratch(spark) as scratch:
         best = top_pairs(Baskets.gather(lines_of(spark, contents), scratch, count_repeats=True), 3)
     assert set(tuples(best)) == {(*pair, count) for pair, count in expected}
+
+
+def test_top_pairs_need_no_giant_paired_however_low_the_bar(spark):
+    giant = spark.range(200_000).selectExpr("-1L AS basket", "int(id) AS line_no", "id AS item")
+    with Scratch(spark) as scratch:
+        lines = lines_of(spark, [[70_000, 90_000], [-2, 150_000]]).union(giant)
+        best = top_pairs(Baskets.gather(lines, scratch, count_repeats=True), 4)
+    assert set(tuples(best)) == {(70_000, 90_000, 2), (-2, 150_000, 1), (0, 1, 1), (0, 2, 1)}
+
+
+@pytest.mark.parametrize("count", [3, 40])
+def test_top_pairs_are_exact_where_giants_overlap_and_repeat_items(spark, count):
+    dice, partners = random.Random(count), iter(range(10_000, 100_000))
+    busy_loners = [[item, next(partners)] for item in range(-2 * LEADERS, 0) for _ in range(20)]
+    giants = [dice.sample(range(900), 530) + dice.sample(range(900), 3) for _ in range(3)]
+    contents = [*giants, *busy_loners, *(dice.sample(range(870, 910), 4) for _ in range(40))]
+    expected = sorted(count_pairs(contents).items(), key=lambda entry: (-entry[1], entry[0]))[:count]
+    with Scratch(spark) as scratch:
+        best = top_pairs(Baskets.gather(lines_of(spark, contents), scratch, count_repeats=True), count)
+    assert set(tuples(best)) == {(*pair, together) for pair, together in expected}
