@@ -59,6 +59,40 @@ def test_losses_equal_those_of_plain_models_whatever_is_broadcast(spark):
         assert all(row.score == row.target_loss - row.background_loss for row in scored)
 
 
+def assert_plain_losses(scored, rows: list[tuple], corpora: list[list[tuple]]) -> None:
+    counts = [Counter(token for _, text in corpus for token in tokens(text)) for corpus in corpora]
+    vocabulary = {token for side in counts for token, n in side.items() if n >= 2}
+    plain = [PlainModel(corpus, vocabulary) for corpus in corpora]
+    expected = sorted((n or 0, len(tokens(text)), *(model.loss(text) for model in plain)) for n, text in rows)
+    found = sorted((row.doc_id or 0, row.n_tokens, row.target_loss, row.background_loss) for row in scored.collect())
+    assert found == [pytest.approx(row, rel=1e-5) for row in expected]
+
+
+def test_a_word_seen_twice_keeps_its_evidence_among_millions_of_tokens(spark):
+    target = [(1, "a b a b")]
+    background = [*target, (2, "scarce a scarce once"), *((n, "a b " * 110_000) for n in range(3, 13))]
+    models = fit_matched_models(documents(spark, target), documents(spark, background))
+    rows = [(1, "a scarce"), (2, "a unseen")]
+    assert_plain_losses(score_cross_entropy(documents(spark, rows), models), rows, [target, background])
+
+
+@pytest.mark.parametrize(("max_broadcast", "join_threshold"), [(0, "10m"), (60, "-1")])
+def test_tokens_outside_the_broadcast_are_joined_exactly(spark, max_broadcast, join_threshold):
+    target = [(n, prose(n, 200, vocabulary=40 if n % 2 else 900)) for n in range(10)]
+    background = [*target, *((n, prose(n % 25, 150, vocabulary=2000)) for n in range(10, 40)), *odd_rows()]
+    rows = [*background, (50, prose(50, 300, vocabulary=9000))]
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, join_threshold)
+    try:
+        models = fit_matched_models(documents(spark, target), documents(spark, background), max_broadcast=max_broadcast)
+        scored = score_cross_entropy(documents(spark, rows), models, max_broadcast)
+    finally:
+        spark.conf.set(setting, before)
+    assert len(models.head) <= max_broadcast < models.tokens.count()
+    assert_plain_losses(scored, rows, [target, background])
+
+
 def test_empty_corpora_give_equal_models_and_no_scores(spark):
     nothing = documents(spark, [])
     models = fit_matched_models(nothing, nothing)

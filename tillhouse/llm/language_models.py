@@ -5,9 +5,8 @@ document's score is the mean, over its tokens, of the loss under the first less
 
 Both interpolate by absolute discounting: P(w | v) = (c(v, w) - 1) / c(v) + backoff(v) P(w). Discounting a whole
 occurrence keeps a document of the corpus from vouching for its own phrases. The loss of a token is that of backing
-off, which needs only the vocabulary, less a gain if the model knows the bigram. Bigrams are counted over both
-corpora in full and stay in a table. The most frequent are looked up from a broadcast, and all others by a join,
-which so never meets a hot key.
+off, which needs only the vocabulary, less a gain if the model knows the bigram. Tokens and bigrams are counted
+over both corpora in full and stay in tables. The most frequent are looked up from a broadcast, and all others by joins.
 """
 
 from __future__ import annotations
@@ -20,58 +19,76 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import WORDS_AND_MARKS, Texts, list_column, small_batches
 from tillhouse.llm.corpus import read_table, whole_text, workspace
 from tillhouse.llm.training import in_fold
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.lookup import lookup
+from tillhouse.sources.scratch import Scratch, materialize
 
 SIDES = ("target", "background")
 
 # The hash of the token that ends a document, and that the next one is taken to follow.
-_BOUNDARY = 0
+_BOUNDARY = -1
+# The id that all tokens outside the vocabulary share.
+_UNKNOWN = -2
+_PAIR = ["context", "word"]
 # A task counts this many tokens at a time before it hands the counts to Spark.
 _TOKENS_AT_ONCE = 3_000_000
 
 
 class MatchedModels(NamedTuple):
-    """Both models. Arrays have a row per side, and a column per token of the vocabulary and one for all others."""
+    """Both models, with a column per side in each table.
 
-    vocabulary: np.ndarray
-    unigram_losses: np.ndarray
-    backoff_losses: np.ndarray
+    `head` holds the hashes of the most frequent tokens. A token's id is its place there, which is short to shuffle,
+    or else its hash. `tokens` has the unigram plus the back-off loss of every id, since each token of a text is once
+    a word and once a context. `bigrams` has the gain of every pair of ids that occurs twice.
+    """
+
+    head: np.ndarray
+    tokens: DataFrame
     bigrams: DataFrame
 
 
-def fit_matched_models(target: DataFrame, background: DataFrame, min_share: float = 1e-6) -> MatchedModels:
+def fit_matched_models(
+    target: DataFrame, background: DataFrame, min_share: float = 0.0, max_broadcast: int = 1_000_000
+) -> MatchedModels:
     """Count every token and bigram in the `text` of both corpora.
 
-    Tokens are words and runs of punctuation, with their case. The vocabulary holds those that occur twice and
-    make up `min_share` of either corpus, which bounds it at 2 / min_share; the others are counted and scored as
-    one unknown token. A null or empty text is just a boundary, and an empty corpus gives a uniform model.
+    Tokens are words and runs of punctuation, with their case. The vocabulary holds all that occur twice in either
+    corpus, however large, unless a `min_share` of it is asked for too; the others are counted and scored as one
+    unknown token. At most `max_broadcast` tokens are broadcast, which does not affect the scores. A null or empty
+    text is just a boundary, and an empty corpus gives a uniform model.
     """
-    with workspace(target.sparkSession) as scratch:
+    spark = target.sparkSession
+    with workspace(spark) as scratch:
         corpora = [corpus.select(whole_text().alias("text")) for corpus in (target, background)]
         corpora[0] = scratch.save(corpora[0])
-        words = _count(corpora, lambda: lambda texts: _tokens(texts)[0])
-        words, totals = scratch.save_measured(words, **{side: F.sum(side) for side in SIDES})
-        is_common = [F.col(side) >= max(2, min_share * (totals[side] or 0)) for side in SIDES]
-        common = words.where(is_common[0] | is_common[1]).toArrow().sort_by("key")
-        vocabulary = common["key"].to_numpy()
-        known = np.array([common[side].to_numpy() for side in SIDES])
-        counts = np.column_stack([known, np.array([totals[side] or 0 for side in SIDES]) - known.sum(axis=1)])
-
-        shared = target.sparkSession.sparkContext.broadcast(vocabulary)
-        pairs = _count(corpora, lambda: partial(_bigram_keys, pd.Index(shared.value)))
-        pairs = scratch.save(pairs.where(F.greatest(*SIDES) > 1))
-        unigrams = (counts + 1) / (counts + 1).sum(axis=1, keepdims=True)
-        backoffs = 1 - _discounted_counts(pairs, counts.shape[1]) / np.maximum(counts, 1)
-
-        tables = target.sparkSession.sparkContext.broadcast((np.maximum(counts, 1) * backoffs, unigrams))
-        gains = pairs.mapInArrow(partial(_gains, tables), "key long, octave int, target float, background float")
-        return MatchedModels(vocabulary, -np.log(unigrams), -np.log(backoffs), materialize(gains))
+        sums = {side: F.coalesce(F.sum(side), F.lit(0)) for side in SIDES}
+        words, totals = scratch.save_measured(_count(corpora, ["token"], lambda: _token_counts), **sums)
+        is_known = [F.col(side) >= max(2, min_share * totals[side]) for side in SIDES]
+        words = words.where(is_known[0] | is_known[1]).withColumn("octave", _octave())
+        words, known = scratch.save_measured(words, size=F.count("*"), **sums)
+
+        is_frequent = F.col("octave") >= _least_broadcast_octave(words, max_broadcast)
+        head = np.sort(words.where(is_frequent).select("token").toArrow()["token"].to_numpy())
+        shared, in_head = spark.sparkContext.broadcast(head), _both_in_head(len(head))
+        pairs = _count(corpora, _PAIR, lambda: partial(_bigram_counts, pd.Index(shared.value)))
+        # Single bigrams outside the head may yet add up under the unknown token.
+        recurs = F.greatest(*SIDES) > 1
+        pairs = scratch.save(pairs.where(recurs | ~in_head))
+        tail_pairs = _mark_unknown(pairs.where(~in_head), words.where(~is_frequent).select("token"), len(head))
+        tail_pairs = scratch.save(_summed(tail_pairs, _PAIR).where(recurs))
+        head_pairs = pairs.where(in_head)
+
+        unknown = spark.range(1).select(F.lit(_UNKNOWN), *(F.lit(totals[side] - known[side]) for side in SIDES))
+        counts = words.mapInArrow(partial(_with_ids, shared), words.schema).select("token", *SIDES).union(unknown)
+        smoothed_totals = {side: totals[side] + known["size"] + 1 for side in SIDES}
+        weights = scratch.save(_token_weights(counts, head_pairs.union(tail_pairs), smoothed_totals))
+        gains = _gains(head_pairs, tail_pairs, weights, len(head))
+        return MatchedModels(head, materialize(weights.select("token", *SIDES)), materialize(gains))
 
 
 def score_cross_entropy(documents: DataFrame, models: MatchedModels, max_broadcast: int = 1_000_000) -> DataFrame:
@@ -80,21 +97,27 @@ def score_cross_entropy(documents: DataFrame, models: MatchedModels, max_broadca
     At most `max_broadcast` bigrams are broadcast, which does not affect the result. The end of a document counts
     as a token, so a null or empty text has one. Null ids and repeated rows stay, and other columns are ignored.
     """
-    spark = documents.sparkSession
+    spark, size = documents.sparkSession, len(models.head)
     with workspace(spark) as scratch:
-        is_frequent = F.col("octave") >= _least_broadcast_octave(models.bigrams, max_broadcast)
-        head = models.bigrams.where(is_frequent).toArrow()
-        head_gains = np.array([head[side].to_numpy() for side in SIDES])
-        tables = spark.sparkContext.broadcast((*models[:3], head["key"].to_numpy(), head_gains))
+        bigrams = models.bigrams.where(_both_in_head(size)).withColumn("key", F.col("context") * size + F.col("word"))
+        is_frequent = F.col("octave") >= _least_broadcast_octave(bigrams, max_broadcast)
+        frequent = bigrams.where(is_frequent).select("key", *SIDES).toArrow()
+        gains = np.array([frequent[side].to_numpy() for side in SIDES])
+        token_losses = _head_columns(models.tokens, size, SIDES)
+        tables = spark.sparkContext.broadcast((models.head, token_losses, frequent["key"].to_numpy(), gains))
 
         texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        fields = "doc_id long, n_tokens long, target double, background double, rare array<long>"
+        fields = "doc_id long, n_tokens long, target double, background double"
+        fields += ", rare array<long>, context array<long>, word array<long>"
         # Saving fixes the row numbers, so a task that is run again cannot change them.
         begun = texts.mapInArrow(partial(_losses, tables), fields).withColumn("row_no", F.monotonically_increasing_id())
         begun = scratch.save(begun)
+        tail = _tail_gains(begun.select("row_no", F.inline(F.arrays_zip(*_PAIR))), models, scratch)
         gained = (
             begun.select("row_no", F.explode("rare").alias("key"))
-            .join(models.bigrams.where(~is_frequent), "key")
+            .join(bigrams.where(~is_frequent), "key")
+            .select("row_no", *SIDES)
+            .union(tail)
             .groupBy("row_no")
             .agg(*(F.sum(side).alias(f"{side}_gain") for side in SIDES))
         )
@@ -123,80 +146,178 @@ def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(texts.hashes(starts, ends), text_ends, _BOUNDARY), np.insert(owners, text_ends, range(len(texts)))
 
 
-def _numbered(vocabulary: pd.Index, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's number, that of the token before it, and the key of their bigram."""
-    size = len(vocabulary) + 1
-    words = vocabulary.get_indexer(hashes) % size
-    contexts = np.roll(words, 1)
-    return words, contexts, contexts * size + words
+def _ids(head: pd.Index, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's id, and its place in the head or -1."""
+    places = head.get_indexer(hashes)
+    return np.where(places < 0, hashes, places), places
+
+
+def _with_ids(head: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    index = pd.Index(head.value)
+    for batch in batches:
+        yield batch.set_column(0, "token", pa.array(_ids(index, batch["token"].to_numpy())[0]))
+
 
+def _in_head(column: str, size: int) -> Column:
+    return F.col(column).between(0, size - 1)
 
-def _bigram_keys(vocabulary: pd.Index, texts: Texts) -> np.ndarray:
-    return _numbered(vocabulary, _tokens(texts)[0])[2]
 
+def _both_in_head(size: int) -> Column:
+    return _in_head("context", size) & _in_head("word", size)
 
-def _count(corpora: list[DataFrame], key_maker: Callable[[], Callable[[Texts], np.ndarray]]) -> DataFrame:
-    """How often each `key` occurs on each side. A task calls `key_maker` once for its function from texts to keys."""
 
-    def counted(keys: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.record_batch(list(np.unique(np.concatenate(keys), return_counts=True)), names=["key", "count"])
+def _head_columns(tokens: DataFrame, size: int, columns: tuple[str, ...]) -> np.ndarray:
+    """Collect the head of a table of tokens, as a row for each of `columns` and a column for each id."""
+    head = tokens.where(_in_head("token", size)).select("token", *columns).toArrow()
+    order = np.argsort(head["token"].to_numpy())
+    return np.array([head[column].to_numpy()[order] for column in columns])
+
+
+def _token_counts(hashes: np.ndarray) -> list[np.ndarray]:
+    return list(np.unique(hashes, return_counts=True))
+
+
+def _bigram_counts(head: pd.Index, hashes: np.ndarray) -> list[np.ndarray]:
+    """Context, word and count. Tokens outside the head are numbered for this call, so that a pair is one integer."""
+    numbers = head.get_indexer(hashes)
+    tail_numbers, tail = pd.factorize(hashes[numbers < 0])
+    numbers[numbers < 0] = len(head) + tail_numbers
+    ids = np.concatenate([np.arange(len(head)), tail])
+    keys, counts = np.unique(np.roll(numbers, 1) * len(ids) + numbers, return_counts=True)
+    return [ids[keys // len(ids)], ids[keys % len(ids)], counts]
+
+
+def _count(
+    corpora: list[DataFrame], key: list[str], counter_maker: Callable[[], Callable[[np.ndarray], list[np.ndarray]]]
+) -> DataFrame:
+    """How often each `key` occurs on each side. A task calls `counter_maker` once for what counts keys among tokens."""
 
     def count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys_of, waiting = key_maker(), []
+        counted, waiting = counter_maker(), []
         for _, texts in small_batches(batches):
-            waiting.append(keys_of(texts))
+            waiting.append(_tokens(texts)[0])
             if sum(map(len, waiting)) >= _TOKENS_AT_ONCE:
-                yield counted(waiting)
+                yield pa.record_batch(counted(np.concatenate(waiting)), names=names)
                 waiting = []
         if waiting:
-            yield counted(waiting)
+            yield pa.record_batch(counted(np.concatenate(waiting)), names=names)
 
+    names = [*key, "count"]
     target, background = (
-        corpus.mapInArrow(count_keys, "key long, count long").withColumn("side", F.lit(side))
-        for side, corpus in zip(SIDES, corpora)
+        corpus.mapInArrow(count_keys, ", ".join(f"{name} long" for name in names)).select(
+            *key, *((F.col("count") * int(side == own)).alias(side) for side in SIDES)
+        )
+        for own, corpus in zip(SIDES, corpora)
     )
-    sums = (F.sum(F.when(F.col("side") == side, F.col("count")).otherwise(0)).alias(side) for side in SIDES)
-    return target.union(background).groupBy("key").agg(*sums)
+    return _summed(target.union(background), key)
+
 
+def _summed(rows: DataFrame, key: list[str]) -> DataFrame:
+    return rows.groupBy(key).agg(*(F.sum(side).alias(side) for side in SIDES))
 
-def _discounted_counts(pairs: DataFrame, size: int) -> np.ndarray:
-    """Per side and context, the occurrences that its bigrams keep after discounting."""
-    by_context = pairs.groupBy(F.expr(f"key div {size}").alias("context"))
-    sums = by_context.agg(*(F.sum(F.greatest(F.col(side) - 1, F.lit(0))).alias(side) for side in SIDES)).toArrow()
-    return np.array([np.bincount(sums["context"].to_numpy(), sums[side].to_numpy(), size) for side in SIDES])
 
+def _mark_unknown(pairs: DataFrame, tail: DataFrame, size: int) -> DataFrame:
+    """In bigrams that reach outside the head, give the unknown id to the tokens that `tail` does not have either.
 
-def _gains(tables: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The further columns of `tail` are added for the context or, where that is in the head, for the word.
+    """
+    tail = tail.withColumn("known", F.lit(True))
+    found = F.when(F.col("known"), F.col("token")).otherwise(_UNKNOWN)
+    after_head = _in_head("context", size)
+    one_to_find = after_head | _in_head("word", size)
+    second = pairs.where(~one_to_find).withColumn("token", F.col("word"))
+    second = lookup(second, tail, "token").withColumn("word", found).select(pairs.columns)
+    first = F.when(after_head, F.col("word")).otherwise(F.col("context"))
+    rows = pairs.where(one_to_find).union(second).withColumn("token", first)
+    ids = {
+        "context": F.when(after_head, F.col("context")).otherwise(found),
+        "word": F.when(after_head, found).otherwise(F.col("word")),
+    }
+    return lookup(rows, tail, "token", skew_of=pairs.withColumn("token", first)).withColumns(ids).drop("token", "known")
+
+
+def _token_weights(counts: DataFrame, pairs: DataFrame, smoothed_totals: dict[str, int]) -> DataFrame:
+    """Per token and side: its unigram probability, the occurrences that discounting frees after it, and its loss."""
+    kept = pairs.groupBy(F.col("context").alias("token")).agg(
+        *(F.sum(_discounted(side)).alias(f"{side}_kept") for side in SIDES)
+    )
+    columns = []
+    for side in SIDES:
+        unigram, seen = (F.col(side) + 1) / smoothed_totals[side], F.greatest(side, F.lit(1))
+        freed = (seen - F.coalesce(f"{side}_kept", F.lit(0))).cast("double")
+        loss = -F.log(unigram * freed / seen)
+        columns += [unigram.alias(f"{side}_unigram"), freed.alias(f"{side}_freed"), loss.alias(side)]
+    return counts.join(kept, "token", "left").select("token", *columns)
+
+
+def _gains(head_pairs: DataFrame, tail_pairs: DataFrame, weights: DataFrame, size: int) -> DataFrame:
     """The logarithm of each bigram's probability over that of backing off, and the `octave` of its frequency."""
-    backed_off, unigrams = tables.value
-    for batch in batches:
-        contexts, words = np.divmod(batch["key"].to_numpy(), unigrams.shape[1])
-        counts = np.array([batch[side].to_numpy() for side in SIDES])
-        gains = np.log1p(np.maximum(counts - 1, 0) / (backed_off[:, contexts] * unigrams[:, words])).astype(np.float32)
-        octave = np.log2(counts.sum(axis=0)).astype(np.int32)
-        yield pa.record_batch({"key": batch["key"], "octave": octave, **dict(zip(SIDES, gains))})
+    freed, unigrams, backed_off = (tuple(f"{side}_{x}" for side in SIDES) for x in ("freed", "unigram", "backed_off"))
+    broadcast = weights.sparkSession.sparkContext.broadcast
+    head_freed, head_unigrams = (broadcast(_head_columns(weights, size, names)) for names in (freed, unigrams))
+
+    def back_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = head_freed.value[:, batch["context"].to_numpy()] * head_unigrams.value[:, batch["word"].to_numpy()]
+            yield pa.record_batch([*batch.columns, *counts], names=[*batch.schema.names, *backed_off])
+
+    fields = ", ".join([*(f"{name} long" for name in head_pairs.columns), *(f"{name} double" for name in backed_off)])
+    joined = tail_pairs
+    for role, names in zip(_PAIR, (freed, unigrams)):
+        joined = lookup(joined, weights.select(F.col("token").alias(role), *names), role, "inner", skew_of=tail_pairs)
+    joined = joined.select(*head_pairs.columns, *(F.col(a) * F.col(b) for a, b in zip(freed, unigrams)))
+    gains = (F.log1p(_discounted(side) / F.col(f"{side}_backed_off")).cast("float").alias(side) for side in SIDES)
+    return head_pairs.mapInArrow(back_off, fields).union(joined).select(*_PAIR, _octave().alias("octave"), *gains)
+
 
+def _discounted(side: str) -> Column:
+    return F.greatest(F.col(side) - 1, F.lit(0))
 
-def _least_broadcast_octave(bigrams: DataFrame, max_broadcast: int) -> int:
-    """The least octave such that it and those above it hold no more than `max_broadcast` bigrams."""
-    for octave, bigram_count in sorted(bigrams.groupBy("octave").count().collect(), reverse=True):
-        max_broadcast -= bigram_count
+
+def _octave() -> Column:
+    return F.log2(F.col("target") + F.col("background")).cast("int")
+
+
+def _least_broadcast_octave(table: DataFrame, max_broadcast: int) -> int:
+    """The least octave such that it and those above it hold no more than `max_broadcast` rows."""
+    for octave, row_count in sorted(table.groupBy("octave").count().collect(), reverse=True):
+        max_broadcast -= row_count
         if max_broadcast < 0:
             return octave + 1
     return 0
 
 
 def _losses(tables: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's total losses but for the gains of its `rare` bigrams, which are listed for the join."""
-    vocabulary, unigram_losses, backoff_losses, head, head_gains = tables.value
-    vocabulary, head, head_gains = pd.Index(vocabulary), pd.Index(head), np.pad(head_gains, ((0, 0), (0, 1)))
+    """Each document's total losses as far as the broadcast tells them, and the bigrams that are left for the joins.
+
+    Those are the keys of the `rare` ones within the head, and the `context` and `word` of those that reach outside it.
+    """
+    head, token_losses, frequent, gains = tables.value
+    head, frequent = pd.Index(head), pd.Index(frequent)
+    token_losses, gains = (np.pad(table, ((0, 0), (0, 1))) for table in (token_losses, gains))
     for batch, texts in small_batches(batches):
         hashes, owners = _tokens(texts)
-        words, contexts, keys = _numbered(vocabulary, hashes)
-        found = head.get_indexer(keys)
-        losses = {
-            side: np.bincount(owners, unigram_losses[n][words] + backoff_losses[n][contexts] - head_gains[n][found])
-            for n, side in enumerate(SIDES)
-        }
-        rare = list_column(owners[found < 0], keys[found < 0], len(texts))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.bincount(owners), **losses, "rare": rare})
+        ids, words = _ids(head, hashes)
+        contexts = np.roll(words, 1)
+        outside = (contexts < 0) | (words < 0)
+        keys = np.where(outside, -1, contexts * len(head) + words)
+        found = frequent.get_indexer(keys)
+        losses = {side: np.bincount(owners, token_losses[n][words] - gains[n][found]) for n, side in enumerate(SIDES)}
+        left = {"rare": (keys, (found < 0) & ~outside), "context": (np.roll(ids, 1), outside), "word": (ids, outside)}
+        lists = {name: list_column(owners[kept], values[kept], len(texts)) for name, (values, kept) in left.items()}
+        yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.bincount(owners), **losses, **lists})
+
+
+def _tail_gains(pairs: DataFrame, models: MatchedModels, scratch: Scratch) -> DataFrame:
+    """Per `row_no`, the gains of its bigrams that reach outside the head, less the losses of its tokens outside it."""
+    size = len(models.head)
+    unknown = models.tokens.where(F.col("token") == _UNKNOWN).collect()[0]
+    pairs = _mark_unknown(pairs, models.tokens.where(~_in_head("token", size)), size)
+    losses = (
+        F.when(_in_head("context", size), 0.0).otherwise(F.coalesce(side, F.lit(unknown[side]))).alias(f"{side}_loss")
+        for side in SIDES
+    )
+    pairs = scratch.save(pairs.select("row_no", *_PAIR, *losses))
+    pairs = lookup(pairs, models.bigrams.where(~_both_in_head(size)), _PAIR)
+    net = {side: F.coalesce(side, F.lit(0.0)) - F.col(f"{side}_loss") for side in SIDES}
+    return scratch.save(_summed(pairs.withColumns(net), ["row_no"]))
