@@ -8,9 +8,10 @@ from itertools import pairwise
 import pytest
 
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
-from tests.support import sample_dir
+from tests.support import frame, sample_dir
 from tillhouse.llm.corpus import read_table
 from tillhouse.llm.language_models import cross_entropy_differences, fit_matched_models, score_cross_entropy
+from tillhouse.llm.training import in_fold
 
 END, UNKNOWN = "<end>", "<unknown>"
 
@@ -100,8 +101,19 @@ def test_empty_corpora_give_equal_models_and_no_scores(spark):
     assert score_cross_entropy(documents(spark, [(1, "any text")]), models).first().score == 0
 
 
-def test_held_out_good_documents_score_better_than_bad_ones(spark):
-    scored = cross_entropy_differences(spark, sample_dir("sf0.01")).where("held_out")
+def test_every_document_labelled_good_is_counted_in_the_target(spark, tmp_path):
+    rows = [(n, prose(n, 120, vocabulary=150)) for n in range(16)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = frame(spark, [(n, int(n < 10)) for n, _ in rows], "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    assert_plain_losses(cross_entropy_differences(spark, str(tmp_path)), rows, [rows[:10], rows])
+
+
+def test_held_out_good_documents_score_better_than_bad_ones(spark, tmp_path):
+    held_out = in_fold(2, 1)
+    read_table(spark, sample_dir("sf0.01"), "documents").write.parquet(f"{tmp_path}/documents.parquet")
+    read_table(spark, sample_dir("sf0.01"), "labels").where(~held_out).write.parquet(f"{tmp_path}/labels.parquet")
+    scored = cross_entropy_differences(spark, str(tmp_path)).where(held_out)
     rows = scored.join(read_table(spark, sample_dir("sf0.01"), "labels"), "doc_id").collect()
     good, bad = ([row.score for row in rows if row.quality == quality] for quality in (1, 0))
     assert sum(a < b for a in good for b in bad) / (len(good) * len(bad)) > 0.9

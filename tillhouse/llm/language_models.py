@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import WORDS_AND_MARKS, Texts, list_column, small_batches
 from tillhouse.llm.corpus import read_table, whole_text, workspace
-from tillhouse.llm.training import in_fold
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import Scratch, materialize
 
@@ -129,14 +128,11 @@ def score_cross_entropy(documents: DataFrame, models: MatchedModels, max_broadca
 
 
 def cross_entropy_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document by how much more it resembles those labelled good than the corpus as a whole.
-
-    Half of the labels, marked `held_out`, are kept out of the target, so that they can test the scores.
-    """
-    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 1)
-    good = read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~held_out)
+    """Score every document by how much more it resembles those labelled good than the corpus as a whole."""
+    documents = read_table(spark, data_dir, "documents")
+    good = read_table(spark, data_dir, "labels").where(F.col("quality") == 1)
     models = fit_matched_models(documents.join(good, "doc_id", "left_semi"), documents)
-    return score_cross_entropy(documents, models).withColumn("held_out", held_out)
+    return score_cross_entropy(documents, models)
 
 
 def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
