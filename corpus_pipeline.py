@@ -18,8 +18,9 @@ from tillhouse.llm.repeated_passages import cut_later_copies
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.sources.scratch import materialize
 
-# Fifty words of five bytes, spaces included. Words of prose are longer, so a passage of over fifty is caught.
+# A repeated passage is cut if it has this many bytes, or over fifty words however short they are.
 PASSAGE_BYTES = 250
+PASSAGE_WORDS = 51
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut all but the first copy of each repeated passage, drop the rows left blank by that, and recount."""
-    return cut_later_copies(docs, PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast("long"))
+    return cut_later_copies(docs, PASSAGE_BYTES, PASSAGE_WORDS).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+from collections import Counter
+from string import ascii_letters
+
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
-from tests.support import sample_dir
+from tests.support import bag, sample_dir
 from tillhouse.llm.corpus import read_table
 from tillhouse.sources.scratch import materialize
 
@@ -33,6 +36,16 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark):
     assert {(row.text, row.n_chars) for row in outputs[-1]} == {(text, len(text)) for text in (a, f"{b}#", d)}
 
 
+def test_a_passage_of_over_fifty_words_is_cut_however_short_they_are(spark):
+    # Made-up passages: 51 words in 101 bytes, 60 words in 179 bytes, and a long one.
+    least, longer, wordy = " ".join(ascii_letters[:51]), " ".join(map(str, range(10, 70))), prose(1, 60)
+    unchanged = [(1, f"{least}|{wordy}"), (3, f"[{least[:-2]}]"), (4, least[:50]), (5, least[50:]), (9, None)]
+    unchanged += [unchanged[0]]
+    rows = [*unchanged, (2, f"é ({least})"), (6, f"<{longer}>{longer}!"), (7, least), (8, f"{wordy}#{least}?")]
+    kept = corpus_pipeline.remove_repeated_passages(spark, documents(spark, rows), sample_dir("sf0.001"))
+    assert bag(kept.select("doc_id", "text")) == Counter([*unchanged, (2, "é ()"), (6, f"<{longer}>!"), (8, "#?")])
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows(spark, name, stage):
     rows = [*((*row, None) for row in odd_rows()), (1, prose(1, 100_000), "books")]

@@ -10,12 +10,16 @@ suffixes that share the minimizer of their first `min_bytes` bytes, so the corpu
    again, by the minimizers of longer grams, and goes through steps 2 to 4 once more.
 
 Hashes only choose shards, so the result is exact.
+
+A passage can also qualify by its number of words. The runs of so many words that are too short for the search above
+are few in prose, and are matched by the SHA-256 of their bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from hashlib import sha256
 from math import ceil
 
 import numpy as np
@@ -24,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import Texts, enumerate_runs, small_batches
+from tillhouse.llm.batches import WORDS, Texts, enumerate_runs, small_batches
 from tillhouse.llm.corpus import KEY, KEY_FIELDS, key_columns, one_row_each, packed, read_table, whole_text, workspace
 from tillhouse.llm.expressions import let, or_empty, total
 from tillhouse.llm.minimizers import cut_pieces
@@ -83,13 +87,21 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400, keep_first: bool
     return marked.select("doc_id", size.alias("n_bytes"), or_empty("spans").alias("spans"), kept.alias("kept"))
 
 
-def cut_later_copies(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
+def cut_later_copies(documents: DataFrame, min_bytes: int = 400, min_words: int | None = None) -> DataFrame:
     """The rows, with all their columns, after cutting the later copies of every passage out of `text`.
 
+    A passage has `min_bytes` bytes or, if that is given, reaches from the first to the last of `min_words` words,
+    however short. Words are runs of ASCII letters, digits and non-ASCII characters.
+
     A character that is only partly in a span stays, so texts remain valid. A row that loses all but white space
     goes, and one that loses nothing is unchanged, be it null or empty. Repeated rows get equal results.
     """
-    marked = packed(documents).join(find_repeated_spans(documents, min_bytes), KEY, "left")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be at least 1")
+    spans = find_repeated_spans(documents, min_bytes)
+    if min_words:
+        spans = _with_short_passages(spans, documents, min_bytes, min_words)
+    marked = packed(documents).join(spans, KEY, "left")
     text = let(whole_text("row.text").cast("binary"), lambda data: _without(data, _whole_characters(data)))
     untouched = F.isnull("spans")
     row = F.col("row").withField("text", F.when(untouched, F.col("row.text").cast("string")).otherwise(text))
@@ -199,6 +211,32 @@ def _findings(
     return pa.table(place | {"windows": windows, "finding": np.full(len(rows), finding, np.int32), "text": text})
 
 
+def _with_short_passages(spans: DataFrame, documents: DataFrame, min_bytes: int, words: int) -> DataFrame:
+    """Add to `spans` the later copies of all runs of so many `words` that take less than `min_bytes` bytes."""
+
+    def short_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in small_batches(batches):
+            starts, ends, owners = texts.tokens(WORDS)
+            ends, last_owners = ends[words - 1 :], owners[words - 1 :]
+            starts, owners = starts[: len(ends)], owners[: len(ends)]
+            is_short = (owners == last_owners) & (ends - starts < min_bytes)
+            starts, ends, owners = starts[is_short], ends[is_short], owners[is_short]
+            digests = [sha256(texts.data[start:end]).digest() for start, end in zip(starts.tolist(), ends.tolist())]
+            found = {name: batch[name].take(owners) for name in KEY}
+            found |= {"start": starts - texts.offsets[owners], "end": ends - texts.offsets[owners]}
+            yield pa.record_batch(found | {"digest": pa.array(digests, pa.binary())})
+
+    texts = documents.select(*key_columns(), whole_text().cast("binary").alias("text"))
+    place = F.struct(*KEY, "start")
+    with workspace(documents.sparkSession) as scratch:
+        runs = scratch.save(texts.mapInArrow(short_runs, f"{KEY_FIELDS}, start long, end long, digest binary"))
+        firsts = runs.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        firsts = scratch.save(firsts.where(F.col("first") != F.col("last")).drop("last"))
+        later = lookup(runs, firsts, "digest", "inner").where(place != F.col("first"))
+        ranges = spans.select(*KEY, F.inline("spans")).union(later.select(*KEY, "start", "end").distinct())
+        return materialize(_merge_spans(ranges.withColumn("windows", F.col("end") - F.col("start")), window=1))
+
+
 def _merge_spans(runs: DataFrame, window: int) -> DataFrame:
     """Per document, the longest byte ranges that runs of windows cover."""
     along = Window.partitionBy(KEY).orderBy("start", "end")
