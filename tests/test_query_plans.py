@@ -67,3 +67,13 @@ def test_facts_are_sorted_before_they_are_numbered(spark, odd_dir):
 def test_a_year_report_on_the_star_reads_one_folder(outcome):
     plan = physical_plan(quarterly_growth(open_star(outcome.warehouse), 2019))
     assert re.search(r"PartitionFilters: \[[^\]]*year#\d+ = 2019", plan)
+
+
+def test_the_steps_of_the_affinity_rank_broadcast_nothing(spark, tmp_path):
+    session = spark.newSession()
+    plans = written_plans(session)
+    lines = [line(order, None, item, line_no=item) for order, size in enumerate([2, 7]) for item in range(size)]
+    ranked = JOBS["product_affinity_rank"](session, write_sources(tmp_path, order_lines=lines)).collect()
+    steps = [plan for plan in plans if "inflow" in plan]
+    assert steps and not any("Broadcast" in plan for plan in steps)
+    assert round(sum(row.score for row in ranked), 6) == 7
