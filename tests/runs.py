@@ -23,11 +23,13 @@ from tillhouse.sources.replay import BATCHES_SETTING
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.sources.writes import Write, Writes
 
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 STOPPED = "stopped by the test"
 STREAMING_JOBS = [job for job in JOBS if job.startswith("stream_") or job == "build_warehouse_from_files"]
 
 _RECORDING = "spark.tillhouse.test.recording"
 _plans: dict[str, list[str]] = {}
+_split_sizes: dict[str, set[str | None]] = {}
 _stop_after: dict[str, Callable[[str, Write], bool]] = {}
 
 
@@ -41,6 +43,7 @@ class Outcome:
     result: DataFrame
     rows: list[Row]
     plans: Sequence[str] = ()
+    split_sizes: frozenset[str | None] = frozenset()
 
     def assert_matches(self, spec: str, ignoring: Sequence[str] = ()) -> None:
         columns = [(name, kind) for name, kind in self.result.dtypes if name not in ignoring]
@@ -83,7 +86,8 @@ def run_on_sample(spark: SparkSession, job: str, scale: str, out: str) -> Outcom
     session = without_broadcasts(spark)
     plans = written_plans(session)
     outcome = _run(session, job, sample_dir(scale), out)
-    return replace(outcome, plans=[*plans, physical_plan(outcome.result)])
+    split_sizes = frozenset(_split_sizes.get(session.conf.get(_RECORDING), ()))
+    return replace(outcome, plans=[*plans, physical_plan(outcome.result)], split_sizes=split_sizes)
 
 
 def run_on_odd_rows(spark: SparkSession, job: str, data_dir: str, out: str) -> Outcome:
@@ -141,6 +145,7 @@ def recorded_plans() -> Iterator[None]:
     def record_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
         if name := writer._spark.conf.get(_RECORDING, None):
             _plans[name].append(physical_plan(writer._df))
+            _split_sizes.setdefault(name, set()).add(writer._spark.conf.get(SPLIT_SIZE, None))
         write(writer, *arguments, **options)
 
     with patch.object(DataFrameWriter, "parquet", record_and_write):

@@ -152,3 +152,14 @@ def shuffles_behind(rdd):
             shuffles.add(dependency.shuffleId())
         shuffles |= shuffles_behind(dependency.rdd())
     return shuffles
+
+
+def test_many_keys_with_a_few_versions_each_make_the_rows_shuffle_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    rows = session.range(20_000).selectExpr("id % 5000 AS key", "date_from_unix_date(int(id % 6)) AS day")
+    versions = session.range(30_000).selectExpr("id DIV 6 AS key", "date_from_unix_date(int(id % 6)) AS since")
+    with Scratch(session) as scratch:
+        joined = as_of_join(rows, versions, "key", "day", "since", scratch)
+        assert physical_plan(joined).count("SortMergeJoin") == 1
+        assert joined.where("day = since").count() == joined.count() == 20_000
