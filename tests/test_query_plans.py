@@ -77,3 +77,9 @@ def test_the_steps_of_the_affinity_rank_broadcast_nothing(spark, tmp_path):
     steps = [plan for plan in plans if "inflow" in plan]
     assert steps and not any("Broadcast" in plan for plan in steps)
     assert round(sum(row.score for row in ranked), 6) == 7
+
+
+@after_running("write_lookup_layout", on=["sample"])
+def test_the_lookup_layout_does_not_shuffle_the_rows_once_they_are_wide(outcome):
+    after_the_joins, join, _ = outcome.plans[0].partition("SortMergeJoin")
+    assert join and "Exchange" not in after_the_joins

@@ -12,11 +12,11 @@ from tillhouse.functions.conditions import any_null
 from tillhouse.functions.money import money_sum
 from tillhouse.loading.enrichment import enrich
 from tillhouse.operators.concurrency import side_by_side
-from tillhouse.operators.sizing import fits_broadcast
+from tillhouse.operators.sizing import TABLE_TASK_BYTES, bounded_tasks, fits_broadcast
 from tillhouse.schemas import FEED, INT, LINE_KEY, ORDER_LINE, WIDE_LINE, schema
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.tables import BY_MONTH, Table, TableSpec
+from tillhouse.sources.tables import BY_MONTH, DENSE, Table, TableSpec
 from tillhouse.sources.warehouse import Warehouse
 
 # Loads append a folder for each day of arrival, yyyymmdd. Compaction leaves one for each order month, yyyymm.
@@ -31,6 +31,7 @@ LOOKUP_WIDE = TableSpec(
     schema(WIDE_LINE, **{f"{name}_bucket": INT for name in LOOKUP_IDS}),
     partition_by=BY_MONTH,
     options={
+        **DENSE,
         "parquet.page.row.count.limit": "4096",
         "parquet.bloom.filter.adaptive.enabled": "true",
         **{f"parquet.bloom.filter.enabled#{name}": "true" for name in LOOKUP_IDS},
@@ -64,35 +65,33 @@ def _bucket(value: Column) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(1 << BUCKET_BITS)).cast(INT)
 
 
-def _clustered(rows: DataFrame) -> DataFrame:
-    """Rows partitioned by month and then along a Z-order `curve` over hash buckets of the three ids.
-
-    The line key breaks ties, which lets a hot customer or product spread over many tasks.
-    """
+def _on_curve(rows: DataFrame) -> DataFrame:
+    """Add each row's month, hash buckets of its three ids, and its place on a Z-order `curve` over those."""
     bits = [
         f"((({name}_bucket >> {bit}) & 1) << {bit * len(LOOKUP_IDS) + lane})"
         for lane, name in enumerate(reversed(LOOKUP_IDS))
         for bit in range(BUCKET_BITS)
     ]
-    return (
-        rows.withColumns({f"{name}_bucket": _bucket(F.col(name)) for name in LOOKUP_IDS})
-        .withColumns({**LOOKUP_WIDE.folder_columns(), "curve": F.expr(" | ".join(bits))})
-        .repartitionByRange(*BY_MONTH, "curve", *LINE_KEY)
-    )
+    bucketed = rows.withColumns({f"{name}_bucket": _bucket(F.col(name)) for name in LOOKUP_IDS})
+    return bucketed.withColumns({**LOOKUP_WIDE.folder_columns(), "curve": F.expr(" | ".join(bits))})
 
 
 def save_for_lookups(lines: DataFrame, customers: DataFrame, products: DataFrame, table: Table) -> None:
     """Save the enriched lines once, so that a lookup by customer, product, time id or date skips most of them.
 
-    Months are folders. Within them every file and page covers a narrow range of each id's bucket column, which
-    hashing ensures however the ids are distributed. Bloom filters rule out most of what remains.
+    Months are folders, and a file's rows follow the curve, so that its pages cover narrow ranges of each id's bucket
+    column however the ids are distributed. With small masters, each file holds one stretch of the curve. Otherwise
+    it holds one share of a master's ids, as the last join leaves them, which spares a shuffle of the wide rows.
+    Either way, Bloom filters rule out the files that lack an id.
     """
     if fits_broadcast(customers) and fits_broadcast(products):
         # Broadcast joins keep the partitions, so the rows can be shuffled while they are still narrow.
-        wide = enrich(_clustered(lines), customers, products)
+        # The line key breaks ties, which lets a hot customer or product spread over many tasks.
+        wide = enrich(_on_curve(lines).repartitionByRange(*BY_MONTH, "curve", *LINE_KEY), customers, products)
     else:
-        wide = _clustered(enrich(lines, customers, products))
-    table.replace(wide.sortWithinPartitions(*BY_MONTH, "curve"))
+        wide = _on_curve(enrich(lines, customers, products))
+    with bounded_tasks(lines, TABLE_TASK_BYTES):
+        table.replace(wide.sortWithinPartitions(*BY_MONTH, "curve"))
 
 
 def find_lines(table: Table, column: str, value: object) -> DataFrame:
