@@ -11,6 +11,7 @@ from tillhouse.operators.sizing import TABLE_TASK_BYTES, bounded_tasks, shuffle_
 BOUNDED_JOBS = [
     "load_star_from_wide_table",
     "write_lookup_layout",
+    "recommend_products",
 ]
 
 

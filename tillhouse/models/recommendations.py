@@ -16,6 +16,7 @@ from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.numbering import OrderedRows
+from tillhouse.operators.sizing import bounded_tasks
 from tillhouse.reports.customers import purchases
 from tillhouse.schemas import DATE
 from tillhouse.sources.inputs import Inputs
@@ -88,11 +89,11 @@ def suggest(training: DataFrame, count: int, scratch: Scratch) -> DataFrame:
 
 def evaluate_suggestions(order_lines: DataFrame, products: DataFrame, count: int = 5) -> DataFrame:
     """Suggestions learnt without the last 90 days, and whether each `was_bought` in them."""
-    bought = BookedSales(purchases(order_lines), products).sold_lines
-    cutoff = F.date_sub(F.lit(bought.agg(F.max("order_date")).first()[0]).cast(DATE), HOLDOUT_DAYS)
-    training = bought.where(F.col("order_date") <= cutoff).withColumn("age", F.datediff(cutoff, "order_date"))
-    held_out = bought.where(F.col("order_date") > cutoff).groupBy("customer_id", "product_id").count()
-    with Scratch(order_lines.sparkSession) as scratch:
+    with bounded_tasks(order_lines), Scratch(order_lines.sparkSession) as scratch:
+        bought = BookedSales(purchases(order_lines), products).sold_lines
+        cutoff = F.date_sub(F.lit(bought.agg(F.max("order_date")).first()[0]).cast(DATE), HOLDOUT_DAYS)
+        training = bought.where(F.col("order_date") <= cutoff).withColumn("age", F.datediff(cutoff, "order_date"))
+        held_out = bought.where(F.col("order_date") > cutoff).groupBy("customer_id", "product_id").count()
         return materialize(
             suggest(training, count, scratch)
             .join(held_out, ["customer_id", "product_id"], "left")
