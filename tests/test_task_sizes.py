@@ -12,6 +12,7 @@ BOUNDED_JOBS = [
     "load_star_from_wide_table",
     "write_lookup_layout",
     "recommend_products",
+    "erase_lapsed_customers",
 ]
 
 

@@ -13,6 +13,7 @@ from tillhouse.loading.masters import CUSTOMER_MASTER
 from tillhouse.maintenance.housekeeping import superseded_folders
 from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.sizing import TABLE_TASK_BYTES, bounded_tasks
 from tillhouse.schemas import CUSTOMER, DATE
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.scratch import Scratch
@@ -66,7 +67,7 @@ def erase_lapsed_customers(
         with new_star(warehouse) as tables:
             tables.replace_all(*((spec, without_customers(saved[spec].read(), erased)) for spec in specs))
 
-    with Scratch(spark) as scratch:
+    with bounded_tasks(inputs.order_lines, TABLE_TASK_BYTES), Scratch(spark) as scratch:
         erased = scratch.save(lapsed_customers(inputs.order_lines, inputs.transaction_feed, cutoff))
         staging, customers = Warehouse(spark, (scratch / "unerased").path), inputs.customer_master
         wide, *_ = side_by_side(
