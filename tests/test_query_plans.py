@@ -83,3 +83,8 @@ def test_the_steps_of_the_affinity_rank_broadcast_nothing(spark, tmp_path):
 def test_the_lookup_layout_does_not_shuffle_the_rows_once_they_are_wide(outcome):
     after_the_joins, join, _ = outcome.plans[0].partition("SortMergeJoin")
     assert join and "Exchange" not in after_the_joins
+
+
+@after_running("diff_warehouse_rebuild", on=["sample"])
+def test_only_booked_lines_within_reach_of_the_corrections_are_joined_to_them(outcome):
+    assert any(re.search(r"LeftAnti.*?Filter [^\n]*order_id#\d+L >= ", plan, re.DOTALL) for plan in outcome.plans)

@@ -13,6 +13,7 @@ BOUNDED_JOBS = [
     "write_lookup_layout",
     "recommend_products",
     "erase_lapsed_customers",
+    "diff_warehouse_rebuild",
 ]
 
 

@@ -98,7 +98,7 @@ class Table:
         key = list(self.spec.key)
         base, upserts = narrow(self._scan(folders[:1])), narrow(self._scan(folders[1:]))
         newest = upserts if len(folders) == 2 else first_per_key(upserts, key, [F.desc("write")])
-        return self._visible(_without(base, upserts.select(key)).unionByName(newest))
+        return self._visible(without_keys(base, upserts.select(key)).unionByName(newest))
 
     def near(self, rows: DataFrame, column: str) -> DataFrame:
         """The saved rows whose id in `column` occurs in `rows`, and some with ids close by."""
@@ -188,10 +188,11 @@ class Table:
         return written
 
 
-def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that have none of the `keys`. Those whose leading id is out of their reach are not shuffled."""
     leading = keys.schema[0]
     if leading.dataType != BIGINT or estimated_bytes(rows) < estimated_bytes(keys) or fits_broadcast(keys):
         return rows.join(keys, keys.columns, "left_anti")
     in_reach = covering(keys, leading.name)
-    return rows.where(in_reach).join(keys, keys.columns, "left_anti").unionByName(rows.where(~in_reach))
+    out_of_reach = rows.where(~in_reach | F.isnull(leading.name))
+    return rows.where(in_reach).join(keys, keys.columns, "left_anti").unionByName(out_of_reach)

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.conditions import first_label
 from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.dedup import first_per_key
+from tillhouse.operators.sizing import TABLE_TASK_BYTES, bounded_tasks
 from tillhouse.pricing.changes import latest_changes
 from tillhouse.schemas import INT, LINE_KEY, MONEY
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.tables import without_keys
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.model import DIMENSION_KEYS, DIMENSIONS, FACT_SALES
 from tillhouse.star.rebuild import build_star, open_star, published_star
@@ -44,13 +46,16 @@ def diff_warehouse_rebuild(spark: SparkSession, data_dir: str, out: str | None =
     candidate = warehouse.section(CANDIDATE)
 
     def build_candidate() -> None:
-        corrections = first_per_key(inputs.transaction_feed.dropna(subset=LINE_KEY), LINE_KEY, [F.desc("arrival_no")])
+        keyed = inputs.transaction_feed.dropna(subset=LINE_KEY)
+        kept = without_keys(inputs.order_lines, keyed.select(LINE_KEY).distinct())
+        corrections = first_per_key(keyed, LINE_KEY, [F.desc("arrival_no")]).select(kept.columns)
         with Scratch(spark) as scratch:
-            lines = scratch.save(_overlaid(inputs.order_lines, corrections, LINE_KEY).dropna(subset=["time_id"]))
+            lines = scratch.save(kept.unionByName(corrections).dropna(subset=["time_id"]))
             products = _overlaid(inputs.product_master, latest_changes(inputs.product_staging), ["product_id"])
             build_star(BookedSales(lines, scratch.save(products)), inputs.customer_master, candidate)
 
-    side_by_side(spark, lambda: published_star(inputs, warehouse), build_candidate)
+    with bounded_tasks(inputs.order_lines, TABLE_TASK_BYTES):
+        side_by_side(spark, lambda: published_star(inputs, warehouse), build_candidate)
     return compare_stars(spark, warehouse.root.path, candidate.root.path)
 
 
