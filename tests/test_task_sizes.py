@@ -14,6 +14,7 @@ BOUNDED_JOBS = [
     "recommend_products",
     "erase_lapsed_customers",
     "diff_warehouse_rebuild",
+    "refresh_published_warehouse",
 ]
 
 
