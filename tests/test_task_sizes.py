@@ -15,6 +15,7 @@ BOUNDED_JOBS = [
     "erase_lapsed_customers",
     "diff_warehouse_rebuild",
     "refresh_published_warehouse",
+    "stream_channel_into_warehouse",
 ]
 
 
