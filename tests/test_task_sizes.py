@@ -16,6 +16,7 @@ BOUNDED_JOBS = [
     "diff_warehouse_rebuild",
     "refresh_published_warehouse",
     "stream_channel_into_warehouse",
+    "customer_cohort_retention",
 ]
 
 

@@ -11,6 +11,7 @@ from tillhouse.functions.money import line_total, money_sum
 from tillhouse.operators.distinct import count_distinct_ids
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.numbering import OrderedRows
+from tillhouse.operators.sizing import TASK_BYTES, bounded_tasks
 from tillhouse.schemas import DATE, MONEY
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.scratch import Scratch, materialize
@@ -79,12 +80,15 @@ def rfm_scores(order_lines: DataFrame, products: DataFrame) -> DataFrame:
 def cohort_retention(order_lines: DataFrame) -> DataFrame:
     """Active customers and orders per month of first purchase and number of months since."""
     bought = purchases(order_lines).select("customer_id", "order_id", F.trunc("order_date", "month").alias("month"))
-    cohorts = materialize(bought.groupBy("customer_id").agg(F.min("month").alias("cohort_month")))
-    by_cohort = lookup(bought, cohorts, "customer_id", "inner")
+    counted = {"active_customers": "customer_id", "order_count": "order_id"}
+    # An order's lines are alike in these columns, so their shuffle packs unusually many rows into a megabyte.
+    with bounded_tasks(order_lines, TASK_BYTES // 2):
+        cohorts = materialize(bought.groupBy("customer_id").agg(F.min("month").alias("cohort_month")))
+        by_cohort = lookup(bought, cohorts, "customer_id", "inner")
+        counts = materialize(count_distinct_ids(by_cohort, ["cohort_month", "month"], **counted))
     from_first_month = Window.partitionBy("cohort_month").orderBy("month")
     return (
-        count_distinct_ids(by_cohort, ["cohort_month", "month"], active_customers="customer_id", order_count="order_id")
-        .withColumn("months_since", F.months_between("month", "cohort_month").cast("int"))
+        counts.withColumn("months_since", F.months_between("month", "cohort_month").cast("int"))
         .withColumn("cohort_size", F.first("active_customers").over(from_first_month))
         .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
         .select("cohort_month", "months_since", "cohort_size", "active_customers", "order_count", "retention")
