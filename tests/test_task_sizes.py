@@ -18,6 +18,7 @@ BOUNDED_JOBS = [
     "stream_channel_into_warehouse",
     "customer_cohort_retention",
     "rebuild_star_schema",
+    "publish_report_pack",
 ]
 
 

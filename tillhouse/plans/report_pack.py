@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tillhouse.baskets.pairs import most_bought_together
 from tillhouse.functions.calendar import day_type
 from tillhouse.operators.concurrency import side_by_side
+from tillhouse.operators.sizing import TABLE_TASK_BYTES, bounded_tasks
 from tillhouse.reports import DEFAULT_YEAR, products, spikes, stores, suppliers
 from tillhouse.schemas import CUSTOMER, MONEY
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import Scratch, materialize
 from tillhouse.sources.tables import TableSpec, no_rows
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.model import Star
@@ -65,6 +66,7 @@ def publish_report_pack(
     No report shows a customer's attributes, so this star is built without the customer master and is
     kept apart from the warehouse's own.
     """
-    warehouse = Warehouse(spark, out)
-    star = build_star(booked_sales(spark, data_dir), no_rows(spark, CUSTOMER), warehouse.section("report_source"))
-    return publish_reports(star, year, warehouse)
+    sales, warehouse = booked_sales(spark, data_dir), Warehouse(spark, out)
+    with bounded_tasks(sales.lines, TABLE_TASK_BYTES):
+        star = build_star(sales, no_rows(spark, CUSTOMER), warehouse.section("report_source"))
+        return materialize(publish_reports(star, year, warehouse))
