@@ -19,6 +19,7 @@ BOUNDED_JOBS = [
     "customer_cohort_retention",
     "rebuild_star_schema",
     "publish_report_pack",
+    "approx_order_value_quantiles",
 ]
 
 
