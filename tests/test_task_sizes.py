@@ -21,6 +21,7 @@ BOUNDED_JOBS = [
     "publish_report_pack",
     "approx_order_value_quantiles",
     "backfill_wide_table",
+    "build_warehouse_from_files",
 ]
 
 
@@ -61,3 +62,8 @@ def codecs(outcome, table):
 @after_running("load_star_from_wide_table", on=["sample"])
 def test_the_wide_table_and_the_fact_are_saved_densely(outcome):
     assert codecs(outcome, "wide_lines") == codecs(outcome, "fact_sales") == {"ZSTD"}
+
+
+@after_running("build_warehouse_from_files", on=["sample"])
+def test_loaded_orders_are_saved_densely(outcome):
+    assert codecs(outcome, "wide_orders") == {"ZSTD"}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.loading.masters import CUSTOMER_EXPORT, CUSTOMER_MASTER, PRODUCT_EXPORT, PRODUCT_MASTER, load_master
 from tillhouse.operators.concurrency import side_by_side
+from tillhouse.operators.sizing import TABLE_TASK_BYTES, bounded_tasks
 from tillhouse.reports.stores import publish_scorecard
 from tillhouse.schemas import TRANSACTION
 from tillhouse.sources.inbox import Inbox
@@ -43,7 +44,7 @@ def build_warehouse_from_files(
 ) -> DataFrame:
     """Build a warehouse from the three sets of delivered files, and return its store scorecard."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out)
-    with Scratch(spark) as landing:
+    with bounded_tasks(inputs.transaction_csv, TABLE_TASK_BYTES), Scratch(spark) as landing:
         products, customers, transactions = side_by_side(
             spark,
             lambda: restore_deliveries(inputs.product_csv, PRODUCT_EXPORT.fields, landing / "products"),

@@ -35,11 +35,11 @@ from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.replay import replay_deliveries
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.tables import TableSpec
+from tillhouse.sources.tables import DENSE, TableSpec
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import FEED_FILES, StreamRun, replay_feed
 
-WIDE_ORDERS = TableSpec("wide_orders", schema(TRANSACTION, CUSTOMER, PRODUCT, total_sales=PRICE))
+WIDE_ORDERS = TableSpec("wide_orders", schema(TRANSACTION, CUSTOMER, PRODUCT, total_sales=PRICE), options=DENSE)
 REFUSED_ORDERS = TableSpec("order_quarantine", REJECTED_LINE)
 WIDE_FEED = TableSpec("wide_feed", schema(FEED, WIDE_LINE))
 UNIQUE_LINES = TableSpec("unique_lines", schema(FEED, status=TEXT, loaded_arrival_no=BIGINT))
