@@ -22,6 +22,7 @@ BOUNDED_JOBS = [
     "approx_order_value_quantiles",
     "backfill_wide_table",
     "build_warehouse_from_files",
+    "stream_reprice_feed",
 ]
 
 

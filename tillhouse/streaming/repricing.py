@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tillhouse.loading.admission import new_arrivals
 from tillhouse.operators.concurrency import side_by_side
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.sizing import bounded_tasks
 from tillhouse.pricing.changes import usable_changes
 from tillhouse.pricing.dated import at_dated_prices, price_history
 from tillhouse.schemas import BIGINT, DATE, FEED, LINE_TOTAL, PRICE, STAGED_PRODUCT, pick, schema
 from tillhouse.sources.inbox import Inbox, parquet_of
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.replay import replay_table
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import Scratch, materialize
 from tillhouse.sources.tables import BY_MONTH, Table, TableSpec
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import StreamRun, replay_feed
@@ -73,9 +74,10 @@ def reprice_feed(feed: Inbox, staging: Inbox, products: DataFrame, warehouse: Wa
 def stream_reprice_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Stream the feed and the staged changes together, correcting earlier lines when a change comes late."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out)
-    feed, staging = side_by_side(
-        spark,
-        lambda: replay_feed(inputs, warehouse),
-        lambda: replay_table(inputs.product_staging, warehouse.inbox("product_staging"), "stage_no"),
-    )
-    return reprice_feed(feed, staging, inputs.product_master, warehouse)
+    with bounded_tasks(inputs.transaction_feed):
+        feed, staging = side_by_side(
+            spark,
+            lambda: replay_feed(inputs, warehouse),
+            lambda: replay_table(inputs.product_staging, warehouse.inbox("product_staging"), "stage_no"),
+        )
+        return materialize(reprice_feed(feed, staging, inputs.product_master, warehouse))
