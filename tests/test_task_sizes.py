@@ -23,6 +23,9 @@ BOUNDED_JOBS = [
     "backfill_wide_table",
     "build_warehouse_from_files",
     "stream_reprice_feed",
+    "basket_association_rules",
+    "approx_heavy_product_pairs",
+    "frequent_product_sets",
 ]
 
 
