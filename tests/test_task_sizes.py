@@ -26,6 +26,7 @@ BOUNDED_JOBS = [
     "basket_association_rules",
     "approx_heavy_product_pairs",
     "frequent_product_sets",
+    "product_affinity_groups",
 ]
 
 
