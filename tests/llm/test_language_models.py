@@ -8,6 +8,7 @@ from itertools import pairwise
 import pytest
 
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
+from tests.runs import written_plans
 from tests.support import frame, sample_dir
 from tillhouse.llm.corpus import read_table
 from tillhouse.llm.language_models import cross_entropy_differences, fit_matched_models, score_cross_entropy
@@ -117,3 +118,13 @@ def test_held_out_good_documents_score_better_than_bad_ones(spark, tmp_path):
     rows = scored.join(read_table(spark, sample_dir("sf0.01"), "labels"), "doc_id").collect()
     good, bad = ([row.score for row in rows if row.quality == quality] for quality in (1, 0))
     assert sum(a < b for a in good for b in bad) / (len(good) * len(bad)) > 0.9
+
+
+def test_bigrams_are_counted_and_joined_in_several_steps_with_the_same_losses(spark):
+    session = spark.newSession()
+    plans = written_plans(session)
+    rows = [(n, prose(n, 200, vocabulary=40)) for n in range(6)]
+    models = fit_matched_models(documents(session, rows[:3]), documents(session, rows))
+    assert sum(bool(re.search(r"count_keys\(.*\[context#", plan)) for plan in plans) > 1
+    assert_plain_losses(score_cross_entropy(documents(session, rows), models, 0), rows, [rows[:3], rows])
+    assert sum("explode(rare" in plan for plan in plans) > 1

@@ -12,7 +12,7 @@ over both corpora in full and stay in tables. The most frequent are looked up fr
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -35,7 +35,11 @@ _BOUNDARY = -1
 _UNKNOWN = -2
 _PAIR = ["context", "word"]
 # A task counts this many tokens at a time before it hands the counts to Spark.
-_TOKENS_AT_ONCE = 3_000_000
+_TOKENS_AT_ONCE = 500_000
+# Bigrams are counted, and later joined, one share at a time. Each share's shuffle files are released before the next.
+_COUNTED_SHARES = 3
+_JOINED_SHARES = 6
+_RARE = [f"rare{share}" for share in range(_JOINED_SHARES)]
 
 
 class MatchedModels(NamedTuple):
@@ -74,10 +78,10 @@ def fit_matched_models(
         is_frequent = F.col("octave") >= _least_broadcast_octave(words, max_broadcast)
         head = np.sort(words.where(is_frequent).select("token").toArrow()["token"].to_numpy())
         shared, in_head = spark.sparkContext.broadcast(head), _both_in_head(len(head))
-        pairs = _count(corpora, _PAIR, lambda: partial(_bigram_counts, pd.Index(shared.value)))
+        shares = (_count(corpora, _PAIR, partial(_bigram_counter, shared, share)) for share in range(_COUNTED_SHARES))
         # Single bigrams outside the head may yet add up under the unknown token.
         recurs = F.greatest(*SIDES) > 1
-        pairs = scratch.save(pairs.where(recurs | ~in_head))
+        pairs = reduce(DataFrame.union, (scratch.save(share.where(recurs | ~in_head)) for share in shares))
         tail_pairs = _mark_unknown(pairs.where(~in_head), words.where(~is_frequent).select("token"), len(head))
         tail_pairs = scratch.save(_summed(tail_pairs, _PAIR).where(recurs))
         head_pairs = pairs.where(in_head)
@@ -107,16 +111,15 @@ def score_cross_entropy(documents: DataFrame, models: MatchedModels, max_broadca
 
         texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         fields = "doc_id long, n_tokens long, target double, background double"
-        fields += ", rare array<long>, context array<long>, word array<long>"
+        fields += "".join(f", {name} array<long>" for name in [*_RARE, *_PAIR])
         # Saving fixes the row numbers, so a task that is run again cannot change them.
         begun = texts.mapInArrow(partial(_losses, tables), fields).withColumn("row_no", F.monotonically_increasing_id())
         begun = scratch.save(begun)
         tail = _tail_gains(begun.select("row_no", F.inline(F.arrays_zip(*_PAIR))), models, scratch)
+        rare = bigrams.where(~is_frequent).select("key", *SIDES)
+        shares = (scratch.save(_rare_gains(begun, rare, share)) for share in range(_JOINED_SHARES))
         gained = (
-            begun.select("row_no", F.explode("rare").alias("key"))
-            .join(bigrams.where(~is_frequent), "key")
-            .select("row_no", *SIDES)
-            .union(tail)
+            reduce(DataFrame.union, shares, tail)
             .groupBy("row_no")
             .agg(*(F.sum(side).alias(f"{side}_gain") for side in SIDES))
         )
@@ -173,13 +176,24 @@ def _token_counts(hashes: np.ndarray) -> list[np.ndarray]:
     return list(np.unique(hashes, return_counts=True))
 
 
-def _bigram_counts(head: pd.Index, hashes: np.ndarray) -> list[np.ndarray]:
-    """Context, word and count. Tokens outside the head are numbered for this call, so that a pair is one integer."""
+def _bigram_counter(head: Broadcast, share: int) -> Callable[[np.ndarray], list[np.ndarray]]:
+    return partial(_bigram_counts, pd.Index(head.value), share)
+
+
+def _bigram_counts(head: pd.Index, share: int, words: np.ndarray) -> list[np.ndarray]:
+    """Context, word and count of one share of the bigrams.
+
+    Tokens outside the head are numbered for this call, so that a pair is one integer.
+    """
+    contexts = np.roll(words, 1)
+    in_share = np.flatnonzero(((contexts >> 1) ^ words) % _COUNTED_SHARES == share)
+    hashes = np.concatenate([contexts[in_share], words[in_share]])
     numbers = head.get_indexer(hashes)
     tail_numbers, tail = pd.factorize(hashes[numbers < 0])
     numbers[numbers < 0] = len(head) + tail_numbers
     ids = np.concatenate([np.arange(len(head)), tail])
-    keys, counts = np.unique(np.roll(numbers, 1) * len(ids) + numbers, return_counts=True)
+    first, second = np.split(numbers, 2)
+    keys, counts = np.unique(first * len(ids) + second, return_counts=True)
     return [ids[keys // len(ids)], ids[keys % len(ids)], counts]
 
 
@@ -286,7 +300,7 @@ def _least_broadcast_octave(table: DataFrame, max_broadcast: int) -> int:
 def _losses(tables: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's total losses as far as the broadcast tells them, and the bigrams that are left for the joins.
 
-    Those are the keys of the `rare` ones within the head, and the `context` and `word` of those that reach outside it.
+    Those are the keys of the rare ones within the head, by share, and the `context` and `word` of those outside it.
     """
     head, token_losses, frequent, gains = tables.value
     head, frequent = pd.Index(head), pd.Index(frequent)
@@ -299,11 +313,20 @@ def _losses(tables: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         keys = np.where(outside, -1, contexts * len(head) + words)
         found = frequent.get_indexer(keys)
         losses = {side: np.bincount(owners, token_losses[n][words] - gains[n][found]) for n, side in enumerate(SIDES)}
-        left = {"rare": (keys, (found < 0) & ~outside), "context": (np.roll(ids, 1), outside), "word": (ids, outside)}
+        shares = np.where((found < 0) & ~outside, keys % _JOINED_SHARES, -1)
+        left = {name: (keys, np.flatnonzero(shares == share)) for share, name in enumerate(_RARE)}
+        left |= {"context": (np.roll(ids, 1), outside), "word": (ids, outside)}
         lists = {name: list_column(owners[kept], values[kept], len(texts)) for name, (values, kept) in left.items()}
         yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.bincount(owners), **losses, **lists})
 
 
+def _rare_gains(begun: DataFrame, rare: DataFrame, share: int) -> DataFrame:
+    """Per `row_no`, the gains of one share of its bigrams within the head that were not broadcast."""
+    wanted = begun.select("row_no", F.explode(_RARE[share]).alias("key"))
+    known = rare.where(F.col("key") % _JOINED_SHARES == share)
+    return _summed(wanted.join(known.hint("shuffle_hash"), "key"), ["row_no"])
+
+
 def _tail_gains(pairs: DataFrame, models: MatchedModels, scratch: Scratch) -> DataFrame:
     """Per `row_no`, the gains of its bigrams that reach outside the head, less the losses of its tokens outside it."""
     size = len(models.head)
