@@ -4,12 +4,14 @@ import math
 import re
 from collections import Counter
 from itertools import pairwise
+from unittest.mock import DEFAULT, patch
 
 import pytest
 
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 from tests.runs import written_plans
 from tests.support import frame, sample_dir
+from tillhouse.llm import language_models
 from tillhouse.llm.corpus import read_table
 from tillhouse.llm.language_models import cross_entropy_differences, fit_matched_models, score_cross_entropy
 from tillhouse.llm.training import in_fold
@@ -110,6 +112,26 @@ def test_every_document_labelled_good_is_counted_in_the_target(spark, tmp_path):
     assert_plain_losses(cross_entropy_differences(spark, str(tmp_path)), rows, [rows[:10], rows])
 
 
+def shuffled_bytes(plan) -> int:
+    own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_bytes(plan.children().apply(n)) for n in range(plan.children().size()))
+
+
+def test_texts_are_not_shuffled_to_pick_the_target_when_labels_are_too_many_to_broadcast(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = [(n, prose(n, 600)) for n in range(90)]
+    documents(session, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = frame(session, [(n, int(n % 3 == 0)) for n, _ in rows], "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    with patch.multiple(language_models, fit_matched_models=DEFAULT, score_cross_entropy=DEFAULT) as steps:
+        cross_entropy_differences(session, str(tmp_path))
+    target = steps["fit_matched_models"].call_args.args[0]
+    assert sorted((row.doc_id, row.text) for row in target.collect()) == rows[::3]
+    assert shuffled_bytes(target._jdf.queryExecution().executedPlan()) < sum(len(text) for _, text in rows) / 10
+
+
 def test_held_out_good_documents_score_better_than_bad_ones(spark, tmp_path):
     held_out = in_fold(2, 1)
     read_table(spark, sample_dir("sf0.01"), "documents").write.parquet(f"{tmp_path}/documents.parquet")

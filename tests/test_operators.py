@@ -15,7 +15,7 @@ from tests.support import bag, frame, physical_plan, tuples
 from tillhouse.operators.asof import as_of_join
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.distinct import count_distinct_ids
-from tillhouse.operators.lookup import lookup, mark_known
+from tillhouse.operators.lookup import keep_known, lookup, mark_known
 from tillhouse.operators.numbering import OrderedRows, number_rows
 from tillhouse.operators.pruning import covering, merge_ranges
 from tillhouse.sources.scratch import Scratch
@@ -163,3 +163,15 @@ def test_many_keys_with_a_few_versions_each_make_the_rows_shuffle_once(spark):
         joined = as_of_join(rows, versions, "key", "day", "since", scratch)
         assert physical_plan(joined).count("SortMergeJoin") == 1
         assert joined.where("day = since").count() == joined.count() == 20_000
+
+
+@pytest.mark.parametrize(("threshold", "sieve_cells"), [("10m", 1), ("-1", 1), ("1", 1), ("1", 6), ("1", 1 << 20)])
+def test_keeping_known_rows_equals_a_semi_join_however_small_the_sieve(spark, tmp_path, threshold, sieve_cells):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    rows = [(f"row {key}", key) for key in [*range(-200, 200), 3, 3, 4, None, None]]
+    keys = [*range(-300, 300, 3), 3, 6, 2**40]
+    frame(session, rows, "name string, id int").write.parquet(f"{tmp_path}/rows")
+    frame(session, [(key,) for key in [*keys, None]], "id long").write.parquet(f"{tmp_path}/keys")
+    kept = keep_known(*(session.read.parquet(f"{tmp_path}/{name}") for name in ("rows", "keys")), "id", sieve_cells)
+    assert sorted(map(tuple, kept.collect())) == sorted(row for row in rows if row[1] in keys)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import WORDS_AND_MARKS, Texts, list_column, small_batches
 from tillhouse.llm.corpus import read_table, whole_text, workspace
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import keep_known, lookup
 from tillhouse.sources.scratch import Scratch, materialize
 
 SIDES = ("target", "background")
@@ -134,7 +134,7 @@ def cross_entropy_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by how much more it resembles those labelled good than the corpus as a whole."""
     documents = read_table(spark, data_dir, "documents")
     good = read_table(spark, data_dir, "labels").where(F.col("quality") == 1)
-    models = fit_matched_models(documents.join(good, "doc_id", "left_semi"), documents)
+    models = fit_matched_models(keep_known(documents, good, "doc_id"), documents)
     return score_cross_entropy(documents, models)
 
 

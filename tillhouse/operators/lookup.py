@@ -16,6 +16,7 @@ SAMPLED_SHARE = 0.01
 # Bounds the copies of a hot key's table rows, however many tasks the cluster has.
 MAX_SALTS = 1024
 PLACED_TASK_BYTES = 32 << 20
+SIEVE_CELLS = 1 << 20
 
 
 def lookup(
@@ -87,6 +88,32 @@ def mark_known(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return lookup(rows, listed.withColumn("_listed", F.lit(True)), key).select(*rows.columns, known.alias("known"))
 
 
+def keep_known(rows: DataFrame, table: DataFrame, key: str, sieve_cells: int = SIEVE_CELLS) -> DataFrame:
+    """The saved `rows` whose key the `table` has, for rows too wide to shuffle. Keys may repeat, and null is not known.
+
+    If the table is too large to broadcast, the keys are joined alone. Each sets the bit of its hash, as known or as
+    unknown, in a broadcast sieve of at most `sieve_cells` rows. That decides a row where it lies, unless its bit is
+    set both ways. Only those rows are shuffled and joined, so the size of the sieve does not affect the result.
+    """
+    keys = table.select(key)
+    if fits_broadcast(keys) or broadcast_limit(rows.sparkSession) < 0:
+        return lookup(rows, keys, key, "left_semi").select(rows.columns)
+
+    keys, hashed = keys.distinct(), F.xxhash64(key)
+    cell = F.pmod(F.shiftright(hashed, 6), F.lit(sieve_cells))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    marked = rows.select(key).distinct().join(keys.withColumn("_listed", F.lit(True)), key, "left")
+    sieve = marked.groupBy(cell.alias("_cell")).agg(
+        F.bit_or(F.when(F.col("_listed"), bit).otherwise(0)).alias("_known"),
+        F.bit_or(F.when(F.col("_listed"), 0).otherwise(bit)).alias("_unknown"),
+    )
+    may_be_known, may_be_unknown = (bit.bitwiseAND(F.col(name)) != 0 for name in ("_known", "_unknown"))
+    candidates = rows.join(F.broadcast(materialize(sieve)), cell == F.col("_cell")).where(may_be_known)
+    certain, doubtful = (candidates.where(test).select(rows.columns) for test in (~may_be_unknown, may_be_unknown))
+    # Spark would move a semi join ahead of the sieve.
+    return certain.unionByName(lookup(doubtful, keys, key, "inner", skew_of=rows))
+
+
 def _salted(rows: DataFrame, is_hot: Column, salts: int) -> DataFrame:
     # Unlike a random salt, the partition id is the same when a lost task is run again.
     return rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
