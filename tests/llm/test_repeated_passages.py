@@ -15,8 +15,14 @@ from tests.support import bag, sample_dir
 from tillhouse.llm import repeated_passages
 from tillhouse.llm.batches import Texts
 from tillhouse.llm.corpus import read_table
-from tillhouse.llm.minimizers import cut_pieces
-from tillhouse.llm.repeated_passages import cut_later_copies, find_repeated_spans, remove_repeats, repeated_bytes
+from tillhouse.llm.minimizers import cut_pieces, recut_pieces
+from tillhouse.llm.repeated_passages import (
+    cut_later_copies,
+    find_repeated_passages,
+    find_repeated_spans,
+    remove_repeats,
+    repeated_bytes,
+)
 from tillhouse.llm.suffix_array import SuffixArray
 
 
@@ -35,10 +41,31 @@ def brute_force(rows: list[tuple], size: int, keep_first: bool) -> dict[int, lis
     return spans
 
 
+def brute_force_passages(rows: list[tuple], words: int, keep_first: bool) -> dict[int, list[tuple[int, int]]]:
+    texts, runs = {doc_id: (text or "").encode() for doc_id, text in sorted(rows)}, {}
+    for doc_id, text in texts.items():
+        found = list(re.finditer(rb"[0-9A-Za-z\x80-\xff]+", text))
+        runs[doc_id] = [(first.start(), last.end()) for first, last in zip(found, found[words - 1 :])]
+    everywhere = Counter(text[start:end] for doc_id, text in texts.items() for start, end in runs[doc_id])
+    seen, spans = set(), {}
+    for doc_id, text in texts.items():
+        covered = bytearray(len(text))
+        for start, end in runs[doc_id]:
+            if text[start:end] in seen if keep_first else everywhere[text[start:end]] > 1:
+                covered[start:end] = b"x" * (end - start)
+            seen.add(text[start:end])
+        spans[doc_id] = [match.span() for match in re.finditer(b"x+", covered)]
+    return spans
+
+
 def spans_by_id(rows, *arguments) -> dict:
     return {row.id_order: list(map(tuple, row.spans)) for row in find_repeated_spans(rows, *arguments).collect()}
 
 
+def passages_by_id(rows, *arguments) -> dict:
+    return {row.id_order: list(map(tuple, row.spans)) for row in find_repeated_passages(rows, *arguments).collect()}
+
+
 @given(st.text("ab", min_size=12, max_size=80), st.integers(1, 12))
 @settings(deadline=None)
 def test_longest_previous_factors_equal_a_direct_search(text, depth):
@@ -83,6 +110,27 @@ def test_a_piece_with_a_minimizer_of_its_own_repeats_nothing(text, seed):
         assert counts[minimizer] > 1 or len({text[first + n : first + n + 6] for n in range(windows)}) == windows
 
 
+@pytest.mark.parametrize(("window", "gram", "anchor"), [(40, 36, 12), (9, 9, 5), (1, 1, 1)])
+def test_recut_pieces_hold_each_window_once_and_none_twice(window, gram, anchor):
+    texts = [prose(1, 9000).encode(), b"", b"a" * 700, b"ab" * 90, b"short", prose(1, 50).encode()]
+    seen, minimizers = Counter(), {}
+    for block in recut_pieces(Texts.joining(texts), window, gram, anchor, seed=1):
+        for owner, first, windows, minimizer in zip(*block):
+            seen.update((owner, start) for start in range(first, first + windows))
+            wordings = {texts[owner][start : start + window] for start in range(first, first + windows)}
+            assert len(wordings) == windows
+            assert {minimizers.setdefault(wording, minimizer) for wording in wordings} == {minimizer}
+    assert seen == Counter((n, start) for n, text in enumerate(texts) for start in range(len(text) - window + 1))
+
+
+def test_a_piece_is_recut_in_full_strides():
+    text = prose(1, 500).encode()
+    (block,) = cut_pieces(Texts.joining([text]), 400, 64, seed=0)
+    for first, windows in zip(block.starts, block.windows):
+        (parts,) = recut_pieces(Texts.joining([text[first : first + windows + 399]]), 400, 384, 64, seed=1)
+        assert parts.windows.sum() == windows and set(parts.windows[1:-1]) <= {17}
+
+
 @pytest.mark.parametrize("keep_first", [True, False])
 @pytest.mark.parametrize("shard_pieces", [1024, 16])
 def test_spans_equal_brute_force_also_where_hot_minimizers_are_split(spark, keep_first, shard_pieces):
@@ -138,11 +186,39 @@ def test_odd_rows_lose_nothing_and_no_rows_give_none(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
 
+def test_over_fifty_repeated_words_are_reported_also_where_they_are_too_short_to_be_removed(spark, tmp_path):
+    # A made-up passage of 51 words in 152 bytes.
+    passage = " ".join(map(str, range(10, 61)))
+    rows = [(1, prose(1, 70) + passage), (2, f"é ({passage}) {prose(2, 70)}"), (3, passage[:-3]), (4, f"{passage}0")]
+    rows += [(5, passage[:75]), (6, passage[75:]), (7, passage.replace("30 ", "30,")), *odd_rows()]
+    documents(spark, rows, 1).write.parquet(str(tmp_path / "documents.parquet"))
+    result = repeated_bytes(spark, str(tmp_path)).select("doc_id", "n_removed", "n_passage_bytes", "n_passages")
+    assert bag(result) == Counter([(1, 0, 152, 1), (2, 0, 152, 1), *((doc_id, 0, 0, 0) for doc_id, _ in rows[2:])])
+
+
+@pytest.mark.parametrize(("words", "keep_first", "shard_pieces"), [(12, True, 16), (12, False, 16), (2, True, 1024)])
+def test_passages_equal_brute_force_also_where_hot_minimizers_are_split(spark, words, keep_first, shard_pieces):
+    rng, passage = random.Random(6), prose(0, 40)
+    rows = [(n, prose(n, 15) + passage[rng.randrange(60) : -rng.randrange(1, 60)] + prose(-n, 9)) for n in range(1, 90)]
+    rows += [(100 + n, prose(99, 30)) for n in range(40)]
+    rows += [(200, "a " * 500), (201, "x, y " * 300), (202, prose(202, 70_000) + passage), (203, None), (204, "?!")]
+    rows += [(300 + n, "b c d e f g" + "-" * (n // 2 + 1) + "h i j k l m") for n in range(61)]
+    expected = {doc_id: spans for doc_id, spans in brute_force_passages(rows, words, keep_first).items() if spans}
+    assert passages_by_id(documents(spark, rows + rows[-1:]), words, keep_first, shard_pieces) == expected
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, "?!"), (3, "?!")], [(1, "word"), (2, "word")]])
+def test_texts_of_too_few_words_have_no_passages(spark, rows):
+    assert passages_by_id(documents(spark, rows, 1), 2, False) == {}
+
+
 def test_the_sample_corpus_matches_brute_force(spark):
     rows = list(map(tuple, read_table(spark, sample_dir("sf0.001"), "documents").select("doc_id", "text").collect()))
     spans, expected = brute_force(rows, 400, keep_first=False), Counter()
+    passages = brute_force_passages(rows, 51, keep_first=False)
     for doc_id, text in rows:
         data, edges = text.encode(), [0, *(edge for span in spans[doc_id] for edge in span), None]
         kept = b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2]))
-        expected[doc_id, len(data), len(data) - len(kept), len(spans[doc_id]), hashlib.sha256(kept).hexdigest()] += 1
+        removal = len(data), len(data) - len(kept), len(spans[doc_id]), hashlib.sha256(kept).hexdigest()
+        expected[(doc_id, *removal, sum(end - start for start, end in passages[doc_id]), len(passages[doc_id]))] += 1
     assert any(spans.values()) and bag(repeated_bytes(spark, sample_dir("sf0.001"))) == expected

@@ -16,6 +16,14 @@ from tillhouse.llm.batches import Texts, eight_bytes_at, enumerate_runs, scrambl
 
 _WINDOWS_AT_ONCE = 1 << 16
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_LOW_HALF = np.uint64(0xFFFFFFFF)
+
+
+class HashedTexts(NamedTuple):
+    """Texts laid out like `Texts`, with an unsigned 64-bit hash of each larger symbol in place of bytes."""
+
+    data: np.ndarray
+    offsets: np.ndarray
 
 
 class Pieces(NamedTuple):
@@ -27,7 +35,7 @@ class Pieces(NamedTuple):
     minimizers: np.ndarray
 
 
-def cut_pieces(texts: Texts, window: int, gram: int, seed: int) -> Iterator[Pieces]:
+def cut_pieces(texts: Texts | HashedTexts, window: int, gram: int, seed: int) -> Iterator[Pieces]:
     """Put every window of every text into exactly one piece, of at most `window` windows.
 
     A run is also cut where its minimizer first comes again, so a piece that is the only one with its minimizer
@@ -51,7 +59,30 @@ def cut_pieces(texts: Texts, window: int, gram: int, seed: int) -> Iterator[Piec
         yield Pieces(owners[run], starts - texts.offsets[owners[run]], windows, least[starts - first].view(np.int64))
 
 
-def _blocks(texts: Texts, window: int) -> Iterator[tuple[int, int]]:
+def recut_pieces(texts: Texts | HashedTexts, window: int, gram: int, anchor: int, seed: int) -> Iterator[Pieces]:
+    """Put every window into exactly one piece by a long gram, whose plain minimizer would change twice as often.
+
+    A window's gram is the one that starts a whole number of strides before its least gram of `anchor` symbols
+    (Groot Koerkamp and Pibiri, 2024). What `cut_pieces` left in one piece by that shorter gram and seed 0 therefore
+    falls into pieces of a full stride, except at its ends. No piece has a window twice.
+    """
+    stride = window - gram + 1
+    for first, last in _blocks(texts, window):
+        data = texts.data[first : last + window - 1]
+        anchors = _gram_hashes(data, anchor, seed=0)
+        tagged = anchors & ~_LOW_HALF | np.arange(len(anchors), dtype=np.uint64)
+        least_at = (_sliding_minimum(tagged, window - anchor + 1) & _LOW_HALF).view(np.int64)
+
+        owners = np.searchsorted(texts.offsets, np.arange(first, last), side="right") - 1
+        starts = np.flatnonzero(np.arange(first, last) + window <= texts.offsets[owners + 1])
+        chosen = starts + (least_at[starts] - starts) % stride
+        opens = np.flatnonzero(np.diff(chosen, prepend=-1))
+        owners, windows = owners[starts[opens]], np.diff(opens, append=len(starts))
+        minimizers = _gram_hashes(data, gram, seed)[chosen[opens]].view(np.int64)
+        yield Pieces(owners, first + starts[opens] - texts.offsets[owners], windows, minimizers)
+
+
+def _blocks(texts: Texts | HashedTexts, window: int) -> Iterator[tuple[int, int]]:
     """Ranges of windows to hash at once. Each begins with a text, or a whole number of full blocks into one."""
     owners, parts = enumerate_runs(-(-np.diff(texts.offsets) // _WINDOWS_AT_ONCE))
     allowed, end = texts.offsets[owners] + parts * _WINDOWS_AT_ONCE, len(texts.data) - window + 1
@@ -59,10 +90,13 @@ def _blocks(texts: Texts, window: int) -> Iterator[tuple[int, int]]:
     return pairwise([*allowed[is_first_in_reach & (allowed < end)].tolist(), end])
 
 
-def _gram_hashes(data: bytes, gram: int, seed: int) -> np.ndarray:
-    """A hash of the `gram` bytes at each position, made by combining those of ever longer grams."""
-    length = min(gram, 8)
-    hashes = scramble((eight_bytes_at(data)[: len(data) - length + 1] << np.uint64(64 - 8 * length)) + np.uint64(seed))
+def _gram_hashes(data: bytes | np.ndarray, gram: int, seed: int) -> np.ndarray:
+    """A hash of the `gram` symbols at each position, made by combining those of ever longer grams."""
+    length = 1
+    if isinstance(data, bytes):
+        length = min(gram, 8)
+        data = eight_bytes_at(data)[: len(data) - length + 1] << np.uint64(64 - 8 * length)
+    hashes = scramble(data + np.uint64(seed))
     while length < gram:
         step = min(length, gram - length)
         combined = hashes[:-step] * _GOLDEN_RATIO

@@ -10,11 +10,15 @@ import numpy as np
 
 
 class SuffixArray:
-    """The suffixes of `data` that begin at `starts`, sorted by their first `depth` bytes, which they must all have."""
+    """The suffixes of `data` that begin at `starts`, sorted by their first `depth` symbols, which they must all have.
 
-    def __init__(self, data: bytes, starts: np.ndarray, depth: int) -> None:
+    The symbols are bytes, or numbers from 0 that fit a signed 32-bit integer.
+    """
+
+    def __init__(self, data: bytes | np.ndarray, starts: np.ndarray, depth: int) -> None:
         self._depth = depth
-        ranks, length = np.frombuffer(data, np.uint8).astype(np.int32), 1
+        symbols = np.frombuffer(data, np.uint8) if isinstance(data, bytes) else data
+        ranks, length = symbols.astype(np.int32), 1
         self._ranks = {length: ranks}
         while length < depth:
             step = min(length, depth - length)
@@ -30,7 +34,7 @@ class SuffixArray:
         return np.maximum(with_before, with_after), np.where(with_before >= with_after, before, after)
 
     def _common_prefixes(self, others: np.ndarray) -> np.ndarray:
-        """How many bytes each suffix shares with the one at `others`; none where that is negative."""
+        """How many symbols each suffix shares with the one at `others`; none where that is negative."""
         whole = self._ranks[self._depth]
         lengths = np.where((others >= 0) & (whole[self.positions] == whole[others]), self._depth, 0)
         partial = np.flatnonzero((others >= 0) & (lengths == 0))
